@@ -68,7 +68,8 @@ def clock_text(time: Column | str) -> Column:
     """The 24-hour UTC time of day, like ``09:05:00``."""
     second = F.pmod(F.unix_seconds(time), F.lit(DAY))
     parts = (F.floor(second / HOUR), F.floor(second % HOUR / MINUTE), second % MINUTE)
-    return F.concat(*_joined([F.lpad(part.cast("string"), 2, "0") for part in parts], ":"))
+    hours, minutes, seconds = (F.lpad(part.cast("string"), 2, "0") for part in parts)
+    return F.concat(hours, F.lit(":"), minutes, F.lit(":"), seconds)
 
 
 def iso_second(time: Column | str) -> Column:
@@ -82,28 +83,19 @@ def parse_created_at(text: Column) -> Column:
     Both shapes have fixed positions, so the parts are read by position once the shape is confirmed.
     Spark's pattern parser would accept more than these shapes, and raises on some near misses.
     """
-    month = (F.instr(F.lit(_MONTHS), text.substr(5, 3)) + 3) / 4
-    feed_date = F.concat(*_joined([text.substr(27, 4), month.cast("int").cast("string"), text.substr(9, 2)], "-"))
-    feed_midnight = _midnight(feed_date) - _zone_offset(text, sign_at=21, minutes_at=24)
-    iso_midnight = _midnight(text.substr(1, 10)) - _zone_offset(text, sign_at=-6, minutes_at=-2)
-    midnight = F.when(text.rlike(_FEED_SHAPE), feed_midnight).when(text.rlike(_ISO_SHAPE), iso_midnight)
-    clock = _two_digits(text, 12) * HOUR + _two_digits(text, 15) * MINUTE + _two_digits(text, 18)
-    return F.timestamp_seconds(midnight + clock)
+    month = ((F.instr(F.lit(_MONTHS), text.substr(5, 3)) + 3) / 4).cast("int")
+    feed_time = F.concat(text.substr(27, 4), F.lit("-"), month.cast("string"), F.lit("-"), text.substr(9, 11))
+    feed_second = _as_if_utc(feed_time) - _zone_offset(text.substr(21, 5))
+    standard_second = _as_if_utc(text.substr(1, 19)) - _zone_offset(F.regexp_extract(text, r"[+-]\d\d:\d\d\z", 0))
+    return F.timestamp_seconds(F.when(text.rlike(_FEED_SHAPE), feed_second).when(text.rlike(_ISO_SHAPE), standard_second))
 
 
-def _joined(parts: list[Column], separator: str) -> list[Column]:
-    return [piece for part in parts for piece in (F.lit(separator), part)][1:]
+def _as_if_utc(date_and_time: Column) -> Column:
+    since_epoch = date_and_time.try_cast("timestamp_ntz") - F.lit("1970-01-01").cast("timestamp_ntz")
+    return since_epoch.cast("long")
 
 
-def _two_digits(text: Column, position: int) -> Column:
-    return text.substr(position, 2).try_cast("int")
-
-
-def _midnight(date_text: Column) -> Column:
-    return F.unix_date(date_text.try_cast("date")).cast("long") * DAY
-
-
-def _zone_offset(text: Column, sign_at: int, minutes_at: int) -> Column:
-    sign = text.substr(sign_at, 1)
-    size = _two_digits(text, sign_at + 1) * HOUR + _two_digits(text, minutes_at) * MINUTE
-    return F.when(sign == "+", size).when(sign == "-", -size).otherwise(0)
+def _zone_offset(zone: Column) -> Column:
+    """The seconds east of UTC in ``+HHMM``, ``+HH:MM`` or empty text."""
+    size = zone.substr(2, 2).try_cast("int") * HOUR + zone.substr(-2, 2).try_cast("int") * MINUTE
+    return F.when(zone.isin("+0000", ""), 0).when(zone.startswith("-"), -size).otherwise(size)

@@ -1,5 +1,7 @@
 """Keyword matching."""
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,3 +24,12 @@ def post_words(text: Column, entities: Column) -> Column:
 def has_phrase(found: Column, phrase: Column) -> Column:
     """Whether all words of a phrase are among those found. A phrase without words matches nothing."""
     return (F.size(phrase) > 0) & (F.size(F.array_except(phrase, found)) == 0)
+
+
+def spells_out(url: Column, phrase: str) -> Column:
+    """Whether a URL has the phrase as the end of its host, as ``open.tunewick.example/`` has ``tunewick example``.
+
+    Such a URL has all words of the phrase, and this is far cheaper to tell than splitting it into words.
+    """
+    parts = re.findall("[a-z0-9]+", phrase.lower()) if phrase.isascii() else []
+    return url.contains(f".{'.'.join(parts)}/").eqNullSafe(True) if parts else F.lit(False)

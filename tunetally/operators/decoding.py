@@ -17,10 +17,10 @@ def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Like ``withColumns``, for expensive expressions that are filtered or joined on afterwards.
 
     Spark copies a projected expression into every filter that uses it. It does not do that with the
-    output of a generator, so the columns are produced by one that yields exactly one row.
+    output of a generator, so the columns are passed through one that yields exactly one row.
     """
     kept = [name for name in rows.columns if name not in columns]
-    return rows.select(*kept, F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))
+    return rows.withColumns(columns).select(*kept, F.inline(F.array(F.struct(*columns))))
 
 
 def decode_json(rows: DataFrame, source: str, schema: StructType) -> DataFrame:
@@ -35,12 +35,13 @@ def decode_json(rows: DataFrame, source: str, schema: StructType) -> DataFrame:
 
     # Spark also reads an object or list in a string field as text. Only a value that starts with a bracket
     # can be one, and only those few rows are parsed again, with types, to find out.
-    suspect = _any_string(document, schema, lambda text: text.substr(1, 1).isin("{", "["))
+    suspect = _any_string(document, schema, lambda text: text.startswith("{") | text.startswith("["))
     typed = F.get(_parse(F.col(source), _strings_as_variants(schema))["documents"], 0)
-    misfit = _any_string(typed, schema, lambda value: F.schema_of_variant(value).rlike("^(OBJECT|ARRAY)"))
-    readable = F.when(well_formed, F.when(suspect, F.when(misfit, None).otherwise(document)).otherwise(document))
+    misfit = _any_string(F.col("typed"), schema, lambda value: F.schema_of_variant(value).rlike("^(OBJECT|ARRAY)"))
 
-    return computed_once(rows.withColumn("parsed", _parse(F.col(source), schema)), document=readable).drop("parsed")
+    checked = rows.withColumn("parsed", _parse(F.col(source), schema)).withColumn("typed", F.when(suspect, typed))
+    readable = well_formed & (F.col("typed").isNull() | ~misfit.eqNullSafe(True))
+    return computed_once(checked, document=F.when(readable, document)).drop("parsed", "typed")
 
 
 def _parse(text: Column, schema: DataType) -> Column:

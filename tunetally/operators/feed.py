@@ -11,7 +11,7 @@ from tunetally import schemas
 from tunetally.functions.lists import entry_count
 from tunetally.functions.times import parse_created_at
 from tunetally.functions.urls import first_url
-from tunetally.functions.words import has_phrase, post_words, words
+from tunetally.functions.words import has_phrase, post_words, spells_out, words
 from tunetally.operators.decoding import computed_once, decode_json
 from tunetally.settings import LANGUAGES, PHRASES
 
@@ -62,9 +62,12 @@ def describe_lines(decoded: DataFrame) -> DataFrame:
 
 def flag_keywords(posts: DataFrame, phrases: Sequence[str] = PHRASES) -> DataFrame:
     """Add ``has_keywords``: whether the text and URLs together have all words of one of the phrases."""
+    url = first_url(F.col("entities"))
+    is_obvious = reduce(operator.or_, (spells_out(url, phrase) for phrase in phrases), F.lit(False))
+    with_words = posts.withColumn("words", F.when(~is_obvious, post_words(F.col("text"), F.col("entities"))))
     matches = (has_phrase(F.col("words"), words(F.lit(phrase))) for phrase in phrases)
-    with_words = computed_once(posts, words=post_words(F.col("text"), F.col("entities")))
-    return with_words.withColumn("has_keywords", reduce(operator.or_, matches, F.lit(False))).drop("words")
+    has_keywords = reduce(operator.or_, matches, F.col("words").isNull())
+    return computed_once(with_words, has_keywords=has_keywords).drop("words")
 
 
 def filter_keywords(posts: DataFrame, phrases: Sequence[str] = PHRASES) -> DataFrame:

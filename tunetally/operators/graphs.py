@@ -73,40 +73,51 @@ def collaboration_rank(catalog: DataFrame, damping: float = 0.85, tolerance: flo
 def repost_roots(posts: DataFrame) -> DataFrame:
     """Each post with the root of its repost chain, its depth, and the size of that root's cascade.
 
-    Every pass replaces a post's ancestor by that ancestor's ancestor, so the passes grow with the
-    logarithm of the deepest chain. A pass that finds no new root leaves only chains that end in a loop.
+    A chain is ``complete`` if it ends at an original, and not at a post whose parent is absent. Posts whose
+    chain runs into a loop have no root.
     """
     parents = materialize(posts.select("post_id", "parent_id").distinct())
-    stored_parents = parents.select(F.col("post_id").alias("parent_id"), F.lit(True).alias("has_parent"))
-    is_root = F.col("has_parent").isNull()
-    # ``complete`` stays null until a post's ancestor is known to be a root.
-    chains = parents.join(stored_parents, "parent_id", "left").select(
-        "post_id",
-        F.when(is_root, F.col("post_id")).otherwise(F.col("parent_id")).alias("ancestor"),
-        F.when(is_root, 0).otherwise(1).cast("long").alias("depth"),
-        F.when(is_root, F.col("parent_id").isNull()).alias("complete"),
+    originals = parents.where(F.col("parent_id").isNull())
+    ends = _chain_ends(parents.where(F.col("parent_id").isNotNull()))
+    complete, ended = F.col("complete"), F.col("ended")
+    reposts = ends.join(originals.select("post_id", F.lit(True)).toDF("ancestor", "complete"), "ancestor", "left")
+    traced = materialize(
+        reposts.select(
+            "post_id",
+            F.when(complete, F.col("ancestor")).when(ended, F.col("below_ancestor")).alias("root_id"),
+            F.when(complete, F.col("depth")).when(ended, F.col("depth") - 1).cast("int").alias("depth"),
+            complete.isNotNull().alias("complete"),
+        )
     )
-    is_open = F.col("complete").isNull()
+    echoes = traced.where(F.col("depth") > 0).groupBy("root_id").agg(F.count("*").alias("echoes"))
+    everything = traced.union(originals.select("post_id", "post_id", F.lit(0), F.lit(True)))
+    size = F.when(F.col("root_id").isNotNull(), F.coalesce("echoes", F.lit(0)) + 1).alias("cascade_size")
+    return lookup(everything, echoes, "root_id", "left").select("post_id", "root_id", "depth", size, "complete")
+
+
+def _chain_ends(reposts: DataFrame) -> DataFrame:
+    """For each repost, the first ``ancestor`` that is no repost, the post just below it, and the ``depth``.
+
+    Every pass replaces a post's ancestor by that ancestor's ancestor, so the passes grow with the logarithm
+    of the deepest chain. After a pass in which no further chain has ``ended``, only loops are left.
+    """
+    chains = reposts.select("post_id", "parent_id", "post_id", F.lit(1).cast("long"), F.lit(False))
+    chains = chains.toDF("post_id", "ancestor", "below_ancestor", "depth", "ended")
+    ended, onward = F.col("ended"), F.col("onward")
     passes, open_before = Iterations(), None
     while True:
-        chains, measured = passes.save(chains, open=F.count_if(is_open))
+        continuations = chains.select(F.col("post_id").alias("ancestor"), F.struct(*chains.columns).alias("onward"))
+        jumped = chains.where(~ended).join(continuations, "ancestor", "left").select(
+            "post_id",
+            F.coalesce(onward["ancestor"], "ancestor"),
+            F.coalesce(onward["below_ancestor"], "below_ancestor"),
+            F.col("depth") + F.coalesce(onward["depth"], F.lit(0)),
+            F.coalesce(onward["ended"], F.lit(True)),
+        )
+        chains, measured = passes.save(chains.where(ended).union(jumped), open=F.count_if(~ended))
         if measured["open"] in (0, open_before):
-            break
+            return chains
         open_before = measured["open"]
-        onward = chains.toDF("ancestor", "further", "further_depth", "further_complete")
-        jumped = chains.where(is_open).join(onward, "ancestor")
-        chains = chains.where(~is_open).union(
-            jumped.select("post_id", "further", F.col("depth") + F.col("further_depth"), "further_complete")
-        )
-
-    traced = chains.select(
-        "post_id",
-        F.when(~is_open, F.col("ancestor")).alias("root_id"),
-        F.when(~is_open, F.col("depth")).cast("int").alias("depth"),
-        F.coalesce("complete", F.lit(False)).alias("complete"),
-    )
-    sizes = traced.groupBy("root_id").agg(F.count("*").alias("cascade_size"))
-    return lookup(traced, sizes, "root_id", "left").select("post_id", "root_id", "depth", "cascade_size", "complete")
 
 
 def _collaborator_counts(links: DataFrame) -> DataFrame:

@@ -7,16 +7,18 @@ they work with the tick at which it enters and the tick at which it leaves.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tunetally.functions.times import DAY, ceil_to, floor_to
+from tunetally.functions.times import DAY, MINUTE, ceil_to, floor_to
 from tunetally.functions.window import LAST_HOUR, TrailingWindow
 from tunetally.operators.joins import lookup
+from tunetally.operators.leaderboard import artist_totals
 from tunetally.operators.ranking import top_per_group
 from tunetally.operators.sequences import collapse_runs, running_total
 from tunetally.settings import CHART_LENGTH, REFRESH_SECONDS, SLIDE_SECONDS
 from tunetally.sources.workspace import materialize
 
-# Rankings are prepared for blocks of ticks. Shorter blocks rule out more artists, but there are more of them.
-_BLOCKS_PER_WINDOW = 12
+# Hopeless artists are ruled out twice: in three long blocks per window, then in ten short ones per long one.
+_LONG_BLOCKS_PER_WINDOW = 3
+_SHORT_BLOCKS_PER_LONG = 10
 
 # HyperLogLog with 2^14 registers has a standard error of about 0.8%.
 _SKETCH_BITS = 14
@@ -27,7 +29,7 @@ def sliding_totals(
 ) -> DataFrame:
     """Every artist's total at each multiple of ``slide_seconds`` at which the artist is in the window."""
     panes = shares.groupBy("artist", *_tick_range(window, slide_seconds)).agg(F.sum("count").alias("count"))
-    return _per_tick(panes, slide_seconds).groupBy("as_of", "artist").agg(F.sum("count").alias("total_count"))
+    return artist_totals(_per_tick(panes, slide_seconds), "as_of")
 
 
 def sliding_distinct_artists(
@@ -57,14 +59,13 @@ def total_changes(
     leaves = F.struct((F.col("last_tick") + step_seconds).alias("tick"), (-count).alias("delta"))
     changes = (
         shares.select("artist", "count", *_tick_range(window, step_seconds))
-        .where(F.col("artist").isNotNull())
         .select("artist", F.inline(F.array(enters, leaves)))
-        .withColumn("day", F.coalesce(floor_to(F.col("tick"), DAY), F.lit(0)))
-        .groupBy("artist", "day", "tick")
+        .groupBy("artist", "tick")
         .agg(F.sum("delta").alias("delta"))
         .where(F.col("delta") != 0)
     )
-    totals = running_total(changes, "delta", ["artist"], chunk=F.col("day"), order=F.col("tick"))
+    tick = F.col("tick")
+    totals = running_total(changes, "delta", ["artist"], chunk=floor_to(tick, DAY), order=tick)
     return totals.select(
         "artist", F.timestamp_seconds("tick").alias("as_of"), F.col("running").alias("total_count"), "delta"
     )
@@ -74,11 +75,9 @@ def leaderboard_history(
     shares: DataFrame, window: TrailingWindow = LAST_HOUR, k: int = CHART_LENGTH, step_seconds: int = REFRESH_SECONDS
 ) -> DataFrame:
     """The top ``k`` at every multiple of ``step_seconds`` whose window holds a share."""
-    block = _block_seconds(window, step_seconds)
-    spans = _spans(shares, window, block)
-    contenders = _contenders(_bounds(_per_block(spans, block)), k)
-    ticks = F.sequence("block", F.col("block") + block - 1, F.lit(step_seconds))
-    return _ranked(_totals(spans, contenders, contenders.withColumn("second", F.explode(ticks))), k)
+    pieces = _contending_pieces(_spans(shares, window), window, k)
+    first_tick, last_tick = ceil_to(F.col("first"), step_seconds), floor_to(F.col("last"), step_seconds)
+    return _ranked(_per_tick(pieces.withColumns({"first_tick": first_tick, "last_tick": last_tick}), step_seconds), k)
 
 
 def leaderboards_at(
@@ -88,26 +87,16 @@ def leaderboards_at(
 
     If the shares have a ``visible_at`` column, a share counts only from that time on.
     """
-    block = _block_seconds(window, 1)
-    seconds = _tick_seconds(ticks, block)
-    spans = _spans(shares, window, block)
-    contenders = _contenders(_bounds(_per_block(spans, block).join(seconds, "block", "left_semi")), k)
-    return _ranked(_totals(spans, contenders, contenders.join(seconds, "block")), k)
+    pieces = _contending_pieces(_spans(shares, window), window, k, ticks)
+    return _ranked(_at_ticks(pieces, ticks, _short_block(window)), k)
 
 
 def window_totals_at(shares: DataFrame, ticks: DataFrame, window: TrailingWindow = LAST_HOUR) -> DataFrame:
     """The ``window_total`` over all artists at each of the distinct whole seconds in ``ticks.as_of``."""
-    block = _block_seconds(window, 1)
-    per_second = shares.groupBy("created_at").agg(F.sum("count").alias("count"))
-    seen = _in_each_block(_spans(per_second, window, block), block).select("block", _steps())
-    probes = _tick_seconds(ticks, block).withColumn("is_tick", F.lit(True))
-    so_far = Window.partitionBy("block").orderBy("second")
-    return (
-        probes.unionByName(seen.join(probes, "block", "left_semi"), allowMissingColumns=True)
-        .withColumn("window_total", F.coalesce(F.sum("delta").over(so_far), F.lit(0)))
-        .where("is_tick")
-        .select(F.timestamp_seconds("second").alias("as_of"), "window_total")
-    )
+    everyone = shares.groupBy("created_at").agg(F.sum("count").alias("count"))
+    block = _short_block(window)
+    seen = _at_ticks(_merged(_cut(_spans(everyone, window), block)), ticks, block).select("as_of", "count")
+    return seen.union(ticks.select("as_of", F.lit(0))).groupBy("as_of").agg(F.sum("count").alias("window_total"))
 
 
 def number_one_reigns(
@@ -142,79 +131,78 @@ def _per_tick(panes: DataFrame, step: int) -> DataFrame:
     return ticks.withColumn("as_of", F.timestamp_seconds("tick"))
 
 
-def _block_seconds(window: TrailingWindow, step: int) -> int:
-    return max(1, window.minutes * 60 // _BLOCKS_PER_WINDOW // step) * step
-
+def _short_block(window: TrailingWindow) -> int:
+    return max(1, window.minutes * MINUTE // (_LONG_BLOCKS_PER_WINDOW * _SHORT_BLOCKS_PER_LONG))
 
-def _tick_seconds(ticks: DataFrame, block: int) -> DataFrame:
-    second = F.unix_seconds("as_of")
-    return ticks.select(second.alias("second"), floor_to(second, block).alias("block"))
 
-
-def _spans(shares: DataFrame, window: TrailingWindow, block: int) -> DataFrame:
-    """Each share with the first and last query second that sees it, and the blocks of those."""
+def _spans(shares: DataFrame, window: TrailingWindow) -> DataFrame:
+    """Each share as the ``first`` and the ``last`` query second that see it."""
     first, last = window.query_seconds("created_at")
     if "visible_at" in shares.columns:
         first = F.greatest(first, F.unix_seconds("visible_at"))
-    seen = shares.withColumns({"first": first, "last": last}).where(F.col("first") <= F.col("last"))
-    return seen.withColumns({f"{end}_block": floor_to(F.col(end), block) for end in ("first", "last")})
+    spans = shares.withColumns({"first": first, "last": last}).drop("created_at", "visible_at")
+    return spans.where(F.col("first") <= F.col("last"))
+
 
+def _cut(spans: DataFrame, seconds: int) -> DataFrame:
+    """Cut spans into pieces that each lie within one ``block`` of query seconds."""
+    first, last, block = F.col("first"), F.col("last"), F.col("block")
+    blocks = F.sequence(floor_to(first, seconds), floor_to(last, seconds), F.lit(seconds))
+    return spans.withColumn("block", F.explode(blocks)).withColumns(
+        {"first": F.greatest(first, block), "last": F.least(last, block + seconds - 1)}
+    )
 
-def _in_each_block(spans: DataFrame, block: int) -> DataFrame:
-    return spans.withColumn("block", F.explode(F.sequence("first_block", "last_block", F.lit(block))))
 
+def _merged(pieces: DataFrame) -> DataFrame:
+    """Sum equal pieces. Most pieces fill their block, and become one per artist."""
+    return pieces.groupBy(*(name for name in pieces.columns if name != "count")).agg(F.sum("count").alias("count"))
 
-def _per_block(spans: DataFrame, block: int) -> DataFrame:
-    alike = spans.groupBy("artist", "first_block", "last_block").agg(F.sum("count").alias("count"))
-    return _in_each_block(alike, block)
 
+def _blocks_of(ticks: DataFrame, seconds: int) -> DataFrame:
+    return ticks.select("as_of", floor_to(F.unix_seconds("as_of"), seconds).alias("block"))
 
-def _bounds(per_block: DataFrame) -> DataFrame:
-    """An artist's total when a block opens, and the least and the most that it can be inside the block."""
-    entered = F.col("first_block") < F.col("block")
-    stays = F.col("last_block") > F.col("block")
-    return per_block.groupBy("block", "artist").agg(
-        F.sum(F.when(entered, F.col("count")).otherwise(0)).alias("opening"),
-        F.sum(F.when(entered & stays, F.col("count")).otherwise(0)).alias("least"),
-        F.sum("count").alias("most"),
+
+def _at_ticks(pieces: DataFrame, ticks: DataFrame, seconds: int) -> DataFrame:
+    return pieces.join(_blocks_of(ticks, seconds), "block").where(
+        F.unix_seconds("as_of").between(F.col("first"), F.col("last"))
     )
 
 
-def _contenders(bounds: DataFrame, k: int) -> DataFrame:
-    """Drop the artists that ``k`` others beat throughout a block, even at their best. This is exact."""
-    bounds = materialize(bounds)
-    kth = top_per_group(bounds.where(F.col("least") > 0), ["block"], k, score="least").where(F.col("rank") == k)
+def _contending_pieces(spans: DataFrame, window: TrailingWindow, k: int, ticks: DataFrame | None = None) -> DataFrame:
+    """The pieces, in short blocks, of the few artists that can be in the top ``k`` during each block."""
+    short = _short_block(window)
+    pieces = spans.select("artist", "count", "first", "last")
+    for seconds in (short * _SHORT_BLOCKS_PER_LONG, short):
+        pieces = _cut(pieces, seconds)
+        if ticks is not None:
+            pieces = pieces.join(_blocks_of(ticks, seconds), "block", "left_semi")
+        pieces = _merged(pieces.join(_contenders(pieces, seconds, k), ["block", "artist"], "left_semi"))
+        if seconds > short:
+            pieces = materialize(pieces)
+    return pieces
+
+
+def _contenders(pieces: DataFrame, seconds: int, k: int) -> DataFrame:
+    """Each block's artists, but for those that ``k`` others beat throughout it. This loses nothing.
+
+    Within a block, an artist has at least the pieces that fill it, and at most all its pieces.
+    """
+    fills_block = F.col("last") - F.col("first") == seconds - 1
+    bounds = materialize(
+        pieces.groupBy("block", "artist").agg(
+            F.sum(F.when(fills_block, F.col("count"))).alias("least"), F.sum("count").alias("most")
+        )
+    )
+    kth = top_per_group(bounds.dropna(), ["block"], k, score="least").where(F.col("rank") == k)
     bar = kth.select("block", F.col("least").alias("bar"), F.col("artist").alias("bar_artist"))
     can_place = (
         F.col("bar").isNull()
         | (F.col("most") > F.col("bar"))
         | ((F.col("most") == F.col("bar")) & (F.col("artist") <= F.col("bar_artist")))
     )
-    return materialize(lookup(bounds, bar, "block", "left").where(can_place).select("block", "artist", "opening"))
-
-
-def _steps() -> Column:
-    """The two changes that a span makes to a total: at its first second, and after its last."""
-    count = F.col("count").cast("long")
-    enters = F.struct(F.col("first").alias("second"), count.alias("delta"), F.col("first_block").alias("during"))
-    leaves = F.struct(
-        (F.col("last") + 1).alias("second"), (-count).alias("delta"), F.col("last_block").alias("during")
-    )
-    return F.inline(F.array(enters, leaves))
-
-
-def _totals(spans: DataFrame, contenders: DataFrame, probes: DataFrame) -> DataFrame:
-    """Each contender's total at its probed seconds: the opening total plus the block's changes so far."""
-    all_steps = spans.select("artist", _steps()).withColumnRenamed("during", "block")
-    steps = all_steps.join(contenders, ["block", "artist"], "left_semi")
-    so_far = Window.partitionBy("block", "artist").orderBy("second")
-    return (
-        probes.unionByName(steps, allowMissingColumns=True)
-        .withColumn("total_count", F.col("opening") + F.coalesce(F.sum("delta").over(so_far), F.lit(0)))
-        .where(F.col("total_count") > 0)
-    )
+    return materialize(lookup(bounds, bar, "block", "left").where(can_place).select("block", "artist"))
 
 
-def _ranked(totals: DataFrame, k: int) -> DataFrame:
-    stamped = totals.select(F.timestamp_seconds("second").alias("as_of"), "artist", "total_count")
-    return top_per_group(stamped, ["as_of"], k).select("as_of", "rank", "artist", "total_count")
+def _ranked(seen: DataFrame, k: int) -> DataFrame:
+    ranked = top_per_group(artist_totals(seen, "as_of"), ["as_of"], k)
+    return ranked.select("as_of", "rank", "artist", "total_count")

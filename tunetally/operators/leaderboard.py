@@ -10,14 +10,7 @@ from tunetally.functions.times import HOUR, MINUTE, clock_text, floor_time, peri
 from tunetally.functions.window import LAST_HOUR, TrailingWindow
 from tunetally.operators.feed import filter_has_url, filter_keywords, filter_language, project_first_url
 from tunetally.operators.ranking import standings_of_leaders, top, top_per_group
-from tunetally.operators.shares import (
-    dedupe_shares,
-    parse_times,
-    project_track,
-    resolve,
-    to_shares,
-    track_seconds,
-)
+from tunetally.operators.shares import parse_times, project_track, resolve, shares_of_tracks, track_seconds
 from tunetally.settings import BATCH_SECONDS, CHART_LENGTH, LANGUAGES, PHRASES
 
 _UNKNOWN_LANGUAGE = "und"
@@ -182,7 +175,7 @@ def leaderboard_from_posts(
 ) -> DataFrame:
     """The chart that the live jobs would show for these posts, without a topic or a table in between."""
     tracks = _recent_tracks(filter_language(posts, languages), as_of, window, phrases)
-    return leaderboard(dedupe_shares(to_shares(resolve(track_seconds(tracks), catalog))), as_of, window, k)
+    return leaderboard(shares_of_tracks(track_seconds(tracks), catalog), as_of, window, k)
 
 
 def leaderboards_by_language(

@@ -59,7 +59,7 @@ def compact(table: ShareTable) -> DataFrame:
         rows = table.read(scattered)
         with table.rewrite(scattered) as version:
             drafts = dict.fromkeys(scattered, version)
-            table.write(rows, scattered, drafts)
+            table.write(rows, scattered, drafts, fewest_files=True)
             written = dict(table.count_by_period(table.read_versions(drafts)))
             if written != scattered:
                 raise CountMismatch(f"Rows per hour were {scattered}, but the compacted files hold {written}")
@@ -112,12 +112,12 @@ def read_rolled_up(table: ShareTable, hourly_location: str) -> DataFrame:
 def export_json(shares: DataFrame, location: str) -> DataFrame:
     """Publish the shares as JSON lines with ISO times, one folder per UTC day, in place of the last export.
 
-    Returns the export as read back. Rebalancing gives a quiet day one file and splits a busy one.
+    Returns the export as read back. Nothing is shuffled: the table's files are grouped by time already.
     """
     lines = shares.select(
         utc_date("created_at").alias("share_day"), iso_second("created_at").alias("created_at"), "artist", "count"
     )
-    return publish(lines.hint("rebalance", "share_day"), location, "json", partition_by=["share_day"])
+    return publish(lines, location, "json", partition_by=["share_day"])
 
 
 def _file_counts(table: ShareTable) -> dict[int, int]:

@@ -9,15 +9,20 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tunetally.functions.times import HOUR, MINUTE, period_number
+from tunetally.functions.times import HOUR, period_number
 from tunetally.operators.joins import lookup
 from tunetally.sources.workspace import materialize
 
 Aggregate = Callable[[Column | str], Column]
 
+_AS_OF_CHUNK_SECONDS = 10
+
 
 def running_total(rows: DataFrame, value: str, keys: Sequence[str], chunk: Column, order: Column) -> DataFrame:
-    """Add ``running``: the sum of ``value`` per key up to each row, in order of ``chunk``, then ``order``."""
+    """Add ``running``: the sum of ``value`` per key up to each row, in order of ``chunk``, then ``order``.
+
+    Keys and chunks must not be null.
+    """
     return _running(rows, value, keys, chunk, order, F.sum, lambda own, before: own + F.coalesce(before, F.lit(0)))
 
 
@@ -37,7 +42,7 @@ def nearest_event(
         .groupBy(key, row_time)
         .agg(aggregate("event").alias("event"))
     )
-    chunk, order = period_number(row_time, MINUTE) * direction, F.unix_micros(row_time) * direction
+    chunk, order = period_number(row_time, _AS_OF_CHUNK_SECONDS) * direction, F.unix_micros(row_time) * direction
     filled = _running(instants, "event", [key], chunk, order, aggregate, combine)
     found = filled.select(key, row_time, F.col("running").alias("event")).where(F.col("event").isNotNull())
     return lookup(rows, found, [key, row_time], "left")
@@ -119,4 +124,4 @@ def _running(
     )
     so_far = Window.partitionBy(*scope).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     running = combine(aggregate(value).over(so_far), F.col("before"))
-    return chunked.join(carried, scope, "left").select(*rows.columns, running.alias("running"))
+    return chunked.join(carried, scope).select(*rows.columns, running.alias("running"))

@@ -1,5 +1,7 @@
 """From link messages to shares. A share is a link with a valid time to a track with a known artist."""
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,11 +14,28 @@ from tunetally.operators.feed import project_first_url
 
 SHARE = "share"
 
+# A message as publishers usually write it: just the two fields, in printable ASCII without escapes.
+_PLAIN_CHARACTERS = "".join(chr(code) for code in range(32, 127) if chr(code) not in '"\\')
+_PLAIN_STRING = f'"[{re.escape(_PLAIN_CHARACTERS)}]*"'
+_PLAIN_MESSAGE = rf'\A\{{"created_at": ?{_PLAIN_STRING}, ?"expanded_url": ?{_PLAIN_STRING}\}}\z'
+
 
 def decode_links(messages: DataFrame) -> DataFrame:
-    """Add the fields of each message's JSON ``value``, which are null unless it is ``readable``."""
-    decoded = decode_json(messages, "value", schemas.LINK_DOCUMENT)
-    return decoded.select(*messages.columns, F.col("document").isNotNull().alias("readable"), "document.*")
+    """Add the fields of each message's JSON ``value``, which are null unless it is ``readable``.
+
+    Decoding is the main cost of most jobs on the topic, so the fields of a plain message are simply cut
+    out between their quotes, and only the other messages go through the JSON parser.
+    """
+    value, is_plain = F.col("value"), F.col("is_plain")
+
+    def field(name: str, closing_quote: int) -> Column:
+        between_quotes = F.substring_index(F.substring_index(value, '"', closing_quote), '"', -1)
+        return F.when(is_plain, between_quotes).otherwise(F.col("document")[name]).alias(name)
+
+    sorted_out = messages.withColumn("is_plain", value.rlike(_PLAIN_MESSAGE).eqNullSafe(True))
+    decoded = decode_json(sorted_out.withColumn("unusual", F.when(~is_plain, value)), "unusual", schemas.LINK_DOCUMENT)
+    readable = (is_plain | F.col("document").isNotNull()).alias("readable")
+    return decoded.select(*messages.columns, readable, field("created_at", 4), field("expanded_url", 8))
 
 
 def project_track(links: DataFrame) -> DataFrame:
@@ -88,9 +107,14 @@ def track_seconds(tracks: DataFrame, *kept: str) -> DataFrame:
     return tracks.select(*kept, "track_id", "created_at").distinct()
 
 
+def shares_of_tracks(tracks: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The rows that timed tracks contribute to the share table."""
+    return dedupe_shares(to_shares(resolve(tracks, catalog)))
+
+
 def distinct_shares(links: DataFrame, catalog: DataFrame) -> DataFrame:
     """The rows that links contribute to the share table."""
-    return dedupe_shares(to_shares(resolve(track_seconds(timed_tracks(links)), catalog)))
+    return shares_of_tracks(track_seconds(timed_tracks(links)), catalog)
 
 
 def share_arrivals(tracks: DataFrame, catalog: DataFrame) -> DataFrame:

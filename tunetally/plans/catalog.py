@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tunetally import schemas
 from tunetally.functions.lists import entry_count, primary_artist
 from tunetally.operators import catalog
-from tunetally.operators.shares import decode_links, distinct_shares
+from tunetally.operators.shares import decode_links, shares_of_tracks, timed_tracks, track_seconds
 from tunetally.plans.common import output_folder
 from tunetally.plans.sql_terms import TERMS
 from tunetally.sources.catalog import write_catalog
@@ -78,11 +78,11 @@ WHERE track_id <> '' AND artist IS NULL GROUP BY ALL
 def replay_after_catalog_update(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Extend the catalog and replay the topic into the share table. Returns the shares that this recovers."""
     tables, folder = Tables(spark, data_dir), output_folder(spark, output)
-    links = decode_links(tables.link_messages)
+    tracks = materialize(track_seconds(timed_tracks(decode_links(tables.link_messages))))
     table = ShareTable(spark, f"{folder}/shares")
-    table.upsert(distinct_shares(links, tables.track_catalog))
+    table.upsert(shares_of_tracks(tracks, tables.track_catalog))
     extended = write_catalog(catalog.extend_catalog(tables.track_catalog, tables.track_responses), f"{folder}/catalog")
-    recovered = materialize(distinct_shares(links, extended).join(table.read(), ["artist", "created_at"], "left_anti"))
+    recovered = materialize(shares_of_tracks(tracks, extended).join(table.read(), ["artist", "created_at"], "left_anti"))
     table.upsert(recovered)
     return recovered.select(*schemas.SHARES.names)
 

@@ -41,6 +41,11 @@ class Folder:
         """The number of Parquet files directly inside."""
         return sum(name.endswith(".parquet") for name in self._names())
 
+    def size(self) -> tuple[int, int]:
+        """The number of files at or under the path, and their bytes."""
+        summary = self._call("getContentSummary")
+        return summary.getFileCount(), summary.getLength()
+
     def create(self) -> Folder:
         if not self._call("mkdirs"):
             raise OSError(f"Could not create {self.path}")

@@ -6,6 +6,7 @@ concerned and publishes it with one marker, so readers see either all of the cha
 A table has one writer at a time and any number of readers.
 """
 
+import itertools
 import math
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Mapping
@@ -22,6 +23,7 @@ from tunetally.sources.versions import VERSION, Versions
 from tunetally.sources.workspace import cached
 
 ROWS_PER_FILE = 4_000_000
+_MIN_ROWS_PER_FILE = 100_000
 
 # The version of a period that has never been rewritten.
 _FIRST_VERSION = 0
@@ -143,17 +145,21 @@ class KeyedTable:
             if len(own) > _OWN_VERSIONS_KEPT:
                 own.pop(0).remove()
 
-    def write(self, rows: DataFrame, sizes: Mapping[int, int], versions: Mapping[int, int]) -> None:
+    def write(
+        self, rows: DataFrame, sizes: Mapping[int, int], versions: Mapping[int, int], fewest_files: bool = False
+    ) -> None:
         """Add files to the given version of each period, without looking at keys.
 
-        ``sizes`` says how many rows each period gets. A quiet period gets one file, and a busy one is
-        split by key over as many tasks as it needs.
+        ``sizes`` says how many rows each period gets. A quiet period gets one file, and a busy one is split
+        by key. Unless the ``fewest_files`` are asked for, it is split further where cores would be idle.
         """
-        files = {period: math.ceil(count / ROWS_PER_FILE) for period, count in sizes.items()}
-        full_files = math.ceil(sum(sizes.values()) / ROWS_PER_FILE)
-        tasks = max(1, full_files, min(sum(files.values()), self.spark.sparkContext.defaultParallelism))
+        total, cores = sum(sizes.values()), self.spark.sparkContext.defaultParallelism
+        per_file = ROWS_PER_FILE if fewest_files else min(ROWS_PER_FILE, max(_MIN_ROWS_PER_FILE, total / cores))
+        files = {period: math.ceil(count / per_file) for period, count in sizes.items()}
+        first_file = dict(zip(files, itertools.accumulate(files.values(), initial=0)))
         piece = F.pmod(F.xxhash64(*self.layout.key), value_for(self.period, files, 1))
-        placed = rows.repartition(tasks, self.period, piece).select(
+        tasks = max(1, math.ceil(total / per_file), min(sum(files.values()), cores))
+        placed = rows.repartitionById(tasks, (value_for(self.period, first_file, 0) + piece).cast("int")).select(
             *(F.col(field.name).cast(field.dataType) for field in self.layout.schema),
             self.period.alias(self.layout.period_column),
             value_for(self.period, versions, _FIRST_VERSION).alias(VERSION),

@@ -5,6 +5,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 
 from tunetally import schemas
+from tunetally.sources.folders import Folder
 
 SCHEMAS = {
     "feed_lines": schemas.FEED_LINES,
@@ -18,7 +19,12 @@ SCHEMAS = {
 }
 
 # How much of a backlog of files each core takes on in one micro-batch.
-_BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
+_BATCH_BYTES_PER_CORE = 256 * 2**20
+
+# The tables whose rows take much longer to decode than to read.
+_TEXT_TABLES = {"feed_lines", "posts", "link_messages", "track_responses"}
+_ROW_GROUP_BYTES = 128 * 2**20
+_TOO_SMALL_TO_SPREAD_BYTES = 2**20
 
 
 def batch_bytes(spark: SparkSession) -> int:
@@ -31,6 +37,17 @@ def as_pattern(path: str) -> str:
     return re.sub(r"([^/]+)/*\Z", r"{\1}", str(path))
 
 
+def spread_if_few_files(rows: DataFrame, path: str) -> DataFrame:
+    """Spread a modest input over all cores if it comes in so few files that one task might decode it all.
+
+    A Parquet row group cannot be split. A large input has enough of them, and is left as it is.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    files, size = Folder(rows.sparkSession, path).size()
+    is_lumpy = files < cores and _TOO_SMALL_TO_SPREAD_BYTES < size < cores * _ROW_GROUP_BYTES / 2
+    return rows.repartition(cores) if is_lumpy else rows
+
+
 class Tables:
     """Reads the tables in ``folder`` with their declared schemas."""
 
@@ -42,12 +59,15 @@ class Tables:
         return f"{self.folder}/{name}.parquet"
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+        return self._ready_to_decode(name, self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name)))
 
     def stream(self, name: str) -> DataFrame:
         """The table's files as a stream, in no particular order and without copying them."""
         reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes(self.spark))
-        return reader.parquet(as_pattern(self.path(name)))
+        return self._ready_to_decode(name, reader.parquet(as_pattern(self.path(name))))
+
+    def _ready_to_decode(self, name: str, rows: DataFrame) -> DataFrame:
+        return spread_if_few_files(rows, self.path(name)) if name in _TEXT_TABLES else rows
 
     @property
     def feed_lines(self) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from tunetally import schemas
-from tunetally.sources.tables import as_pattern, batch_bytes
+from tunetally.sources.tables import as_pattern, batch_bytes, spread_if_few_files
 
 _KAFKA_SCHEME = "kafka://"
 
@@ -44,7 +44,7 @@ def kafka_topic(servers: str, name: str, **read_options: str) -> Topic:
 
 def captured_topic(path: str, **read_options: str) -> Topic:
     """A read-only Parquet file or folder that holds each message with its id and arrival time."""
-    return Topic("parquet", {"path": as_pattern(path), **read_options}, None)
+    return Topic("parquet", {"path": path, **read_options}, None)
 
 
 def topic_at(address: str) -> Topic:
@@ -100,4 +100,5 @@ def _read(spark: SparkSession, topic: Topic, schema: StructType, streaming: bool
         lines = reader.load(**topic.read_options)
         arrival = F.col("_metadata.file_modification_time")
         return lines.select(F.lit(None).cast("long"), arrival, "value").toDF(*schema.names)
-    return reader.schema(schema).load(**topic.read_options)
+    path = topic.read_options["path"]
+    return spread_if_few_files(reader.schema(schema).load(**{**topic.read_options, "path": as_pattern(path)}), path)

@@ -4,7 +4,7 @@ import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,7 +12,7 @@ from tunetally.sources.folders import Folder
 from tunetally.sources.topics import Topic, captured_topic
 from tunetally.sources.workspace import work_folder
 
-_ROWS_PER_CORE_AND_STEP = 2_000_000
+_ROWS_PER_CORE_AND_STEP = 250_000
 
 # An epoch second in the year 10,007: after every valid time, and after any wait that starts at one.
 _END_OF_TIME = 253_650_000_000
@@ -84,5 +84,13 @@ class Replay:
         if capture.closed:
             keep_alive = self._spark.range(0, 1, 1, 1).select(F.timestamp_seconds(F.lit(_END_OF_TIME)))
             rows = rows.unionByName(keep_alive.toDF(capture.arrival), allowMissingColumns=True)
-        arrival = F.unix_micros(capture.arrival)
-        return rows.withColumn("step", F.size(F.filter(F.lit(self._cuts), lambda cut: cut < arrival)))
+        return rows.withColumn("step", _step_of(F.unix_micros(capture.arrival), self._cuts, 0, len(self._cuts)))
+
+
+def _step_of(arrival: Column, cuts: list[int], first: int, last: int) -> Column:
+    """A binary search for the step, between ``first`` and ``last``. A cut is the end of its step."""
+    if first == last:
+        return F.lit(first)
+    middle = (first + last) // 2
+    earlier, later = _step_of(arrival, cuts, first, middle), _step_of(arrival, cuts, middle + 1, last)
+    return F.when(arrival <= cuts[middle], earlier).otherwise(later)
