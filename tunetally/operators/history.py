@@ -4,7 +4,7 @@ A share is in the window of some 720 five-second ticks. None of these operators
 they work with the tick at which it enters and the tick at which it leaves.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunetally.functions.times import DAY, MINUTE, ceil_to, floor_to
@@ -170,29 +170,34 @@ def _at_ticks(pieces: DataFrame, ticks: DataFrame, seconds: int) -> DataFrame:
 
 def _contending_pieces(spans: DataFrame, window: TrailingWindow, k: int, ticks: DataFrame | None = None) -> DataFrame:
     """The pieces, in short blocks, of the few artists that can be in the top ``k`` during each block."""
-    short = _short_block(window)
-    pieces = spans.select("artist", "count", "first", "last")
-    for seconds in (short * _SHORT_BLOCKS_PER_LONG, short):
-        pieces = _cut(pieces, seconds)
-        if ticks is not None:
-            pieces = pieces.join(_blocks_of(ticks, seconds), "block", "left_semi")
-        pieces = _merged(pieces.join(_contenders(pieces, seconds, k), ["block", "artist"], "left_semi"))
-        if seconds > short:
-            pieces = materialize(pieces)
-    return pieces
 
+    def cut(rows: DataFrame, seconds: int) -> DataFrame:
+        pieces = _cut(rows.select("artist", "count", "first", "last"), seconds)
+        return pieces if ticks is None else pieces.join(_blocks_of(ticks, seconds), "block", "left_semi")
 
-def _contenders(pieces: DataFrame, seconds: int, k: int) -> DataFrame:
-    """Each block's artists, but for those that ``k`` others beat throughout it. This loses nothing.
+    def belonging_to(contenders: DataFrame, pieces: DataFrame) -> DataFrame:
+        return _merged(pieces.join(contenders, ["block", "artist"], "left_semi"))
 
-    Within a block, an artist has at least the pieces that fill it, and at most all its pieces.
-    """
+    short = _short_block(window)
+    long = short * _SHORT_BLOCKS_PER_LONG
+    # Only this first pass sees all shares. With the contenders stored, Spark knows when they are few enough
+    # to filter the shares without shuffling them.
+    long_pieces = cut(spans, long)
+    contenders = materialize(_contenders(materialize(_bounds(long_pieces, long)), k))
+    short_pieces = cut(materialize(belonging_to(contenders, long_pieces)), short)
+    return belonging_to(_contenders(_bounds(short_pieces, short), k), short_pieces)
+
+
+def _bounds(pieces: DataFrame, seconds: int) -> DataFrame:
+    """Within a block, an artist's total is at ``least`` the pieces that fill it, and at ``most`` all its pieces."""
     fills_block = F.col("last") - F.col("first") == seconds - 1
-    bounds = materialize(
-        pieces.groupBy("block", "artist").agg(
-            F.sum(F.when(fills_block, F.col("count"))).alias("least"), F.sum("count").alias("most")
-        )
+    return pieces.groupBy("block", "artist").agg(
+        F.sum(F.when(fills_block, F.col("count"))).alias("least"), F.sum("count").alias("most")
     )
+
+
+def _contenders(bounds: DataFrame, k: int) -> DataFrame:
+    """Each block's artists, but for those that ``k`` others beat throughout it. This loses nothing."""
     kth = top_per_group(bounds.dropna(), ["block"], k, score="least").where(F.col("rank") == k)
     bar = kth.select("block", F.col("least").alias("bar"), F.col("artist").alias("bar_artist"))
     can_place = (
@@ -200,7 +205,7 @@ def _contenders(pieces: DataFrame, seconds: int, k: int) -> DataFrame:
         | (F.col("most") > F.col("bar"))
         | ((F.col("most") == F.col("bar")) & (F.col("artist") <= F.col("bar_artist")))
     )
-    return materialize(lookup(bounds, bar, "block", "left").where(can_place).select("block", "artist"))
+    return lookup(bounds, bar, "block", "left").where(can_place).select("block", "artist")
 
 
 def _ranked(seen: DataFrame, k: int) -> DataFrame:

@@ -7,3 +7,18 @@ caught up with their input, and return their table as read back.
 Where SQL can state a job's result, a ``*_SQL`` constant follows the job. It is a plain definition in
 DuckDB's dialect that shares no logic with the job, and the tests compare the two.
 """
+
+JOB_MODULES = (
+    "feed",
+    "ingest",
+    "dashboard",
+    "history",
+    "trends",
+    "store",
+    "catalog",
+    "audits",
+    "audiences",
+    "graphs",
+    "learning",
+    "stages",
+)

@@ -13,6 +13,13 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Unlike the default encoding, this one has statistics, so time filters can skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Keep streaming state on the executors' disks, so that it is not limited by their heaps.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Recording the Python call site of every expression slows down each micro-batch.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

@@ -7,23 +7,24 @@ import re
 from pyspark.sql import SparkSession
 
 
+class _FileSystem:
+    """Hadoop's client for one file system, looked up once because every call crosses into the JVM."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.path_of = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self.client = self.path_of(path).getFileSystem(spark._jsc.hadoopConfiguration())
+
+
 class Folder:
     """A path that need not exist yet. ``folder / "name"`` is a path inside it."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, file_system: _FileSystem | None = None) -> None:
         self.spark = spark
         self.path = str(path).rstrip("/")
+        self._file_system = file_system or _FileSystem(spark, self.path)
 
     def __truediv__(self, name: str) -> Folder:
-        return Folder(self.spark, f"{self.path}/{name}")
-
-    def _call(self, method: str, *arguments):
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
-        file_system = path.getFileSystem(self.spark._jsc.hadoopConfiguration())
-        return getattr(file_system, method)(path, *arguments)
-
-    def _names(self) -> list[str]:
-        return [entry.getPath().getName() for entry in self._call("listStatus")] if self.exists() else []
+        return Folder(self.spark, f"{self.path}/{name}", self._file_system)
 
     def exists(self) -> bool:
         return self._call("exists")
@@ -56,15 +57,21 @@ class Folder:
         (self / name)._call("create", False).close()
 
     def move_to(self, target: Folder) -> None:
-        if not self._call("rename", self.spark._jvm.org.apache.hadoop.fs.Path(target.path)):
+        if not self._call("rename", self._file_system.path_of(target.path)):
             raise OSError(f"Could not move {self.path} to {target.path}")
 
+    def _call(self, method: str, *arguments):
+        return getattr(self._file_system.client, method)(self._file_system.path_of(self.path), *arguments)
+
+    def _names(self) -> list[str]:
+        return [entry.getPath().getName() for entry in self._call("listStatus")] if self.exists() else []
+
 
 class OwnFolder(Folder):
     """A folder that did not exist before this object made it. No other folder can be removed."""
 
     def __init__(self, place: Folder) -> None:
-        super().__init__(place.spark, place.path)
+        super().__init__(place.spark, place.path, place._file_system)
         if self.exists():
             raise FileExistsError(f"{self.path} exists already; is another job writing here?")
         self.create()

@@ -12,6 +12,7 @@ from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,7 +60,7 @@ class KeyedTable:
         self.versions = Versions(self.root / "_versions")
         self._own_folders: dict[int, list[OwnFolder]] = defaultdict(list)
 
-    @property
+    @cached_property
     def period(self) -> Column:
         """The number of the period that a row belongs to."""
         return period_number(self.layout.time_column, self.layout.period_seconds)

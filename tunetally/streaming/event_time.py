@@ -124,7 +124,7 @@ def start_waves(
         )
     )
     writer = waves.select(*WAVES.names).writeStream.format("parquet").option("path", location)
-    return start(messages.sparkSession, writer, checkpoint, trigger)
+    return start(messages.sparkSession, writer, checkpoint, trigger, emits_on_expiry=True)
 
 
 def start_alerts(

@@ -15,8 +15,6 @@ from tunetally.sources.workspace import short_lived_results
 
 Trigger = Mapping[str, bool | str]
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-
 
 def every(seconds: int) -> Trigger:
     """Run a batch at this interval until stopped."""
@@ -29,9 +27,19 @@ LIVE = every(BATCH_SECONDS)
 CATCH_UP: Trigger = {"availableNow": True}
 
 
-def start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, trigger: Trigger) -> StreamingQuery:
-    """Start a query that saves its progress under ``checkpoint``."""
-    with _one_partition_per_core(spark):
+def start(
+    spark: SparkSession, writer: DataStreamWriter, checkpoint: str, trigger: Trigger, emits_on_expiry: bool = False
+) -> StreamingQuery:
+    """Start a query that saves its progress under ``checkpoint``.
+
+    Unless the session says otherwise, state is split once per core, as it cannot be resized later, and
+    only a query that ``emits_on_expiry`` of its state runs an extra batch whenever the watermark moves.
+    """
+    defaults = {
+        "spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism,
+        "spark.sql.streaming.noDataMicroBatches.enabled": emits_on_expiry,
+    }
+    with _with_defaults(spark, defaults):
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
@@ -81,13 +89,13 @@ class CarriedRows:
 
 
 @contextmanager
-def _one_partition_per_core(spark: SparkSession) -> Iterator[None]:
-    """State is not resized adaptively, so fit it to the cluster unless a number has been configured."""
-    if spark.conf.get(_SHUFFLE_PARTITIONS, None) is not None:
-        yield
-        return
-    spark.conf.set(_SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
+def _with_defaults(spark: SparkSession, defaults: Mapping[str, int | bool]) -> Iterator[None]:
+    """A query copies the session's settings when it starts, so these need to last only that long."""
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, defaults[key])
     try:
         yield
     finally:
-        spark.conf.unset(_SHUFFLE_PARTITIONS)
+        for key in unset:
+            spark.conf.unset(key)
