@@ -38,7 +38,8 @@ class Promotion:
 def detect_promotion(shares: DataFrame, k: int = CHART_LENGTH, slot_seconds: int = MINUTE) -> Promotion:
     """Flag unusual accounts with their ``reasons``, and rank the artists with and without them."""
     is_original = F.col("parent_id").isNull().alias("is_original")
-    posts = materialize(shares.select("post_id", "user_id", "track_id", "artist", "created_at", is_original).distinct())
+    described = shares.select("post_id", "user_id", "track_id", "artist", "created_at", is_original)
+    posts = materialize(described.dropDuplicates(["post_id"]))
     signals = materialize(account_signals(posts, slot_seconds))
     limits = learn_limits(signals)
     reasons = F.array_compact(F.array(*(F.when(F.col(name) > limit, name) for name, limit in limits.items())))

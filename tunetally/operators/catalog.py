@@ -83,7 +83,7 @@ def merge_catalog(catalog: DataFrame, responses: DataFrame) -> DataFrame:
 
 def extend_catalog(catalog: DataFrame, responses: DataFrame) -> DataFrame:
     """The catalog plus the tracks that it lacks and a good response describes. Existing rows stay."""
-    return catalog.unionByName(latest_metadata(responses.join(catalog, "track_id", "left_anti")))
+    return catalog.unionByName(latest_metadata(responses).join(catalog, "track_id", "left_anti"))
 
 
 def unresolved_tracks(messages: DataFrame, catalog: DataFrame, responses: DataFrame) -> DataFrame:
@@ -126,7 +126,7 @@ def artist_history(responses: DataFrame) -> DataFrame:
     per_instant = (
         answered_artists(responses).groupBy("track_id", "fetched_at").agg(_latest("artist")["artist"].alias("artist"))
     )
-    periods = collapse_runs(per_instant, "fetched_at", keys=["track_id"], same=["artist"], chunk_seconds=10 * MINUTE)
+    periods = collapse_runs(per_instant, "fetched_at", keys=["track_id"], same=["artist"], chunk_seconds=MINUTE)
     return periods.select(
         "track_id",
         F.col("first").alias("valid_from"),

@@ -36,12 +36,14 @@ def decode_json(rows: DataFrame, source: str, schema: StructType) -> DataFrame:
     # Spark also reads an object or list in a string field as text. Only a value that starts with a bracket
     # can be one, and only those few rows are parsed again, with types, to find out.
     suspect = _any_string(document, schema, lambda text: text.startswith("{") | text.startswith("["))
-    typed = F.get(_parse(F.col(source), _strings_as_variants(schema))["documents"], 0)
-    misfit = _any_string(F.col("typed"), schema, lambda value: F.schema_of_variant(value).rlike("^(OBJECT|ARRAY)"))
-
-    checked = rows.withColumn("parsed", _parse(F.col(source), schema)).withColumn("typed", F.when(suspect, typed))
-    readable = well_formed & (F.col("typed").isNull() | ~misfit.eqNullSafe(True))
-    return computed_once(checked, document=F.when(readable, document)).drop("parsed", "typed")
+    typed = F.when(suspect, _parse(F.col(source), _strings_as_variants(schema)))
+    is_nested = _any_string(
+        F.get("typed.documents", 0), schema, lambda value: F.schema_of_variant(value).rlike("^(OBJECT|ARRAY)")
+    )
+    fits = F.col("typed").isNull() | (F.col("typed.error").isNull() & ~is_nested.eqNullSafe(True))
+
+    checked = rows.withColumn("parsed", _parse(F.col(source), schema)).withColumn("typed", typed)
+    return computed_once(checked, document=F.when(well_formed & fits, document)).drop("parsed", "typed")
 
 
 def _parse(text: Column, schema: DataType) -> Column:

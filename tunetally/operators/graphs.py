@@ -16,6 +16,9 @@ from tunetally.sources.workspace import Iterations, materialize
 # How many PageRank steps run as one Spark query between two looks at the error.
 _STEPS_PER_PASS = 6
 
+# Beyond this many collaborators, an artist's links are worth splitting over tasks at the cost of a shuffle.
+_HUB_SIZE = 100_000
+
 
 def collaborations(catalog: DataFrame) -> DataFrame:
     """``artist_id`` and ``neighbour`` for any two ids credited on one track, once in each direction."""
@@ -61,10 +64,12 @@ def collaboration_rank(catalog: DataFrame, damping: float = 0.85, tolerance: flo
         .union(counts.select("artist_id", "artist_id", F.lit(None)))
     )
     scores = counts.select("artist_id", F.lit(1.0).alias("score"), F.lit(1.0).alias("previous"))
+    has_hub = not counts.where(F.col("collaborators") > _HUB_SIZE).isEmpty()
     weights, passes = _chebyshev_weights(damping), Iterations()
     while True:
         for weight in itertools.islice(weights, _STEPS_PER_PASS):
-            scores = _rank_step(scores, routes, damping, weight)
+            sent = lookup(routes, scores, "artist_id") if has_hub else routes.join(scores, "artist_id")
+            scores = _rank_step(sent, damping, weight)
         scores, measured = passes.save(scores, move=F.max(F.abs(F.col("plain") - F.col("previous"))))
         if (measured["move"] or 0) <= (1 - damping) * tolerance:
             return counts.join(scores, "artist_id").select("artist_id", "collaborators", F.col("plain").alias("score"))
@@ -164,17 +169,13 @@ def _chebyshev_weights(damping: float) -> Iterator[float]:
         yield weight
 
 
-def _rank_step(scores: DataFrame, routes: DataFrame, damping: float, weight: float) -> DataFrame:
+def _rank_step(sent: DataFrame, damping: float, weight: float) -> DataFrame:
     """``plain`` is an ordinary PageRank step; ``score`` goes further in the same direction."""
     is_own = F.col("part").isNull()
-    gathered = (
-        routes.join(scores, "artist_id")
-        .groupBy(F.col("neighbour").alias("artist_id"))
-        .agg(
-            (1 - damping + F.sum(F.col("score") * F.col("part"))).alias("plain"),
-            F.max(F.when(is_own, F.col("score"))).alias("previous"),
-            F.max(F.when(is_own, F.col("previous"))).alias("older"),
-        )
+    gathered = sent.groupBy(F.col("neighbour").alias("artist_id")).agg(
+        (1 - damping + F.sum(F.col("score") * F.col("part"))).alias("plain"),
+        F.max(F.when(is_own, F.col("score"))).alias("previous"),
+        F.max(F.when(is_own, F.col("previous"))).alias("older"),
     )
     score = F.col("older") + weight * (F.col("plain") - F.col("older"))
     return gathered.select("artist_id", score.alias("score"), "previous", "plain")

@@ -29,7 +29,8 @@ def sliding_totals(
 ) -> DataFrame:
     """Every artist's total at each multiple of ``slide_seconds`` at which the artist is in the window."""
     panes = shares.groupBy("artist", *_tick_range(window, slide_seconds)).agg(F.sum("count").alias("count"))
-    return artist_totals(_per_tick(panes, slide_seconds), "as_of")
+    # An artist has at most two panes per tick. Bringing those together first spares shuffling their copies.
+    return artist_totals(_per_tick(panes.repartition("artist"), slide_seconds), "as_of")
 
 
 def sliding_distinct_artists(
@@ -173,7 +174,10 @@ def _contending_pieces(spans: DataFrame, window: TrailingWindow, k: int, ticks:
 
     def cut(rows: DataFrame, seconds: int) -> DataFrame:
         pieces = _cut(rows.select("artist", "count", "first", "last"), seconds)
-        return pieces if ticks is None else pieces.join(_blocks_of(ticks, seconds), "block", "left_semi")
+        if ticks is None:
+            return pieces
+        # One number for each block that has a tick, however many shares there are.
+        return pieces.join(F.broadcast(_blocks_of(ticks, seconds).select("block").distinct()), "block", "left_semi")
 
     def belonging_to(contenders: DataFrame, pieces: DataFrame) -> DataFrame:
         return _merged(pieces.join(contenders, ["block", "artist"], "left_semi"))

@@ -35,11 +35,16 @@ def pairs_in_groups(members: DataFrame, group: str, item: str, tile_size: int =
         F.pmod(F.xxhash64(item), F.col("tiles")).alias("tile"),
         F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("partner"),
     )
-    units = placed.groupBy(
-        group, F.least("tile", "partner").alias("low"), F.greatest("tile", "partner").alias("high")
-    ).agg(
-        F.collect_list(F.when(F.col("tile") <= F.col("partner"), F.col(item))).alias("low_items"),
-        F.collect_list(F.when(F.col("tile") >= F.col("partner"), F.col(item))).alias("high_items"),
+    unit = [group, "low", "high"]
+    # Without the repartitioning, rows would stay partitioned by group, as the join left them.
+    units = (
+        placed.withColumns({"low": F.least("tile", "partner"), "high": F.greatest("tile", "partner")})
+        .repartition(*unit)
+        .groupBy(*unit)
+        .agg(
+            F.collect_list(F.when(F.col("tile") == F.col("low"), F.col(item))).alias("low_items"),
+            F.collect_list(F.when(F.col("tile") == F.col("high"), F.col(item))).alias("high_items"),
+        )
     )
     return (
         units.withColumn("one", F.explode("low_items"))

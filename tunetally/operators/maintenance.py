@@ -56,8 +56,7 @@ def compact(table: ShareTable) -> DataFrame:
     sizes = table.count_by_period(table.read([hour for hour, files in before.items() if files > 1]))
     scattered = {hour: rows for hour, rows in sizes.items() if before[hour] > math.ceil(rows / ROWS_PER_FILE)}
     if scattered:
-        rows = table.read(scattered)
-        with table.rewrite(scattered) as version:
+        with table.rewrite(scattered) as (rows, version):
             drafts = dict.fromkeys(scattered, version)
             table.write(rows, scattered, drafts, fewest_files=True)
             written = dict(table.count_by_period(table.read_versions(drafts)))
@@ -89,8 +88,7 @@ def roll_up(table: ShareTable, hourly_location: str, cut_off: datetime) -> None:
     old_hours = [hour for hour, files in _file_counts(table).items() if hour < first_kept and files]
     if not old_hours:
         return
-    old_rows = table.read(old_hours)
-    with table.rewrite(old_hours) as version:
+    with table.rewrite(old_hours) as (old_rows, version):
         part = OwnFolder(Versions(Folder(table.spark, hourly_location)).folder(version))
         hourly_totals(old_rows).write.mode("append").parquet(part.path)
         moved = table.spark.read.schema(HOURLY_TOTALS).parquet(part.path).agg(F.sum("total_count")).first()[0]
@@ -121,7 +119,7 @@ def export_json(shares: DataFrame, location: str) -> DataFrame:
 
 
 def _file_counts(table: ShareTable) -> dict[int, int]:
-    return {hour: table.folder(hour, version).file_count() for hour, version in table.current_versions().items()}
+    return table.file_counts(table.current_versions())
 
 
 def _per_hour(numbers: Mapping[int, int]) -> Column:

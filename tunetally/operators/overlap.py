@@ -38,22 +38,19 @@ def co_shared(members: DataFrame, k: int = 5, min_common: int = 2, hub_size: int
     )
 
     ordinary = members.where(hub_bit == 0).join(artists, "artist", "left_semi")
-    pairs = pairs_in_groups(ordinary, "user_id", "artist").select(_both_ways("first", "second"), "groups")
+    pairs = pairs_in_groups(ordinary, "user_id", "artist")
     if len(hubs) >= min_common:
-        through_hubs = _partners_through_hubs(artists, len(hubs), k, min_common).withColumn("groups", F.lit(0))
-        pairs = pairs.union(through_hubs).groupBy("artist", "other_artist").agg(F.max("groups").alias("groups"))
-
-    others = artists.toDF(*(f"other_{name}" for name in artists.columns))
-    common = F.col("common_accounts")
-    scored = (
-        pairs.where(F.col("groups") + len(hubs) >= min_common)
-        .join(others, "other_artist")
-        .join(artists, "artist")
-        .withColumn("common_accounts", F.col("groups") + F.bit_count(F.col("hubs").bitwiseAND(F.col("other_hubs"))))
-        .where(common >= min_common)
-        .withColumn("jaccard", common / (F.col("audience") + F.col("other_audience") - common))
+        both_kinds = pairs.union(_pairs_through_hubs(artists, len(hubs), k, min_common).withColumn("groups", F.lit(0)))
+        pairs = both_kinds.groupBy("first", "second").agg(F.max("groups").alias("groups"))
+
+    common = F.col("groups") + F.bit_count(F.col("first_hubs").bitwiseAND(F.col("second_hubs")))
+    described = _with_both_artists(pairs.where(F.col("groups") + len(hubs) >= min_common), artists)
+    partners = described.where(common >= min_common).select(
+        _both_ways(),
+        common.alias("common_accounts"),
+        (common / (F.col("first_audience") + F.col("second_audience") - common)).alias("jaccard"),
     )
-    best = top_per_group(scored, ["artist"], k, score="common_accounts", name="other_artist")
+    best = top_per_group(partners, ["artist"], k, score="common_accounts", name="other_artist")
     return best.select("artist", "rank", "other_artist", "common_accounts", "jaccard")
 
 
@@ -76,28 +73,33 @@ def similar_audiences(members: DataFrame, threshold: float = 0.3, min_accounts:
         .where(F.col("accounts") >= min_accounts)
     )
     candidates = pairs_in_groups(artists.select("artist", F.explode("buckets").alias("bucket")), "bucket", "artist")
-
-    def sketches(side: str) -> DataFrame:
-        return artists.select(F.col("artist").alias(side), F.col("sketch").alias(f"{side}_sketch"))
-
     common = F.theta_sketch_estimate(F.theta_intersection("first_sketch", "second_sketch"))
     either = F.theta_sketch_estimate(F.theta_union("first_sketch", "second_sketch", _THETA_BITS))
     return (
-        candidates.join(sketches("first"), "first")
-        .join(sketches("second"), "second")
+        _with_both_artists(candidates, artists.select("artist", "sketch"))
         .select("first", "second", common / either)
         .toDF("artist_a", "artist_b", "similarity")
         .where(F.col("similarity") >= threshold - _THETA_MARGIN)
     )
 
 
-def _both_ways(one: str, other: str) -> Column:
-    ways = [F.struct(F.col(a).alias("artist"), F.col(b).alias("other_artist")) for a, b in ((one, other), (other, one))]
-    return F.inline(F.array(*ways))
+def _with_both_artists(pairs: DataFrame, artists: DataFrame) -> DataFrame:
+    """Add the artists' other columns to each pair, prefixed with ``first_`` and ``second_``."""
+    for side in ("first", "second"):
+        names = (side if name == "artist" else f"{side}_{name}" for name in artists.columns)
+        pairs = pairs.join(artists.toDF(*names), side)
+    return pairs
+
+
+def _both_ways() -> Column:
+    def way(one: str, other: str) -> Column:
+        return F.struct(F.col(one).alias("artist"), F.col(other).alias("other_artist"))
+
+    return F.inline(F.array(way("first", "second"), way("second", "first")))
 
 
-def _partners_through_hubs(artists: DataFrame, hub_count: int, k: int, min_common: int) -> DataFrame:
-    """Each artist's best ``k`` partners if only hubs counted; nobody else can place through hubs alone.
+def _pairs_through_hubs(artists: DataFrame, hub_count: int, k: int, min_common: int) -> DataFrame:
+    """Each artist with its best ``k`` partners if only hubs counted; nobody else can place through hubs alone.
 
     For every set of hubs, the first ``k + 1`` names that have all of them stand for the rest: one more
     than needed, as an artist may be among its own.
@@ -121,5 +123,5 @@ def _partners_through_hubs(artists: DataFrame, hub_count: int, k: int, min_commo
         .groupBy("hubs", "other_artist")
         .agg(F.max("common").alias("common"))
     )
-    partners = lookup(artists, first_names(per_mask, "hubs"), "hubs").select("artist", "other_artist")
-    return partners.where(F.col("artist") != F.col("other_artist"))
+    partners = lookup(artists, first_names(per_mask, "hubs"), "hubs").where(F.col("artist") != F.col("other_artist"))
+    return partners.select(F.least("artist", "other_artist"), F.greatest("artist", "other_artist"))

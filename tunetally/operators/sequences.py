@@ -19,11 +19,8 @@ _AS_OF_CHUNK_SECONDS = 10
 
 
 def running_total(rows: DataFrame, value: str, keys: Sequence[str], chunk: Column, order: Column) -> DataFrame:
-    """Add ``running``: the sum of ``value`` per key up to each row, in order of ``chunk``, then ``order``.
-
-    Keys and chunks must not be null.
-    """
-    return _running(rows, value, keys, chunk, order, F.sum, lambda own, before: own + F.coalesce(before, F.lit(0)))
+    """Add ``running``: the sum of ``value`` per key up to each row, in order of ``chunk``, then ``order``."""
+    return _running(rows, F.sum, value, keys, chunk, order)
 
 
 def nearest_event(
@@ -34,7 +31,7 @@ def nearest_event(
 
     Events at one instant are ordered by their other columns. ``rows`` is read twice.
     """
-    aggregate, combine, direction = (F.min, F.least, -1) if forward else (F.max, F.greatest, 1)
+    aggregate, direction = (F.min, -1) if forward else (F.max, 1)
     details = [name for name in events.columns if name not in (key, event_time)]
     marked = events.select(key, F.col(event_time).alias(row_time), F.struct(event_time, *details).alias("event"))
     instants = materialize(
@@ -43,7 +40,7 @@ def nearest_event(
         .agg(aggregate("event").alias("event"))
     )
     chunk, order = period_number(row_time, _AS_OF_CHUNK_SECONDS) * direction, F.unix_micros(row_time) * direction
-    filled = _running(instants, "event", [key], chunk, order, aggregate, combine)
+    filled = _running(instants, aggregate, "event", [key], chunk, order)
     found = filled.select(key, row_time, F.col("running").alias("event")).where(F.col("event").isNotNull())
     return lookup(rows, found, [key, row_time], "left")
 
@@ -106,22 +103,19 @@ def collapse_runs(
 
 
 def _running(
-    rows: DataFrame,
-    value: str,
-    keys: Sequence[str],
-    chunk: Column,
-    order: Column,
-    aggregate: Aggregate,
-    combine: Callable[[Column, Column], Column],
+    rows: DataFrame, aggregate: Aggregate, value: str, keys: Sequence[str], chunk: Column, order: Column
 ) -> DataFrame:
+    """Each chunk is seeded with one extra row, which holds the aggregate of all chunks before it."""
     scope = [*keys, "chunk"]
-    chunked = rows.withColumn("chunk", chunk)
+    chunked = rows.withColumns({"chunk": chunk, "is_seed": F.lit(False)})
     earlier_chunks = Window.partitionBy(*keys).orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
+    seeds = (
         chunked.groupBy(*scope)
-        .agg(aggregate(value).alias("summary"))
-        .select(*scope, aggregate("summary").over(earlier_chunks).alias("before"))
+        .agg(aggregate(value).alias(value))
+        .select(*scope, aggregate(value).over(earlier_chunks).alias(value), F.lit(True).alias("is_seed"))
+        .where(F.col(value).isNotNull())
     )
-    so_far = Window.partitionBy(*scope).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = combine(aggregate(value).over(so_far), F.col("before"))
-    return chunked.join(carried, scope).select(*rows.columns, running.alias("running"))
+    in_chunk = Window.partitionBy(*scope).orderBy(F.desc("is_seed"), order)
+    running = aggregate(value).over(in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    seeded = chunked.unionByName(seeds, allowMissingColumns=True).withColumn("running", running)
+    return seeded.where(~F.col("is_seed")).select(*rows.columns, "running")

@@ -3,13 +3,14 @@
 Rows lie in ``<location>/<period column>=<number>/version=<number>/``. New keys are appended to the
 current version of their period. To change or drop rows, a job writes a new version of the periods
 concerned and publishes it with one marker, so readers see either all of the change or none of it.
-A table has one writer at a time and any number of readers.
+A table has any number of readers, but writers must take turns. There is no lock; a writer that notices
+another one fails, and can be run again.
 """
 
 import itertools
 import math
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Collection, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
@@ -33,6 +34,10 @@ _FIRST_VERSION = 0
 _OWN_VERSIONS_KEPT = 4
 
 
+class ConcurrentWrite(RuntimeError):
+    """Another job changed a period while this one was writing to it."""
+
+
 @dataclass(frozen=True)
 class Layout:
     """A table's columns, its key, and the periods of ``time_column`` that it is partitioned by."""
@@ -81,6 +86,10 @@ class KeyedTable:
                     break
         return current
 
+    def file_counts(self, versions: Mapping[int, int]) -> dict[int, int]:
+        """The number of data files in the given version of each given period."""
+        return {period: self.folder(period, version).file_count() for period, version in versions.items()}
+
     def retired_folders(self) -> list[str]:
         """Folders that newer versions have replaced. A retention job can delete them to free space."""
         return [
@@ -126,19 +135,23 @@ class KeyedTable:
             with cached(incoming.join(stored, key, "left").where(~whole_row.eqNullSafe(F.col("stored")))) as changes:
                 counts = changes.groupBy(self.period).agg(F.count("*"), F.count("stored")).collect()
                 added = Counter({period: changed - replaced for period, changed, replaced in counts})
-                altered = {period: current[period] for period, _, replaced in counts if replaced}
-                is_altered = self.period.isin(list(altered))
+                altered = [period for period, _, replaced in counts if replaced]
+                is_altered = self.period.isin(altered)
                 self._replace(changes.where(is_altered).drop("stored"), altered, added)
                 grown = Counter({period: count for period, count in added.items() if period not in altered})
                 self._append(changes.where(~is_altered), grown, current)
                 return +added
 
     @contextmanager
-    def rewrite(self, periods: Iterable[int]) -> Iterator[int]:
-        """Start a new, empty version of some periods, which replaces them if the block succeeds."""
+    def rewrite(self, periods: Collection[int]) -> Iterator[tuple[DataFrame, int]]:
+        """Yield the rows of some periods, and a new, empty version that replaces them if the block succeeds."""
+        current = self.current_versions(periods)
+        files = self.file_counts(current)
         with self.versions.draft() as version:
             folders = {period: OwnFolder(self.folder(period, version)) for period in periods}
-            yield version
+            yield self.read_versions(current), version
+            if self.current_versions(periods) != current or self.file_counts(current) != files:
+                raise ConcurrentWrite(f"{self.root.path} changed during a rewrite, which was not published")
         self._written(folders)
         for period, folder in folders.items():
             own = self._own_folders[period]
@@ -187,18 +200,20 @@ class KeyedTable:
 
     def _append(self, rows: DataFrame, sizes: Counter[int], current: Mapping[int, int]) -> Counter[int]:
         if sizes:
-            self.write(rows, sizes, current)
+            versions = {period: current.get(period, _FIRST_VERSION) for period in sizes}
+            self.write(rows, sizes, versions)
+            if self.versions.root.exists() and self.current_versions(sizes) != versions:
+                raise ConcurrentWrite(f"{self.root.path} was rewritten while rows were added to it")
             self._written(sizes)
         return sizes
 
-    def _replace(self, changes: DataFrame, current: Mapping[int, int], added: Counter[int]) -> None:
-        if not current:
+    def _replace(self, changes: DataFrame, periods: Collection[int], added: Counter[int]) -> None:
+        if not periods:
             return
-        stored = self.read_versions(current)
-        sizes = {period: count + added[period] for period, count in self.count_by_period(stored).items()}
-        merged = stored.join(changes, list(self.layout.key), "left_anti").unionByName(changes)
-        with self.rewrite(current) as version:
-            self.write(merged, sizes, dict.fromkeys(current, version))
+        with self.rewrite(periods) as (stored, version):
+            sizes = {period: count + added[period] for period, count in self.count_by_period(stored).items()}
+            merged = stored.join(changes, list(self.layout.key), "left_anti").unionByName(changes)
+            self.write(merged, sizes, dict.fromkeys(periods, version))
 
     def _written(self, periods: Iterable[int]) -> None:
         """Called after the given periods have changed."""

@@ -41,19 +41,31 @@ ALERTS = Layout(
 # State is kept this much longer than needed, because the partitions of a topic are not exactly in step.
 _DISORDER_SECONDS = BATCH_SECONDS
 
+# Over how many tasks the copies of one link are spread.
+_SALTS = 32
 
-def first_sightings(messages: DataFrame, catalog: DataFrame, lateness_seconds: int = MAX_LATENESS_SECONDS) -> DataFrame:
-    """A stream with each timely pair of ``artist`` and ``created_at`` once, and the ``late`` shares marked.
+
+def first_sightings(
+    messages: DataFrame, catalog: DataFrame, lateness_seconds: int = MAX_LATENESS_SECONDS, with_late: bool = False
+) -> DataFrame:
+    """A stream with each timely pair of ``artist`` and ``created_at`` once, and if wanted the ``late`` shares.
 
     The watermark follows arrival times, so that one post dated in the future cannot make others look late.
     It is handed on to ``event_time``, by which state expires here and in the operators that follow: a
-    timely share's own time, and a late one's arrival. Repeats of a track are dropped before the catalog
-    join, which a stateful query cannot rebalance, so a hit brings one row per second to it.
+    timely share's own time, and a late one's arrival.
+
+    A stateful query can neither combine rows before a shuffle nor rebalance a join. So repeats are dropped
+    twice: first by track under a salt, which leaves even a hit only a few rows per second for the catalog
+    join, and then by artist.
     """
     clocked = messages.withWatermark("appended_at", f"{lateness_seconds + _DISORDER_SECONDS} seconds")
     event_time = F.when(_is_late(lateness_seconds), F.col("appended_at")).otherwise(F.col("created_at"))
-    tracks = timed_tracks(decode_links(clocked)).select(
-        "track_id", "created_at", event_time.alias("event_time", metadata=clocked.schema["appended_at"].metadata)
+    wanted = timed_tracks(decode_links(clocked)).where(F.lit(with_late) | ~_is_late(lateness_seconds))
+    tracks = wanted.select(
+        "track_id",
+        "created_at",
+        event_time.alias("event_time", metadata=clocked.schema["appended_at"].metadata),
+        F.pmod(F.xxhash64("message_id", "appended_at"), F.lit(_SALTS)).alias("salt"),
     )
     shares = resolve(tracks.dropDuplicates(), catalog).select("artist", "created_at", "event_time").dropDuplicates()
     return shares.withColumn("late", F.col("event_time") != F.col("created_at"))
@@ -68,7 +80,7 @@ def start_deduplicating(
     trigger: Trigger = LIVE,
 ) -> StreamingQuery:
     """Append each artist and second once under ``late=false``, and set late shares aside under ``late=true``."""
-    shares = first_sightings(messages, catalog, lateness_seconds).withColumn("count", F.lit(1))
+    shares = first_sightings(messages, catalog, lateness_seconds, with_late=True).withColumn("count", F.lit(1))
     writer = shares.select(*SORTED_SHARES.names).writeStream.format("parquet").option("path", location)
     return start(messages.sparkSession, writer.partitionBy("late"), checkpoint, trigger)
 
@@ -93,7 +105,6 @@ def start_sliding_totals(
     )
     per_tick = (
         first_sightings(messages, catalog, lateness_seconds)
-        .where(~F.col("late"))
         .groupBy(windows, "artist")
         .agg(F.count("*").alias("total_count"))
         .select(add_seconds("window.start", window.reach_seconds).alias("as_of"), "artist", "total_count")
@@ -115,7 +126,6 @@ def start_waves(
     sessions = F.session_window("event_time", f"{max_gap_seconds * 1000 + 500} milliseconds")
     waves = (
         first_sightings(messages, catalog, lateness_seconds)
-        .where(~F.col("late"))
         .groupBy("artist", sessions)
         .agg(
             F.min("created_at").alias("first_share"),
