@@ -102,7 +102,8 @@ def _feed_lines() -> list[tuple]:
         for post, user, parent, time, text, lang, links in _posts()
     ]
     first = documents[1]
-    changes = [{"lang": "de"}, {"id": None}, {"id": "1"}, {"id": 1.5}, {"text": {}}, {"user": 3}, {"limit": {"missed": 2}}]
+    changes = [{"lang": "de"}, {"id": None}, {"limit": {"missed": 2}}]
+    changes += [{"id": "1"}, {"id": 1.5}, {"text": {}}, {"user": 3}]
     documents += [first | change for change in changes]
     documents += [{"limit": {"missed": 7}}, {"limit": {}}, {"limit": 7}, first | {"entities": entities(["x"])}]
     values = [json.dumps(document) for document in documents] + ["", " \t\r\n", " ", "7", json.dumps(first) + "}"]
@@ -115,6 +116,10 @@ def _stored_shares() -> list[tuple]:
     return [*ties, *edges, (_time(-2), "Ada", 3), (_time(-3), "Heavy", 40)]
 
 
+def _refresh_ticks() -> list[tuple]:
+    return [(-index, _time(second)) for index, second in enumerate((29.9, 30, 30.5, 31, 59, 60, 400_030))]
+
+
 def _awkward_rows() -> dict[str, list[tuple]]:
     return {
         "track_catalog": _track_catalog(),
@@ -123,7 +128,7 @@ def _awkward_rows() -> dict[str, list[tuple]]:
         "posts": _posts(),
         "feed_lines": _feed_lines(),
         "stored_shares": _stored_shares(),
-        "refresh_ticks": [(-index, _time(second)) for index, second in enumerate((29.9, 30, 30.5, 31, 59, 60, 400_030))],
+        "refresh_ticks": _refresh_ticks(),
         "feed_filters": [
             ("a/b=c", ["playing now", "NOW", "example playing", "playing qqq"], [None, "en"]),
             ("only null", ["now"], [None]),
@@ -135,7 +140,8 @@ def write_with_awkward_rows(source: Path, target: Path) -> str:
     for name, added in _awkward_rows().items():
         table = pq.read_table(source / f"{name}.parquet")
         records = [dict(zip(table.column_names, row, strict=True)) for row in added]
-        pq.write_table(pa.concat_tables([pa.Table.from_pylist(records, table.schema), table]), target / f"{name}.parquet")
+        combined = pa.concat_tables([pa.Table.from_pylist(records, table.schema), table])
+        pq.write_table(combined, target / f"{name}.parquet")
     return str(target)
 
 

@@ -27,7 +27,8 @@ def test_feed_to_chart_and_upkeep(spark, tmp_path, ingest_command, capsys):
     (tmp_path / "feed").mkdir()
     location = ["--shares", f"{tmp_path}/shares"]
     for second in (0, 1):
-        post = {"id": second, "created_at": at(second).isoformat(), "lang": "sv", "entities": entities(f"{HOST}/track/T")}
+        links = entities(f"{HOST}/track/T")
+        post = {"id": second, "created_at": at(second).isoformat(), "lang": "sv", "entities": links}
         (tmp_path / "feed" / f"{second}.json").write_text(f"{json.dumps(post)}\n\nnot JSON\n")
         publishing = ["--once", "--checkpoint", f"{tmp_path}/publishing", "--languages", "sv"]
         main(["publish", f"{tmp_path}/feed", f"{tmp_path}/topic", *publishing], spark)
@@ -62,7 +63,8 @@ def test_another_process_resumes_the_ingest(spark, tmp_path, ingest_command):
 def test_ready_made_jobs_are_listed_and_run(spark, sample_dir, tmp_path, capsys):
     main(["jobs"])
     assert "last_hour_leaderboard" in capsys.readouterr().out
-    main(["run", "last_hour_summary", sample_dir, "--as-of", "2020-01-02T03:04:05", "--save", f"{tmp_path}/result"], spark)
+    options = ["--as-of", "2020-01-02T03:04:05", "--save", f"{tmp_path}/result"]
+    main(["run", "last_hour_summary", sample_dir, *options], spark)
     assert_rows(spark.read.parquet(f"{tmp_path}/result"), [(0, "0", "January 02, 2020", "03:04:05")])
     with pytest.raises(SystemExit, match="does not take as_of"):
         main(["run", "artist_row_counts", sample_dir, "--as-of", "2020-01-02"], spark)

@@ -60,7 +60,7 @@ def test_heavy_tracks(spark, sample_dir):
 
 
 def test_similar_audiences(spark, sample_dir):
-    query = "SELECT artist, list(DISTINCT user_id) AS accounts FROM account_posts GROUP BY ALL HAVING len(accounts) >= 5"
+    query = "SELECT artist, list(DISTINCT user_id) AS ids FROM account_posts GROUP BY ALL HAVING len(ids) >= 5"
     true = {
         (a, b): len(set(ours) & set(theirs)) / len(set(ours) | set(theirs))
         for (a, ours), (b, theirs) in itertools.combinations(sorted(exact(sample_dir, query)), 2)

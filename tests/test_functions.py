@@ -17,7 +17,8 @@ EVENING = datetime(2024, 3, 1, 19, 20, tzinfo=UTC)
 
 
 def apply(spark, function, values, kind="string") -> dict:
-    return dict(rows(frame(spark, [(value,) for value in values], f"value {kind}").select("value", function(F.col("value")))))
+    table = frame(spark, [(value,) for value in values], f"value {kind}")
+    return dict(rows(table.select("value", function(F.col("value")))))
 
 
 def test_track_id(spark):

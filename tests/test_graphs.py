@@ -31,7 +31,8 @@ def line_ups():
 
 
 def as_catalog(spark, line_ups):
-    tracks = [(str(number), None, [{"id": artist, "name": "x"} for artist in ids]) for number, ids in enumerate(line_ups)]
+    credits = ([{"id": artist, "name": "x"} for artist in ids] for ids in line_ups)
+    tracks = [(str(number), None, artists) for number, artists in enumerate(credits)]
     return frame(spark, tracks, schemas.TRACK_CATALOG)
 
 
@@ -60,7 +61,7 @@ def test_collaboration_rank_is_close_to_the_exact_solution(spark, line_ups):
     exact = np.linalg.solve(np.eye(len(flow)) - 0.85 * flow, np.full(len(flow), 0.15))
 
     found = rows(graphs.collaboration_rank(as_catalog(spark, line_ups)))
-    assert {artist: count for artist, count, _ in found} == {artist: len(others) for artist, others in neighbours.items()}
+    assert sorted(row[:2] for row in found) == sorted((artist, len(others)) for artist, others in neighbours.items())
     assert {artist: score for artist, _, score in found} == pytest.approx(dict(zip(neighbours, exact)), rel=1e-3)
 
 
@@ -90,7 +91,8 @@ def test_tiles_yield_each_pair_of_a_group_once(spark):
     groups = {1: range(30), 2: range(25, 33), 3: [4, 5], 4: [7]}
     members = frame(spark, [(group, item) for group, items in groups.items() for item in items], "team int, item int")
     expected = Counter(pair for items in groups.values() for pair in itertools.combinations(items, 2))
-    assert_rows(pairs_in_groups(members, "team", "item", tile_size=4), [(*pair, count) for pair, count in expected.items()])
+    pairs = pairs_in_groups(members, "team", "item", tile_size=4)
+    assert_rows(pairs, [(*pair, count) for pair, count in expected.items()])
 
 
 def audiences_in(members) -> dict[str, set]:

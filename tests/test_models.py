@@ -51,7 +51,8 @@ def test_forecast_beats_repeating_the_last_hour(stored, hourly):
 
 def test_chart_chances_beat_expecting_no_change(stored, hourly):
     def chart(hour):
-        return {name for _, name in sorted((-total, name) for (name, when), total in hourly.items() if when == hour)[:20]}
+        ranked = sorted((-total, name) for (name, when), total in hourly.items() if when == hour)
+        return {name for _, name in ranked[:20]}
 
     charts = {hour: chart(hour) for hour in [HOURLY_CUT_OFF - HOUR, *TEST_HOURS]}
     result = predict_chart(stored, Split(HOURLY_CUT_OFF))
@@ -80,12 +81,14 @@ def test_hourly_predictions_do_not_see_the_future(stored, job):
 def test_without_anything_to_learn_from_the_baseline_stands_in(spark):
     shares, split = shares_of(spark, ("Ada", -1), ("Ada", -2), ("Bo", 5)), Split(NOON, test_hours=2)
     assert_rows(forecast_totals(shares, split).predictions, [("Ada", at(0), 0, 2.0), ("Ada", at(3600), 0, 0.0)])
-    assert_rows(predict_chart(shares, split).predictions, [("Ada", at(0), True, False, 1.0), ("Bo", at(3600), True, False, 1.0)])
+    chances = predict_chart(shares, split).predictions
+    assert_rows(chances, [("Ada", at(0), True, False, 1.0), ("Bo", at(3600), True, False, 1.0)])
 
 
 def test_recommendations_beat_the_most_popular_artists(spark, sample_dir):
     early, later = defaultdict(set), defaultdict(set)
-    for account, artist, time in rows(run_sql(sample_dir, f"{TERMS} SELECT user_id, artist, created_at FROM account_posts")):
+    posts = run_sql(sample_dir, f"{TERMS} SELECT user_id, artist, created_at FROM account_posts")
+    for account, artist, time in rows(posts):
         (early if time < RECOMMENDATION_CUT_OFF else later)[account].add(artist)
     accounts = Counter(artist for artists in early.values() for artist in artists)
     popular = sorted(accounts, key=lambda artist: (-accounts[artist], artist))
@@ -106,7 +109,8 @@ def test_recommendations_beat_the_most_popular_artists(spark, sample_dir):
 
 def test_an_account_gets_all_remaining_artists_if_there_are_few(spark):
     history = [(1, "Ada", -1), (1, "Bo", -1), (1, "Cy", -1), (2, "Bo", -1), (2, "Cy", 0), (3, "Di", 5)]
-    shares = frame(spark, [(0, account, None, "", artist, at(second)) for account, artist, second in history], ACCOUNT_SHARES)
+    records = [(0, account, None, "", artist, at(second)) for account, artist, second in history]
+    shares = frame(spark, records, ACCOUNT_SHARES)
     assert_rows(recommend(shares, NOON).predictions, [(2, 1, "Ada", False), (2, 2, "Cy", True)])
 
 
@@ -115,7 +119,8 @@ def test_rhythm_clusters_are_tight_and_settled(stored, hourly):
     for (artist, hour), total in hourly.items():
         counts[artist][hour.hour] += total
     found = rows(cluster_rhythms(stored))
-    assert sorted(row[:3] for row in found) == sorted((a, c.sum(), c.argmax()) for a, c in counts.items() if c.sum() >= 20)
+    expected = [(artist, hours.sum(), hours.argmax()) for artist, hours in counts.items() if hours.sum() >= 20]
+    assert sorted(row[:3] for row in found) == sorted(expected)
 
     profiles, labels = np.array([counts[row[0]] / row[1] for row in found]), np.array([row[3] for row in found])
     assert set(labels) == {0, 1, 2}
@@ -145,8 +150,8 @@ def test_planted_bots_and_rings_are_found_and_lose_their_places(spark):
     posts += listening(1, 1000)
     posts += [(2, None, "single", "Pushed", second * 500) for second in range(150)]
     ring, visits = range(10, 18), range(20)
-    posts += [(account, None, f"song {visit}", "Ringed", visit * 3600 + account) for account in ring for visit in visits]
-    posts += [(account, 7, f"hit {hit}", "Viral", hit * 999 + account) for account in range(100, 140) for hit in range(5)]
+    posts += [(user, None, f"song {visit}", "Ringed", visit * 3600 + user) for user in ring for visit in visits]
+    posts += [(user, 7, f"hit {hit}", "Viral", hit * 999 + user) for user in range(100, 140) for hit in range(5)]
     shares = frame(spark, [(number, *post[:-1], at(post[-1])) for number, post in enumerate(posts)], ACCOUNT_SHARES)
 
     found = detect_promotion(shares, k=3)

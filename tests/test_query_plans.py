@@ -27,7 +27,8 @@ def final_plan(result: DataFrame) -> str:
 
 @pytest.fixture
 def hit_links(spark):
-    return spark.range(0, 150_000, 1, 8).selectExpr("xxhash64(id) AS id", "string(if(id % 3 = 0, 0, id % 5000)) AS track_id")
+    numbers = spark.range(0, 150_000, 1, 8)
+    return numbers.selectExpr("xxhash64(id) AS id", "string(if(id % 3 = 0, 0, id % 5000)) AS track_id")
 
 
 def test_the_chart_pushes_its_window_to_the_scan_and_sorts_nothing_whole(spark, sample_dir):
@@ -60,7 +61,7 @@ def test_running_totals_scan_the_shares_once(spark, sample_dir):
 
 
 def test_a_hit_track_is_split_when_the_catalog_is_too_large_to_broadcast(spark, hit_links):
-    catalog = spark.range(5000).selectExpr("string(id) AS track_id", "array(named_struct('name', string(id))) AS artists")
+    catalog = spark.range(5000).selectExpr("string(id) AS track_id", "array(struct(string(id) AS name)) AS artists")
     with configured(spark, LARGE_DATA):
         assert "skew=true" in final_plan(lookup_artist(hit_links, catalog))
 

@@ -28,9 +28,8 @@ def test_running_total_carries_over_chunks(spark):
 @pytest.mark.parametrize("max_step", [None, 2])
 def test_runs_do_not_depend_on_chunks(spark, chunk_seconds, max_step):
     chance = random.Random(2)
-    points = sorted(
-        (key, second, chance.choice(["x"] * 9 + ["y", None])) for key in "ab" for second in chance.sample(range(200), 140)
-    )
+    labels = ["x"] * 9 + ["y", None]
+    points = sorted((key, second, chance.choice(labels)) for key in "ab" for second in chance.sample(range(200), 140))
     expected = []
     for key, group in itertools.groupby(points, lambda point: point[0]):
         runs = []
@@ -40,9 +39,11 @@ def test_runs_do_not_depend_on_chunks(spark, chunk_seconds, max_step):
             else:
                 runs.append((label, [second]))
         starts = [at(seconds[0]) for _, seconds in runs[1:]] + [None]
-        expected += [(key, label, at(run[0]), at(run[-1]), len(run), after) for (label, run), after in zip(runs, starts)]
+        for (label, run), after in zip(runs, starts):
+            expected.append((key, label, at(run[0]), at(run[-1]), len(run), after))
 
-    table = frame(spark, [(key, at(second), label) for key, second, label in points], "key string, at timestamp, label string")
+    records = [(key, at(second), label) for key, second, label in points]
+    table = frame(spark, records, "key string, at timestamp, label string")
     found = collapse_runs(table, "at", ["key"], ["label"], max_step, chunk_seconds=chunk_seconds)
     assert_rows(found.select("key", "label", "first", "last", "length", "next_first"), expected)
 
@@ -54,7 +55,8 @@ def test_nearest_event(spark, forward):
     events = [(chance.choice("ab"), at(chance.randrange(10, 60) * 3), number) for number in range(40)]
 
     def nearest(key, time):
-        found = [event[1:] for event in events if event[0] == key and (event[1] >= time if forward else event[1] <= time)]
+        own = [event[1:] for event in events if event[0] == key]
+        found = [event for event in own if (event[0] >= time if forward else event[0] <= time)]
         return (min if forward else max)(found, default=(None, None))[1]
 
     joined = nearest_event(
@@ -74,7 +76,8 @@ def bursts():
     chance = random.Random(4)
     artists = [f"artist {number}" for number in range(25)]
     weights = [1 / (number + 1) for number in range(25)]
-    return sorted({(chance.choices(artists, weights)[0], chance.choice([0, 2000]) + chance.randrange(500)) for _ in range(500)})
+    seconds = [*range(500), *range(2000, 2500)]
+    return sorted({(chance.choices(artists, weights)[0], chance.choice(seconds)) for _ in range(500)})
 
 
 def totals_at(shares, tick, window) -> Counter:

@@ -123,7 +123,11 @@ def test_compaction_that_dies_changes_nothing_and_can_be_run_again(spark, scatte
 
 def test_compaction_refuses_files_that_lack_rows(scattered, monkeypatch):
     before, write = rows(scattered.read()), scattered.write
-    monkeypatch.setattr(scattered, "write", lambda shares, *rest, **more: write(shares.where("artist <> 'Bo'"), *rest, **more))
+
+    def write_without_bo(shares, *arguments, **options):
+        write(shares.where("artist <> 'Bo'"), *arguments, **options)
+
+    monkeypatch.setattr(scattered, "write", write_without_bo)
     with pytest.raises(maintenance.CountMismatch):
         maintenance.compact(scattered)
     assert_rows(scattered.read(), before)
@@ -157,7 +161,8 @@ def test_roll_up_neither_loses_nor_doubles_rows(spark, scattered, tmp_path, monk
     for _ in range(2):
         maintenance.roll_up(table, hourly, at(7200))
         assert_rows(table.read(), [(at(7200), "Cy", 1)])
-        assert_rows(maintenance.read_rolled_up(table, hourly), [(at(0), "Ada", 3), (at(0), "Bo", 3), (at(3600), "Ada", 3)])
+        totals = maintenance.read_rolled_up(table, hourly)
+        assert_rows(totals, [(at(0), "Ada", 3), (at(0), "Bo", 3), (at(3600), "Ada", 3)])
 
     table.upsert(shares_of(spark, ("Bo", 50)))
     maintenance.roll_up(table, hourly, at(7200))
@@ -185,8 +190,9 @@ def test_a_second_export_replaces_the_first(spark, tmp_path):
 
 def test_a_failed_write_leaves_the_last_catalog(spark, tmp_path):
     write_catalog(catalog_of(spark, T=["Ada"]), tmp_path)
+    failing = F.raise_error("track_id").cast("string")
     with pytest.raises(PySparkException):
-        write_catalog(catalog_of(spark, T=["Bo"]).withColumn("title", F.raise_error("track_id").cast("string")), tmp_path)
+        write_catalog(catalog_of(spark, T=["Bo"]).withColumn("title", failing), tmp_path)
     assert rows(track_artists(read_catalog(spark, tmp_path))) == [("T", "Ada")]
 
 
@@ -226,7 +232,8 @@ def test_topic_addresses():
 
 def test_kafka_records_become_messages_with_distinct_ids(spark):
     records = [(partition, 7, at(0), "é".encode()) for partition in (0, 1)]
-    messages = rows(kafka_messages(frame(spark, records, "partition int, offset long, timestamp timestamp, value binary")))
+    schema = "partition int, offset long, timestamp timestamp, value binary"
+    messages = rows(kafka_messages(frame(spark, records, schema)))
     assert [message[1:] for message in messages] == [(at(0), "é")] * 2
     assert messages[0][0] != messages[1][0]
 

@@ -6,6 +6,7 @@ The messages and feed lines, the broken ones included, are made up for the tests
 import json
 import time
 from datetime import UTC, datetime, timedelta
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -46,13 +47,14 @@ class Inbox:
 
 
 class Job:
-    """Runs a job until it has caught up. ``start`` takes the checkpoint."""
+    """Runs a job, always with the same arguments and checkpoint, until it has caught up."""
 
-    def __init__(self, tmp_path: Path, start):
-        self.checkpoint, self.start = tmp_path / "checkpoint", start
+    def __init__(self, tmp_path: Path, start, *arguments, **options):
+        self.checkpoint = tmp_path / "checkpoint"
+        self.start = partial(start, *arguments, checkpoint=str(self.checkpoint), trigger=CATCH_UP, **options)
 
     def run(self):
-        query = self.start(str(self.checkpoint))
+        query = self.start()
         query.awaitTermination()
         return query
 
@@ -96,7 +98,7 @@ def catalog(spark):
 
 def test_publishing_resumes_without_repeats(spark, tmp_path, lines):
     topic = folder_topic(str(tmp_path / "topic"))
-    job = Job(tmp_path, lambda checkpoint: feed.start_publishing(lines.stream, topic, checkpoint, trigger=CATCH_UP))
+    job = Job(tmp_path, feed.start_publishing, lines.stream, topic)
     lines.send((0, at(0), post(1)), (1, at(0), "{cut"), (2, at(0), post(2, "de")))
     job.run_with_a_repeat()
     lines.send((3, at(1), post(1)), (4, at(1), post(3)))
@@ -108,7 +110,7 @@ def test_publishing_resumes_without_repeats(spark, tmp_path, lines):
 def test_archive_keeps_the_first_line_of_each_post(spark, tmp_path, lines):
     archive = KeyedTable(spark, tmp_path / "archive", feed.POST_ARCHIVE)
     quarantine = KeyedTable(spark, tmp_path / "quarantine", feed.FEED_QUARANTINE)
-    job = Job(tmp_path, lambda checkpoint: feed.start_archiving(lines.stream, archive, quarantine, checkpoint, CATCH_UP))
+    job = Job(tmp_path, feed.start_archiving, lines.stream, archive, quarantine)
     lines.send((5, at(0), post(1)), (7, at(1), post(2, "second")), (8, at(1), "{cut"))
     job.run()
     lines.send((6, at(1), post(2, "first")), (1, at(999_999), post(1, "late")), (9, at(999_999), "{cut"))
@@ -120,7 +122,7 @@ def test_archive_keeps_the_first_line_of_each_post(spark, tmp_path, lines):
 
 def test_health_monitor_corrects_old_minutes(spark, tmp_path, lines):
     health = KeyedTable(spark, tmp_path / "health", feed.FEED_HEALTH)
-    job = Job(tmp_path, lambda checkpoint: feed.start_health_monitor(lines.stream, health, checkpoint, CATCH_UP))
+    job = Job(tmp_path, feed.start_health_monitor, lines.stream, health)
     lines.send((0, at(0), post(1)), (1, at(6000), ""))
     job.run()
     lines.send((2, at(59.9), '{"limit": {"missed": 4}}'), (3, at(1), "{cut"))
@@ -130,7 +132,7 @@ def test_health_monitor_corrects_old_minutes(spark, tmp_path, lines):
 
 def test_ingest_stops_on_a_failed_write_and_then_loses_nothing(spark, tmp_path, messages, catalog, monkeypatch):
     table, topic = ShareTable(spark, tmp_path / "shares"), captured_topic(messages.path)
-    job = Job(tmp_path, lambda checkpoint: ingest.start_ingest(topic, catalog, table, checkpoint, CATCH_UP))
+    job = Job(tmp_path, ingest.start_ingest, topic, catalog, table)
     messages.send_links(("A1", 0, 0), ("A2", 0, 0), ("B1", 9000, 9000), ("unknown", 1, 1))
     write = table.write
 
@@ -161,8 +163,9 @@ def test_a_running_ingest_picks_up_a_new_catalog(spark, tmp_path, messages):
 
 
 def test_hourly_totals_take_in_late_shares_once(spark, tmp_path, messages, catalog):
-    shares, totals = ShareTable(spark, tmp_path / "shares"), KeyedTable(spark, tmp_path / "totals", ingest.HOURLY_TOTALS)
-    job = Job(tmp_path, lambda saved: ingest.start_hourly_totals(messages.stream, catalog, shares, totals, saved, CATCH_UP))
+    shares = ShareTable(spark, tmp_path / "shares")
+    totals = KeyedTable(spark, tmp_path / "totals", ingest.HOURLY_TOTALS)
+    job = Job(tmp_path, ingest.start_hourly_totals, messages.stream, catalog, shares, totals)
     messages.send_links(("A1", 10, 10), ("B1", 20, 20))
     job.run()
     messages.send_links(("A2", 10, 99_999), ("A2", 5, 99_999), ("A1", 3600, 99_999))
@@ -175,7 +178,7 @@ def test_hourly_totals_take_in_late_shares_once(spark, tmp_path, messages, catal
 
 def test_heavy_tracks_stand_out_among_more_tracks_than_counters(spark, tmp_path, messages):
     report = str(tmp_path / "report")
-    job = Job(tmp_path, lambda saved: ingest.start_heavy_tracks(messages.stream, report, saved, 0.05, 0.01, CATCH_UP))
+    job = Job(tmp_path, ingest.start_heavy_tracks, messages.stream, report, min_fraction=0.05, max_error=0.01)
     for batch in range(3):
         tracks = ["steady"] * 250 + ["minor"] * 100 + [f"rare{batch}x{number}" for number in range(4650)]
         messages.send_links(*((track, 0, 0) for track in tracks))
@@ -185,7 +188,7 @@ def test_heavy_tracks_stand_out_among_more_tracks_than_counters(spark, tmp_path,
 
 def test_deduplication_goes_by_arrival_and_forgets(spark, tmp_path, messages, catalog):
     out = str(tmp_path / "out")
-    job = Job(tmp_path, lambda saved: event_time.start_deduplicating(messages.stream, catalog, out, saved, trigger=CATCH_UP))
+    job = Job(tmp_path, event_time.start_deduplicating, messages.stream, catalog, out)
     # The share dated far ahead must neither push others out nor be forgotten before its own time.
     messages.send_links(("A1", 0, 0), ("B1", 500_000, 1), ("A1", 3630, 3630))
     job.run()
@@ -204,7 +207,7 @@ def test_deduplication_goes_by_arrival_and_forgets(spark, tmp_path, messages, ca
 
 def test_sliding_totals_are_corrected_and_then_forgotten(spark, tmp_path, messages, catalog):
     totals = KeyedTable(spark, tmp_path / "totals", event_time.SLIDING_TOTALS)
-    job = Job(tmp_path, lambda saved: event_time.start_sliding_totals(messages.stream, catalog, totals, saved, trigger=CATCH_UP))
+    job = Job(tmp_path, event_time.start_sliding_totals, messages.stream, catalog, totals)
     messages.send_links(("A1", 270, 270), ("unknown", 0, 3900))
     job.run()
     assert_rows(totals.read(), [(at(tick), "Ada", 1) for tick in range(300, 3901, 300)])
@@ -217,7 +220,7 @@ def test_sliding_totals_are_corrected_and_then_forgotten(spark, tmp_path, messag
 
 def test_a_late_share_joins_two_waves(spark, tmp_path, messages, catalog):
     out = str(tmp_path / "out")
-    job = Job(tmp_path, lambda saved: event_time.start_waves(messages.stream, catalog, out, saved, trigger=CATCH_UP))
+    job = Job(tmp_path, event_time.start_waves, messages.stream, catalog, out)
     messages.send_links(("A1", 0, 0), ("A1", 1200, 1200), ("A1", 1801, 4230))
     job.run()
     assert spark.read.schema(event_time.WAVES).parquet(out).isEmpty()
@@ -228,7 +231,7 @@ def test_a_late_share_joins_two_waves(spark, tmp_path, messages, catalog):
 
 def test_an_alert_comes_at_once_and_only_once(spark, tmp_path, messages, catalog):
     alerts = KeyedTable(spark, tmp_path / "alerts", event_time.ALERTS)
-    job = Job(tmp_path, lambda saved: event_time.start_alerts(messages.stream, catalog, alerts, saved, 3, trigger=CATCH_UP))
+    job = Job(tmp_path, event_time.start_alerts, messages.stream, catalog, alerts, threshold=3)
     messages.send_links(("A1", 5, 5), ("A2", 5, 6), ("A1", 7, 7), ("A1", -1, 8))
     job.run()
     assert rows(alerts.read()) == []
@@ -245,7 +248,7 @@ def test_links_wait_for_their_first_answer_whichever_stream_is_ahead(spark, tmp_
     responses = Inbox(spark, tmp_path / "responses", schemas.TRACK_RESPONSES)
     table = KeyedTable(spark, tmp_path / "lookups", lookups.LOOKUPS)
     streams = messages.stream, responses.stream
-    job = Job(tmp_path, lambda saved: lookups.start_awaiting_lookups(*streams, catalog, table, saved, trigger=CATCH_UP))
+    job = Job(tmp_path, lookups.start_awaiting_lookups, *streams, catalog, table)
 
     def answer(number: int, track: str, second: float) -> tuple:
         return number, track, at(second), 200, json.dumps({"artists": credits(f"artist {number}")})
@@ -272,7 +275,7 @@ def test_links_wait_for_their_first_answer_whichever_stream_is_ahead(spark, tmp_
 def test_refresh_sees_current_rows_and_never_changes_a_snapshot(spark, tmp_path, ticks):
     shares = ShareTable(spark, tmp_path / "shares")
     snapshots = KeyedTable(spark, tmp_path / "snapshots", dashboard.SNAPSHOTS)
-    job = Job(tmp_path, lambda saved: dashboard.start_refreshing(ticks.stream, shares.read, snapshots, saved, trigger=CATCH_UP))
+    job = Job(tmp_path, dashboard.start_refreshing, ticks.stream, shares.read, snapshots)
     shares.upsert(shares_of(spark, ("Bo", 0)))
     ticks.send((0, at(30.2)))
     job.run()
@@ -290,7 +293,8 @@ def test_refresh_sees_current_rows_and_never_changes_a_snapshot(spark, tmp_path,
 def test_the_timer_refreshes_while_nothing_arrives(spark, tmp_path):
     shares = ShareTable(spark, tmp_path / "shares")
     snapshots = KeyedTable(spark, tmp_path / "snapshots", dashboard.SNAPSHOTS)
-    shares.upsert(frame(spark, [(datetime.now(UTC).replace(microsecond=0) - timedelta(minutes=5), "Ada", 1)], schemas.SHARES))
+    recently = datetime.now(UTC).replace(microsecond=0) - timedelta(minutes=5)
+    shares.upsert(frame(spark, [(recently, "Ada", 1)], schemas.SHARES))
     timer, checkpoint = dashboard.timer_ticks(spark, 1), str(tmp_path / "checkpoint")
     query = dashboard.start_refreshing(timer, shares.read, snapshots, checkpoint, trigger=every(1))
     try:
@@ -309,7 +313,7 @@ def test_a_snapshot_waits_for_its_batches_and_sees_only_whole_ones(spark, tmp_pa
     shares = KeyedTable(spark, tmp_path / "shares", dashboard.VISIBLE_SHARES)
     snapshots = KeyedTable(spark, tmp_path / "snapshots", dashboard.CHART_SNAPSHOTS)
     inputs = messages.stream, ticks.stream, catalog
-    job = Job(tmp_path, lambda saved: dashboard.start_ingest_with_snapshots(*inputs, shares, snapshots, saved, trigger=CATCH_UP))
+    job = Job(tmp_path, dashboard.start_ingest_with_snapshots, *inputs, shares, snapshots)
     ticks.send((0, at(60.5)))
     messages.send_links(("A1", 0, 59))
     job.run()
@@ -317,16 +321,16 @@ def test_a_snapshot_waits_for_its_batches_and_sees_only_whole_ones(spark, tmp_pa
     ticks.send((1, at(59)), (2, at(89)), (3, at(90)))
     messages.send_links(("A1", 1, 59.999), ("B1", 0, 60), ("A2", 0, 90))
     job.run_with_a_repeat()
-    assert_rows(snapshots.read(), [(at(60), 1, "Ada", 2), (at(89), 1, "Ada", 2), (at(90), 1, "Ada", 2), (at(90), 2, "Bo", 1)])
+    assert_rows(snapshots.read(), [*((at(tick), 1, "Ada", 2) for tick in (60, 89, 90)), (at(90), 2, "Bo", 1)])
 
 
 def test_replay_delivers_every_row_once_and_in_order(spark):
     captured = [(number, at(number * 37 % 50)) for number in range(100)]
     batches = []
 
-    def start(stream, checkpoint):
+    def start(stream, checkpoint, trigger):
         writer = stream.writeStream.foreachBatch(lambda batch, _: batches.append(rows(batch)))
-        return writer.option("checkpointLocation", checkpoint).trigger(**CATCH_UP).start()
+        return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
     Replay(Capture(frame(spark, captured, schemas.REFRESH_TICKS), "tick_at"), min_steps=5).run(start)
     arrivals = [arrival for batch in batches for arrival in sorted(row[1] for row in batch)]

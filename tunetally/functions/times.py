@@ -87,7 +87,8 @@ def parse_created_at(text: Column) -> Column:
     feed_time = F.concat(text.substr(27, 4), F.lit("-"), month.cast("string"), F.lit("-"), text.substr(9, 11))
     feed_second = _as_if_utc(feed_time) - _zone_offset(text.substr(21, 5))
     standard_second = _as_if_utc(text.substr(1, 19)) - _zone_offset(F.regexp_extract(text, r"[+-]\d\d:\d\d\z", 0))
-    return F.timestamp_seconds(F.when(text.rlike(_FEED_SHAPE), feed_second).when(text.rlike(_ISO_SHAPE), standard_second))
+    second = F.when(text.rlike(_FEED_SHAPE), feed_second).when(text.rlike(_ISO_SHAPE), standard_second)
+    return F.timestamp_seconds(second)
 
 
 def _as_if_utc(date_and_time: Column) -> Column:

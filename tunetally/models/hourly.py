@@ -106,7 +106,8 @@ def predict_chart(shares: DataFrame, split: Split, k: int = CHART_LENGTH) -> Eva
     def error(chance: str) -> Column:
         return F.avg(F.pow(F.col(chance).cast("double") - charted, 2))
 
-    return Evaluated(predictions, score_report(predictions, "Brier score", error("probability"), error("charted_before")))
+    report = score_report(predictions, "Brier score", error("probability"), error("charted_before"))
+    return Evaluated(predictions, report)
 
 
 def _hourly(shares: DataFrame, split: Split) -> DataFrame:

@@ -35,9 +35,8 @@ def cluster_rhythms(shares: DataFrame, clusters: int = 3, min_total: int = 20, a
     profiles = materialize(daily_profiles(shares, min_total)).withColumn("features", array_to_vector("profile"))
     possible = len(profiles.select("profile").distinct().take(clusters))
     if possible > 1:
-        fits = [
-            KMeans(k=possible, seed=seed, initSteps=3, predictionCol="cluster").fit(profiles) for seed in range(attempts)
-        ]
+        learner = KMeans(k=possible, initSteps=3, predictionCol="cluster")
+        fits = [learner.setSeed(seed).fit(profiles) for seed in range(attempts)]
         assigned = min(fits, key=lambda fit: fit.summary.trainingCost).transform(profiles)
     else:
         assigned = profiles.withColumn("cluster", F.lit(0))

@@ -179,17 +179,16 @@ def _contending_pieces(spans: DataFrame, window: TrailingWindow, k: int, ticks:
         # One number for each block that has a tick, however many shares there are.
         return pieces.join(F.broadcast(_blocks_of(ticks, seconds).select("block").distinct()), "block", "left_semi")
 
-    def belonging_to(contenders: DataFrame, pieces: DataFrame) -> DataFrame:
-        return _merged(pieces.join(contenders, ["block", "artist"], "left_semi"))
+    def contending(pieces: DataFrame, bounds: DataFrame) -> DataFrame:
+        # With the contenders stored, Spark knows when they are few enough to filter without a shuffle.
+        return _merged(pieces.join(materialize(_contenders(bounds, k)), ["block", "artist"], "left_semi"))
 
     short = _short_block(window)
     long = short * _SHORT_BLOCKS_PER_LONG
-    # Only this first pass sees all shares. With the contenders stored, Spark knows when they are few enough
-    # to filter the shares without shuffling them.
     long_pieces = cut(spans, long)
-    contenders = materialize(_contenders(materialize(_bounds(long_pieces, long)), k))
-    short_pieces = cut(materialize(belonging_to(contenders, long_pieces)), short)
-    return belonging_to(_contenders(_bounds(short_pieces, short), k), short_pieces)
+    remaining = materialize(contending(long_pieces, materialize(_bounds(long_pieces, long))))
+    short_pieces = cut(remaining, short)
+    return contending(short_pieces, _bounds(short_pieces, short))
 
 
 def _bounds(pieces: DataFrame, seconds: int) -> DataFrame:

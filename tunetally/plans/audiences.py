@@ -55,7 +55,8 @@ def co_shared_artists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 CO_SHARED_ARTISTS_SQL = f"""{TERMS},
 members AS (
-    SELECT *, count(*) OVER (PARTITION BY artist) AS audience FROM (SELECT DISTINCT user_id, artist FROM account_posts)),
+    SELECT *, count(*) OVER (PARTITION BY artist) AS audience
+    FROM (SELECT DISTINCT user_id, artist FROM account_posts)),
 pairs AS (
     SELECT a.artist, b.artist AS other_artist, count(*) AS common_accounts,
         count(*) / (min(a.audience) + min(b.audience) - count(*)) AS jaccard

@@ -55,7 +55,8 @@ def all_credits_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 ALL_CREDITS_TOTALS_SQL = f"""{TERMS},
 linked AS (SELECT post_id, {track_id_of("url")} AS track_id FROM (SELECT post_id, unnest(urls) AS url FROM archive)),
-credited AS (SELECT post_id, unnest([entry.name FOR entry IN artists]) AS artist FROM linked JOIN tracks USING (track_id)),
+credited AS (
+    SELECT post_id, unnest([entry.name FOR entry IN artists]) AS artist FROM linked JOIN tracks USING (track_id)),
 anyhow AS (SELECT artist, count(DISTINCT post_id) AS all_posts FROM credited WHERE artist IS NOT NULL GROUP BY artist),
 firsts AS (SELECT artist, count(DISTINCT post_id) AS n FROM archive JOIN tracks USING (track_id) GROUP BY artist)
 SELECT artist, all_posts, coalesce(n, 0) AS first_posts, all_posts - first_posts AS missed_posts
@@ -70,7 +71,8 @@ def link_target_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 LINK_TARGET_BREAKDOWN_SQL = f"""{TERMS},
 entries AS (
-    SELECT unnest(urls) AS url, generate_subscripts(urls, 1) AS position FROM (SELECT DISTINCT post_id, urls FROM archive)),
+    SELECT unnest(urls) AS url, generate_subscripts(urls, 1) AS position
+    FROM (SELECT DISTINCT post_id, urls FROM archive)),
 parts AS (
     SELECT *, split_part(split_part(url, '?', 1), '#', 1) AS cut,
         if(contains(cut, '://'), cut[instr(cut, '://') + 3:], '') AS rest

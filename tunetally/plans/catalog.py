@@ -82,7 +82,8 @@ def replay_after_catalog_update(spark: SparkSession, data_dir: str, output: str
     table = ShareTable(spark, f"{folder}/shares")
     table.upsert(shares_of_tracks(tracks, tables.track_catalog))
     extended = write_catalog(catalog.extend_catalog(tables.track_catalog, tables.track_responses), f"{folder}/catalog")
-    recovered = materialize(shares_of_tracks(tracks, extended).join(table.read(), ["artist", "created_at"], "left_anti"))
+    replayed = shares_of_tracks(tracks, extended)
+    recovered = materialize(replayed.join(table.read(), ["artist", "created_at"], "left_anti"))
     table.upsert(recovered)
     return recovered.select(*schemas.SHARES.names)
 

@@ -1,12 +1,10 @@
 """The dashboard's chart and header, their live refresh, and other views of the last hour."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tunetally.functions.times import HOUR, period_number
 from tunetally.functions.window import LAST_HOUR, TrailingWindow
 from tunetally.operators import leaderboard
 from tunetally.plans.common import QUERY_TIME, output_folder, share_table_in
@@ -72,14 +70,8 @@ def refresh_leaderboard_stream(spark: SparkSession, data_dir: str, output: str |
     """Take a snapshot of chart and total at every dashboard tick, and return all snapshots."""
     tables, folder = Tables(spark, data_dir), output_folder(spark, output)
     snapshots = KeyedTable(spark, f"{folder}/snapshots", SNAPSHOTS)
-
-    def read_hours(hours: Collection[int]) -> DataFrame:
-        bounds = (F.timestamp_seconds(F.lit(hour * HOUR)) for hour in (min(hours, default=0), max(hours, default=0) + 1))
-        in_range = tables.stored_shares.where(F.col("created_at").between(*bounds))
-        return in_range.where(period_number("created_at", HOUR).isin(list(hours)))
-
-    ticks = tables.stream("refresh_ticks")
-    start_refreshing(ticks, read_hours, snapshots, f"{folder}/checkpoint", trigger=CATCH_UP).awaitTermination()
+    ticks, checkpoint = tables.stream("refresh_ticks"), f"{folder}/checkpoint"
+    start_refreshing(ticks, tables.stored_hours, snapshots, checkpoint, trigger=CATCH_UP).awaitTermination()
     return snapshots.read()
 
 
@@ -101,11 +93,9 @@ def leaderboard_during_ingest_stream(spark: SparkSession, data_dir: str, output:
     tables, folder = Tables(spark, data_dir), output_folder(spark, output)
     shares = KeyedTable(spark, f"{folder}/visible_shares", VISIBLE_SHARES)
     snapshots = KeyedTable(spark, f"{folder}/snapshots", CHART_SNAPSHOTS)
-    Replay(Capture(tables.link_messages, "appended_at", closed=True), Capture(tables.refresh_ticks, "tick_at")).run(
-        lambda messages, ticks, checkpoint: start_ingest_with_snapshots(
-            messages, ticks, tables.track_catalog, shares, snapshots, checkpoint, trigger=CATCH_UP
-        )
-    )
+    messages = Capture(tables.link_messages, "appended_at", closed=True)
+    ticks = Capture(tables.refresh_ticks, "tick_at")
+    Replay(messages, ticks).run(start_ingest_with_snapshots, tables.track_catalog, shares, snapshots)
     return snapshots.read()
 
 

@@ -96,11 +96,7 @@ FROM links GROUP BY 1
 def dedupe_shares_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Emit each artist and second once with bounded state, setting aside shares too late for any window."""
     tables, location = Tables(spark, data_dir), work_folder(spark, "shares")
-    Replay(Capture(tables.link_messages, "appended_at")).run(
-        lambda messages, checkpoint: start_deduplicating(
-            messages, tables.track_catalog, location, checkpoint, trigger=CATCH_UP
-        )
-    )
+    Replay(Capture(tables.link_messages, "appended_at")).run(start_deduplicating, tables.track_catalog, location)
     return spark.read.schema(SORTED_SHARES).parquet(location).where(~F.col("late")).drop("late")
 
 
@@ -113,11 +109,9 @@ def await_track_lookup_stream(spark: SparkSession, data_dir: str, output: str |
     """Hold each link to an unknown track for up to an hour, until the metadata service answers for it."""
     tables, folder = Tables(spark, data_dir), output_folder(spark, output)
     lookups = KeyedTable(spark, f"{folder}/lookups", LOOKUPS)
-    Replay(Capture(tables.link_messages, "appended_at"), Capture(tables.track_responses, "fetched_at", closed=True)).run(
-        lambda messages, responses, checkpoint: start_awaiting_lookups(
-            messages, responses, tables.track_catalog, lookups, checkpoint, trigger=CATCH_UP
-        )
-    )
+    messages = Capture(tables.link_messages, "appended_at")
+    responses = Capture(tables.track_responses, "fetched_at", closed=True)
+    Replay(messages, responses).run(start_awaiting_lookups, tables.track_catalog, lookups)
     return lookups.read().drop("appended_at")
 
 

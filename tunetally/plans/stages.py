@@ -146,7 +146,8 @@ TRACK_LINKS_SQL = f"{MESSAGE_TRACKS_SQL} WHERE track_id IS NOT NULL"
 def parsed_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message's time text beside the instant that is read from it."""
     text = F.col("created_at")
-    return _links(spark, data_dir).select("message_id", text.alias("time_text"), parse_created_at(text).alias("created_at"))
+    parsed = parse_created_at(text).alias("created_at")
+    return _links(spark, data_dir).select("message_id", text.alias("time_text"), parsed)
 
 
 PARSED_TIMES_SQL = f"{TERMS} SELECT message_id, time_text, created_at FROM links"
@@ -250,7 +251,8 @@ SELECT artist, created_at, strftime(created_at, '%Y-%m-%dT%H:%M:%S+00:00') AS is
 def windows_on_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's window at the moment each message arrived."""
     first, last = LAST_HOUR.bounds(F.col("appended_at"))
-    return Tables(spark, data_dir).link_messages.select("message_id", first.alias("first_second"), last.alias("last_second"))
+    messages = Tables(spark, data_dir).link_messages
+    return messages.select("message_id", first.alias("first_second"), last.alias("last_second"))
 
 
 WINDOWS_ON_ARRIVAL_SQL = f"""{TERMS}

@@ -81,11 +81,7 @@ def sliding_totals_stream(spark: SparkSession, data_dir: str, output: str | None
     """Maintain every artist's trailing-hour total at five-minute ticks, by event time."""
     tables, folder = Tables(spark, data_dir), output_folder(spark, output)
     totals = KeyedTable(spark, f"{folder}/totals", SLIDING_TOTALS)
-    Replay(Capture(tables.link_messages, "appended_at")).run(
-        lambda messages, checkpoint: start_sliding_totals(
-            messages, tables.track_catalog, totals, checkpoint, trigger=CATCH_UP
-        )
-    )
+    Replay(Capture(tables.link_messages, "appended_at")).run(start_sliding_totals, tables.track_catalog, totals)
     return totals.read()
 
 
@@ -98,9 +94,7 @@ FROM {ticks_after("timely_shares", 300)} JOIN timely_shares ON {SEEN_AT_TICK} GR
 def share_waves_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group each artist's shares into waves without a pause of more than ten minutes."""
     tables, location = Tables(spark, data_dir), work_folder(spark, "waves")
-    Replay(Capture(tables.link_messages, "appended_at", closed=True)).run(
-        lambda messages, checkpoint: start_waves(messages, tables.track_catalog, location, checkpoint, trigger=CATCH_UP)
-    )
+    Replay(Capture(tables.link_messages, "appended_at", closed=True)).run(start_waves, tables.track_catalog, location)
     return spark.read.schema(WAVES).parquet(location)
 
 
@@ -122,11 +116,8 @@ def artist_threshold_alerts_stream(
     """Raise one alert as soon as an artist's total for a clock hour reaches the threshold."""
     tables, folder = Tables(spark, data_dir), output_folder(spark, output)
     alerts = KeyedTable(spark, f"{folder}/alerts", ALERTS)
-    Replay(Capture(tables.link_messages, "appended_at")).run(
-        lambda messages, checkpoint: start_alerts(
-            messages, tables.track_catalog, alerts, checkpoint, threshold, trigger=CATCH_UP
-        )
-    )
+    replay = Replay(Capture(tables.link_messages, "appended_at"))
+    replay.run(start_alerts, tables.track_catalog, alerts, threshold=threshold)
     return alerts.read()
 
 

@@ -1,10 +1,13 @@
 """The input tables, as ``<name>.parquet`` files or folders side by side in one folder."""
 
 import re
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tunetally import schemas
+from tunetally.functions.times import HOUR, period_number
 from tunetally.sources.folders import Folder
 
 SCHEMAS = {
@@ -66,6 +69,13 @@ class Tables:
         reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes(self.spark))
         return self._ready_to_decode(name, reader.parquet(as_pattern(self.path(name))))
 
+    def stored_hours(self, hours: Collection[int]) -> DataFrame:
+        """The stored shares of some hours, counted from the epoch. Their range is pushed down to the scan."""
+        first, last = min(hours, default=0), max(hours, default=0)
+        start, end = (F.timestamp_seconds(F.lit(hour * HOUR)) for hour in (first, last + 1))
+        in_range = self.stored_shares.where(F.col("created_at").between(start, end))
+        return in_range.where(period_number("created_at", HOUR).isin(list(hours)))
+
     def _ready_to_decode(self, name: str, rows: DataFrame) -> DataFrame:
         return spread_if_few_files(rows, self.path(name)) if name in _TEXT_TABLES else rows
 

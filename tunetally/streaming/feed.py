@@ -84,7 +84,9 @@ def start_archiving(
     return for_each_batch(lines, store, checkpoint, trigger)
 
 
-def start_health_monitor(lines: DataFrame, health: KeyedTable, checkpoint: str, trigger: Trigger = LIVE) -> StreamingQuery:
+def start_health_monitor(
+    lines: DataFrame, health: KeyedTable, checkpoint: str, trigger: Trigger = LIVE
+) -> StreamingQuery:
     """Keep a ``FEED_HEALTH`` table with each minute's lines by kind, and the posts that the source withheld.
 
     There is no watermark, so no line is ever too late. The state is one row per minute at any volume.

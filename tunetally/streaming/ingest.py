@@ -98,7 +98,9 @@ def batch_counts(links: DataFrame, batch_seconds: int = BATCH_SECONDS) -> DataFr
     )
 
 
-def start_batch_counts(messages: DataFrame, counts: KeyedTable, checkpoint: str, trigger: Trigger = LIVE) -> StreamingQuery:
+def start_batch_counts(
+    messages: DataFrame, counts: KeyedTable, checkpoint: str, trigger: Trigger = LIVE
+) -> StreamingQuery:
     """Keep a ``BATCH_COUNTS`` table. Intervals go by arrival time, not by how the stream happens to be split."""
     per_interval = batch_counts(decode_links(messages))
     return for_each_batch(per_interval, lambda changed, _: counts.upsert(changed), checkpoint, trigger, "update")

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tunetally.sources.folders import Folder
 from tunetally.sources.topics import Topic, captured_topic
 from tunetally.sources.workspace import work_folder
+from tunetally.streaming.queries import CATCH_UP
 
 _ROWS_PER_CORE_AND_STEP = 250_000
 
@@ -68,10 +69,11 @@ class Replay:
                     waiting.move_to(delivered / f"step-{step}")
             yield step
 
-    def run(self, catch_up: Callable[..., StreamingQuery]) -> None:
-        """After each delivery, call ``catch_up`` with the streams and the checkpoint, and await its query."""
+    def run(self, start_job: Callable[..., StreamingQuery], *arguments, **options) -> None:
+        """Let a job catch up after each delivery. It is started with the streams, then the given arguments."""
         for _ in self.deliveries():
-            catch_up(*self.streams(), self.checkpoint).awaitTermination()
+            query = start_job(*self.streams(), *arguments, checkpoint=self.checkpoint, trigger=CATCH_UP, **options)
+            query.awaitTermination()
 
     def _choose_cuts(self, capture: Capture, min_steps: int) -> list[int]:
         step_size = _ROWS_PER_CORE_AND_STEP * self._spark.sparkContext.defaultParallelism
