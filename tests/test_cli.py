@@ -23,7 +23,8 @@ def ingest_command(tmp_path) -> list[str]:
     ]
 
 
-def test_feed_to_chart_and_upkeep(spark, tmp_path, ingest_command, capsys):
+def test_feed_to_chart_in_any_starting_order_and_upkeep(spark, tmp_path, ingest_command, capsys):
+    main(ingest_command, spark)
     (tmp_path / "feed").mkdir()
     location = ["--shares", f"{tmp_path}/shares"]
     for second in (0, 1):

@@ -121,10 +121,13 @@ def test_sliding_totals_and_their_changes(spark, bursts, window, step):
     )
 
 
-def test_charts_and_totals_at_irregular_ticks(spark, bursts):
+@pytest.mark.parametrize("listed", [False, True])
+def test_charts_and_totals_at_irregular_ticks(spark, bursts, listed):
     window, seconds = TrailingWindow(5, 30), random.Random(5).sample(range(-50, 3000), 150)
     shares, ticks = shares_of(spark, *bursts), frame(spark, [(at(second),) for second in seconds], "as_of timestamp")
+    if listed:
+        ticks = [int(at(second).timestamp()) for second in seconds]
     charts = [row for tick in seconds for row in chart_at(bursts, tick, window, 3)]
-    totals = [(at(tick), totals_at(bursts, tick, window).total()) for tick in seconds]
+    totals = [(at(tick), total) for tick in seconds if (total := totals_at(bursts, tick, window).total())]
     assert_rows(history.leaderboards_at(shares, ticks, window, 3), charts)
     assert_rows(history.window_totals_at(shares, ticks, window), totals)

@@ -290,6 +290,18 @@ def test_refresh_sees_current_rows_and_never_changes_a_snapshot(spark, tmp_path,
     )
 
 
+def test_snapshot_files_do_not_pile_up(spark, tmp_path, ticks, monkeypatch):
+    monkeypatch.setattr(dashboard, "_SPARE_SNAPSHOT_FILES", 1)
+    shares = ShareTable(spark, tmp_path / "not written yet")
+    snapshots = KeyedTable(spark, tmp_path / "snapshots", dashboard.SNAPSHOTS)
+    job = Job(tmp_path, dashboard.start_refreshing, ticks.stream, shares.read, snapshots)
+    for second in range(3):
+        ticks.send((second, at(second)))
+        job.run()
+    assert len(snapshots.read().inputFiles()) == 1
+    assert_rows(snapshots.read(), [(at(second), 0, None, 0, 0) for second in range(3)])
+
+
 def test_the_timer_refreshes_while_nothing_arrives(spark, tmp_path):
     shares = ShareTable(spark, tmp_path / "shares")
     snapshots = KeyedTable(spark, tmp_path / "snapshots", dashboard.SNAPSHOTS)

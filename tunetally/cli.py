@@ -41,8 +41,8 @@ def ingest(spark: SparkSession, args: Namespace) -> None:
 
 
 def refresh(spark: SparkSession, args: Namespace) -> None:
-    """Write a snapshot of chart and total every few seconds."""
-    table, snapshots = _table_to_read(spark, args), KeyedTable(spark, args.snapshots, SNAPSHOTS)
+    """Write a snapshot of chart and total every few seconds, also before the first share is stored."""
+    table, snapshots = ShareTable(spark, args.shares), KeyedTable(spark, args.snapshots, SNAPSHOTS)
     ticks, trigger = timer_ticks(spark, args.every), every(args.every)
     start_refreshing(ticks, table.read, snapshots, args.checkpoint, _window(args), args.top, trigger).awaitTermination()
 

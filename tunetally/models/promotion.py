@@ -49,11 +49,13 @@ def detect_promotion(shares: DataFrame, k: int = CHART_LENGTH, slot_seconds: int
 
 def account_signals(posts: DataFrame, slot_seconds: int) -> DataFrame:
     """The ``SIGNALS`` of each account."""
+    # Adding one to both counts keeps a few posts of one track from looking like a habit.
+    repetition = (F.sum("count") + 1) / (F.count("*") + 1)
     habits = (
         posts.groupBy("user_id", "track_id")
         .count()
         .groupBy("user_id")
-        .agg(F.sum("count").alias("volume"), F.avg("count").alias("repetition"))
+        .agg(F.sum("count").alias("volume"), repetition.alias("repetition"))
     )
     return habits.join(_lockstep(posts, slot_seconds), "user_id", "left").fillna({"lockstep": 1})
 

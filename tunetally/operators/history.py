@@ -4,6 +4,8 @@ A share is in the window of some 720 five-second ticks. None of these operators
 they work with the tick at which it enters and the tick at which it leaves.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +18,9 @@ from tunetally.operators.sequences import collapse_runs, running_total
 from tunetally.settings import CHART_LENGTH, REFRESH_SECONDS, SLIDE_SECONDS
 from tunetally.sources.workspace import materialize
 
+# Distinct whole seconds: any number of them in a column ``as_of``, or a short, non-empty list of epoch seconds.
+Ticks = DataFrame | Sequence[int]
+
 # Hopeless artists are ruled out twice: in three long blocks per window, then in ten short ones per long one.
 _LONG_BLOCKS_PER_WINDOW = 3
 _SHORT_BLOCKS_PER_LONG = 10
@@ -82,22 +87,24 @@ def leaderboard_history(
 
 
 def leaderboards_at(
-    shares: DataFrame, ticks: DataFrame, window: TrailingWindow = LAST_HOUR, k: int = CHART_LENGTH
+    shares: DataFrame, ticks: Ticks, window: TrailingWindow = LAST_HOUR, k: int = CHART_LENGTH
 ) -> DataFrame:
-    """The top ``k`` at each of the distinct whole seconds in ``ticks.as_of``.
-
-    If the shares have a ``visible_at`` column, a share counts only from that time on.
-    """
+    """The top ``k`` at each tick. If the shares have a ``visible_at`` column, each counts only from then on."""
+    if not isinstance(ticks, DataFrame):
+        return _ranked(_at_listed_ticks(shares, ticks, window), k)
     pieces = _contending_pieces(_spans(shares, window), window, k, ticks)
     return _ranked(_at_ticks(pieces, ticks, _short_block(window)), k)
 
 
-def window_totals_at(shares: DataFrame, ticks: DataFrame, window: TrailingWindow = LAST_HOUR) -> DataFrame:
-    """The ``window_total`` over all artists at each of the distinct whole seconds in ``ticks.as_of``."""
+def window_totals_at(shares: DataFrame, ticks: Ticks, window: TrailingWindow = LAST_HOUR) -> DataFrame:
+    """The ``window_total`` over all artists at each tick whose window holds a share."""
     everyone = shares.groupBy("created_at").agg(F.sum("count").alias("count"))
-    block = _short_block(window)
-    seen = _at_ticks(_merged(_cut(_spans(everyone, window), block)), ticks, block).select("as_of", "count")
-    return seen.union(ticks.select("as_of", F.lit(0))).groupBy("as_of").agg(F.sum("count").alias("window_total"))
+    if isinstance(ticks, DataFrame):
+        block = _short_block(window)
+        seen = _at_ticks(_merged(_cut(_spans(everyone, window), block)), ticks, block)
+    else:
+        seen = _at_listed_ticks(everyone, ticks, window)
+    return seen.groupBy("as_of").agg(F.sum("count").alias("window_total"))
 
 
 def number_one_reigns(
@@ -169,6 +176,18 @@ def _at_ticks(pieces: DataFrame, ticks: DataFrame, seconds: int) -> DataFrame:
     )
 
 
+def _at_listed_ticks(shares: DataFrame, seconds: Sequence[int], window: TrailingWindow) -> DataFrame:
+    """Each share once for every tick that sees it, which for a few ticks is quicker than ruling out artists."""
+    earliest, latest = min(seconds) - window.reach_seconds, max(seconds) - window.lag_seconds
+    recent = shares.where(F.col("created_at").between(*(F.timestamp_seconds(F.lit(end)) for end in (earliest, latest))))
+    return (
+        _spans(recent, window)
+        .withColumn("tick", F.explode(F.lit(list(seconds))))
+        .where(F.col("tick").between(F.col("first"), F.col("last")))
+        .withColumn("as_of", F.timestamp_seconds("tick"))
+    )
+
+
 def _contending_pieces(spans: DataFrame, window: TrailingWindow, k: int, ticks: DataFrame | None = None) -> DataFrame:
     """The pieces, in short blocks, of the few artists that can be in the top ``k`` during each block."""
 

@@ -4,7 +4,7 @@ Backfill, compaction and roll-up write to the table, so they take turns with the
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -17,7 +17,7 @@ from tunetally.operators.shares import distinct_shares
 from tunetally.schemas import LONG, STRING, TIMESTAMP, record
 from tunetally.settings import LANGUAGES, PHRASES
 from tunetally.sources.folders import Folder, OwnFolder
-from tunetally.sources.keyed_table import ROWS_PER_FILE, no_rows, value_for
+from tunetally.sources.keyed_table import ROWS_PER_FILE, KeyedTable, no_rows, value_for
 from tunetally.sources.share_table import ShareTable
 from tunetally.sources.versions import VERSION, Versions, publish
 
@@ -47,21 +47,31 @@ def backfill(
     )
 
 
-def compact(table: ShareTable) -> DataFrame:
-    """Rewrite every hour that has more files than its rows need, once the new files are counted and agree.
+def compact_periods(table: KeyedTable, periods: Iterable[int] | None = None, spare_files: int = 0) -> None:
+    """Rewrite each period that has over ``spare_files`` more files than its rows need.
 
-    Returns each hour's rows, artists and total from the compacted table, and its files before and after.
+    The new files replace the old ones only once their rows are counted and agree.
     """
+    files = table.file_counts(table.current_versions(periods))
+    suspects = [period for period, count in files.items() if count > 1 + spare_files]
+    sizes = table.count_by_period(table.read(suspects)) if suspects else {}
+    scattered = {
+        period: rows for period, rows in sizes.items() if files[period] > math.ceil(rows / ROWS_PER_FILE) + spare_files
+    }
+    if not scattered:
+        return
+    with table.rewrite(scattered) as (rows, version):
+        drafts = dict.fromkeys(scattered, version)
+        table.write(rows, scattered, drafts, fewest_files=True)
+        written = dict(table.count_by_period(table.read_versions(drafts)))
+        if written != scattered:
+            raise CountMismatch(f"Rows per period were {scattered}, but the compacted files hold {written}")
+
+
+def compact(table: ShareTable) -> DataFrame:
+    """Compact the share table. Returns each hour's rows, artists and total, and its files before and after."""
     before = _file_counts(table)
-    sizes = table.count_by_period(table.read([hour for hour, files in before.items() if files > 1]))
-    scattered = {hour: rows for hour, rows in sizes.items() if before[hour] > math.ceil(rows / ROWS_PER_FILE)}
-    if scattered:
-        with table.rewrite(scattered) as (rows, version):
-            drafts = dict.fromkeys(scattered, version)
-            table.write(rows, scattered, drafts, fewest_files=True)
-            written = dict(table.count_by_period(table.read_versions(drafts)))
-            if written != scattered:
-                raise CountMismatch(f"Rows per hour were {scattered}, but the compacted files hold {written}")
+    compact_periods(table)
     return (
         table.read()
         .groupBy(floor_time("created_at", HOUR).alias("hour_start"))

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from tunetally import schemas
+from tunetally.sources.folders import Folder
 from tunetally.sources.tables import as_pattern, batch_bytes, spread_if_few_files
 
 _KAFKA_SCHEME = "kafka://"
@@ -96,9 +97,12 @@ def _read(spark: SparkSession, topic: Topic, schema: StructType, streaming: bool
         return kafka_messages(reader.load(**topic.read_options)).toDF(*schema.names)
     if streaming and "maxFilesPerTrigger" not in topic.read_options:
         reader = reader.option("maxBytesPerTrigger", batch_bytes(spark))
+    path = topic.read_options["path"]
     if topic.source_format == "text":
+        if streaming:
+            # A consumer may be started before its publisher.
+            Folder(spark, path).create()
         lines = reader.load(**topic.read_options)
         arrival = F.col("_metadata.file_modification_time")
         return lines.select(F.lit(None).cast("long"), arrival, "value").toDF(*schema.names)
-    path = topic.read_options["path"]
     return spread_if_few_files(reader.schema(schema).load(**{**topic.read_options, "path": as_pattern(path)}), path)

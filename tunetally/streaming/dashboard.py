@@ -2,7 +2,6 @@
 
 from collections.abc import Callable, Collection
 from dataclasses import replace
-from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,8 +11,8 @@ from pyspark.sql.types import StructType
 from tunetally import schemas
 from tunetally.functions.times import HOUR, add_seconds, floor_time, period_number
 from tunetally.functions.window import LAST_HOUR, TrailingWindow
-from tunetally.operators.history import leaderboards_at, window_totals_at
-from tunetally.operators.leaderboard import leaderboard, stamp_snapshot, window_total
+from tunetally.operators.history import Ticks, leaderboards_at, window_totals_at
+from tunetally.operators.maintenance import compact_periods
 from tunetally.operators.shares import decode_links, share_arrivals, timed_tracks
 from tunetally.schemas import INT, LONG, STRING, TIMESTAMP, record
 from tunetally.settings import BATCH_SECONDS, CHART_LENGTH, REFRESH_SECONDS
@@ -34,6 +33,8 @@ SNAPSHOTS = replace(CHART_SNAPSHOTS, schema=StructType([*CHART_SNAPSHOTS.schema,
 VISIBLE_SHARES = replace(SHARE_LAYOUT, schema=StructType([*schemas.SHARES, *record(visible_at=TIMESTAMP)]))
 
 _EVERY_REFRESH = every(REFRESH_SECONDS)
+_FEW_TICKS = 12
+_SPARE_SNAPSHOT_FILES = 60
 
 
 def timer_ticks(spark: SparkSession, seconds: int = REFRESH_SECONDS) -> DataFrame:
@@ -59,18 +60,12 @@ def start_refreshing(
 
     def refresh(batch: DataFrame, _: int) -> None:
         dates = batch.select(floor_time("tick_at").alias("as_of")).distinct()
-        spans = _spans_by_hour(dates)
-        shares = read_hours(_hours_to_read(spans, window))
-        if len(spans) == 1 and spans[0][0] == spans[0][1]:
-            # While the job keeps up, a batch is one tick, and the plain query is the quickest.
-            as_of = datetime.fromtimestamp(spans[0][0], UTC)
-            charts = leaderboard(shares, as_of, window, k)
-            totals = stamp_snapshot(window_total(shares, as_of, window), as_of)
-        else:
-            charts = leaderboards_at(shares, dates, window, k).withColumnRenamed("as_of", "date")
-            totals = window_totals_at(shares, dates, window)
-        both = totals.toDF("date", "window_total").join(charts, "date", "left")
-        snapshots.insert_new(both.fillna({"rank": 0, "total_count": 0}))
+        seconds, hours = _ticks_and_hours(dates, window)
+        if not hours:
+            return
+        shares = read_hours(hours)
+        charts = leaderboards_at(shares, seconds, window, k).join(window_totals_at(shares, seconds, window), "as_of")
+        _store(snapshots, dates.join(charts, "as_of", "left").fillna(0))
 
     return for_each_batch(ticks, refresh, checkpoint, trigger)
 
@@ -106,10 +101,9 @@ def start_ingest_with_snapshots(
         with cached(known.groupBy("as_of").agg(F.max("appended_at").alias("appended_at"))) as state:
             interval_reached = state.agg(F.max(period_number("appended_at", batch_seconds))).first()[0]
             is_due = (period_number("as_of", batch_seconds) <= F.lit(interval_reached)).eqNullSafe(True)
-            due = state.where(is_due)
-            if spans := _spans_by_hour(due):
-                charts = leaderboards_at(shares.read(_hours_to_read(spans, window)), due, window, k)
-                snapshots.insert_new(charts.withColumnRenamed("as_of", "date"))
+            seconds, hours = _ticks_and_hours(state.where(is_due), window)
+            if hours:
+                _store(snapshots, leaderboards_at(shares.read(hours), seconds, window, k))
             carried.save(state.where(~is_due), batch_id)
 
     events = messages.select("appended_at", "value").unionByName(
@@ -118,12 +112,19 @@ def start_ingest_with_snapshots(
     return for_each_batch(events, step, checkpoint, trigger)
 
 
-def _spans_by_hour(dates: DataFrame) -> list[tuple[int, int]]:
-    """The first and the last tick, in epoch seconds, of each hour that has ticks."""
-    second = F.unix_seconds("as_of")
-    per_hour = dates.groupBy(period_number("as_of", HOUR)).agg(F.min(second), F.max(second))
-    return [(first, last) for _, first, last in per_hour.collect()]
+def _store(snapshots: KeyedTable, rows: DataFrame) -> None:
+    """Each tick adds a tiny file that later ticks of the hour must check, so these are merged now and then."""
+    grown_hours = snapshots.insert_new(rows.withColumnRenamed("as_of", "date"))
+    compact_periods(snapshots, grown_hours, _SPARE_SNAPSHOT_FILES)
 
 
-def _hours_to_read(spans: list[tuple[int, int]], window: TrailingWindow) -> list[int]:
-    return sorted({hour for first, last in spans for hour in hours_seen(first, last, window)})
+def _ticks_and_hours(dates: DataFrame, window: TrailingWindow) -> tuple[Ticks, list[int]]:
+    """A batch's ticks, listed unless there is a backlog of them, and the hours of shares that they see."""
+    second = F.unix_seconds("as_of")
+    listed = [row[0] for row in dates.select(second).take(_FEW_TICKS + 1)]
+    if len(listed) <= _FEW_TICKS:
+        ticks, spans = listed, zip(listed, listed)
+    else:
+        per_hour = dates.groupBy(period_number("as_of", HOUR)).agg(F.min(second), F.max(second))
+        ticks, spans = dates, (row[1:] for row in per_hour.collect())
+    return ticks, sorted({hour for first, last in spans for hour in hours_seen(first, last, window)})
