@@ -58,6 +58,15 @@ def test_a_repeated_upsert_writes_nothing(spark, scattered):
     assert data_files(scattered.root.path) == files
 
 
+def test_files_that_a_killed_writer_left_uncommitted_never_join_the_table(spark, tmp_path):
+    batch = shares_of(spark, ("Ada", 0))
+    # Where Spark keeps a finished task's files until the whole write is committed.
+    ShareTable(spark, tmp_path / "_temporary" / "0" / "task_0").upsert(batch)
+    table = ShareTable(spark, tmp_path)
+    table.upsert(batch)
+    assert_rows(table.read(), [(at(0), "Ada", 1)])
+
+
 def test_a_busy_hour_is_split_over_files(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(keyed_table, "ROWS_PER_FILE", 100)
     table = ShareTable(spark, tmp_path)

@@ -9,6 +9,7 @@ another one fails, and can be run again.
 
 import itertools
 import math
+import secrets
 from collections import Counter, defaultdict
 from collections.abc import Collection, Iterable, Iterator, Mapping
 from contextlib import contextmanager
@@ -180,7 +181,9 @@ class KeyedTable:
         )
         folders = [self.layout.period_column, VERSION]
         ordered = placed.sortWithinPartitions(*folders, self.layout.time_column)
-        ordered.write.mode("append").partitionBy(*folders).parquet(self.root.path)
+        # Writes share one staging folder unless told apart, and would commit what a killed one left there.
+        writer = ordered.write.option("mapreduce.job.application.attempt.id", secrets.randbelow(2**31))
+        writer.mode("append").partitionBy(*folders).parquet(self.root.path)
 
     def _period_folder(self, period: int) -> Folder:
         return self.root / f"{self.layout.period_column}={period}"
