@@ -2,8 +2,6 @@
 
 import json
 from collections import Counter
-from collections.abc import Iterator
-from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 
 import duckdb
@@ -63,7 +61,7 @@ def rows(result: DataFrame | pa.Table) -> list[tuple]:
     return [tuple(map(plain, row)) for row in zip(*(column.to_pylist() for column in table.columns))]
 
 
-def assert_rows(result: DataFrame, expected) -> None:
+def assert_rows(result: DataFrame | pa.Table, expected) -> None:
     """The same rows, as often, in any order."""
     found, wanted = Counter(rows(result)), Counter(expected)
     assert found == wanted, f"unexpected: {list(found - wanted)[:5]}, missing: {list(wanted - found)[:5]}"
@@ -74,18 +72,3 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
         for name in SCHEMAS:
             connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
         return connection.sql(sql).to_arrow_table()
-
-
-@contextmanager
-def configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)

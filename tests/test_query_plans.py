@@ -6,10 +6,10 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.support import configured
 from tunetally.operators.joins import lookup, pairs_in_groups
 from tunetally.operators.shares import lookup_artist
 from tunetally.plans import audits, dashboard, history, stages, store
+from tunetally.session import configured
 
 # As on a cluster, but in miniature: nothing is small enough to broadcast, and a few kilobytes are a lot.
 LARGE_DATA = {

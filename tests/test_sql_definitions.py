@@ -1,5 +1,7 @@
 """Every ready-made job against its SQL definition, and on tables without rows."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from tests.support import assert_rows, rows, run_sql
@@ -17,6 +19,7 @@ from tunetally.plans import (
     store,
     trends,
 )
+from tunetally.streaming import replay
 
 DEFINITIONS = {
     feed.decode_feed_lines: feed.DECODE_FEED_LINES_SQL,
@@ -110,16 +113,60 @@ DEFINITIONS = {
     stages.total_in_window: stages.TOTAL_IN_WINDOW_SQL,
 }
 
+REPLAYED_JOBS = [
+    feed.archive_posts_stream,
+    ingest.dedupe_shares_stream,
+    ingest.await_track_lookup_stream,
+    dashboard.leaderboard_during_ingest_stream,
+    trends.sliding_totals_stream,
+    trends.share_waves_stream,
+    trends.artist_threshold_alerts_stream,
+]
+
+
+def for_each(jobs):
+    return pytest.mark.parametrize("job", list(jobs), ids=lambda job: job.__name__)
+
+
+def run_selected_jobs(request, test, spark, data_dir: str) -> dict[object, Future]:
+    """Run the jobs that ``test`` is selected for side by side: on tables this small, each keeps one core busy."""
+    jobs = [item.callspec.params["job"] for item in request.session.items if item.function is test]
+    with ThreadPoolExecutor(4) as pool:
+        return {job: pool.submit(lambda chosen: chosen(spark, data_dir).toArrow(), job) for job in jobs}
+
+
+@pytest.fixture(scope="module")
+def awkward_results(request, spark, awkward_dir):
+    return run_selected_jobs(request, test_job_matches_its_definition, spark, awkward_dir)
 
-@pytest.mark.parametrize("job", DEFINITIONS, ids=lambda job: job.__name__)
-def test_job_matches_its_definition(spark, awkward_dir, job):
-    result, expected = job(spark, awkward_dir), run_sql(awkward_dir, DEFINITIONS[job])
+
+@pytest.fixture(scope="module")
+def many_batch_results(request, spark, awkward_dir):
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(replay, "_ROWS_PER_CORE_AND_STEP", 190 / spark.sparkContext.defaultParallelism)
+        return run_selected_jobs(request, test_more_batches_and_restarts_change_nothing, spark, awkward_dir)
+
+
+@pytest.fixture(scope="module")
+def empty_results(request, spark, empty_dir):
+    return run_selected_jobs(request, test_job_copes_with_empty_tables, spark, empty_dir)
+
+
+@for_each(DEFINITIONS)
+def test_job_matches_its_definition(awkward_results, awkward_dir, job):
+    result, expected = awkward_results[job].result(), run_sql(awkward_dir, DEFINITIONS[job])
     assert expected.num_rows > 0
-    assert result.columns == expected.column_names
+    assert result.column_names == expected.column_names
+    assert [str(kind).replace(", tz=UTC", "") for kind in result.schema.types] == list(map(str, expected.schema.types))
     assert_rows(result, rows(expected))
 
 
-@pytest.mark.parametrize("job", ready_made_jobs().values(), ids=lambda job: job.__name__)
-def test_job_copes_with_empty_tables(spark, empty_dir, job):
+@for_each(REPLAYED_JOBS)
+def test_more_batches_and_restarts_change_nothing(many_batch_results, awkward_dir, job):
+    assert_rows(many_batch_results[job].result(), rows(run_sql(awkward_dir, DEFINITIONS[job])))
+
+
+@for_each(ready_made_jobs().values())
+def test_job_copes_with_empty_tables(empty_results, empty_dir, job):
     expected = rows(run_sql(empty_dir, DEFINITIONS[job])) if job in DEFINITIONS else []
-    assert_rows(job(spark, empty_dir), expected)
+    assert_rows(empty_results[job].result(), expected)

@@ -1,6 +1,7 @@
 """A Spark session with the settings that suit the jobs. Results do not depend on them."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -30,3 +31,19 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Get or create the session. Without ``master``, the one given to ``spark-submit`` applies."""
     builder = SparkSession.builder.appName("tunetally").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str | bool]) -> Iterator[None]:
+    """Change some of the session's settings for the length of the block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

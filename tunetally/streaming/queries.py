@@ -1,12 +1,13 @@
 """Starting streaming queries, and carrying a little state from one batch to the next."""
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+import threading
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from tunetally.session import configured
 from tunetally.settings import BATCH_SECONDS
 from tunetally.sources.folders import Folder, OwnFolder
 from tunetally.sources.keyed_table import no_rows
@@ -15,6 +16,11 @@ from tunetally.sources.workspace import short_lived_results
 
 Trigger = Mapping[str, bool | str]
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
+# A query copies the session's settings when it starts, so queries with their own settings start one by one.
+_starting = threading.Lock()
+
 
 def every(seconds: int) -> Trigger:
     """Run a batch at this interval until stopped."""
@@ -32,14 +38,10 @@ def start(
 ) -> StreamingQuery:
     """Start a query that saves its progress under ``checkpoint``.
 
-    Unless the session says otherwise, state is split once per core, as it cannot be resized later, and
-    only a query that ``emits_on_expiry`` of its state runs an extra batch whenever the watermark moves.
+    Only a query that ``emits_on_expiry`` of its state runs an extra batch whenever the watermark moves.
+    State cannot be resized later, so unless the session names a number of partitions it gets one per core.
     """
-    defaults = {
-        "spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism,
-        "spark.sql.streaming.noDataMicroBatches.enabled": emits_on_expiry,
-    }
-    with _with_defaults(spark, defaults):
+    with _starting, configured(spark, _query_settings(spark, emits_on_expiry)):
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
@@ -88,14 +90,6 @@ class CarriedRows:
             spent.remove()
 
 
-@contextmanager
-def _with_defaults(spark: SparkSession, defaults: Mapping[str, int | bool]) -> Iterator[None]:
-    """A query copies the session's settings when it starts, so these need to last only that long."""
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+def _query_settings(spark: SparkSession, emits_on_expiry: bool) -> dict[str, str | bool]:
+    partitions = spark.conf.get(_PARTITIONS, str(spark.sparkContext.defaultParallelism))
+    return {_PARTITIONS: partitions, "spark.sql.streaming.noDataMicroBatches.enabled": emits_on_expiry}
