@@ -55,7 +55,9 @@ def test_collaboration_groups(spark, line_ups):
     assert_rows(graphs.collaboration_groups(as_catalog(spark, line_ups)), expected)
 
 
-def test_collaboration_rank_is_close_to_the_exact_solution(spark, line_ups):
+@pytest.mark.parametrize("hub_size", [100, 1000])
+def test_collaboration_rank_is_close_to_the_exact_solution(spark, line_ups, monkeypatch, hub_size):
+    monkeypatch.setattr(graphs, "_HUB_SIZE", hub_size)
     neighbours = {artist: others for artist, others in neighbours_in(line_ups).items() if others}
     flow = np.array([[(to in others) / len(others) for others in neighbours.values()] for to in neighbours])
     exact = np.linalg.solve(np.eye(len(flow)) - 0.85 * flow, np.full(len(flow), 0.15))

@@ -51,6 +51,7 @@ def feed_funnel(
     reached = F.col("reached")
 
     def advance(so_far: Column, **tests: Column) -> Column:
+        """One more step for each test that passes, up to the first one that does not."""
         further = F.lit(0)
         for test in reversed(tests.values()):
             further = F.when(test, further + 1).otherwise(0)
@@ -68,6 +69,7 @@ def feed_funnel(
     after_lookup = advance(reached, artist=F.col("artist").isNotNull(), time=F.col("created_at").isNotNull())
 
     def still_needed(stage: str, *names: str) -> list[Column]:
+        """Null for lines that have dropped out, so that these collapse into one row per step."""
         return [F.when(reached == step[stage], F.col(name)).alias(name) for name in names]
 
     per_track = (

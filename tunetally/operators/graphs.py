@@ -7,14 +7,14 @@ lets a job outlive its executors.
 import itertools
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunetally.operators.joins import lookup
 from tunetally.sources.workspace import Iterations, materialize
 
 # How many PageRank steps run as one Spark query between two looks at the error.
-_STEPS_PER_PASS = 6
+_STEPS_PER_PASS = 7
 
 # Beyond this many collaborators, an artist's links are worth splitting over tasks at the cost of a shuffle.
 _HUB_SIZE = 100_000
@@ -50,8 +50,7 @@ def collaboration_rank(catalog: DataFrame, damping: float = 0.85, tolerance: flo
     """The PageRank of each artist with a collaborator, scaled to average 1.
 
     Links go both ways, which allows Chebyshev acceleration and takes about a third of the plain method's
-    steps. If a plain step would move no score by more than ``(1 - damping) * tolerance``, every score is
-    within ``tolerance`` of the exact one, relative to its size. That is when the job stops.
+    steps. The job stops once every score is provably within ``tolerance`` of the exact one, relative to it.
     """
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError("Damping must be at least 0 and below 1, and the tolerance must be positive.")
@@ -70,9 +69,9 @@ def collaboration_rank(catalog: DataFrame, damping: float = 0.85, tolerance: flo
         for weight in itertools.islice(weights, _STEPS_PER_PASS):
             sent = lookup(routes, scores, "artist_id") if has_hub else routes.join(scores, "artist_id")
             scores = _rank_step(sent, damping, weight)
-        scores, measured = passes.save(scores, move=F.max(F.abs(F.col("plain") - F.col("previous"))))
-        if (measured["move"] or 0) <= (1 - damping) * tolerance:
-            return counts.join(scores, "artist_id").select("artist_id", "collaborators", F.col("plain").alias("score"))
+        scores, measured = passes.save(scores, error=_relative_error_bound(damping))
+        if (measured["error"] or 0) <= tolerance:
+            return scores.select("artist_id", "collaborators", F.col("plain").alias("score"))
 
 
 def repost_roots(posts: DataFrame) -> DataFrame:
@@ -176,6 +175,19 @@ def _rank_step(sent: DataFrame, damping: float, weight: float) -> DataFrame:
         (1 - damping + F.sum(F.col("score") * F.col("part"))).alias("plain"),
         F.max(F.when(is_own, F.col("score"))).alias("previous"),
         F.max(F.when(is_own, F.col("previous"))).alias("older"),
+        F.count("part").alias("collaborators"),
     )
     score = F.col("older") + weight * (F.col("plain") - F.col("older"))
-    return gathered.select("artist_id", score.alias("score"), "previous", "plain")
+    return gathered.select("artist_id", score.alias("score"), "previous", "plain", "collaborators")
+
+
+def _relative_error_bound(damping: float) -> Column:
+    """Two bounds follow from how far the last plain step moved the scores, and the smaller one is taken.
+
+    If no score moved by more than ``m``, none is off by more than ``m / (1 - damping)`` of itself. If none
+    moved by more than ``m`` per collaborator, none is off by more than ``m / (1 - damping)`` per
+    collaborator, which asks far less of a hub.
+    """
+    move, links = F.abs(F.col("plain") - F.col("previous")), F.col("collaborators")
+    per_link = F.max(move / links) * F.max(links / F.greatest("plain", F.lit(1 - damping)))
+    return F.least(F.max(move), per_link) / (1 - damping)

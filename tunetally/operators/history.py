@@ -1,7 +1,11 @@
 """The trailing window at many query times ("ticks") at once.
 
 A share is in the window of some 720 five-second ticks. None of these operators repeats it that often:
-they work with the tick at which it enters and the tick at which it leaves.
+they work with the moments at which it enters and leaves. The terms used here:
+
+- A *pane* is the sum of the shares that are seen by exactly the same ticks.
+- A *span* is the range of query seconds that see a share.
+- A *block* is a fixed range of query seconds, and a *piece* is the part of a span inside one block.
 """
 
 from collections.abc import Sequence

@@ -54,9 +54,9 @@ def first_sightings(
     It is handed on to ``event_time``, by which state expires here and in the operators that follow: a
     timely share's own time, and a late one's arrival.
 
-    A stateful query can neither combine rows before a shuffle nor rebalance a join. So repeats are dropped
-    twice: first by track under a salt, which leaves even a hit only a few rows per second for the catalog
-    join, and then by artist.
+    Deduplication does not combine rows before its shuffle, and a stateful query cannot split a hot join key.
+    So repeats are dropped twice: first by track under a salt, which leaves even a hit only a few rows per
+    second for the catalog join, and then by artist.
     """
     clocked = messages.withWatermark("appended_at", f"{lateness_seconds + _DISORDER_SECONDS} seconds")
     event_time = F.when(_is_late(lateness_seconds), F.col("appended_at")).otherwise(F.col("created_at"))
