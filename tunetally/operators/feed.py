@@ -121,21 +121,21 @@ def route_posts(posts: DataFrame, filters: DataFrame) -> DataFrame:
     one claims the post, so no shuffle is needed to remove doubles.
     """
 
-    def longest_word(phrase: Column) -> Column:
-        return F.array_max(F.transform(phrase, lambda word: F.struct(F.length(word), word.alias("word"))))["word"]
+    def filed(phrase: Column) -> Column:
+        by_length = F.transform(words(phrase), lambda word: F.struct(F.length(word), word.alias("word")))
+        return F.struct(words(phrase).alias("words"), F.array_max(by_length)["word"].alias("word"))
 
-    index = filters.select(
-        "topic", "languages", F.transform("phrases", lambda phrase: words(phrase)).alias("phrases")
-    ).withColumn("word", F.explode(F.array_distinct(F.transform("phrases", longest_word))))
+    prepared = filters.select("topic", "languages", F.transform("phrases", filed).alias("phrases"))
+    index = prepared.withColumn("word", F.explode(F.array_distinct("phrases.word")))
 
     with_words = computed_once(filter_has_url(posts), words=post_words(F.col("text"), F.col("entities")))
     links = project_first_url(with_words, "post_id", "lang", "words")
     candidates = links.withColumn("word", F.explode(F.array_distinct("words"))).join(index, "word")
 
     in_language = (entry_count(F.col("languages")) == 0) | F.array_contains("languages", F.col("lang"))
-    first_match = F.get(F.filter("phrases", lambda phrase: has_phrase(F.col("words"), phrase)), 0)
+    first_match = F.get(F.filter("phrases", lambda phrase: has_phrase(F.col("words"), phrase["words"])), 0)
     return (
-        computed_once(candidates.where(in_language), claimed=longest_word(first_match) == F.col("word"))
+        computed_once(candidates.where(in_language), claimed=first_match["word"] == F.col("word"))
         .where("claimed")
         .select("topic", "post_id", "created_at", "expanded_url")
     )
