@@ -7,9 +7,11 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import HOST, assert_rows, at, credits, entities, link
+from tests.support import HOST, assert_rows, at, catalog_of, credits, entities, frame, link
+from tunetally import schemas
 from tunetally.cli import main
 from tunetally.operators.maintenance import read_rolled_up
+from tunetally.sources.catalog import write_catalog
 from tunetally.sources.share_table import ShareTable
 
 
@@ -61,6 +63,15 @@ def test_another_process_resumes_the_ingest(spark, tmp_path, ingest_command):
     assert_rows(ShareTable(spark, tmp_path / "shares").read(), [(at(0), "Ada", 1), (at(1), "Ada", 1)])
 
 
+def test_backfill_takes_its_phrases_from_the_arguments(spark, tmp_path):
+    post = (1, 1, None, at(0).isoformat(), "On repeat", "en", entities("https://other.test/track/T"))
+    frame(spark, [post], schemas.POSTS).write.parquet(f"{tmp_path}/posts")
+    write_catalog(catalog_of(spark, T=["Ada"]), tmp_path / "catalog")
+    table = ["--shares", f"{tmp_path}/shares", "--table", tmp_path.name]
+    main(["backfill", f"{tmp_path}/posts", *table, "--catalog", f"{tmp_path}/catalog", "--phrases", "repeat on"], spark)
+    assert_rows(spark.table(f"tunetally.{tmp_path.name}").select(*schemas.SHARES.names), [(at(0), "Ada", 1)])
+
+
 def test_ready_made_jobs_are_listed_and_run(spark, sample_dir, tmp_path, capsys):
     main(["jobs"])
     assert "last_hour_leaderboard" in capsys.readouterr().out

@@ -78,25 +78,44 @@ def repost_roots(posts: DataFrame) -> DataFrame:
     """Each post with the root of its repost chain, its depth, and the size of that root's cascade.
 
     A chain is ``complete`` if it ends at an original, and not at a post whose parent is absent. Posts whose
-    chain runs into a loop have no root.
+    chain runs into a loop have no root. Only posts that were reposted are traced step by step. The rest,
+    which are nearly all of a viral cascade, take their parent's result in a single join.
     """
     parents = materialize(posts.select("post_id", "parent_id").distinct())
-    originals = parents.where(F.col("parent_id").isNull())
-    ends = _chain_ends(parents.where(F.col("parent_id").isNotNull()))
-    complete, ended = F.col("complete"), F.col("ended")
-    reposts = ends.join(originals.select("post_id", F.lit(True)).toDF("ancestor", "complete"), "ancestor", "left")
-    traced = materialize(
-        reposts.select(
+    children = parents.groupBy(F.col("parent_id").alias("post_id")).agg(F.count("*").alias("children"))
+    reposted = materialize(parents.join(children, "post_id"))
+    traced = materialize(_trace(reposted).join(reposted.select("post_id", "children"), "post_id"))
+    sizes = traced.groupBy("root_id").agg((F.sum("children") + 1).alias("cascade_size"))
+    inner = lookup(traced, sizes, "root_id", "left").select("post_id", "root_id", "depth", "cascade_size", "complete")
+
+    # An original looks for itself and finds nothing, so that originals do not all meet under a null key.
+    leaves = parents.join(reposted, "post_id", "left_anti").withColumn("wanted", F.coalesce("parent_id", "post_id"))
+    results = inner.select(F.col("post_id").alias("wanted"), F.struct(*inner.columns).alias("parent"))
+    parent = F.col("parent")
+    is_root = parent.isNull()
+    return inner.union(
+        leaves.join(results, "wanted", "left").select(
             "post_id",
-            F.when(complete, F.col("ancestor")).when(ended, F.col("below_ancestor")).alias("root_id"),
-            F.when(complete, F.col("depth")).when(ended, F.col("depth") - 1).cast("int").alias("depth"),
-            complete.isNotNull().alias("complete"),
+            F.when(is_root, F.col("post_id")).otherwise(parent["root_id"]),
+            F.when(is_root, 0).otherwise(parent["depth"] + 1),
+            F.when(is_root, 1).otherwise(parent["cascade_size"]),
+            F.when(is_root, F.col("parent_id").isNull()).otherwise(parent["complete"]),
         )
     )
-    echoes = traced.where(F.col("depth") > 0).groupBy("root_id").agg(F.count("*").alias("echoes"))
-    everything = traced.union(originals.select("post_id", "post_id", F.lit(0), F.lit(True)))
-    size = F.when(F.col("root_id").isNotNull(), F.coalesce("echoes", F.lit(0)) + 1).alias("cascade_size")
-    return lookup(everything, echoes, "root_id", "left").select("post_id", "root_id", "depth", size, "complete")
+
+
+def _trace(posts: DataFrame) -> DataFrame:
+    """``root_id``, ``depth`` and ``complete`` for distinct posts that include all their stored ancestors."""
+    originals = posts.where(F.col("parent_id").isNull())
+    ends = _chain_ends(posts.where(F.col("parent_id").isNotNull()))
+    complete, ended = F.col("complete"), F.col("ended")
+    reposts = ends.join(originals.select("post_id", F.lit(True)).toDF("ancestor", "complete"), "ancestor", "left")
+    return reposts.select(
+        "post_id",
+        F.when(complete, F.col("ancestor")).when(ended, F.col("below_ancestor")).alias("root_id"),
+        F.when(complete, F.col("depth")).when(ended, F.col("depth") - 1).cast("int").alias("depth"),
+        complete.isNotNull().alias("complete"),
+    ).union(originals.select("post_id", "post_id", F.lit(0), F.lit(True)))
 
 
 def _chain_ends(reposts: DataFrame) -> DataFrame:
