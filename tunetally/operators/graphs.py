@@ -37,7 +37,7 @@ def collaboration_groups(catalog: DataFrame) -> DataFrame:
     links = materialize(collaborations(catalog))
     ids = catalog.select(F.explode("artists.id").alias("artist_id")).dropna().distinct()
     members = materialize(
-        ids.join(_smallest_reachable(links).toDF("artist_id", "smallest"), "artist_id", "left")
+        ids.join(smallest_reachable(links).toDF("artist_id", "smallest"), "artist_id", "left")
         .join(_collaborator_counts(links), "artist_id", "left")
         .select("artist_id", F.coalesce("smallest", "artist_id").alias("group_id"), "collaborators")
         .fillna({"collaborators": 0})
@@ -147,9 +147,11 @@ def _collaborator_counts(links: DataFrame) -> DataFrame:
     return links.groupBy("artist_id").agg(F.count("*").alias("collaborators"))
 
 
-def _smallest_reachable(links: DataFrame) -> DataFrame:
+def smallest_reachable(links: DataFrame) -> DataFrame:
     """``node`` and ``parent``, the smallest id of its group, for every linked id but the smallest ones.
 
+    ``links`` has two columns, and holds each link at least with its greater id first.
+
     Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce
     and Beyond" (2014). Long chains halve in each pass, and no node's neighbours are ever gathered.
     """

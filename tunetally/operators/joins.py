@@ -19,6 +19,18 @@ def lookup(rows: DataFrame, derived: DataFrame, on: str | Sequence[str], how: st
     return rows.join(derived.hint("rebalance"), on if isinstance(on, str) else list(on), how)
 
 
+def salted_lookup(rows: DataFrame, table: DataFrame, on: str, spread_by: str, how: str = "inner") -> DataFrame:
+    """An inner or left join that spreads each key of ``rows`` over all tasks, with or without adaptive execution.
+
+    Rows are salted by the column ``spread_by``. ``table`` is copied only to the salts that a key really has, so
+    a rare key costs nothing extra. ``rows`` is read twice and should be cheap to compute.
+    """
+    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)))
+    copies = salted.select(on, "_salt").distinct().join(table, on)
+    return salted.join(copies, [on, "_salt"], how).drop("_salt")
+
+
 def pairs_in_groups(members: DataFrame, group: str, item: str, tile_size: int = TILE_SIZE) -> DataFrame:
     """``first`` and ``second``, in ascending order, for every two items that have a group in common, and
     the number of such ``groups``. ``members`` must be distinct.

@@ -33,6 +33,13 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def prefer_settings(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    """Apply the settings for which the session's owner has not chosen a value."""
+    for key, value in settings.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+
+
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, str | bool]) -> Iterator[None]:
     """Change some of the session's settings for the length of the block."""

@@ -56,6 +56,14 @@ class Folder:
         """Put an empty marker file inside. Fails if it is there already."""
         (self / name)._call("create", False).close()
 
+    def write(self, content: bytes) -> None:
+        """Make this path a file. Fails if it exists already."""
+        stream = self._call("create", False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
     def move_to(self, target: Folder) -> None:
         if not self._call("rename", self._file_system.path_of(target.path)):
             raise OSError(f"Could not move {self.path} to {target.path}")
