@@ -1,11 +1,14 @@
 """NumPy helpers for many short lists that are kept end to end in one array."""
 
+import functools
 from collections.abc import Iterator
 
 import numpy as np
 
 # Odd multipliers of the SplitMix64 generator.
 _GOLDEN, _SCRAMBLE = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
+# Sequences up to this length share one table of powers.
+_USUAL_LENGTH = 2_500_000
 
 
 def offsets_of(sizes) -> np.ndarray:
@@ -81,10 +84,16 @@ class SpanHasher:
     """Hashes any stretch of a sequence in constant time. Equal stretches hash alike in every sequence."""
 
     def __init__(self, symbols: np.ndarray) -> None:
-        self._powers = np.full(len(symbols) + 1, _GOLDEN).cumprod()
+        powers, self._inverse_powers = _powers(max(len(symbols), _USUAL_LENGTH))
         self._sums = np.zeros(len(symbols) + 1, np.uint64)
-        np.cumsum(symbols * self._powers[:-1], out=self._sums[1:])
-        self._unshift = np.uint64(pow(int(_GOLDEN), -len(symbols), 2**64))
+        np.multiply(symbols, powers[: len(symbols)], out=self._sums[1:])
+        np.cumsum(self._sums, out=self._sums)
 
     def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        return mix((self._sums[ends] - self._sums[starts]) * self._powers[-1 - starts] * self._unshift)
+        return mix((self._sums.take(ends) - self._sums.take(starts)) * self._inverse_powers.take(starts))
+
+
+@functools.lru_cache(maxsize=1)
+def _powers(count: int) -> tuple[np.ndarray, ...]:
+    """The first powers of the hash's base and of its inverse, modulo 2 ** 64."""
+    return tuple(np.full(count, pow(int(_GOLDEN), sign, 2**64), np.uint64).cumprod() for sign in (1, -1))

@@ -65,11 +65,11 @@ def stretches(inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def kinds_of(characters: np.ndarray) -> np.ndarray:
-    return _character_tables()[0][characters]
+    return _character_tables()[0].take(characters)
 
 
 def lower_case(characters: np.ndarray) -> np.ndarray:
-    return _character_tables()[1][characters]
+    return _character_tables()[1].take(characters)
 
 
 @functools.cache
