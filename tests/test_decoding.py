@@ -1,6 +1,7 @@
 """What counts as readable JSON. The broken texts are made up for the tests."""
 
 import json
+import random
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -30,7 +31,8 @@ def test_readable_messages(spark):
 def test_unreadable_messages_give_no_fields(spark):
     good = '{"created_at": "t", "expanded_url": "u"}'
     texts = [
-        *(good + tail for tail in (" x", "}", "]", ",", "," + good, good, "]}")),
+        *(good + tail for tail in (" x", "}", "]", ",", "," + good, good, "]}", '],"complete":true} junk', '],"x":[1')),
+        good + ',{}],"x":[1',
         good[:-1],
         good[:-1] + ",}",
         good.replace('"', "'"),
@@ -56,6 +58,7 @@ def test_kinds_of_feed_lines(spark):
         " \t\r\n": "blank",
         "": "blank",
         "\f": "corrupt",
+        '{"id":1}],"x":[1': "corrupt",
         '{"id": "1"}': "corrupt",
         '{"id": 99999999999999999999}': "corrupt",
         '{"id": 1, "entities": {"urls": 5}}': "corrupt",
@@ -66,6 +69,27 @@ def test_kinds_of_feed_lines(spark):
     assert dict(rows(decode_posts(values(spark, expected)).select("value", "kind"))) == expected
 
 
+def test_damaged_messages_are_judged_as_by_a_strict_parser(spark):
+    def is_readable(text: str) -> bool:
+        try:
+            fields = json.loads(text, parse_constant=int, object_pairs_hook=tuple)
+        except ValueError:
+            return False
+        declared = schemas.LINK_DOCUMENT.names
+        return isinstance(fields, tuple) and not any(n in declared and isinstance(v, list | tuple) for n, v in fields)
+
+    chance, texts = random.Random(0), set()
+    scraps = [*'{}[],:"\\ 01-.e\n', "null", "true", "{}", '"x":[', '],"x":[1', '],"documents":[', '],"complete":true}']
+    while len(texts) < 20_000:
+        text = '{"created_at": "t", "n": [1, {"a": null}], "expanded_url": "u"}'
+        for _ in range(chance.randint(1, 3)):
+            place = chance.choice([0, len(text), chance.randint(0, len(text))])
+            text = text[:place] + chance.choice(["", *scraps]) + text[place + chance.choice([0, 0, 1, 3]) :]
+        texts.add(text)
+    judged = decode_links(values(spark, texts)).select("value", "readable")
+    assert_rows(judged, [(text, is_readable(text)) for text in texts])
+
+
 _FIELDS = st.none() | st.text() | st.text(st.characters(max_codepoint=127))
 
 

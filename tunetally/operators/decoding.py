@@ -1,6 +1,7 @@
 """Strict JSON decoding that parses each text once."""
 
 import operator
+import secrets
 from collections.abc import Callable
 from functools import reduce
 
@@ -12,6 +13,9 @@ from tunetally.schemas import STRING, record
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
 
+# A field name that no text can know, and so cannot use to imitate the envelope that it is parsed in.
+_SEAL = f"s{secrets.token_hex(8)}"
+
 
 def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Like ``withColumns``, for expensive expressions that are filtered or joined on afterwards.
@@ -29,16 +33,16 @@ def decode_json(rows: DataFrame, source: str, schema: StructType) -> DataFrame:
     Readable means one well-formed JSON object whose declared fields are absent, null or of their type.
     Other fields are ignored, and a number or boolean in a string field reads as its text.
     """
-    parsed = F.col("parsed")
-    document = F.get(parsed["documents"], 0)
-    well_formed = parsed["error"].isNull() & parsed["complete"] & (F.size(parsed["documents"]) == 1)
+    entries = F.col("parsed")[_SEAL]
+    document = F.get(entries, 0)
+    well_formed = F.col("parsed.error").isNull() & (F.size(entries) == 2) & F.get(entries, 1)[_SEAL]
 
     # Spark also reads an object or list in a string field as text. Only a value that starts with a bracket
     # can be one, and only those few rows are parsed again, with types, to find out.
     suspect = _any_string(document, schema, lambda text: text.startswith("{") | text.startswith("["))
     typed = F.when(suspect, _parse(F.col(source), _strings_as_variants(schema)))
     is_nested = _any_string(
-        F.get("typed.documents", 0), schema, lambda value: F.schema_of_variant(value).rlike("^(OBJECT|ARRAY)")
+        F.get(f"typed.{_SEAL}", 0), schema, lambda value: F.schema_of_variant(value).rlike("^(OBJECT|ARRAY)")
     )
     fits = F.col("typed").isNull() | (F.col("typed.error").isNull() & ~is_nested.eqNullSafe(True))
 
@@ -46,10 +50,14 @@ def decode_json(rows: DataFrame, source: str, schema: StructType) -> DataFrame:
     return computed_once(checked, document=F.when(well_formed & fits, document)).drop("parsed", "typed")
 
 
-def _parse(text: Column, schema: DataType) -> Column:
-    """Parse the text inside an envelope; on its own, anything after the first object would be ignored."""
-    envelope = F.concat(F.lit('{"documents":['), text, F.lit('],"complete":true}'))
-    return F.from_json(envelope, record(documents=ArrayType(schema), complete=BooleanType(), error=STRING), _STRICT)
+def _parse(text: Column, schema: StructType) -> Column:
+    """Parse the text as the first entry of a list; on its own, anything after the first object would be ignored.
+
+    The seal is the list's second and last entry only if the text is exactly one value.
+    """
+    envelope = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":true}}]}}'))
+    entry = StructType([*schema, *record(**{_SEAL: BooleanType()})])
+    return F.from_json(envelope, record(**{_SEAL: ArrayType(entry)}, error=STRING), _STRICT)
 
 
 def _any_string(value: Column, kind: DataType, test: Callable[[Column], Column]) -> Column:
