@@ -63,6 +63,22 @@ def test_another_process_resumes_the_ingest(spark, tmp_path, ingest_command):
     assert_rows(ShareTable(spark, tmp_path / "shares").read(), [(at(0), "Ada", 1), (at(1), "Ada", 1)])
 
 
+def test_ingest_uses_the_catalog_that_responses_were_merged_into(spark, tmp_path):
+    catalog_of(spark, T=["Ada"]).write.parquet(f"{tmp_path}/snapshot")
+    for track, name in (("U", "Bo"), ("V", "Cy")):
+        response = (1, track, at(0), 200, json.dumps({"artists": credits(name)}))
+        frame(spark, [response], schemas.TRACK_RESPONSES).write.parquet(path := f"{tmp_path}/{track}")
+        main(["update-catalog", path, "--catalog", f"{tmp_path}/catalog", "--initial", f"{tmp_path}/snapshot"], spark)
+    (tmp_path / "topic").mkdir()
+    for name, track in (("1.json", "T"), ("2.json", "U"), ("3.json", "V"), ("4.skip", "T")):
+        (tmp_path / "topic" / name).write_text(link(track, at(int(name[0]))))
+    places = [f"--{name}={tmp_path}/{name}" for name in ("checkpoint", "catalog", "shares", "batch-log")]
+    consumer = ["--once", "--batch-limit", "2", "--option", "pathGlobFilter=*.json"]
+    main(["ingest", f"{tmp_path}/topic", "--table", tmp_path.name, *places, *consumer], spark)
+    assert_rows(ShareTable(spark, tmp_path / "shares").read(), [(at(1), "Ada", 1), (at(2), "Bo", 1), (at(3), "Cy", 1)])
+    assert len(list(tmp_path.glob("batch-log/*.json"))) == 2
+
+
 def test_backfill_takes_its_phrases_from_the_arguments(spark, tmp_path):
     post = (1, 1, None, at(0).isoformat(), "On repeat", "en", entities("https://other.test/track/T"))
     frame(spark, [post], schemas.POSTS).write.parquet(f"{tmp_path}/posts")

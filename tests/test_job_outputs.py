@@ -1,12 +1,13 @@
 """What the ready-made jobs leave in their output folder beside their result."""
 
 import json
+import math
 from collections import Counter
 from urllib.parse import unquote
 
 import pytest
 
-from tests.support import assert_rows, rows
+from tests.support import assert_rows, rows, run_sql
 from tunetally.operators.shares import track_artists
 from tunetally.plans import catalog, feed, ingest, learning, store
 from tunetally.schemas import LONG, STRING, record
@@ -54,7 +55,20 @@ def test_a_model_reports_its_score_beside_the_baseline(spark, awkward_dir, tmp_p
     assert json.loads(file.read_text()).keys() == {"metric", "model", "baseline"}
 
 
-@pytest.mark.parametrize("job", [store.roll_up_old_shares, ingest.ingest_shares_stream], ids=lambda job: job.__name__)
+def test_an_unattended_ingest_keeps_its_batches_and_files_within_bounds(spark, awkward_dir, tmp_path):
+    report = ingest.unattended_ingest_stream(spark, awkward_dir, tmp_path).toArrow()
+    expected = run_sql(awkward_dir, ingest.HOURS_AFTER_INGEST_SQL)
+    assert_rows(report.select(expected.column_names), rows(expected))
+    limit = math.ceil(Tables(spark, awkward_dir).link_messages.count() / 10)
+    assert all(1 <= peak_files <= 3 and 0 < largest_batch <= limit for *_, peak_files, largest_batch in rows(report))
+    assert_rows(ingest.unattended_ingest_stream(spark, awkward_dir, tmp_path), rows(report))
+
+
+@pytest.mark.parametrize(
+    "job",
+    [store.roll_up_old_shares, ingest.ingest_shares_stream, ingest.dedupe_shares_stream],
+    ids=lambda job: job.__name__,
+)
 def test_a_second_run_changes_nothing(spark, awkward_dir, tmp_path, job):
     first = rows(job(spark, awkward_dir, tmp_path))
     assert_rows(job(spark, awkward_dir, tmp_path), first)

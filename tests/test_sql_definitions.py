@@ -29,6 +29,8 @@ DEFINITIONS = {
     feed.feed_health_stream: feed.FEED_HEALTH_SQL,
     ingest.ingest_shares_stream: ingest.INGESTED_SHARES_SQL,
     ingest.resume_ingest_into_store: ingest.STORE_AFTER_INGEST_SQL,
+    ingest.ingest_with_live_catalog_stream: ingest.SHARES_BY_LIVE_CATALOG_SQL,
+    ingest.retract_banned_shares_stream: ingest.SHARES_WITHOUT_BANNED_SQL,
     ingest.triage_link_messages: ingest.TRIAGE_LINK_MESSAGES_SQL,
     ingest.batch_link_counts_stream: ingest.BATCH_LINK_COUNTS_SQL,
     ingest.dedupe_shares_stream: ingest.TIMELY_SHARES_SQL,
@@ -69,6 +71,7 @@ DEFINITIONS = {
     catalog.replay_after_catalog_update: catalog.RECOVERED_SHARES_SQL,
     catalog.artist_at_arrival_time: catalog.ARTIST_AT_ARRIVAL_TIME_SQL,
     catalog.track_artist_history: catalog.TRACK_ARTIST_HISTORY_SQL,
+    catalog.lookup_failure_losses: catalog.LOOKUP_FAILURE_LOSSES_SQL,
     catalog.namesake_artists: catalog.NAMESAKE_ARTISTS_SQL,
     audits.feed_funnel_counts: audits.FEED_FUNNEL_COUNTS_SQL,
     audits.same_second_loss: audits.SAME_SECOND_LOSS_SQL,
@@ -117,6 +120,8 @@ REPLAYED_JOBS = [
     feed.archive_posts_stream,
     ingest.dedupe_shares_stream,
     ingest.await_track_lookup_stream,
+    ingest.ingest_with_live_catalog_stream,
+    ingest.retract_banned_shares_stream,
     dashboard.leaderboard_during_ingest_stream,
     trends.sliding_totals_stream,
     trends.share_waves_stream,
@@ -144,7 +149,7 @@ def awkward_results(request, spark, awkward_dir):
 def many_batch_results(request, spark, awkward_dir):
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(replay, "_ROWS_PER_CORE_AND_STEP", 190 / spark.sparkContext.defaultParallelism)
-        return run_selected_jobs(request, test_more_batches_and_restarts_change_nothing, spark, awkward_dir)
+        return run_selected_jobs(request, test_more_batches_change_nothing, spark, awkward_dir)
 
 
 @pytest.fixture(scope="module")
@@ -162,7 +167,7 @@ def test_job_matches_its_definition(awkward_results, awkward_dir, job):
 
 
 @for_each(REPLAYED_JOBS)
-def test_more_batches_and_restarts_change_nothing(many_batch_results, awkward_dir, job):
+def test_more_batches_change_nothing(many_batch_results, awkward_dir, job):
     assert_rows(many_batch_results[job].result(), rows(run_sql(awkward_dir, DEFINITIONS[job])))
 
 

@@ -4,6 +4,7 @@ import json
 import shutil
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -13,8 +14,9 @@ from tunetally import schemas
 from tunetally.operators import maintenance
 from tunetally.operators.catalog import merge_catalog
 from tunetally.operators.shares import track_artists
+from tunetally.session import TABLE_SETTINGS
 from tunetally.sources import keyed_table
-from tunetally.sources.catalog import read_catalog, write_catalog
+from tunetally.sources.catalog import LiveCatalog, read_catalog, write_catalog
 from tunetally.sources.folders import Folder, OwnFolder
 from tunetally.sources.share_table import ShareTable, ensure_share_table
 from tunetally.sources.tables import Tables
@@ -54,7 +56,7 @@ def test_upsert_adds_new_keys_and_replaces_changed_rows(spark, tmp_path):
 
 def test_a_repeated_upsert_writes_nothing(spark, scattered):
     files = data_files(scattered.root.path)
-    assert not scattered.upsert(shares_of(spark, ("Ada", 1), ("Cy", 7200)))
+    assert not scattered.upsert(shares_of(spark, ("Ada", 1), ("Cy", 7200))).total()
     assert data_files(scattered.root.path) == files
 
 
@@ -189,14 +191,24 @@ def test_a_second_backfill_adds_nothing(spark, tmp_path):
     assert_rows(maintenance.backfill(table, posts, catalog), [(at(0), 2, 0, 2), (at(3600), 1, 0, 1)])
 
 
-def test_a_second_export_replaces_the_first(spark, tmp_path):
-    maintenance.export_json(shares_of(spark, ("Old", -86_400)), tmp_path)
-    exported = maintenance.export_json(shares_of(spark, (' "é",\n', 5)), tmp_path)
+def test_a_second_export_replaces_the_first_for_any_reader(spark, tmp_path):
+    target = tmp_path / "export"
+    maintenance.export_json(shares_of(spark, ("Old", -86_400)), target)
+    exported = maintenance.export_json(shares_of(spark, (' "é",\n', 5)), target)
     assert rows(exported) == [(at(0).date(), "2024-03-01T12:00:05+00:00", ' "é",\n', 1)]
-    (file,) = tmp_path.glob("version=2/share_day=2024-03-01/*.json")
+    assert spark.read.json(str(target)).count() == 1
+    (file,) = target.rglob("*.json")
+    assert file.parent == target / "share_day=2024-03-01"
     assert json.loads(file.read_bytes()) == {"created_at": "2024-03-01T12:00:05+00:00", "artist": ' "é",\n', "count": 1}
 
 
+def test_an_export_leaves_foreign_folders_alone(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    with pytest.raises(FileExistsError):
+        maintenance.export_json(shares_of(spark, ("Ada", 0)), tmp_path)
+    assert [file.name for file in tmp_path.iterdir()] == ["notes.txt"]
+
+
 def test_a_failed_write_leaves_the_last_catalog(spark, tmp_path):
     write_catalog(catalog_of(spark, T=["Ada"]), tmp_path)
     failing = F.raise_error("track_id").cast("string")
@@ -205,6 +217,25 @@ def test_a_failed_write_leaves_the_last_catalog(spark, tmp_path):
     assert rows(track_artists(read_catalog(spark, tmp_path))) == [("T", "Ada")]
 
 
+def test_a_live_catalog_sees_tracks_appended_to_plain_files(spark, tmp_path):
+    live = LiveCatalog(spark, str(tmp_path))
+    for count, track in enumerate(["T", "U"], 1):
+        catalog_of(spark, **{track: ["Ada"]}).write.mode("append").parquet(str(tmp_path))
+        assert live().count() == count
+
+
+def test_catalog_updates_build_on_each_other_and_seldom_rewrite_it(spark, tmp_path):
+    tracks = {f"T{number * 7919}": [f"artist {number}"] for number in range(5000)}
+    writer, reader = LiveCatalog(spark, str(tmp_path)), LiveCatalog(spark, str(tmp_path))
+    writer.start_from(catalog_of(spark, **tracks).coalesce(1))
+    many = {f"V{number * 7919}": [f"band {number}"] for number in range(2000)}
+    for snapshots, change in [(1, {"T0": ["Ada"], "U": ["Bo"]}), (1, many), (2, {"U": ["Cy"]}), (2, {"W": [None]})]:
+        writer.update(catalog_of(spark, **change))
+        tracks |= change
+        assert_rows(track_artists(reader()), [(track, names[0]) for track, names in tracks.items()])
+        assert len(list(tmp_path.glob("version=*"))) == snapshots
+
+
 def test_merging_the_same_responses_again_changes_nothing(spark, awkward_dir, tmp_path):
     tables = Tables(spark, awkward_dir)
     once = write_catalog(merge_catalog(tables.track_catalog, tables.track_responses), tmp_path)
@@ -239,6 +270,34 @@ def test_topic_addresses():
         topic_at("kafka://one:9092")
 
 
+def test_consumers_are_bounded_by_default_and_take_settings():
+    kafka = topic_at("kafka://one:9092/links")
+    assert int(kafka.read_options["maxOffsetsPerTrigger"]) > 0
+    assert kafka.consumed_with(start="latest").read_options["startingOffsets"] == "latest"
+    options = kafka.consumed_with({"kafka.group.id": "charts"}, at(0), 500).read_options
+    wanted = {"kafka.group.id": "charts", "startingTimestamp": "1709294400000", "maxOffsetsPerTrigger": "500"}
+    assert wanted.items() <= options.items()
+    assert topic_at("/data/links").consumed_with(batch_limit=3).read_options["maxFilesPerTrigger"] == "3"
+    with pytest.raises(ValueError):
+        topic_at("/data/links").consumed_with(start="latest")
+
+
+def test_a_capture_can_be_read_from_a_time_on(spark, tmp_path):
+    frame(spark, [(second, at(second), "") for second in range(3)], schemas.FEED_LINES).write.parquet(
+        path := f"{tmp_path}/feed.parquet"
+    )
+    assert_rows(read_posts(spark, topic_at(path).consumed_with(start=at(1))).select("line_id"), [(1,), (2,)])
+
+
+def test_times_are_written_with_statistics_on_any_session(spark, tmp_path):
+    plain = spark.newSession()
+    for key in TABLE_SETTINGS:
+        plain.conf.unset(key)
+    ShareTable(plain, tmp_path).upsert(shares_of(plain, ("Ada", 0)))
+    (file,) = data_files(tmp_path)
+    assert pq.ParquetFile(file).schema.column(0).physical_type == "INT64"
+
+
 def test_kafka_records_become_messages_with_distinct_ids(spark):
     records = [(partition, 7, at(0), "é".encode()) for partition in (0, 1)]
     schema = "partition int, offset long, timestamp timestamp, value binary"

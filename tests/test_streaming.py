@@ -15,13 +15,16 @@ from pyspark.sql import functions as F
 
 from tests.support import HOST, assert_rows, at, catalog_of, credits, entities, frame, link, rows, shares_of
 from tunetally import schemas
-from tunetally.operators.shares import decode_links
-from tunetally.sources.catalog import LiveCatalog, write_catalog
+from tunetally.operators.maintenance import compact_periods
+from tunetally.operators.shares import decode_links, track_artists
+from tunetally.session import configured
+from tunetally.sources.catalog import LiveCatalog, read_catalog, write_catalog
+from tunetally.sources.folders import Folder
 from tunetally.sources.keyed_table import KeyedTable
 from tunetally.sources.share_table import ShareTable
 from tunetally.sources.topics import captured_topic, folder_topic, read_messages
-from tunetally.streaming import dashboard, event_time, feed, ingest, lookups
-from tunetally.streaming.queries import CATCH_UP, every
+from tunetally.streaming import dashboard, event_time, feed, ingest, live_catalog, lookups, moderation
+from tunetally.streaming.queries import CATCH_UP, every, for_each_batch
 from tunetally.streaming.replay import Capture, Replay
 
 
@@ -76,6 +79,14 @@ def post(number: int, lang: str = "en") -> str:
     return json.dumps({"id": number, "created_at": "t", "lang": lang, "entities": entities(f"{HOST}/{number}", "more")})
 
 
+def answer(number: int, track: str, second: float) -> tuple:
+    return number, track, at(second), 200, json.dumps({"artists": credits(f"artist {number}")})
+
+
+def fail(*_):
+    raise OSError("disk full")
+
+
 @pytest.fixture
 def messages(spark, tmp_path):
     return Inbox(spark, tmp_path / "messages", schemas.LINK_MESSAGES)
@@ -120,6 +131,21 @@ def test_archive_keeps_the_first_line_of_each_post(spark, tmp_path, lines):
     assert_rows(quarantine.read(), [(8, at(1), "{cut"), (9, at(999_999), "{cut")])
 
 
+def test_archiving_leaves_other_days_unread(spark, tmp_path, lines):
+    archive = KeyedTable(spark, tmp_path / "archive", feed.POST_ARCHIVE)
+    quarantine = KeyedTable(spark, tmp_path / "quarantine", feed.FEED_QUARANTINE)
+    job = Job(tmp_path, feed.start_archiving, lines.stream, archive, quarantine)
+    lines.send((None, at(0), post(5)))
+    job.run()
+    (old_file,) = tmp_path.glob("archive/*/*/*.parquet")
+    content = old_file.read_bytes()
+    old_file.write_bytes(b"damaged on purpose, so that reading it fails")
+    lines.send(*((None, at(999_999), post(number)) for number in (1, 5, 9)))
+    job.run()
+    old_file.write_bytes(content)
+    assert_rows(archive.read().select("post_id", "received_at"), [(5, at(0)), (1, at(999_999)), (9, at(999_999))])
+
+
 def test_health_monitor_corrects_old_minutes(spark, tmp_path, lines):
     health = KeyedTable(spark, tmp_path / "health", feed.FEED_HEALTH)
     job = Job(tmp_path, feed.start_health_monitor, lines.stream, health)
@@ -171,11 +197,99 @@ def test_hourly_totals_take_in_late_shares_once(spark, tmp_path, messages, catal
     messages.send_links(("A2", 10, 99_999), ("A2", 5, 99_999), ("A1", 3600, 99_999))
     job.run_with_a_repeat()
     assert_rows(
-        totals.read(),
+        totals.read().drop("batch"),
         [(at(0), "Ada", 2, at(5), at(10)), (at(0), "Bo", 1, at(20), at(20)), (at(3600), "Ada", 1, at(3600), at(3600))],
     )
 
 
+def test_hourly_totals_survive_a_failure_between_their_two_tables(spark, tmp_path, messages, catalog, monkeypatch):
+    shares = ShareTable(spark, tmp_path / "shares")
+    totals = KeyedTable(spark, tmp_path / "totals", ingest.HOURLY_TOTALS)
+    job, write = Job(tmp_path, ingest.start_hourly_totals, messages.stream, catalog, shares, totals), shares.write
+
+    def write_half(new, *rest):
+        write(new.where(F.col("created_at") == at(1)), *rest)
+        raise OSError("disk full")
+
+    messages.send_links(("A1", 1, 1), ("A1", 2, 2), ("A1", 3, 3))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="disk full"):
+        patch.setattr(shares, "write", write_half)
+        job.run()
+    messages.send_links(("A2", 3, 4), ("A2", 4, 4))
+    job.run()
+    assert totals.retired_folders() == []
+    compact_periods(totals)
+    messages.send_links(("A2", 5, 5))
+    Job(tmp_path / "from the start", ingest.start_hourly_totals, messages.stream, catalog, shares, totals).run()
+    assert_rows(totals.read().drop("batch"), [(at(0), "Ada", 5, at(1), at(5))])
+
+
+def test_ingest_merges_its_own_files_and_finishes_an_interrupted_merge(spark, tmp_path, messages, catalog, monkeypatch):
+    table, log = ShareTable(spark, tmp_path / "shares"), str(tmp_path / "log")
+    topic = captured_topic(messages.path).consumed_with(batch_limit=1)
+    job = Job(tmp_path, ingest.start_ingest, topic, catalog, table, batch_log=log)
+    for second in range(5):
+        messages.send_links(("A1", second, second), ("unknown", 0, 0))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="disk full"):
+        patch.setattr(Folder, "mark", fail)
+        job.run()
+    assert table.read().count() == 4
+    job.run()
+    assert_rows(table.read(), [(at(second), "Ada", 1) for second in range(5)])
+    logged = ingest.read_batch_log(spark, log).select("batch_id", "messages", "files")
+    assert_rows(logged, [(batch, 2, files) for batch, files in enumerate([1, 2, 3, 1, 2])])
+
+
+def test_lookups_use_the_catalog_of_their_moment_whichever_stream_is_ahead(spark, tmp_path, messages, catalog):
+    responses = Inbox(spark, tmp_path / "responses", schemas.TRACK_RESPONSES)
+    live, table = LiveCatalog(spark, f"{tmp_path}/catalog"), ShareTable(spark, tmp_path / "shares")
+    live.start_from(catalog)
+    job = Job(tmp_path, live_catalog.start_ingest_with_live_catalog, messages.stream, responses.stream, live, table)
+    messages.send_links(("A1", 1, 29.9), ("X", 2, 29.9), ("A1", 3, 30))
+    responses.send(answer(1, "A1", 30), answer(2, "X", 29.99), answer(3, "A1", 100))
+    job.run_with_a_repeat()
+    stored = [(at(1), "Ada", 1), (at(2), "artist 2", 1), (at(3), "artist 1", 1)]
+    assert_rows(table.read(), stored)
+
+    messages.send_links(("A1", 4, 89), ("A1", 5, 90))
+    job.run()
+    assert_rows(table.read(), [*stored, (at(4), "artist 1", 1)])
+    responses.send(answer(0, "A1", 100), (None, None, at(120), None, None))
+    job.run()
+    assert_rows(table.read(), [*stored, (at(4), "artist 1", 1), (at(5), "artist 3", 1)])
+    published = track_artists(read_catalog(spark, f"{tmp_path}/catalog"))
+    assert_rows(published, [("A1", "artist 3"), ("A2", "Ada"), ("B1", "Bo"), ("X", "artist 2")])
+
+
+def test_a_ban_withdraws_only_what_nobody_else_shared(spark, tmp_path, catalog, monkeypatch):
+    posts = Inbox(spark, tmp_path / "posts", schemas.POSTS)
+    labels = Inbox(spark, tmp_path / "labels", schemas.ACCOUNT_LABELS)
+    table, claims = ShareTable(spark, tmp_path / "shares"), KeyedTable(spark, tmp_path / "claims", moderation.CLAIMS)
+    job = Job(tmp_path, moderation.start_moderated_ingest, posts.stream, labels.stream, catalog, table, claims)
+
+    def share(*shares: tuple[int | None, int]) -> None:
+        links = entities(f"{HOST}/track/A1")
+        posts.send(*((0, user, None, at(second).isoformat(), "", "sv", links) for user, second in shares))
+
+    def stored_seconds() -> list[float]:
+        return sorted((row[0] - at(0)).total_seconds() for row in rows(table.read()))
+
+    share((1, 0), (1, 1), (2, 1), (None, 2), (1, 7200), (3, 3))
+    labels.send((3, at(0), True), (4, at(0), True), (5, at(0), None))
+    job.run()
+    assert stored_seconds() == [0, 1, 2, 7200]
+    labels.send((1, at(9), True))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="disk full"):
+        patch.setattr(claims, "delete", fail)
+        job.run()
+    share((1, 0), (1, 4), (4, 5), (5, 6))
+    job.run()
+    assert stored_seconds() == [1, 2, 6]
+    labels.send((2, at(9), True))
+    job.run()
+    assert stored_seconds() == [2, 6]
+
+
 def test_heavy_tracks_stand_out_among_more_tracks_than_counters(spark, tmp_path, messages):
     report = str(tmp_path / "report")
     job = Job(tmp_path, ingest.start_heavy_tracks, messages.stream, report, min_fraction=0.05, max_error=0.01)
@@ -199,10 +313,16 @@ def test_deduplication_goes_by_arrival_and_forgets(spark, tmp_path, messages, ca
     messages.send_links(("B1", 500_000, 400_001))
     assert sorted(operator.numRowsTotal for operator in job.run().lastProgress.stateOperators) == [1, 2]
     timely = [(at(0), "Ada"), (at(0), "Bo"), (at(3630), "Ada"), (at(500_000), "Bo")]
-    assert_rows(
-        spark.read.schema(event_time.SORTED_SHARES).parquet(out),
-        [*((*share, 1, False) for share in timely), (at(1), "Bo", 1, True)],
-    )
+    assert_rows(event_time.read_timely_shares(spark, out), [(*share, 1) for share in timely])
+    assert_rows(event_time.read_late_shares(out, catalog), [("Bo", at(1), 1, at(3631.001))])
+
+
+def test_a_late_hit_stays_spread_over_tasks_and_out_of_the_state(spark, tmp_path, messages, catalog):
+    for part in range(3):
+        messages.send_links(*(("A1", 0, 9000 + part + number / 100) for number in range(100)))
+    query = Job(tmp_path, event_time.start_deduplicating, messages.stream, catalog, f"{tmp_path}/out").run()
+    assert state_rows(query) == 0 and len(list(tmp_path.glob("out/late=true/*.parquet"))) > 1
+    assert_rows(event_time.read_late_shares(f"{tmp_path}/out", catalog), [("Ada", at(0), 300, at(9000))])
 
 
 def test_sliding_totals_are_corrected_and_then_forgotten(spark, tmp_path, messages, catalog):
@@ -216,6 +336,7 @@ def test_sliding_totals_are_corrected_and_then_forgotten(spark, tmp_path, messag
     messages.send_links(("A1", 272, 99_999))
     assert state_rows(job.run()) == 0
     assert_rows(totals.read(), [(at(300), "Ada", 1), *((at(tick), "Ada", 2) for tick in range(600, 3901, 300))])
+    assert totals.retired_folders() == []
 
 
 def test_a_late_share_joins_two_waves(spark, tmp_path, messages, catalog):
@@ -250,9 +371,6 @@ def test_links_wait_for_their_first_answer_whichever_stream_is_ahead(spark, tmp_
     streams = messages.stream, responses.stream
     job = Job(tmp_path, lookups.start_awaiting_lookups, *streams, catalog, table)
 
-    def answer(number: int, track: str, second: float) -> tuple:
-        return number, track, at(second), 200, json.dumps({"artists": credits(f"artist {number}")})
-
     def settled() -> dict:
         found = rows(table.read().select("message_id", "artist"))
         assert len(found) == len(dict(found))
@@ -272,6 +390,23 @@ def test_links_wait_for_their_first_answer_whichever_stream_is_ahead(spark, tmp_
     assert_rows(held.select("message_id", "response_id"), [(6, None), (None, 12)])
 
 
+def test_waits_end_while_the_responses_are_silent(spark, tmp_path, messages, catalog):
+    silence = Inbox(spark, tmp_path / "responses", schemas.TRACK_RESPONSES).stream
+    table = KeyedTable(spark, tmp_path / "lookups", lookups.LOOKUPS)
+    messages.send_links(("X", 0, 0), ("X", 0, 1), ("A1", 0, 7201))
+    Job(tmp_path, lookups.start_awaiting_lookups, messages.stream, silence, catalog, table).run()
+    assert_rows(table.read().select("message_id", "artist"), [(0, None)])
+
+
+def test_messages_without_ids_cannot_wait_unnoticed(spark, tmp_path, catalog):
+    silence = Inbox(spark, tmp_path / "responses", schemas.TRACK_RESPONSES).stream
+    nameless = read_messages(spark, folder_topic(f"{tmp_path}/topic"), streaming=True)
+    (tmp_path / "topic" / "links.json").write_text(link("X", at(0)))
+    table = KeyedTable(spark, tmp_path / "lookups", lookups.LOOKUPS)
+    with pytest.raises(StreamingQueryException, match="needs message ids"):
+        Job(tmp_path, lookups.start_awaiting_lookups, nameless, silence, catalog, table).run()
+
+
 def test_refresh_sees_current_rows_and_never_changes_a_snapshot(spark, tmp_path, ticks):
     shares = ShareTable(spark, tmp_path / "shares")
     snapshots = KeyedTable(spark, tmp_path / "snapshots", dashboard.SNAPSHOTS)
@@ -336,16 +471,28 @@ def test_a_snapshot_waits_for_its_batches_and_sees_only_whole_ones(spark, tmp_pa
     assert_rows(snapshots.read(), [*((at(tick), 1, "Ada", 2) for tick in (60, 89, 90)), (at(90), 2, "Bo", 1)])
 
 
-def test_replay_delivers_every_row_once_and_in_order(spark):
+def test_replay_delivers_every_row_once_and_in_order_across_a_stop(spark, tmp_path):
     captured = [(number, at(number * 37 % 50)) for number in range(100)]
-    batches = []
+    batches, starts = [], []
 
-    def start(stream, checkpoint, trigger):
-        writer = stream.writeStream.foreachBatch(lambda batch, _: batches.append(rows(batch)))
-        return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+    def collect(batch, batch_id):
+        batches.append(fail() if batch_id == 2 and len(starts) == 1 else rows(batch))
 
-    Replay(Capture(frame(spark, captured, schemas.REFRESH_TICKS), "tick_at"), min_steps=5).run(start)
+    def start(stream, checkpoint, trigger):
+        starts.append(checkpoint)
+        return for_each_batch(stream, collect, checkpoint, trigger)
+
+    def replay() -> Replay:
+        shuffled = frame(spark, captured, schemas.REFRESH_TICKS).repartition(10)
+        return Replay(str(tmp_path), Capture(shuffled, "tick_at"), min_steps=5)
+
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        first = replay()
+    assert len(list(tmp_path.rglob("*.parquet"))) < 8 + 5
+    with pytest.raises(StreamingQueryException, match="disk full"):
+        first.run(start)
+    replay().run(start)
     arrivals = [arrival for batch in batches for arrival in sorted(row[1] for row in batch)]
-    assert [len(batch) for batch in batches] == [20] * 5
+    assert [len(batch) for batch in batches] == [20] * 5 and len(starts) == 2
     assert arrivals == sorted(arrivals)
     assert sorted(row for batch in batches for row in batch) == captured

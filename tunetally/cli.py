@@ -12,12 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tunetally import plans, schemas, settings
 from tunetally.functions.window import TrailingWindow
 from tunetally.operators import maintenance
+from tunetally.operators.catalog import latest_metadata
 from tunetally.operators.leaderboard import leaderboard, summary
 from tunetally.session import build_session
 from tunetally.sources.catalog import LiveCatalog, read_catalog
 from tunetally.sources.keyed_table import KeyedTable
 from tunetally.sources.share_table import ShareTable, ensure_share_table
-from tunetally.sources.topics import read_posts, topic_at
+from tunetally.sources.topics import EARLIEST, LATEST, Topic, read_posts, topic_at
 from tunetally.streaming.dashboard import SNAPSHOTS, start_refreshing, timer_ticks
 from tunetally.streaming.feed import start_publishing
 from tunetally.streaming.ingest import start_ingest
@@ -28,16 +29,24 @@ _ROWS_SHOWN = 50
 
 def publish(spark: SparkSession, args: Namespace) -> None:
     """Publish the links of matching posts from the feed to a topic."""
-    lines = read_posts(spark, topic_at(args.feed), streaming=True)
+    lines = read_posts(spark, _consumed(args.feed, args), streaming=True)
     topic = topic_at(args.topic)
     start_publishing(lines, topic, args.checkpoint, args.phrases, args.languages, _trigger(args)).awaitTermination()
 
 
 def ingest(spark: SparkSession, args: Namespace) -> None:
-    """Store the shares of a topic in the share table."""
+    """Store the shares of a topic in the share table, and keep its files compact."""
     table = ensure_share_table(spark, args.database, args.table, args.shares)
+    topic, catalog = _consumed(args.topic, args), LiveCatalog(spark, args.catalog, args.catalog_format)
+    start_ingest(topic, catalog, table, args.checkpoint, _trigger(args), args.batch_log).awaitTermination()
+
+
+def update_catalog(spark: SparkSession, args: Namespace) -> None:
+    """Merge metadata responses into the published catalog. A running ingest sees them from its next batch on."""
     catalog = LiveCatalog(spark, args.catalog, args.catalog_format)
-    start_ingest(topic_at(args.topic), catalog, table, args.checkpoint, _trigger(args)).awaitTermination()
+    if args.initial:
+        catalog.start_from(read_catalog(spark, args.initial, args.catalog_format))
+    catalog.update(latest_metadata(spark.read.schema(schemas.TRACK_RESPONSES).parquet(args.responses)))
 
 
 def refresh(spark: SparkSession, args: Namespace) -> None:
@@ -80,7 +89,7 @@ def retired(spark: SparkSession, args: Namespace) -> None:
 
 
 def export(spark: SparkSession, args: Namespace) -> None:
-    """Publish the share table as JSON lines by day."""
+    """Write the share table as JSON lines by day, in place of the last export."""
     maintenance.export_json(_table_to_read(spark, args).read(), args.target)
 
 
@@ -127,6 +136,19 @@ def _trigger(args: Namespace) -> Trigger:
     return CATCH_UP if args.once else every(args.every)
 
 
+def _consumed(address: str, args: Namespace) -> Topic:
+    return topic_at(address).consumed_with(dict(args.option), args.start, args.batch_limit)
+
+
+def _position(text: str) -> str | datetime:
+    return text if text in (EARLIEST, LATEST) else datetime.fromisoformat(text)
+
+
+def _setting(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
 def _window(args: Namespace) -> TrailingWindow:
     return TrailingWindow(args.minutes, args.lag)
 
@@ -156,6 +178,12 @@ def _parser() -> ArgumentParser:
     window.add_argument("--top", type=int, default=settings.CHART_LENGTH, help="length of the chart")
     checkpoint.add_argument("--checkpoint", required=True, help="folder for this job's progress")
     once.add_argument("--once", action="store_true", help="catch up with the input, then stop")
+    consumer = ArgumentParser(add_help=False)
+    consumer.add_argument("--start", type=_position, default=EARLIEST, help="earliest, latest, or an ISO arrival time")
+    consumer.add_argument("--batch-limit", type=int, help="most Kafka messages, or files of a folder, per batch")
+    consumer.add_argument(
+        "--option", type=_setting, action="append", default=[], metavar="NAME=VALUE", help="setting of the source"
+    )
 
     parser = ArgumentParser(prog="tunetally", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
@@ -174,15 +202,20 @@ def _parser() -> ArgumentParser:
     address = "kafka://host:port/name, a folder of JSON lines, or a *.parquet capture"
     time = {"type": datetime.fromisoformat, "help": "ISO time; UTC if it has no zone"}
 
-    options = command(publish, filters, checkpoint, once)
+    options = command(publish, filters, checkpoint, once, consumer)
     options.add_argument("feed", help=address)
     options.add_argument("topic", help="kafka://host:port/name, or a folder")
     options.add_argument("--every", type=int, default=1, help="seconds between batches")
 
-    options = command(ingest, location, name, catalog, checkpoint, once)
+    options = command(ingest, location, name, catalog, checkpoint, once, consumer)
     options.add_argument("topic", help=address)
+    options.add_argument("--batch-log", help="folder for each batch's size and file counts")
     options.add_argument("--every", type=int, default=settings.BATCH_SECONDS, help="seconds between batches")
 
+    options = command(update_catalog, catalog)
+    options.add_argument("responses", help="path of the Parquet responses, all newer than those merged before")
+    options.add_argument("--initial", help="plain catalog to start from if none has been published yet")
+
     options = command(refresh, location, window, checkpoint)
     options.add_argument("--snapshots", required=True, help="folder of the snapshot table")
     options.add_argument("--every", type=int, default=settings.REFRESH_SECONDS, help="seconds between snapshots")

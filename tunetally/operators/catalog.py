@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from tunetally import schemas
 from tunetally.functions.lists import comparable_credits, primary_artist
-from tunetally.functions.times import MINUTE
+from tunetally.functions.times import MINUTE, period_number
 from tunetally.operators.decoding import decode_json
-from tunetally.operators.joins import lookup
-from tunetally.operators.sequences import collapse_runs, nearest_event
+from tunetally.operators.joins import lookup, salted_lookup
+from tunetally.operators.sequences import collapse_runs, nearest_event, running_total
 from tunetally.operators.shares import (
     decode_links,
     filter_tracks,
@@ -62,7 +62,12 @@ def review_tracks(good: DataFrame) -> DataFrame:
 
 def latest_metadata(responses: DataFrame) -> DataFrame:
     """Each track's latest good response, as a catalog row."""
-    latest = good_responses(responses).groupBy("track_id").agg(_latest("title", "artists").alias("latest"))
+    return latest_per_track(good_responses(responses))
+
+
+def latest_per_track(good: DataFrame) -> DataFrame:
+    """The latest of each track's decoded good responses, as a catalog row."""
+    latest = good.groupBy("track_id").agg(_latest("title", "artists").alias("latest"))
     return latest.select("track_id", "latest.title", "latest.artists")
 
 
@@ -136,6 +141,45 @@ def artist_history(responses: DataFrame) -> DataFrame:
     )
 
 
+def failure_runs(responses: DataFrame, messages: DataFrame) -> DataFrame:
+    """Each run of consecutive failed calls for a track, and the links to it that arrived before it ended.
+
+    The number of good calls so far is the same throughout a run, and so names it. That number is a running total
+    in chunks of time, and links are counted per instant first, so a hit's rows never meet in one task.
+    """
+    calls = decode_responses(responses).select(
+        "track_id", F.col("fetched_at").alias("time"), "response_id", "status", F.col("good").cast("int").alias("good")
+    )
+    links = filter_tracks(project_track(decode_links(messages)))
+    links = links.groupBy("track_id", F.col("appended_at").alias("time")).count()
+    events = materialize(calls.unionByName(links, allowMissingColumns=True))
+    # At one instant, calls come in the order of their ids, and before links.
+    is_link, has_failed = F.col("response_id").isNull(), F.col("good") == 0
+    chunk, order = period_number("time", MINUTE), F.struct("time", is_link, "response_id")
+    counted = running_total(events, "good", ["track_id"], chunk, order)
+    numbered = materialize(counted.withColumn("run", F.coalesce("running", F.lit(0)) - F.coalesce("good", F.lit(0))))
+
+    failure = F.when(has_failed, F.struct("time", "response_id", "status"))
+    runs = materialize(
+        numbered.where(~is_link)
+        .groupBy("track_id", "run")
+        .agg(
+            F.min(failure)["response_id"].alias("first_response_id"),
+            F.min(failure)["time"].alias("failed_from"),
+            F.max(F.when(~has_failed, F.col("time"))).alias("recovered_at"),
+            F.count_if(has_failed).alias("attempts"),
+            F.max(failure)["status"].alias("last_status"),
+        )
+        .where(F.col("attempts") > 0)
+    )
+    starts = runs.select(F.struct("track_id", "run").alias("stretch"), "first_response_id", "failed_from")
+    arrivals = numbered.where(is_link).select(F.struct("track_id", "run").alias("stretch"), "time", "count")
+    meanwhile = salted_lookup(arrivals, starts, "stretch", spread_by="time").where("time >= failed_from")
+    lost = meanwhile.groupBy("first_response_id").agg(F.sum("count").alias("messages"))
+    columns = runs.drop("run").columns
+    return runs.join(lost, "first_response_id", "left").fillna({"messages": 0}).select(*columns, "messages")
+
+
 def namesakes(catalog: DataFrame, links: DataFrame) -> DataFrame:
     """The names under which several artist ids lead tracks, with each id's tracks and shares."""
     lead = F.get("artists", 0)

@@ -1,9 +1,10 @@
 """Jobs that look after the share table. Each can be stopped at any point and simply run again.
 
-Backfill, compaction and roll-up write to the table, so they take turns with the ingest job.
+Backfill and roll-up write to the table, so they take turns with the ingest job. That job compacts by itself.
 """
 
 import math
+import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime
 
@@ -17,12 +18,14 @@ from tunetally.operators.shares import distinct_shares
 from tunetally.schemas import LONG, STRING, TIMESTAMP, record
 from tunetally.settings import LANGUAGES, PHRASES
 from tunetally.sources.folders import Folder, OwnFolder
-from tunetally.sources.keyed_table import ROWS_PER_FILE, KeyedTable, no_rows, value_for
+from tunetally.sources.keyed_table import MIN_ROWS_PER_FILE, ROWS_PER_FILE, KeyedTable, no_rows, value_for
 from tunetally.sources.share_table import ShareTable
-from tunetally.sources.versions import VERSION, Versions, publish
+from tunetally.sources.versions import VERSION, Versions
 
 HOURLY_TOTALS = record(hour_start=TIMESTAMP, artist=STRING, total_count=LONG)
 
+_EXPORT_MARKER = "_SHARE_EXPORT"
+
 
 class CountMismatch(RuntimeError):
     """Newly written files do not add up to the files they were to replace, so the table was left as it is."""
@@ -47,8 +50,10 @@ def backfill(
     )
 
 
-def compact_periods(table: KeyedTable, periods: Iterable[int] | None = None, spare_files: int = 0) -> None:
-    """Rewrite each period that has over ``spare_files`` more files than its rows need.
+def compact_periods(
+    table: KeyedTable, periods: Iterable[int] | None = None, spare_files: int = 0, rows_per_file: int = ROWS_PER_FILE
+) -> None:
+    """Rewrite each period that has over ``spare_files`` more files than one for every ``rows_per_file``.
 
     The new files replace the old ones only once their rows are counted and agree.
     """
@@ -56,7 +61,7 @@ def compact_periods(table: KeyedTable, periods: Iterable[int] | None = None, spa
     suspects = [period for period, count in files.items() if count > 1 + spare_files]
     sizes = table.count_by_period(table.read(suspects)) if suspects else {}
     scattered = {
-        period: rows for period, rows in sizes.items() if files[period] > math.ceil(rows / ROWS_PER_FILE) + spare_files
+        period: rows for period, rows in sizes.items() if files[period] > math.ceil(rows / rows_per_file) + spare_files
     }
     if not scattered:
         return
@@ -68,6 +73,11 @@ def compact_periods(table: KeyedTable, periods: Iterable[int] | None = None, spa
             raise CountMismatch(f"Rows per period were {scattered}, but the compacted files hold {written}")
 
 
+def compact_as_needed(table: KeyedTable, periods: Iterable[int], spare_files: int = 30) -> None:
+    """What a stream does after a batch. Only small files count, so a busy period is seldom rewritten."""
+    compact_periods(table, periods, spare_files, MIN_ROWS_PER_FILE)
+
+
 def compact(table: ShareTable) -> DataFrame:
     """Compact the share table. Returns each hour's rows, artists and total, and its files before and after."""
     before = _file_counts(table)
@@ -118,14 +128,27 @@ def read_rolled_up(table: ShareTable, hourly_location: str) -> DataFrame:
 
 
 def export_json(shares: DataFrame, location: str) -> DataFrame:
-    """Publish the shares as JSON lines with ISO times, one folder per UTC day, in place of the last export.
+    """Write the shares as JSON lines with ISO times, one folder per UTC day, in place of the last export.
 
-    Returns the export as read back. Nothing is shuffled: the table's files are grouped by time already.
+    ``location`` holds nothing but the new day folders afterwards, so any tool can read it. The export is written
+    beside it and swapped in when complete. The one before is kept in ``<location>.history``. A location that holds
+    anything but an export is refused. Returns the export as read back.
     """
+    target = Folder(shares.sparkSession, location)
+    if not target.is_empty() and not (target / _EXPORT_MARKER).exists():
+        raise FileExistsError(f"{target.path} is neither empty nor an earlier export")
     lines = shares.select(
         utc_date("created_at").alias("share_day"), iso_second("created_at").alias("created_at"), "artist", "count"
     )
-    return publish(lines, location, "json", partition_by=["share_day"])
+    history = Folder(shares.sparkSession, f"{target.qualified_path()}.history")
+    draft = history / f"draft-{uuid.uuid4().hex}"
+    # Nothing is shuffled: the table's files are grouped by time already.
+    lines.write.partitionBy("share_day").json(draft.path)
+    draft.mark(_EXPORT_MARKER)
+    if target.exists():
+        target.move_to(history / f"{VERSION}={max(history.numbers(VERSION), default=0) + 1}")
+    draft.move_to(target)
+    return shares.sparkSession.read.schema(lines.schema).json(target.path).select(*lines.columns)
 
 
 def _file_counts(table: ShareTable) -> dict[int, int]:

@@ -133,6 +133,33 @@ FROM periods
 """
 
 
+def lookup_failure_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show when lookups of a track kept failing, and how many of its links a live lookup dropped meanwhile."""
+    tables = Tables(spark, data_dir)
+    return catalog.failure_runs(tables.track_responses, tables.link_messages)
+
+
+LOOKUP_FAILURE_LOSSES_SQL = f"""{TERMS},
+calls AS (
+    SELECT response_id, track_id, fetched_at AT TIME ZONE 'UTC' AS fetched_at, status,
+        response_id IN (SELECT response_id FROM answers) AS good
+    FROM track_responses),
+followed AS (
+    SELECT *, min({{'time': fetched_at, 'id': response_id}}) FILTER (good)
+        OVER (PARTITION BY track_id ORDER BY fetched_at DESC, response_id DESC) AS recovery
+    FROM calls),
+runs AS (
+    SELECT track_id, first(response_id ORDER BY fetched_at, response_id) AS first_response_id,
+        min(fetched_at) AS failed_from, min(recovery.time) AS recovered_at, count(*) AS attempts,
+        last(status ORDER BY fetched_at, response_id) AS last_status
+    FROM followed WHERE NOT good GROUP BY track_id, recovery)
+SELECT runs.*, count(message_id) AS messages
+FROM runs LEFT JOIN links ON links.track_id = runs.track_id
+    AND appended_at >= failed_from AND appended_at < coalesce(recovered_at, 'infinity')
+GROUP BY ALL
+"""
+
+
 def namesake_artists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the names that merge several artists on the chart, and split their shares by artist id."""
     tables = Tables(spark, data_dir)

@@ -5,7 +5,8 @@ from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
-from tunetally.sources.share_table import NamedShareTable, ensure_share_table
+from tunetally.sources.share_table import NamedShareTable, ShareTable, ensure_share_table
+from tunetally.sources.tables import Tables
 from tunetally.sources.workspace import work_folder
 
 QUERY_TIME = datetime(2024, 3, 1, 20, 20, 30, tzinfo=UTC)
@@ -16,6 +17,14 @@ def output_folder(spark: SparkSession, output: str | None) -> str:
     return str(output).rstrip("/") if output else work_folder(spark, "job")
 
 
+def with_stored_shares(table: ShareTable, tables: Tables) -> ShareTable:
+    """The table, which is filled with a copy of the stored shares the first time."""
+    if not (table.root / "_LOADED").exists():
+        table.insert_new(tables.stored_shares)
+        table.root.mark("_LOADED")
+    return table
+
+
 def share_table_in(spark: SparkSession, folder: str) -> NamedShareTable:
     """The share table of an output folder, in a database that is named after the folder."""
     database = f"tunetally_{uuid.uuid5(uuid.NAMESPACE_URL, folder).hex}"

@@ -95,7 +95,7 @@ def leaderboard_during_ingest_stream(spark: SparkSession, data_dir: str, output:
     snapshots = KeyedTable(spark, f"{folder}/snapshots", CHART_SNAPSHOTS)
     messages = Capture(tables.link_messages, "appended_at", closed=True)
     ticks = Capture(tables.refresh_ticks, "tick_at")
-    Replay(messages, ticks).run(start_ingest_with_snapshots, tables.track_catalog, shares, snapshots)
+    Replay(folder, messages, ticks).run(start_ingest_with_snapshots, tables.track_catalog, shares, snapshots)
     return snapshots.read()
 
 

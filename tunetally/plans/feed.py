@@ -86,7 +86,7 @@ def archive_posts_stream(spark: SparkSession, data_dir: str, output: str | None
     folder = output_folder(spark, output)
     archive = KeyedTable(spark, f"{folder}/archive", POST_ARCHIVE)
     quarantine = KeyedTable(spark, f"{folder}/quarantine", FEED_QUARANTINE)
-    Replay(Capture(Tables(spark, data_dir).feed_lines, "received_at")).run(start_archiving, archive, quarantine)
+    Replay(folder, Capture(Tables(spark, data_dir).feed_lines, "received_at")).run(start_archiving, archive, quarantine)
     url = first_url(F.col("entities")).alias("first_url")
     return archive.read().select("post_id", "received_at", "user_id", "created_at", "lang", url)
 

@@ -1,22 +1,29 @@
 """Jobs that turn the link topic into shares."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunetally import schemas
+from tunetally.functions.times import HOUR, parse_created_at, period_number
 from tunetally.operators.shares import SHARE, triage_messages
-from tunetally.plans.common import output_folder, share_table_in
+from tunetally.plans.common import output_folder, share_table_in, with_stored_shares
 from tunetally.plans.sql_terms import TERMS
-from tunetally.sources.keyed_table import KeyedTable
+from tunetally.sources.catalog import LiveCatalog
+from tunetally.sources.keyed_table import KeyedTable, value_for
+from tunetally.sources.share_table import ShareTable
 from tunetally.sources.tables import Tables
 from tunetally.sources.topics import captured_topic
 from tunetally.sources.versions import publish
 from tunetally.sources.workspace import work_folder
-from tunetally.streaming.event_time import SORTED_SHARES, start_deduplicating
-from tunetally.streaming.ingest import BATCH_COUNTS, start_batch_counts, start_ingest
+from tunetally.streaming.event_time import read_timely_shares, start_deduplicating
+from tunetally.streaming.ingest import BATCH_COUNTS, read_batch_log, start_batch_counts, start_ingest
+from tunetally.streaming.live_catalog import start_ingest_with_live_catalog
 from tunetally.streaming.lookups import LOOKUPS, start_awaiting_lookups
+from tunetally.streaming.moderation import CLAIMS, start_moderated_ingest
 from tunetally.streaming.queries import CATCH_UP
-from tunetally.streaming.replay import Capture, Replay
+from tunetally.streaming.replay import Capture, Replay, backlog_topic
 
 
 def ingest_shares_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -38,8 +45,8 @@ def resume_ingest_into_store(spark: SparkSession, data_dir: str, output: str | N
     Each run opens the table anew and has nothing but its files and the checkpoint to go by.
     """
     tables, folder = Tables(spark, data_dir), output_folder(spark, output)
-    share_table_in(spark, folder).insert_new(tables.stored_shares)
-    replay = Replay(Capture(tables.link_messages, "appended_at"))
+    with_stored_shares(share_table_in(spark, folder), tables)
+    replay = Replay(folder, Capture(tables.link_messages, "appended_at"))
 
     def run_ingest(checkpoint: str) -> None:
         shares = share_table_in(spark, folder)
@@ -58,6 +65,86 @@ FROM store ANTI JOIN link_shares USING (artist, created_at)
 """
 
 
+def unattended_ingest_stream(
+    spark: SparkSession, data_dir: str, output: str | None = None, batches: int = 10
+) -> DataFrame:
+    """Work off the topic's backlog in bounded batches while keeping the share table compact.
+
+    No batch reads more than its part of the messages. Returns each hour's rows, how many of them are new, its
+    artists, the most files that it had after any batch, and the size of the largest batch.
+    """
+    tables, folder = Tables(spark, data_dir), output_folder(spark, output)
+    shares, log = with_stored_shares(ShareTable(spark, f"{folder}/shares"), tables), f"{folder}/batches"
+    topic = backlog_topic(folder, tables.link_messages, max(math.ceil(tables.link_messages.count() / batches), 1))
+    start_ingest(topic, tables.track_catalog, shares, f"{folder}/checkpoint", CATCH_UP, log).awaitTermination()
+
+    logged, hour = read_batch_log(spark, log), period_number("created_at", HOUR).alias("hour")
+    files_now = value_for(F.col("hour"), shares.file_counts(shares.current_versions()), 0)
+    return (
+        shares.read()
+        .groupBy(hour)
+        .agg(F.count("*").alias("row_count"), F.count_distinct("artist").alias("artists"))
+        .join(tables.stored_shares.groupBy(hour).count(), "hour", "left")
+        .join(logged.groupBy("hour").agg(F.max("files").alias("files")), "hour", "left")
+        .select(
+            F.timestamp_seconds(F.col("hour") * HOUR).alias("hour_start"),
+            "row_count",
+            (F.col("row_count") - F.coalesce("count", F.lit(0))).alias("rows_added"),
+            "artists",
+            F.greatest("files", files_now).alias("peak_files"),
+            F.lit(logged.agg(F.max("messages")).first()[0] or 0).cast("long").alias("largest_batch"),
+        )
+    )
+
+
+HOURS_AFTER_INGEST_SQL = f"""{TERMS}
+SELECT date_trunc('hour', created_at) AS hour_start, count(*) AS row_count, count(*) - count(count) AS rows_added,
+    count(DISTINCT artist) AS artists
+FROM store FULL JOIN (SELECT DISTINCT artist, created_at FROM link_shares) USING (artist, created_at) GROUP BY 1
+"""
+
+
+def ingest_with_live_catalog_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Keep the catalog current from responses while ingesting, so that new and renamed tracks need no restart."""
+    tables, folder = Tables(spark, data_dir), output_folder(spark, output)
+    catalog, shares = LiveCatalog(spark, f"{folder}/catalog"), ShareTable(spark, f"{folder}/shares")
+    catalog.start_from(tables.track_catalog)
+    messages = Capture(tables.link_messages, "appended_at", closed=True)
+    responses = Capture(tables.track_responses, "fetched_at", closed=True)
+    Replay(folder, messages, responses).run(start_ingest_with_live_catalog, catalog, shares)
+    return shares.read()
+
+
+SHARES_BY_LIVE_CATALOG_SQL = f"""{TERMS},
+looked_up AS (
+    SELECT created_at, if(response_id IS NULL, tracks.artist, answers.artist) AS artist
+    FROM links LEFT JOIN tracks USING (track_id)
+        LEFT JOIN answers ON answers.track_id = links.track_id
+            AND fetched_at < time_bucket(INTERVAL 30 SECOND, appended_at) + INTERVAL 30 SECOND
+    QUALIFY row_number() OVER (PARTITION BY message_id ORDER BY fetched_at DESC, response_id DESC) = 1)
+SELECT DISTINCT created_at, artist, 1 AS count FROM looked_up WHERE created_at IS NOT NULL AND artist IS NOT NULL
+"""
+
+
+def retract_banned_shares_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store the campaign's shares as they come, and take back those of accounts that moderators ban."""
+    tables, folder = Tables(spark, data_dir), output_folder(spark, output)
+    shares, claims = ShareTable(spark, f"{folder}/shares"), KeyedTable(spark, f"{folder}/claims", CLAIMS)
+    # Posts have no arrival time, so they are replayed in the order in which they were written.
+    written_at = F.coalesce(parse_created_at(F.col("created_at")), F.timestamp_seconds(F.lit(0)))
+    posts = Capture(tables.campaign_posts.select("user_id", "created_at", "entities", written_at.alias("at")), "at")
+    replay = Replay(folder, posts, Capture(tables.account_labels, "labelled_at"))
+    replay.run(start_moderated_ingest, tables.track_catalog, shares, claims)
+    return shares.read()
+
+
+SHARES_WITHOUT_BANNED_SQL = f"""{TERMS}
+SELECT DISTINCT created_at, artist, 1 AS count
+FROM campaign JOIN tracks USING (track_id) ANTI JOIN (FROM account_labels WHERE automated) USING (user_id)
+WHERE artist IS NOT NULL AND created_at IS NOT NULL
+"""
+
+
 def triage_link_messages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Show what the ingest job makes of each message, and quarantine the dropped ones with their raw value."""
     tables, folder = Tables(spark, data_dir), output_folder(spark, output)
@@ -93,11 +180,12 @@ FROM links GROUP BY 1
 """
 
 
-def dedupe_shares_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def dedupe_shares_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Emit each artist and second once with bounded state, setting aside shares too late for any window."""
-    tables, location = Tables(spark, data_dir), work_folder(spark, "shares")
-    Replay(Capture(tables.link_messages, "appended_at")).run(start_deduplicating, tables.track_catalog, location)
-    return spark.read.schema(SORTED_SHARES).parquet(location).where(~F.col("late")).drop("late")
+    tables, folder = Tables(spark, data_dir), output_folder(spark, output)
+    replay = Replay(folder, Capture(tables.link_messages, "appended_at"))
+    replay.run(start_deduplicating, tables.track_catalog, f"{folder}/shares")
+    return read_timely_shares(spark, f"{folder}/shares")
 
 
 TIMELY_SHARES_SQL = f"""{TERMS}
@@ -111,7 +199,7 @@ def await_track_lookup_stream(spark: SparkSession, data_dir: str, output: str |
     lookups = KeyedTable(spark, f"{folder}/lookups", LOOKUPS)
     messages = Capture(tables.link_messages, "appended_at")
     responses = Capture(tables.track_responses, "fetched_at", closed=True)
-    Replay(messages, responses).run(start_awaiting_lookups, tables.track_catalog, lookups)
+    Replay(folder, messages, responses).run(start_awaiting_lookups, tables.track_catalog, lookups, max_lag_seconds=None)
     return lookups.read().drop("appended_at")
 
 

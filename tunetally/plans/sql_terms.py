@@ -71,6 +71,16 @@ _POST_READINGS = f"""
     {_valid_time("time_text")} AS created_at,
     {words_of("concat_ws(' ', text, array_to_string(urls, ' '))")} AS words"""
 
+
+def _read_posts(table: str) -> str:
+    return f"""
+    SELECT *, {_POST_READINGS}
+    FROM (
+        SELECT post_id, user_id, parent_id, created_at AS time_text, text, lang,
+            [entry.expanded_url FOR entry IN entities.urls] AS urls
+        FROM {table})"""
+
+
 TERMS = rf"""
 WITH RECURSIVE
 store AS (SELECT created_at AT TIME ZONE 'UTC' AS created_at, artist, count FROM stored_shares),
@@ -102,12 +112,8 @@ feed AS (
             CASE WHEN regexp_full_match(value, '[ \t\r\n]*') THEN 'blank' WHEN doc IS NULL THEN 'corrupt'
                 WHEN post_id IS NULL THEN 'notice' ELSE 'post' END AS kind
         FROM (SELECT *, {_POST} AS doc FROM feed_lines))),
-archive AS (
-    SELECT *, {_POST_READINGS}
-    FROM (
-        SELECT post_id, user_id, parent_id, created_at AS time_text, text, lang,
-            [entry.expanded_url FOR entry IN entities.urls] AS urls
-        FROM posts)),
+archive AS ({_read_posts("posts")}),
+campaign AS ({_read_posts("campaign_posts")}),
 post_shares AS (FROM archive JOIN tracks USING (track_id) WHERE artist IS NOT NULL AND created_at IS NOT NULL),
 account_posts AS (
     SELECT DISTINCT post_id, user_id, parent_id, artist, created_at FROM post_shares WHERE user_id IS NOT NULL)"""

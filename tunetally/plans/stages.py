@@ -8,13 +8,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunetally import schemas
 from tunetally.functions.lists import primary_artist
 from tunetally.functions.times import iso_second, parse_created_at
 from tunetally.functions.urls import extract_track_id
 from tunetally.functions.window import LAST_HOUR
 from tunetally.operators import feed, leaderboard, shares
-from tunetally.plans.common import QUERY_TIME, output_folder, share_table_in
+from tunetally.plans.common import QUERY_TIME, output_folder, share_table_in, with_stored_shares
 from tunetally.plans.sql_terms import HAS_KEYWORDS, IN_LAST_HOUR, QUERY_DATE, TERMS, rank_by
 from tunetally.sources.catalog import read_catalog
 from tunetally.sources.share_table import ShareTable
@@ -230,9 +229,10 @@ def upserted_share_table(spark: SparkSession, data_dir: str, output: str | None
     return table.read()
 
 
-def stored_share_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Everything in the share table."""
-    return Tables(spark, data_dir).stored_shares.select(*schemas.SHARES.names)
+def stored_share_rows(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Everything in the share table, read from its current files."""
+    table = ShareTable(spark, f"{output_folder(spark, output)}/shares")
+    return with_stored_shares(table, Tables(spark, data_dir)).read()
 
 
 STORED_SHARE_ROWS_SQL = f"{TERMS} FROM store"

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tunetally.operators import audits, leaderboard, maintenance
 from tunetally.operators.shares import decode_links, distinct_shares
-from tunetally.plans.common import output_folder
+from tunetally.plans.common import output_folder, with_stored_shares
 from tunetally.plans.sql_terms import HAS_KEYWORDS, TERMS
 from tunetally.sources.share_table import ShareTable
 from tunetally.sources.tables import Tables
@@ -17,11 +17,7 @@ ROLL_UP_CUT_OFF = datetime(2024, 3, 1, tzinfo=UTC)
 
 def _stored_share_table(tables: Tables, folder: str) -> ShareTable:
     """The output folder's share table, which starts as a copy of the stored shares."""
-    table = ShareTable(tables.spark, f"{folder}/shares")
-    if not (table.root / "_LOADED").exists():
-        table.insert_new(tables.stored_shares)
-        table.root.mark("_LOADED")
-    return table
+    return with_stored_shares(ShareTable(tables.spark, f"{folder}/shares"), tables)
 
 
 def artist_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:

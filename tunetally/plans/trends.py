@@ -11,7 +11,6 @@ from tunetally.plans.sql_terms import IN_LAST_HOUR, SEEN_AT_TICK, TERMS, rank_by
 from tunetally.sources.keyed_table import KeyedTable
 from tunetally.sources.share_table import ShareTable
 from tunetally.sources.tables import Tables
-from tunetally.sources.workspace import work_folder
 from tunetally.streaming.event_time import (
     ALERTS,
     SLIDING_TOTALS,
@@ -67,7 +66,7 @@ def hourly_totals_stream(spark: SparkSession, data_dir: str, output: str | None
     shares, totals = ShareTable(spark, f"{folder}/shares"), KeyedTable(spark, f"{folder}/totals", HOURLY_TOTALS)
     messages, catalog = tables.stream("link_messages"), tables.track_catalog
     start_hourly_totals(messages, catalog, shares, totals, f"{folder}/checkpoint", CATCH_UP).awaitTermination()
-    return totals.read()
+    return totals.read().drop("batch")
 
 
 HOURLY_TOTALS_SQL = f"""{TERMS}
@@ -81,7 +80,7 @@ def sliding_totals_stream(spark: SparkSession, data_dir: str, output: str | None
     """Maintain every artist's trailing-hour total at five-minute ticks, by event time."""
     tables, folder = Tables(spark, data_dir), output_folder(spark, output)
     totals = KeyedTable(spark, f"{folder}/totals", SLIDING_TOTALS)
-    Replay(Capture(tables.link_messages, "appended_at")).run(start_sliding_totals, tables.track_catalog, totals)
+    Replay(folder, Capture(tables.link_messages, "appended_at")).run(start_sliding_totals, tables.track_catalog, totals)
     return totals.read()
 
 
@@ -91,11 +90,12 @@ FROM {ticks_after("timely_shares", 300)} JOIN timely_shares ON {SEEN_AT_TICK} GR
 """
 
 
-def share_waves_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def share_waves_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Group each artist's shares into waves without a pause of more than ten minutes."""
-    tables, location = Tables(spark, data_dir), work_folder(spark, "waves")
-    Replay(Capture(tables.link_messages, "appended_at", closed=True)).run(start_waves, tables.track_catalog, location)
-    return spark.read.schema(WAVES).parquet(location)
+    tables, folder = Tables(spark, data_dir), output_folder(spark, output)
+    replay = Replay(folder, Capture(tables.link_messages, "appended_at", closed=True))
+    replay.run(start_waves, tables.track_catalog, f"{folder}/waves")
+    return spark.read.schema(WAVES).parquet(f"{folder}/waves")
 
 
 SHARE_WAVES_SQL = f"""{TERMS},
@@ -116,7 +116,7 @@ def artist_threshold_alerts_stream(
     """Raise one alert as soon as an artist's total for a clock hour reaches the threshold."""
     tables, folder = Tables(spark, data_dir), output_folder(spark, output)
     alerts = KeyedTable(spark, f"{folder}/alerts", ALERTS)
-    replay = Replay(Capture(tables.link_messages, "appended_at"))
+    replay = Replay(folder, Capture(tables.link_messages, "appended_at"))
     replay.run(start_alerts, tables.track_catalog, alerts, threshold=threshold)
     return alerts.read()
 

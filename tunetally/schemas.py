@@ -2,6 +2,7 @@
 
 from pyspark.sql.types import (
     ArrayType,
+    BooleanType,
     DataType,
     IntegerType,
     LongType,
@@ -49,4 +50,5 @@ LINK_MESSAGES = record(message_id=LONG, appended_at=TIMESTAMP, value=STRING)
 TRACK_CATALOG = record(track_id=STRING, title=STRING, artists=CREDITS)
 TRACK_RESPONSES = record(response_id=LONG, track_id=STRING, fetched_at=TIMESTAMP, status=INT, body=STRING)
 SHARES = record(created_at=TIMESTAMP, artist=STRING, count=INT)
+ACCOUNT_LABELS = record(user_id=LONG, labelled_at=TIMESTAMP, automated=BooleanType())
 REFRESH_TICKS = record(tick_id=LONG, tick_at=TIMESTAMP)

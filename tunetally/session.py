@@ -5,20 +5,27 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# Unlike the default encoding, this one has statistics, so time filters can skip row groups.
+TABLE_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
+# Keep streaming state on the executors' disks, so that it is not limited by their heaps.
+STREAM_SETTINGS = {
+    **TABLE_SETTINGS,
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+# Writers and streams ask for the settings above on any session. The rest only make jobs faster.
 RECOMMENDED_SETTINGS = {
+    **STREAM_SETTINGS,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     # Split the partition of a hit track or a busy account even where that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Let the small cached micro-batches shrink to a few partitions.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
-    # Unlike the default encoding, this one has statistics, so time filters can skip row groups.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Keep streaming state on the executors' disks, so that it is not limited by their heaps.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # A micro-batch has more generated classes than the default cache holds, and isolated sessions share none.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",

@@ -1,4 +1,4 @@
-"""The track catalog on disk."""
+"""The track catalog on disk: plain files, or published snapshots with the changes made since."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,38 +7,79 @@ from tunetally import schemas
 from tunetally.sources.folders import Folder
 from tunetally.sources.versions import Versions, publish
 
+# Changes are folded into a new snapshot once they take this part of the last one's bytes.
+_MAX_CHANGED_PART = 0.1
 
-def write_catalog(catalog: DataFrame, location: str) -> DataFrame:
-    """Publish a new version of the catalog and return it. A failed write leaves the last one current."""
-    return publish(catalog.select(*schemas.TRACK_CATALOG.names), location)
+# How many of its own versions a writer leaves in place for batches that are still reading them.
+_OWN_VERSIONS_KEPT = 8
 
 
-def current_catalog_path(spark: SparkSession, location: str) -> str:
-    """The newest version that was published to ``location``, or ``location`` itself for plain files."""
-    latest = Versions(Folder(spark, location)).latest()
-    return latest.path if latest else location
+def write_catalog(catalog: DataFrame, location: str) -> DataFrame:
+    """Publish a new snapshot of the catalog and return it. A failed write leaves the last one current."""
+    return publish(catalog.select(*schemas.TRACK_CATALOG.names), location)
 
 
 def read_catalog(spark: SparkSession, location: str, file_format: str = "parquet") -> DataFrame:
     """Read a Parquet or JSON catalog, refusing one that repeats a track id: it would multiply shares."""
-    path = current_catalog_path(spark, location)
-    catalog = spark.read.schema(schemas.TRACK_CATALOG).format(file_format).option("mode", "FAILFAST").load(path)
-    repeated = catalog.groupBy("track_id").count().where(F.col("count") > 1).first()
-    if repeated:
-        raise ValueError(f"The catalog at {path} has {repeated['count']} rows for track {repeated.track_id!r}")
-    return catalog
+    return LiveCatalog(spark, location, file_format)()
 
 
 class LiveCatalog:
-    """Called by a running job before each batch, to pick up a newly published catalog."""
+    """Called by a running job before each batch, to get the catalog as it is now.
+
+    A snapshot is checked again only when its files have changed.
+    """
 
     def __init__(self, spark: SparkSession, location: str, file_format: str = "parquet") -> None:
-        self._spark, self._location, self._file_format = spark, location, file_format
-        self._path: str | None = None
-        self._catalog: DataFrame | None = None
+        self._spark, self._file_format = spark, file_format
+        self._snapshots = Versions(Folder(spark, location), _OWN_VERSIONS_KEPT)
+        self._fingerprint: tuple | None = None
+        self._snapshot: DataFrame | None = None
+        self._changes: Versions | None = None
 
     def __call__(self) -> DataFrame:
-        path = current_catalog_path(self._spark, self._location)
-        if path != self._path:
-            self._catalog, self._path = read_catalog(self._spark, path, self._file_format), path
-        return self._catalog
+        self._refresh()
+        changes = self._changed_tracks()
+        return self._snapshot if changes is None else _overlaid(self._snapshot, changes)
+
+    def start_from(self, catalog: DataFrame) -> None:
+        """Publish the first snapshot, unless there is one."""
+        if self._snapshots.latest() is None:
+            self._snapshots.write(catalog.select(*schemas.TRACK_CATALOG.names), self._file_format)
+
+    def update(self, tracks: DataFrame) -> None:
+        """Publish the catalog with these rows, unique on ``track_id``, added or in place of the old ones.
+
+        Most updates write only the tracks changed since the snapshot. There is one writer at a time.
+        """
+        if (snapshot := self._snapshots.latest()) is None:
+            raise FileNotFoundError(f"No catalog has been published to {self._snapshots.root.path}")
+        self._refresh()
+        earlier, changes = self._changed_tracks(), tracks.select(*schemas.TRACK_CATALOG.names)
+        if earlier is not None:
+            changes = _overlaid(earlier, changes)
+            snapshot_bytes = snapshot.size()[1] - self._changes.root.size()[1]
+            if self._changes.latest().size()[1] > _MAX_CHANGED_PART * snapshot_bytes:
+                self._snapshots.write(_overlaid(self._snapshot, changes), self._file_format)
+                return
+        self._changes.write(changes.hint("rebalance"))
+
+    def _refresh(self) -> None:
+        published = self._snapshots.latest()
+        folder = published or self._snapshots.root
+        fingerprint = (published.path,) if published else folder.fingerprint()
+        if fingerprint == self._fingerprint:
+            return
+        reader = self._spark.read.schema(schemas.TRACK_CATALOG).format(self._file_format).option("mode", "FAILFAST")
+        catalog = reader.load(folder.path)
+        if repeated := catalog.groupBy("track_id").count().where(F.col("count") > 1).first():
+            raise ValueError(f"The catalog at {folder.path} has {repeated[1]} rows for track {repeated[0]!r}")
+        self._fingerprint, self._snapshot = fingerprint, catalog
+        self._changes = Versions(published / "_changes", _OWN_VERSIONS_KEPT) if published else None
+
+    def _changed_tracks(self) -> DataFrame | None:
+        return self._changes.read(schemas.TRACK_CATALOG) if self._changes and self._changes.latest() else None
+
+
+def _overlaid(older: DataFrame, newer: DataFrame) -> DataFrame:
+    return older.join(newer, "track_id", "left_anti").unionByName(newer)

@@ -47,6 +47,14 @@ class Folder:
         summary = self._call("getContentSummary")
         return summary.getFileCount(), summary.getLength()
 
+    def is_empty(self) -> bool:
+        return not self._names()
+
+    def fingerprint(self) -> tuple:
+        """A value that changes when files at or under the path are added, removed or replaced."""
+        times = (entry.getModificationTime() for entry in self._call("listStatus"))
+        return self.path, self.size(), max(times, default=0)
+
     def create(self) -> Folder:
         if not self._call("mkdirs"):
             raise OSError(f"Could not create {self.path}")

@@ -11,7 +11,7 @@ import itertools
 import math
 import secrets
 from collections import Counter, defaultdict
-from collections.abc import Collection, Iterable, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
@@ -21,12 +21,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tunetally.functions.times import period_number
+from tunetally.session import TABLE_SETTINGS, prefer_settings
 from tunetally.sources.folders import Folder, OwnFolder
 from tunetally.sources.versions import VERSION, Versions
 from tunetally.sources.workspace import cached
 
 ROWS_PER_FILE = 4_000_000
-_MIN_ROWS_PER_FILE = 100_000
+MIN_ROWS_PER_FILE = 100_000
 
 # The version of a period that has never been rewritten.
 _FIRST_VERSION = 0
@@ -34,6 +35,9 @@ _FIRST_VERSION = 0
 # How many of its own versions of a period a writer leaves in place for queries that are still running.
 _OWN_VERSIONS_KEPT = 4
 
+# The scan for a batch's keys gets a time range for each of this many latest periods, and one for all others.
+_SEPARATE_RANGES = 8
+
 
 class ConcurrentWrite(RuntimeError):
     """Another job changed a period while this one was writing to it."""
@@ -41,13 +45,18 @@ class ConcurrentWrite(RuntimeError):
 
 @dataclass(frozen=True)
 class Layout:
-    """A table's columns, its key, and the periods of ``time_column`` that it is partitioned by."""
+    """A table's columns, its key, and the periods of ``time_column`` that it is partitioned by.
+
+    With ``combine``, a change is appended as one more row of its key, and that function makes one row of them
+    for readers and for compaction. A batch then never rewrites a period.
+    """
 
     schema: StructType
     key: tuple[str, ...]
     time_column: str
     period_column: str
     period_seconds: int
+    combine: Callable[[DataFrame], DataFrame] | None = None
 
 
 def value_for(period: Column, values: Mapping[int, int], default: int) -> Column:
@@ -109,30 +118,42 @@ class KeyedTable:
         if not versions:
             return no_rows(self.spark, self.layout.schema)
         paths = [self.folder(period, version).path for period, version in versions.items()]
-        return self.spark.read.schema(self.layout.schema).parquet(*paths)
+        rows = self.spark.read.schema(self.layout.schema).parquet(*paths)
+        return self.layout.combine(rows) if self.layout.combine else rows
 
     def count_by_period(self, rows: DataFrame) -> Counter[int]:
         return Counter(dict(rows.groupBy(self.period).agg(F.count("*")).collect()))
 
-    def insert_new(self, rows: DataFrame) -> Counter[int]:
-        """Add the rows whose key is not stored yet, and count them by period. Stored rows never change."""
-        key = list(self.layout.key)
-        with self._incoming(rows) as (incoming, sizes, current):
+    def append(self, rows: DataFrame) -> Counter[int]:
+        """Add rows without reading any, and count them by period. For tables in which repeats do no harm."""
+        with cached(rows.select(*self.layout.schema.names)) as incoming:
+            sizes = self.count_by_period(incoming)
+            return self._append(incoming, sizes, self.current_versions(sizes))
+
+    def insert_new(self, rows: DataFrame, announce: Callable[[DataFrame], object] = lambda _: None) -> Counter[int]:
+        """Add the rows whose key is not stored yet, and count them by period. Stored rows never change.
+
+        ``announce`` is called with those rows before any of them is written.
+        """
+        with self._incoming(rows) as (incoming, sizes, current, matching):
             if not current:
+                announce(incoming)
                 return self._append(incoming, sizes, current)
-            with cached(incoming.join(self._stored_under(incoming, current), key, "left_anti")) as new:
+            with cached(incoming.join(matching, list(self.layout.key), "left_anti")) as new:
+                announce(new)
                 return self._append(new, self.count_by_period(new), current)
 
     def upsert(self, rows: DataFrame) -> Counter[int]:
         """Store rows that are unique on the key, replacing those stored under the same keys.
 
-        A period is rewritten only if one of its rows changes. Returns the number of new keys by period.
+        A period is rewritten only if one of its rows changes. Returns the number of new keys in each
+        period that the rows touch.
         """
         key, whole_row = list(self.layout.key), F.struct(*self.layout.schema.names)
-        with self._incoming(rows) as (incoming, sizes, current):
+        with self._incoming(rows) as (incoming, sizes, current, matching):
             if not current:
                 return self._append(incoming, sizes, current)
-            stored = self._stored_under(incoming, current).select(*key, whole_row.alias("stored"))
+            stored = matching.select(*key, whole_row.alias("stored"))
             with cached(incoming.join(stored, key, "left").where(~whole_row.eqNullSafe(F.col("stored")))) as changes:
                 counts = changes.groupBy(self.period).agg(F.count("*"), F.count("stored")).collect()
                 added = Counter({period: changed - replaced for period, changed, replaced in counts})
@@ -141,7 +162,15 @@ class KeyedTable:
                 self._replace(changes.where(is_altered).drop("stored"), altered, added)
                 grown = Counter({period: count for period, count in added.items() if period not in altered})
                 self._append(changes.where(~is_altered), grown, current)
-                return +added
+                return Counter({period: added[period] for period in sizes})
+
+    def delete(self, unwanted: DataFrame, periods: Collection[int]) -> None:
+        """Rewrite the given periods without the rows that equal an ``unwanted`` row in all of its columns."""
+        if not periods:
+            return
+        with self.rewrite(periods) as (stored, version):
+            kept = stored.join(unwanted, unwanted.columns, "left_anti")
+            self.write(kept, self.count_by_period(stored), dict.fromkeys(periods, version))
 
     @contextmanager
     def rewrite(self, periods: Collection[int]) -> Iterator[tuple[DataFrame, int]]:
@@ -168,8 +197,9 @@ class KeyedTable:
         ``sizes`` says how many rows each period gets. A quiet period gets one file, and a busy one is split
         by key. Unless the ``fewest_files`` are asked for, it is split further where cores would be idle.
         """
+        prefer_settings(rows.sparkSession, TABLE_SETTINGS)
         total, cores = sum(sizes.values()), self.spark.sparkContext.defaultParallelism
-        per_file = ROWS_PER_FILE if fewest_files else min(ROWS_PER_FILE, max(_MIN_ROWS_PER_FILE, total / cores))
+        per_file = ROWS_PER_FILE if fewest_files else min(ROWS_PER_FILE, max(MIN_ROWS_PER_FILE, total / cores))
         files = {period: math.ceil(count / per_file) for period, count in sizes.items()}
         first_file = dict(zip(files, itertools.accumulate(files.values(), initial=0)))
         piece = F.pmod(F.xxhash64(*self.layout.key), value_for(self.period, files, 1))
@@ -189,17 +219,29 @@ class KeyedTable:
         return self.root / f"{self.layout.period_column}={period}"
 
     @contextmanager
-    def _incoming(self, rows: DataFrame) -> Iterator[tuple[DataFrame, Counter[int], dict[int, int]]]:
+    def _incoming(self, rows: DataFrame) -> Iterator[tuple[DataFrame, Counter[int], dict[int, int], DataFrame | None]]:
+        """The cached rows, their count by period, those periods' versions, and the stored rows with their keys."""
+        time = F.unix_micros(self.layout.time_column)
         with cached(rows.select(*self.layout.schema.names)) as incoming:
-            sizes = self.count_by_period(incoming)
+            spans = incoming.groupBy(self.period).agg(F.count("*"), F.min(time), F.max(time)).collect()
+            sizes = Counter({period: count for period, count, _, _ in spans})
             if None in sizes:
                 raise ValueError(f"{sizes[None]} rows have no {self.layout.time_column}")
-            yield incoming, sizes, self.current_versions(sizes)
-
-    def _stored_under(self, incoming: DataFrame, current: Mapping[int, int]) -> DataFrame:
-        """Stored rows with the incoming keys. Spark knows the size of the cached input, so for a small
-        batch it filters the table while scanning and does not shuffle it."""
-        return self.read_versions(current).join(incoming, list(self.layout.key), "left_semi")
+            current = self.current_versions(sizes)
+            ranges = sorted((first, last) for period, _, first, last in spans if period in current)
+            yield incoming, sizes, current, self._stored_under(incoming, current, ranges) if current else None
+
+    def _stored_under(self, incoming: DataFrame, current: Mapping[int, int], ranges: list[tuple]) -> DataFrame:
+        """Stored rows with the incoming keys. Spark knows the size of the cached input, so for a small batch it
+        filters the table while scanning and does not shuffle it. Files are sorted by time, so where the time is
+        part of the key, row groups outside the batch's ``ranges`` are skipped."""
+        stored, time = self.read_versions(current), self.layout.time_column
+        if time in self.layout.key:
+            older, latest = ranges[:-_SEPARATE_RANGES], ranges[-_SEPARATE_RANGES:]
+            bounds = [(older[0][0], older[-1][1]), *latest] if older else latest
+            tests = (f"{time} BETWEEN timestamp_micros({first}) AND timestamp_micros({last})" for first, last in bounds)
+            stored = stored.where(" OR ".join(tests))
+        return stored.join(incoming, list(self.layout.key), "left_semi")
 
     def _append(self, rows: DataFrame, sizes: Counter[int], current: Mapping[int, int]) -> Counter[int]:
         if sizes:

@@ -35,19 +35,25 @@ class NamedShareTable(ShareTable):
     def __init__(self, spark: SparkSession, location: str, database: str, table: str) -> None:
         super().__init__(spark, location)
         self.name = f"{_identifier(database)}.{_identifier(table)}"
+        self._partitions: set[tuple[int, int]] | None = None
 
     def sync_catalog(self, hours: Iterable[int] | None = None) -> None:
-        """Point the catalog at the current version of the given hours, or of all."""
+        """Point the catalog at the current version of the given hours, or of all.
+
+        Only a full sync asks the catalog what it has. After that, this writer remembers what it told it.
+        """
         current = self.current_versions(hours)
-        listed = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
-        known = {tuple(map(int, re.findall(r"=(-?\d+)", row[0]))) for row in listed}
-        outdated = [(hour, version) for hour, version in known if current.get(hour, version) != version]
-        missing = sorted(current.items() - known)
+        if hours is None or self._partitions is None:
+            listed = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
+            self._partitions = {tuple(map(int, re.findall(r"=(-?\d+)", row[0]))) for row in listed}
+        outdated = [(hour, version) for hour, version in self._partitions if current.get(hour, version) != version]
+        missing = sorted(current.items() - self._partitions)
         # The table is external, so dropping a partition leaves its files alone.
         if outdated:
             self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {', '.join(map(_partition, outdated))}")
         if missing:
             self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {' '.join(map(_partition, missing))}")
+        self._partitions = self._partitions.difference(outdated).union(missing)
         self.spark.catalog.refreshTable(self.name)
 
     def _written(self, periods: Iterable[int]) -> None:

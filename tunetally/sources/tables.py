@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from tunetally import schemas
 from tunetally.functions.times import HOUR, period_number
-from tunetally.sources.folders import Folder
 
 SCHEMAS = {
     "feed_lines": schemas.FEED_LINES,
@@ -19,16 +18,13 @@ SCHEMAS = {
     "track_responses": schemas.TRACK_RESPONSES,
     "stored_shares": schemas.SHARES,
     "refresh_ticks": schemas.REFRESH_TICKS,
+    "campaign_posts": schemas.POSTS,
+    "account_labels": schemas.ACCOUNT_LABELS,
 }
 
 # How much of a backlog of files each core takes on in one micro-batch.
 _BATCH_BYTES_PER_CORE = 256 * 2**20
 
-# The tables whose rows take much longer to decode than to read.
-_TEXT_TABLES = {"feed_lines", "posts", "link_messages", "track_responses"}
-_ROW_GROUP_BYTES = 128 * 2**20
-_TOO_SMALL_TO_SPREAD_BYTES = 2**20
-
 
 def batch_bytes(spark: SparkSession) -> int:
     """The input size of one micro-batch while a stream works off a backlog."""
@@ -40,17 +36,6 @@ def as_pattern(path: str) -> str:
     return re.sub(r"([^/]+)/*\Z", r"{\1}", str(path))
 
 
-def spread_if_few_files(rows: DataFrame, path: str) -> DataFrame:
-    """Spread a modest input over all cores if it comes in so few files that one task might decode it all.
-
-    A Parquet row group cannot be split. A large input has enough of them, and is left as it is.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    files, size = Folder(rows.sparkSession, path).size()
-    is_lumpy = files < cores and _TOO_SMALL_TO_SPREAD_BYTES < size < cores * _ROW_GROUP_BYTES / 2
-    return rows.repartition(cores) if is_lumpy else rows
-
-
 class Tables:
     """Reads the tables in ``folder`` with their declared schemas."""
 
@@ -62,12 +47,12 @@ class Tables:
         return f"{self.folder}/{name}.parquet"
 
     def read(self, name: str) -> DataFrame:
-        return self._ready_to_decode(name, self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name)))
+        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
     def stream(self, name: str) -> DataFrame:
         """The table's files as a stream, in no particular order and without copying them."""
         reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes(self.spark))
-        return self._ready_to_decode(name, reader.parquet(as_pattern(self.path(name))))
+        return reader.parquet(as_pattern(self.path(name)))
 
     def stored_hours(self, hours: Collection[int]) -> DataFrame:
         """The stored shares of some hours, counted from the epoch. Their range is pushed down to the scan."""
@@ -76,9 +61,6 @@ class Tables:
         in_range = self.stored_shares.where(F.col("created_at").between(start, end))
         return in_range.where(period_number("created_at", HOUR).isin(list(hours)))
 
-    def _ready_to_decode(self, name: str, rows: DataFrame) -> DataFrame:
-        return spread_if_few_files(rows, self.path(name)) if name in _TEXT_TABLES else rows
-
     @property
     def feed_lines(self) -> DataFrame:
         """The live feed as it landed: one JSON text per row."""
@@ -118,3 +100,13 @@ class Tables:
     def refresh_ticks(self) -> DataFrame:
         """The timer ticks of open dashboards."""
         return self.read("refresh_ticks")
+
+    @property
+    def campaign_posts(self) -> DataFrame:
+        """A further archive of posts, with much automated promotion."""
+        return self.read("campaign_posts")
+
+    @property
+    def account_labels(self) -> DataFrame:
+        """Moderators' verdicts on some accounts of ``campaign_posts``."""
+        return self.read("account_labels")

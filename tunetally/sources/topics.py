@@ -1,7 +1,8 @@
 """The feed and the topics that connect the jobs: Kafka topics, folders of JSON lines, or captures."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,8 +10,14 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from tunetally import schemas
+from tunetally.functions.times import epoch_second, time_literal
 from tunetally.sources.folders import Folder
-from tunetally.sources.tables import as_pattern, batch_bytes, spread_if_few_files
+from tunetally.sources.tables import as_pattern, batch_bytes
+
+EARLIEST, LATEST = "earliest", "latest"
+
+# The most messages that one micro-batch takes from Kafka, unless the caller sets another limit.
+KAFKA_BATCH_LIMIT = 5_000_000
 
 _KAFKA_SCHEME = "kafka://"
 
@@ -25,6 +32,34 @@ class Topic:
     source_format: str
     read_options: Mapping[str, str]
     write_options: Mapping[str, str] | None
+    first_arrival: datetime | None = None
+
+    def consumed_with(
+        self,
+        settings: Mapping[str, str] | None = None,
+        start: str | datetime = EARLIEST,
+        batch_limit: int | None = None,
+    ) -> "Topic":
+        """The topic with a consumer's own source ``settings``, starting position and batch size.
+
+        ``start`` is ``EARLIEST``, an arrival time or, for Kafka only, ``LATEST``. A job with saved progress goes
+        on from there instead. ``batch_limit`` counts messages in Kafka, and files in a folder.
+        """
+        is_kafka, options, first_arrival = self.source_format == "kafka", dict(self.read_options), None
+        if batch_limit is not None:
+            if batch_limit < 1:
+                raise ValueError("The batch limit must be at least 1.")
+            options["maxOffsetsPerTrigger" if is_kafka else "maxFilesPerTrigger"] = str(batch_limit)
+        if isinstance(start, datetime) and is_kafka:
+            options["startingTimestamp"] = str(1000 * epoch_second(start))
+            options["startingOffsetsByTimestampStrategy"] = LATEST
+        elif isinstance(start, datetime):
+            first_arrival = start
+        elif is_kafka:
+            options["startingOffsets"] = start
+        elif start != EARLIEST:
+            raise ValueError("A folder is read from its earliest message or from a time.")
+        return replace(self, read_options=options | dict(settings or {}), first_arrival=first_arrival)
 
 
 def folder_topic(path: str, **read_options: str) -> Topic:
@@ -39,8 +74,8 @@ def folder_topic(path: str, **read_options: str) -> Topic:
 def kafka_topic(servers: str, name: str, **read_options: str) -> Topic:
     """A Kafka topic. It needs Spark's Kafka connector on the class path."""
     connection = {"kafka.bootstrap.servers": servers}
-    reading = {**connection, "subscribe": name, "startingOffsets": "earliest", **read_options}
-    return Topic("kafka", reading, {**connection, "topic": name})
+    defaults = {"subscribe": name, "startingOffsets": EARLIEST, "maxOffsetsPerTrigger": str(KAFKA_BATCH_LIMIT)}
+    return Topic("kafka", connection | defaults | read_options, {**connection, "topic": name})
 
 
 def captured_topic(path: str, **read_options: str) -> Topic:
@@ -92,6 +127,11 @@ def _writing(topic: Topic) -> Mapping[str, str]:
 
 
 def _read(spark: SparkSession, topic: Topic, schema: StructType, streaming: bool) -> DataFrame:
+    rows, arrival = _load(spark, topic, schema, streaming), F.col(schema.names[1])
+    return rows.where(arrival >= time_literal(topic.first_arrival)) if topic.first_arrival else rows
+
+
+def _load(spark: SparkSession, topic: Topic, schema: StructType, streaming: bool) -> DataFrame:
     reader = (spark.readStream if streaming else spark.read).format(topic.source_format)
     if topic.source_format == "kafka":
         return kafka_messages(reader.load(**topic.read_options)).toDF(*schema.names)
@@ -105,4 +145,4 @@ def _read(spark: SparkSession, topic: Topic, schema: StructType, streaming: bool
         lines = reader.load(**topic.read_options)
         arrival = F.col("_metadata.file_modification_time")
         return lines.select(F.lit(None).cast("long"), arrival, "value").toDF(*schema.names)
-    return spread_if_few_files(reader.schema(schema).load(**{**topic.read_options, "path": as_pattern(path)}), path)
+    return reader.schema(schema).load(**{**topic.read_options, "path": as_pattern(path)})

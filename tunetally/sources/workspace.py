@@ -1,10 +1,15 @@
 """Room for intermediate results, on storage that outlives any executor."""
 
+import io
 import tempfile
+import threading
 import uuid
+import weakref
+import zipfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -14,6 +19,9 @@ _SHARED_FOLDER = "spark.checkpoint.dir"
 
 _short_lived: ContextVar[list[OwnFolder] | None] = ContextVar("short_lived", default=None)
 
+_contexts_with_library = weakref.WeakSet()
+_sending_library = threading.Lock()
+
 
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -35,13 +43,28 @@ def work_folder(spark: SparkSession, label: str) -> str:
     return _new_folder(spark, label).path
 
 
-def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
+def send_library(spark: SparkSession) -> None:
+    """Let the executors import this library even where it is not installed. Sent once per application."""
+    package, content = Path(__file__).parents[1], io.BytesIO()
+    with _sending_library:
+        if spark.sparkContext in _contexts_with_library or not package.is_dir():
+            return
+        with zipfile.ZipFile(content, "w") as archive:
+            for source in sorted(package.rglob("*.py")):
+                archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
+        target = _new_folder(spark, "library") / f"{package.name}-sources.zip"
+        target.write(content.getvalue())
+        spark.sparkContext.addPyFile(target.qualified_path())
+        _contexts_with_library.add(spark.sparkContext)
+
+
+def _write_and_read(rows: DataFrame, path: str, reader: SparkSession | None = None) -> DataFrame:
     rows.write.mode("append").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return (reader or rows.sparkSession).read.schema(rows.schema).parquet(path)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Write rows to a work folder and read them back.
+def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+    """Write rows to a work folder and read them back, in their own session or in ``reader``.
 
     They are then computed once however often they are used, survive the loss of executors, and have a
     known size, by which Spark decides whether they are small enough to broadcast.
@@ -49,7 +72,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     folder = _new_folder(rows.sparkSession, "rows")
     if (short_lived := _short_lived.get()) is not None:
         short_lived.append(folder)
-    return _write_and_read(rows, folder.path)
+    return _write_and_read(rows, folder.path, reader)
 
 
 @contextmanager

@@ -4,7 +4,7 @@ They need messages in order of arrival. Whether a share is late depends only on
 results do not depend on where batches begin and end.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BooleanType, StructType
@@ -12,16 +12,17 @@ from pyspark.sql.types import BooleanType, StructType
 from tunetally import schemas
 from tunetally.functions.times import DAY, HOUR, MINUTE, add_seconds, floor_time
 from tunetally.functions.window import LAST_HOUR, TrailingWindow
+from tunetally.operators.maintenance import compact_as_needed
 from tunetally.operators.shares import decode_links, resolve, share_arrivals, timed_tracks
 from tunetally.schemas import LONG, STRING, TIMESTAMP, record
 from tunetally.settings import BATCH_SECONDS, SLIDE_SECONDS
 from tunetally.sources.keyed_table import KeyedTable, Layout
 from tunetally.sources.workspace import cached
-from tunetally.streaming.queries import LIVE, CarriedRows, Trigger, for_each_batch, start
+from tunetally.streaming.queries import LIVE, CarriedRows, Trigger, for_each_batch, stacked, start
 
 MAX_LATENESS_SECONDS = LAST_HOUR.reach_seconds
 
-SORTED_SHARES = StructType([*schemas.SHARES, *record(late=BooleanType())])
+SORTED_SHARES = StructType([*schemas.SHARES, *record(track_id=STRING, appended_at=TIMESTAMP, late=BooleanType())])
 WAVES = record(artist=STRING, first_share=TIMESTAMP, last_share=TIMESTAMP, total_count=LONG)
 SLIDING_TOTALS = Layout(
     record(as_of=TIMESTAMP, artist=STRING, total_count=LONG),
@@ -29,6 +30,8 @@ SLIDING_TOTALS = Layout(
     time_column="as_of",
     period_column="hour",
     period_seconds=HOUR,
+    # A total only ever grows, so the greatest one appended is the latest.
+    combine=lambda totals: totals.groupBy("as_of", "artist").agg(F.max("total_count").alias("total_count")),
 )
 ALERTS = Layout(
     record(artist=STRING, hour_start=TIMESTAMP, alerted_at=TIMESTAMP),
@@ -45,30 +48,25 @@ _DISORDER_SECONDS = BATCH_SECONDS
 _SALTS = 32
 
 
-def first_sightings(
-    messages: DataFrame, catalog: DataFrame, lateness_seconds: int = MAX_LATENESS_SECONDS, with_late: bool = False
-) -> DataFrame:
-    """A stream with each timely pair of ``artist`` and ``created_at`` once, and if wanted the ``late`` shares.
+def first_sightings(messages: DataFrame, catalog: DataFrame, lateness_seconds: int = MAX_LATENESS_SECONDS) -> DataFrame:
+    """A stream with each timely pair of ``artist`` and ``created_at`` once.
 
     The watermark follows arrival times, so that one post dated in the future cannot make others look late.
-    It is handed on to ``event_time``, by which state expires here and in the operators that follow: a
-    timely share's own time, and a late one's arrival.
+    It is handed on to ``event_time``, the share's own time, by which state expires here and further on.
 
     Deduplication does not combine rows before its shuffle, and a stateful query cannot split a hot join key.
     So repeats are dropped twice: first by track under a salt, which leaves even a hit only a few rows per
     second for the catalog join, and then by artist.
     """
     clocked = messages.withWatermark("appended_at", f"{lateness_seconds + _DISORDER_SECONDS} seconds")
-    event_time = F.when(_is_late(lateness_seconds), F.col("appended_at")).otherwise(F.col("created_at"))
-    wanted = timed_tracks(decode_links(clocked)).where(F.lit(with_late) | ~_is_late(lateness_seconds))
-    tracks = wanted.select(
+    timely = timed_tracks(decode_links(clocked)).where(~_is_late(lateness_seconds))
+    tracks = timely.select(
         "track_id",
         "created_at",
-        event_time.alias("event_time", metadata=clocked.schema["appended_at"].metadata),
+        F.col("created_at").alias("event_time", metadata=clocked.schema["appended_at"].metadata),
         F.pmod(F.xxhash64("message_id", "appended_at"), F.lit(_SALTS)).alias("salt"),
     )
-    shares = resolve(tracks.dropDuplicates(), catalog).select("artist", "created_at", "event_time").dropDuplicates()
-    return shares.withColumn("late", F.col("event_time") != F.col("created_at"))
+    return resolve(tracks.dropDuplicates(), catalog).select("artist", "created_at", "event_time").dropDuplicates()
 
 
 def start_deduplicating(
@@ -79,12 +77,27 @@ def start_deduplicating(
     lateness_seconds: int = MAX_LATENESS_SECONDS,
     trigger: Trigger = LIVE,
 ) -> StreamingQuery:
-    """Append each artist and second once under ``late=false``, and set late shares aside under ``late=true``."""
-    shares = first_sightings(messages, catalog, lateness_seconds, with_late=True).withColumn("count", F.lit(1))
-    writer = shares.select(*SORTED_SHARES.names).writeStream.format("parquet").option("path", location)
+    """Append each artist and second once under ``late=false``, and set late links aside under ``late=true``.
+
+    Late links pass through neither state nor a shuffle, so the flood of them after an outage stays spread over
+    the tasks that read it. ``read_late_shares`` looks up their artists.
+    """
+    shares = first_sightings(messages, catalog, lateness_seconds).withColumns({"count": F.lit(1), "late": F.lit(False)})
+    late = timed_tracks(decode_links(messages)).where(_is_late(lateness_seconds)).withColumn("late", F.lit(True))
+    writer = stacked(shares, late).select(*SORTED_SHARES.names).writeStream.format("parquet").option("path", location)
     return start(messages.sparkSession, writer.partitionBy("late"), checkpoint, trigger)
 
 
+def read_timely_shares(spark: SparkSession, location: str) -> DataFrame:
+    """The shares that ``start_deduplicating`` has emitted."""
+    return spark.read.schema(SORTED_SHARES).parquet(location).where(~F.col("late")).select(*schemas.SHARES.names)
+
+
+def read_late_shares(location: str, catalog: DataFrame) -> DataFrame:
+    """What ``start_deduplicating`` has set aside: per artist and second, the ``shares`` and their first arrival."""
+    return share_arrivals(catalog.sparkSession.read.schema(SORTED_SHARES).parquet(location).where("late"), catalog)
+
+
 def start_sliding_totals(
     messages: DataFrame,
     catalog: DataFrame,
@@ -95,7 +108,10 @@ def start_sliding_totals(
     lateness_seconds: int = MAX_LATENESS_SECONDS,
     trigger: Trigger = LIVE,
 ) -> StreamingQuery:
-    """Keep every artist's total at every tick in a ``SLIDING_TOTALS`` table, open ticks included."""
+    """Keep every artist's total at every tick in a ``SLIDING_TOTALS`` table, open ticks included.
+
+    A batch appends only the totals that it changed.
+    """
     # Spark's windows exclude their end. Times are whole seconds, so one more second includes it.
     windows = F.window(
         "event_time",
@@ -109,7 +125,11 @@ def start_sliding_totals(
         .agg(F.count("*").alias("total_count"))
         .select(add_seconds("window.start", window.reach_seconds).alias("as_of"), "artist", "total_count")
     )
-    return for_each_batch(per_tick, lambda changed, _: totals.upsert(changed), checkpoint, trigger, "update")
+
+    def store(changed: DataFrame, _: int) -> None:
+        compact_as_needed(totals, totals.append(changed))
+
+    return for_each_batch(per_tick, store, checkpoint, trigger, "update")
 
 
 def start_waves(

@@ -24,11 +24,11 @@ from tunetally.settings import LANGUAGES, PHRASES
 from tunetally.sources.keyed_table import KeyedTable, Layout
 from tunetally.sources.topics import Topic, message_writer
 from tunetally.sources.workspace import cached
-from tunetally.streaming.queries import LIVE, Trigger, every, for_each_batch, start
+from tunetally.streaming.queries import LIVE, Trigger, every, for_each_batch, stacked, start
 
 POST_ARCHIVE = Layout(
     StructType([*schemas.POSTS, *record(received_at=TIMESTAMP, line_id=LONG)]),
-    key=("post_id",),
+    key=("post_id", "received_at"),
     time_column="received_at",
     period_column="arrival_day",
     period_seconds=DAY,
@@ -71,17 +71,21 @@ def start_archiving(
 ) -> StreamingQuery:
     """Store each post's first line in a ``POST_ARCHIVE``, and corrupt lines in a ``FEED_QUARANTINE``.
 
-    Lines must come in order of arrival. A post can be delivered again after any time, so ids are checked
-    against the archive itself and not against state that expires.
+    Lines must come in order of arrival. A post can be delivered again after any time, so the state store keeps
+    where each id was first seen, and never forgets it. A batch looks up only its own ids there, and reads only
+    its own stretch of the archive. The checkpoint therefore belongs to the archive and must be kept with it.
     """
+    place = F.struct("received_at", "line_id")
+    sightings = decode_posts(lines).where(F.col("kind") == POST).groupBy("post_id").agg(F.min(place).alias("first"))
 
     def store(batch: DataFrame, _: int) -> None:
-        with cached(decode_posts(batch)) as decoded:
+        arrived = batch.where(F.col("first").isNull()).select(*lines.columns)
+        with cached(batch), cached(decode_posts(arrived)) as decoded:
             quarantine.insert_new(decoded.where(F.col("kind") == CORRUPT))
-            with cached(_first_lines(decoded.where(F.col("kind") == POST))) as posts:
-                archive.upsert(_not_archived(posts, archive))
+            posts = _first_lines(decoded.where(F.col("kind") == POST)).withColumn("first", place)
+            archive.upsert(posts.join(batch.select("post_id", "first"), ["post_id", "first"], "left_semi"))
 
-    return for_each_batch(lines, store, checkpoint, trigger)
+    return for_each_batch(stacked(sightings, lines), store, checkpoint, trigger, "update")
 
 
 def start_health_monitor(
@@ -111,16 +115,3 @@ def _first_lines(posts: DataFrame) -> DataFrame:
     content = [name for name in schemas.POSTS.names if name != "post_id"]
     first = F.min(F.struct("received_at", "line_id", *content)).alias("first")
     return posts.groupBy("post_id").agg(first).select("post_id", "first.*")
-
-
-def _not_archived(posts: DataFrame, archive: KeyedTable) -> DataFrame:
-    """New posts, and those whose line arrived in the same instant as the archived one but precedes it.
-
-    Ids mostly grow with time, so the batch's range of ids lets the scan skip most of the archive.
-    """
-    lowest, highest = posts.agg(F.min("post_id"), F.max("post_id")).first()
-    in_range = archive.read().where(F.col("post_id").between(lowest, highest))
-    archived = in_range.join(posts, "post_id", "left_semi").select("post_id", "received_at", "line_id")
-    precedes = (F.col("received_at") == F.col("archived_at")) & (F.col("line_id") < F.col("archived_line"))
-    is_repeat = (F.col("post_id") == F.col("archived_id")) & ~precedes.eqNullSafe(True)
-    return posts.join(archived.toDF("archived_id", "archived_at", "archived_line"), is_repeat, "left_anti")

@@ -1,7 +1,9 @@
 """Jobs that read the link topic and accept messages in any order, however late."""
 
+import json
 import math
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tunetally.functions.times import DAY, HOUR, floor_time
 from tunetally.functions.urls import is_track_link
+from tunetally.operators.maintenance import compact_as_needed
 from tunetally.operators.shares import decode_links, distinct_shares, named_tracks
 from tunetally.schemas import LONG, STRING, TIMESTAMP, record
 from tunetally.settings import BATCH_SECONDS
@@ -17,15 +20,26 @@ from tunetally.sources.keyed_table import KeyedTable, Layout, no_rows
 from tunetally.sources.share_table import ShareTable
 from tunetally.sources.topics import Topic, read_messages
 from tunetally.sources.versions import Versions
-from tunetally.sources.workspace import cached
-from tunetally.streaming.queries import LIVE, Trigger, for_each_batch
+from tunetally.streaming.queries import LIVE, Trigger, batch_name, for_each_batch
+
+
+def _summed_increments(increments: DataFrame) -> DataFrame:
+    """A batch that was repeated counts once, with its first and therefore greatest increment."""
+    span = F.min("first_share").alias("first_share"), F.max("last_share").alias("last_share")
+    once = increments.groupBy("hour_start", "artist", "batch").agg(F.max("total_count").alias("total_count"), *span)
+    total = F.sum("total_count").alias("total_count")
+    return once.groupBy("hour_start", "artist").agg(total, *span, F.lit("").alias("batch"))
+
 
 HOURLY_TOTALS = Layout(
-    record(hour_start=TIMESTAMP, artist=STRING, total_count=LONG, first_share=TIMESTAMP, last_share=TIMESTAMP),
+    record(
+        hour_start=TIMESTAMP, artist=STRING, total_count=LONG, first_share=TIMESTAMP, last_share=TIMESTAMP, batch=STRING
+    ),
     key=("hour_start", "artist"),
     time_column="hour_start",
     period_column="hour",
     period_seconds=HOUR,
+    combine=_summed_increments,
 )
 BATCH_COUNTS = Layout(
     record(batch_start=TIMESTAMP, n_links=LONG, n_tracks=LONG),
@@ -40,6 +54,9 @@ HEAVY_TRACKS = record(track_id=STRING, estimated_links=LONG, total_links=LONG)
 _SKETCH_ERROR = 3.5
 _REPORTS_KEPT = 4
 
+# Every refresh of the dashboard opens all files of two hours, so the share table gets few to spare.
+_SPARE_SHARE_FILES = 2
+
 
 def start_ingest(
     topic: Topic,
@@ -47,19 +64,44 @@ def start_ingest(
     table: ShareTable,
     checkpoint: str,
     trigger: Trigger = LIVE,
+    batch_log: str | None = None,
 ) -> StreamingQuery:
     """Upsert the topic's shares into the share table. Bad messages are dropped; a failed write stops the job.
 
-    The table is the only state, so a repeated batch or a replayed topic changes nothing. Pass a
-    ``LiveCatalog`` to pick up catalog updates without a restart.
+    The table is the only state, so a repeated batch or a replayed topic changes nothing. After each batch the job
+    merges the small files of the hours that it touched, so an hour keeps at most three and one per 100,000 rows.
+    See ``Topic.consumed_with`` for the starting position and the batch size. Pass a ``LiveCatalog`` to pick up
+    catalog updates without a restart, and a ``batch_log`` folder to get the figures of ``read_batch_log``.
     """
 
-    def store(batch: DataFrame, _: int) -> None:
-        table.upsert(distinct_shares(decode_links(batch), catalog() if callable(catalog) else catalog))
+    def store(batch: DataFrame, batch_id: int) -> None:
+        hours = table.upsert(distinct_shares(decode_links(batch), catalog() if callable(catalog) else catalog))
+        keep_compact(table, hours)
+        if batch_log:
+            files = table.file_counts(table.current_versions(hours))
+            _log_batch(Folder(table.spark, batch_log), batch_id, batch.count(), files)
 
     return for_each_batch(read_messages(table.spark, topic, streaming=True), store, checkpoint, trigger)
 
 
+def keep_compact(table: ShareTable, hours: Mapping[int, int]) -> None:
+    """Merge the small files of the hours that a batch has touched."""
+    compact_as_needed(table, hours, _SPARE_SHARE_FILES)
+
+
+def read_batch_log(spark: SparkSession, location: str) -> DataFrame:
+    """``batch_id`` and ``messages`` of each ingest batch, and the ``files`` that it left in each hour it touched."""
+    schema = "batch_id long, messages long, hours array<struct<hour: long, files: long>>"
+    entries = spark.read.schema(schema).json(Folder(spark, location).create().path)
+    return entries.select("batch_id", "messages", F.inline_outer("hours"))
+
+
+def _log_batch(log: Folder, batch_id: int, messages: int, files: Mapping[int, int]) -> None:
+    hours = [{"hour": hour, "files": count} for hour, count in files.items()]
+    entry = json.dumps({"batch_id": batch_id, "messages": messages, "hours": hours})
+    (log / f"{batch_id}-{uuid.uuid4().hex}.json").write(entry.encode())
+
+
 def start_hourly_totals(
     messages: DataFrame,
     catalog: DataFrame,
@@ -70,23 +112,23 @@ def start_hourly_totals(
 ) -> StreamingQuery:
     """Ingest shares, and keep an ``HOURLY_TOTALS`` table current, past hours included.
 
-    The totals that a batch touches are counted afresh from the share table, so nothing is counted twice.
+    A batch appends what its new shares add to each total, so its cost does not grow with the hour. It does so
+    before it stores those shares: a repeated batch then finds the same new ones or fewer, and adds nothing twice.
     """
-    hour_start = floor_time("created_at", HOUR).alias("hour_start")
-
-    def store(batch: DataFrame, _: int) -> None:
-        with cached(distinct_shares(decode_links(batch), catalog)) as arrived:
-            shares.upsert(arrived)
-            stored = shares.read(shares.count_by_period(arrived)).select(hour_start, "artist", "created_at")
-            totals.upsert(
-                stored.join(arrived.select(hour_start, "artist"), ["hour_start", "artist"], "left_semi")
-                .groupBy("hour_start", "artist")
-                .agg(
-                    F.count("*").alias("total_count"),
-                    F.min("created_at").alias("first_share"),
-                    F.max("created_at").alias("last_share"),
-                )
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        def add_to_totals(new_shares: DataFrame) -> None:
+            increments = new_shares.groupBy(floor_time("created_at", HOUR).alias("hour_start"), "artist").agg(
+                F.count("*").alias("total_count"),
+                F.min("created_at").alias("first_share"),
+                F.max("created_at").alias("last_share"),
+                F.lit(batch_name(batch, batch_id)).alias("batch"),
             )
+            totals.append(increments)
+
+        hours = shares.insert_new(distinct_shares(decode_links(batch), catalog), add_to_totals)
+        compact_as_needed(shares, hours)
+        compact_as_needed(totals, hours)
 
     return for_each_batch(messages, store, checkpoint, trigger)
 

@@ -1,26 +1,27 @@
 """Holding links to unknown tracks until their metadata arrives."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tunetally.functions.times import DAY, HOUR, add_seconds
+from tunetally.functions.times import HOUR, add_seconds
 from tunetally.operators.catalog import answered_artists
+from tunetally.operators.maintenance import compact_as_needed
 from tunetally.operators.sequences import nearest_event
 from tunetally.operators.shares import named_tracks
 from tunetally.schemas import LONG, STRING, TIMESTAMP, record
 from tunetally.sources.keyed_table import KeyedTable, Layout
 from tunetally.sources.workspace import cached
-from tunetally.streaming.queries import LIVE, CarriedRows, Trigger, for_each_batch
+from tunetally.streaming.queries import LIVE, CarriedRows, Trigger, for_each_batch, latest_times, stacked
 
 LOOKUPS = Layout(
     record(
         message_id=LONG, track_id=STRING, appended_at=TIMESTAMP, response_id=LONG, fetched_at=TIMESTAMP, artist=STRING
     ),
-    key=("message_id",),
+    key=("message_id", "appended_at"),
     time_column="appended_at",
-    period_column="day",
-    period_seconds=DAY,
+    period_column="hour",
+    period_seconds=HOUR,
 )
 
 _MESSAGE = ["message_id", "track_id", "appended_at"]
@@ -34,12 +35,16 @@ def start_awaiting_lookups(
     lookups: KeyedTable,
     checkpoint: str,
     wait_seconds: int = HOUR,
+    max_lag_seconds: int | None = HOUR,
     trigger: Trigger = LIVE,
 ) -> StreamingQuery:
     """Write each link to a track that the catalog lacks to a ``LOOKUPS`` table, once: with the first good
     response that follows it within ``wait_seconds``, or with nulls when the wait is over.
 
-    Messages need ids. Each stream must be in its own time order, but either may be ahead of the other.
+    A message without an id stops the job. Each stream must be in its own time order. Responses are taken to be
+    at most ``max_lag_seconds`` behind the messages, so waits also end while the metadata service is silent. With
+    None they may be any distance behind, and only a later response or keep-alive ends a wait.
+
     A stream-to-stream join would pair every link of an unknown hit with every response for it, in one
     task. Here each link meets only its next response, through an as-of join.
     """
@@ -50,9 +55,11 @@ def start_awaiting_lookups(
 
     def step(batch: DataFrame, batch_id: int) -> None:
         held = carried.load(batch_id)
-        message_clock, response_clock = _clocks(_stacked(batch, held))
+        message_clock, response_clock = latest_times(stacked(batch, held), "appended_at", "fetched_at")
+        if max_lag_seconds is not None:
+            response_clock = F.greatest(response_clock, add_seconds(message_clock, -max_lag_seconds))
         unknown = named_tracks(batch.where(is_message)).join(catalog, "track_id", "left_anti")
-        with cached(_stacked(unknown.select(*_MESSAGE), answered_artists(batch.where(is_response)), held)) as known:
+        with cached(stacked(unknown.select(*_MESSAGE), answered_artists(batch.where(is_response)), held)) as known:
             answers = known.where(is_response).select(*_ANSWER)
             waiting = known.where(is_message).select(*_MESSAGE)
             deadline = add_seconds("appended_at", wait_seconds)
@@ -63,24 +70,18 @@ def start_awaiting_lookups(
 
             matches = nearest_event(waiting, answers, "track_id", "appended_at", "fetched_at", forward=True)
             with cached(matches) as matched:
-                lookups.insert_new(matched.where(is_settled).withColumn("event", answer).select(*_MESSAGE, "event.*"))
+                settled = matched.where(is_settled).withColumn("event", answer).select(*_MESSAGE, "event.*")
+                compact_as_needed(lookups, lookups.insert_new(settled))
                 progress = batch.sparkSession.range(0, 1, 1, 1).select(
                     message_clock.alias("appended_at"), response_clock.alias("fetched_at")
                 )
                 still_waiting = matched.where(~is_settled).select(*_MESSAGE)
-                state = _stacked(still_waiting, answers.where(~is_spent.eqNullSafe(True)), progress)
+                state = stacked(still_waiting, answers.where(~is_spent.eqNullSafe(True)), progress)
                 carried.save(state.hint("rebalance"), batch_id)
 
-    return for_each_batch(_stacked(messages, responses), step, checkpoint, trigger)
-
-
-def _stacked(first: DataFrame, *others: DataFrame) -> DataFrame:
-    for other in others:
-        first = first.unionByName(other, allowMissingColumns=True)
-    return first
+    return for_each_batch(stacked(_with_required_ids(messages), responses), step, checkpoint, trigger)
 
 
-def _clocks(rows: DataFrame) -> list[Column]:
-    """The latest message time and the latest response time; null for a stream that has had no row yet."""
-    latest = rows.agg(F.max(F.unix_micros("appended_at")), F.max(F.unix_micros("fetched_at"))).first()
-    return [F.timestamp_micros(F.lit(micros).cast("long")) for micros in latest]
+def _with_required_ids(messages: DataFrame) -> DataFrame:
+    complaint = F.raise_error(F.lit("Awaiting lookups needs message ids, which a folder of lines does not have."))
+    return messages.withColumn("message_id", F.coalesce("message_id", F.when(F.col("value").isNotNull(), complaint)))

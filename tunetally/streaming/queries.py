@@ -3,11 +3,12 @@
 import threading
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from tunetally.session import configured
+from tunetally.session import STREAM_SETTINGS, configured, prefer_settings
 from tunetally.settings import BATCH_SECONDS
 from tunetally.sources.folders import Folder, OwnFolder
 from tunetally.sources.keyed_table import no_rows
@@ -41,6 +42,7 @@ def start(
     Only a query that ``emits_on_expiry`` of its state runs an extra batch whenever the watermark moves.
     State cannot be resized later, so unless the session names a number of partitions it gets one per core.
     """
+    prefer_settings(spark, STREAM_SETTINGS)
     with _starting, configured(spark, _query_settings(spark, emits_on_expiry)):
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
@@ -62,6 +64,24 @@ def for_each_batch(
     return start(stream.sparkSession, writer, checkpoint, trigger)
 
 
+def stacked(first: DataFrame, *others: DataFrame) -> DataFrame:
+    """Rows of several kinds as one table or stream, each with nulls in the columns of the others."""
+    for other in others:
+        first = first.unionByName(other, allowMissingColumns=True)
+    return first
+
+
+def latest_times(rows: DataFrame, *columns: str) -> list[Column]:
+    """The greatest value of each time column as a constant, which is null if there is none."""
+    latest = rows.agg(*(F.max(F.unix_micros(column)) for column in columns)).first()
+    return [F.timestamp_micros(F.lit(micros).cast("long")) for micros in latest]
+
+
+def batch_name(batch: DataFrame, batch_id: int) -> str:
+    """A name that a batch keeps when it is repeated, and that no batch under another checkpoint has."""
+    return f"{batch.sparkSession.sparkContext.getLocalProperty('sql.streaming.queryId')}/{batch_id}"
+
+
 class CarriedRows:
     """Rows that one batch leaves for the next, stored beside the query's checkpoint.
 
@@ -81,6 +101,10 @@ class CarriedRows:
             return no_rows(self._root.spark, self._schema)
         return Versions(self._root / f"batch={batch_id - 1}").read(self._schema)
 
+    def is_saved(self, batch_id: int) -> bool:
+        """Whether an earlier attempt at this batch got as far as ``save``."""
+        return Versions(self._root / f"batch={batch_id}").latest() is not None
+
     def save(self, rows: DataFrame, batch_id: int) -> None:
         folder = self._root / f"batch={batch_id}"
         if not folder.exists():

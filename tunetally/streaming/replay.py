@@ -1,5 +1,6 @@
 """Running a streaming job over captured traffic, in the order in which it arrived."""
 
+import itertools
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -10,8 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tunetally.sources.folders import Folder
 from tunetally.sources.topics import Topic, captured_topic
-from tunetally.sources.workspace import work_folder
-from tunetally.streaming.queries import CATCH_UP
+from tunetally.sources.versions import Versions
+from tunetally.streaming.queries import every
 
 _ROWS_PER_CORE_AND_STEP = 250_000
 
@@ -35,25 +36,30 @@ class Capture:
 class Replay:
     """Cuts captures into steps at the same arrival times, and delivers the steps one after another.
 
-    The first capture sets the pace: steps are of about equal size in it, and there are enough of them
-    to keep a step within what the cluster handles as one batch.
+    The first capture sets the pace: steps are of about equal size in it, and there are enough of them to keep a
+    step within what the cluster handles as one batch. The steps and the job's checkpoint are kept in ``folder``,
+    which must be on a file system that renames folders in one go. A replay in the same folder continues where
+    the last one stopped, with the rows captured then.
     """
 
-    def __init__(self, *captures: Capture, min_steps: int = 2) -> None:
-        self._spark = captures[0].rows.sparkSession
-        self._captures = captures
-        root = Folder(self._spark, work_folder(self._spark, "replay"))
-        self.checkpoint = (root / "checkpoint").path
-        self._pending = [root / f"pending-{index}" for index in range(len(captures))]
-        self._delivered = [(root / f"delivered-{index}").create() for index in range(len(captures))]
-        self._cuts = self._choose_cuts(captures[0], min_steps)
-        for capture, pending in zip(captures, self._pending):
-            self._in_steps(capture).write.partitionBy("step").parquet(pending.path)
+    def __init__(self, folder: str, *captures: Capture, min_steps: int = 2) -> None:
+        self._spark, self._captures = captures[0].rows.sparkSession, captures
+        self.checkpoint = f"{folder}/checkpoint"
+
+        def stage(root: Folder) -> None:
+            cuts = self._choose_cuts(captures[0], min_steps)
+            for index, capture in enumerate(captures):
+                self._in_steps(capture, cuts).write.partitionBy("step").parquet((root / f"pending-{index}").path)
+
+        self._root = _staged_once(Folder(self._spark, folder) / "replay", stage)
+        self._pending = [self._root / f"pending-{index}" for index in range(len(captures))]
+        self._delivered = [(self._root / f"delivered-{index}").create() for index in range(len(captures))]
 
     def streams(self) -> list[DataFrame]:
-        """One stream per capture, of the steps delivered so far and later."""
+        """One stream per capture. Spark sets aside the files that a job is done with, so listings stay short."""
+        options = {"recursiveFileLookup": True, "cleanSource": "archive", "sourceArchiveDir": f"{self._root.path}/done"}
         return [
-            self._spark.readStream.schema(capture.rows.schema).parquet(folder.path, recursiveFileLookup=True)
+            self._spark.readStream.schema(capture.rows.schema).options(**options).parquet(folder.path)
             for capture, folder in zip(self._captures, self._delivered)
         ]
 
@@ -62,18 +68,25 @@ class Replay:
         return captured_topic(self._delivered[0].path, recursiveFileLookup="true")
 
     def deliveries(self) -> Iterator[int]:
-        """Deliver the next step each time the iterator advances."""
-        for step in range(len(self._cuts) + 1):
+        """Deliver the next step that is still pending each time the iterator advances."""
+        for step in sorted({step for pending in self._pending for step in pending.numbers("step")}):
             for pending, delivered in zip(self._pending, self._delivered):
                 if (waiting := pending / f"step={step}").exists():
                     waiting.move_to(delivered / f"step-{step}")
             yield step
 
     def run(self, start_job: Callable[..., StreamingQuery], *arguments, **options) -> None:
-        """Let a job catch up after each delivery. It is started with the streams, then the given arguments."""
-        for _ in self.deliveries():
-            query = start_job(*self.streams(), *arguments, checkpoint=self.checkpoint, trigger=CATCH_UP, **options)
-            query.awaitTermination()
+        """Start a job with the streams and then the given arguments, and let it catch up after each delivery."""
+        deliveries = self.deliveries()
+        next(deliveries, None)
+        query = start_job(*self.streams(), *arguments, checkpoint=self.checkpoint, trigger=every(0), **options)
+        try:
+            for _ in itertools.chain([None], deliveries):
+                query.processAllAvailable()
+                if not query.isActive:
+                    raise InterruptedError("The job was stopped before the end of the replay.")
+        finally:
+            query.stop()
 
     def _choose_cuts(self, capture: Capture, min_steps: int) -> list[int]:
         step_size = _ROWS_PER_CORE_AND_STEP * self._spark.sparkContext.defaultParallelism
@@ -81,12 +94,43 @@ class Replay:
         quantiles = F.percentile_approx(F.unix_micros(capture.arrival), [step / steps for step in range(1, steps)])
         return sorted(set(capture.rows.agg(quantiles).first()[0] or [0]))
 
-    def _in_steps(self, capture: Capture) -> DataFrame:
+    def _in_steps(self, capture: Capture, cuts: list[int]) -> DataFrame:
+        """Each task gets one range of arrivals, so there are at most as many files as tasks plus steps."""
         rows = capture.rows
         if capture.closed:
             keep_alive = self._spark.range(0, 1, 1, 1).select(F.timestamp_seconds(F.lit(_END_OF_TIME)))
             rows = rows.unionByName(keep_alive.toDF(capture.arrival), allowMissingColumns=True)
-        return rows.withColumn("step", _step_of(F.unix_micros(capture.arrival), self._cuts, 0, len(self._cuts)))
+        step = _step_of(F.unix_micros(capture.arrival), cuts, 0, len(cuts))
+        return _by_arrival(rows, capture.arrival).withColumn("step", step)
+
+
+def backlog_topic(folder: str, messages: DataFrame, batch_messages: int) -> Topic:
+    """Captured messages as a topic on which they all wait, and of which a batch takes at most ``batch_messages``.
+
+    A folder is consumed in whole files, so the capture is cut into segments of known size, once per ``folder``.
+    """
+    files_per_batch = math.ceil(batch_messages / _ROWS_PER_CORE_AND_STEP)
+
+    def stage(root: Folder) -> None:
+        ordered = _by_arrival(messages, "appended_at").sortWithinPartitions("appended_at")
+        ordered.write.option("maxRecordsPerFile", batch_messages // files_per_batch).parquet((root / "segments").path)
+
+    segments = _staged_once(Folder(messages.sparkSession, folder) / "backlog", stage) / "segments"
+    return captured_topic(segments.path).consumed_with(batch_limit=files_per_batch)
+
+
+def _by_arrival(rows: DataFrame, arrival: str) -> DataFrame:
+    """The first column breaks ties, so that a burst within one instant is still shared among tasks."""
+    return rows.repartitionByRange(arrival, rows.columns[0])
+
+
+def _staged_once(place: Folder, stage: Callable[[Folder], None]) -> Folder:
+    """A folder that ``stage`` has filled completely, now or in an earlier run."""
+    attempts = Versions(place)
+    if attempts.latest() is None:
+        with attempts.draft() as number:
+            stage(attempts.folder(number))
+    return attempts.latest()
 
 
 def _step_of(arrival: Column, cuts: list[int], first: int, last: int) -> Column:
