@@ -55,9 +55,7 @@ def test_collaboration_groups(spark, line_ups):
     assert_rows(graphs.collaboration_groups(as_catalog(spark, line_ups)), expected)
 
 
-@pytest.mark.parametrize("hub_size", [100, 1000])
-def test_collaboration_rank_is_close_to_the_exact_solution(spark, line_ups, monkeypatch, hub_size):
-    monkeypatch.setattr(graphs, "_HUB_SIZE", hub_size)
+def test_collaboration_rank_is_close_to_the_exact_solution(spark, line_ups):
     neighbours = {artist: others for artist, others in neighbours_in(line_ups).items() if others}
     flow = np.array([[(to in others) / len(others) for others in neighbours.values()] for to in neighbours])
     exact = np.linalg.solve(np.eye(len(flow)) - 0.85 * flow, np.full(len(flow), 0.15))
@@ -104,8 +102,9 @@ def audiences_in(members) -> dict[str, set]:
     return audiences
 
 
-@pytest.mark.parametrize("hubs", [0, 1, 2, 5, 15])
-def test_co_shared_is_exact_with_any_number_of_hubs(spark, hubs):
+@pytest.mark.parametrize("hubs", [0, 1, 2, 5, 15, 70])
+def test_co_shared_is_exact_with_any_number_of_hubs(spark, hubs, monkeypatch):
+    monkeypatch.setattr(overlap, "_SETS_PER_TASK", 25)
     chance = random.Random(hubs)
     artists = [f"artist {number}" for number in range(90)]
     widths = [chance.randint(25, 90) for _ in range(hubs)] + [chance.randint(1, 6) for _ in range(70)]
@@ -128,6 +127,37 @@ def test_accounts_that_share_everything_make_no_pairs(spark):
     assert_rows(partners, [*((f"00000{number}", 3, 99_999) for number in range(5)), ("000005", 3, 5)])
 
 
+def with_fifty_stations(spark, artists: int):
+    """Each artist has 20 accounts that it shares with three others, and about 15 of 50 stations."""
+    pairs = spark.range(70 * artists).selectExpr("id div 70 AS number", "id % 70 AS slot")
+    heard = pairs.where("slot < 20 OR pmod(xxhash64(number, slot), 10) < 3")
+    return heard.selectExpr("if(slot < 20, number div 4 * 20 + slot, -slot) AS user_id", "string(number) AS artist")
+
+
+def test_candidates_grow_in_step_with_the_artists_despite_fifty_wide_accounts(spark, monkeypatch):
+    counts, describe = [], overlap._with_both_artists
+
+    def counting(pairs, artists):
+        counts.append(pairs.count())
+        return describe(pairs, artists)
+
+    monkeypatch.setattr(overlap, "_with_both_artists", counting)
+    for artists in (1000, 2000):
+        overlap.co_shared(with_fifty_stations(spark, artists))
+        overlap.similar_audiences(with_fifty_stations(spark, artists))
+    assert counts[3:] == pytest.approx([2 * count for count in counts[:3]], rel=0.05)
+    assert 0 < max(counts) <= 6 * 2000
+
+
+def test_no_similar_pair_escapes_the_candidates(spark):
+    chance = random.Random(3)
+    members = {(int(chance.paretovariate(0.7)), f"artist {chance.randrange(150)}") for _ in range(2500)}
+    audiences = sorted(item for item in audiences_in(members).items() if len(item[1]) >= 5)
+    pairs = itertools.combinations(audiences, 2)
+    wanted = {(a, b) for (a, ours), (b, theirs) in pairs if 10 * len(ours & theirs) >= 3 * len(ours | theirs)}
+    assert set() < wanted <= set(rows(overlap.similarity_candidates(frame(spark, members, MEMBERS))))
+
+
 def test_similar_audiences_of_any_size_are_found_despite_a_hub(spark):
     members = [(-1, f"small {number}") for number in range(300)]
     members += [(number * 10 + step, f"small {number}") for number in range(300) for step in range(4)]

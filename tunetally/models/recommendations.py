@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tunetally.functions.times import time_literal
 from tunetally.models.evaluation import Evaluated, score_report
-from tunetally.operators.joins import lookup
+from tunetally.operators.joins import lookup, salted_lookup
 from tunetally.operators.overlap import co_shared
 from tunetally.operators.ranking import top_per_group
 from tunetally.operators.sequences import running_total
@@ -58,10 +58,14 @@ def recommend(shares: DataFrame, cut_off: datetime, k: int = 10, neighbours: int
 
 
 def _by_popularity(known: DataFrame) -> DataFrame:
-    """Every artist's ``place`` by number of ``accounts``, ties by name, without a sort in one task."""
+    """Every artist's ``place`` by number of ``accounts``, ties by name, without a sort in one task.
+
+    The order is cut into even ranges, one per task. They are stored, since their borders come from a sample.
+    """
     sizes = known.groupBy("artist").agg(F.count("*").alias("accounts"), F.lit(1).alias("one"))
-    chunk = F.struct(-F.col("accounts"), F.col("artist").substr(1, 2))
-    placed = running_total(sizes, "one", [], chunk=chunk, order=F.col("artist"))
+    ranges = sizes.repartitionByRange(F.desc("accounts"), "artist").withColumn("range", F.spark_partition_id())
+    order = F.struct(-F.col("accounts"), "artist")
+    placed = running_total(materialize(ranges), "one", [], chunk=F.col("range"), order=order)
     return placed.select("artist", "accounts", F.col("running").alias("place"))
 
 
@@ -82,4 +86,6 @@ def _popular_unshared(known: DataFrame, popularity: DataFrame, k: int) -> DataFr
         .where(F.col("offset") > 0)
     )
     best = top_per_group(free.withColumn("score", -place), ["user_id"], k, score="score", name="place")
-    return best.join(popularity, "place").select("user_id", "artist", "place")
+    # Nearly all accounts ask for the same few places.
+    wanted = materialize(best.select("user_id", "place"))
+    return salted_lookup(wanted, popularity, "place", spread_by="user_id").select("user_id", "artist", "place")

@@ -16,9 +16,6 @@ from tunetally.sources.workspace import Iterations, materialize
 # How many PageRank steps run as one Spark query between two looks at the error.
 _STEPS_PER_PASS = 7
 
-# Beyond this many collaborators, an artist's links are worth splitting over tasks at the cost of a shuffle.
-_HUB_SIZE = 100_000
-
 
 def collaborations(catalog: DataFrame) -> DataFrame:
     """``artist_id`` and ``neighbour`` for any two ids credited on one track, once in each direction."""
@@ -63,12 +60,10 @@ def collaboration_rank(catalog: DataFrame, damping: float = 0.85, tolerance: flo
         .union(counts.select("artist_id", "artist_id", F.lit(None)))
     )
     scores = counts.select("artist_id", F.lit(1.0).alias("score"), F.lit(1.0).alias("previous"))
-    has_hub = not counts.where(F.col("collaborators") > _HUB_SIZE).isEmpty()
     weights, passes = _chebyshev_weights(damping), Iterations()
     while True:
         for weight in itertools.islice(weights, _STEPS_PER_PASS):
-            sent = lookup(routes, scores, "artist_id") if has_hub else routes.join(scores, "artist_id")
-            scores = _rank_step(sent, damping, weight)
+            scores = _rank_step(lookup(routes, scores, "artist_id"), damping, weight)
         scores, measured = passes.save(scores, error=_relative_error_bound(damping))
         if (measured["error"] or 0) <= tolerance:
             return scores.select("artist_id", "collaborators", F.col("plain").alias("score"))

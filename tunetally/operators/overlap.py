@@ -1,18 +1,33 @@
-"""Artists whose audiences overlap. An artist's audience is the set of accounts that shared it."""
+"""Artists whose audiences overlap. An artist's audience is the set of accounts that shared it.
 
-from pyspark.sql import Column, DataFrame
+An account's width is its number of artists. Pairing up the artists of a radio station would cost the square of
+that, so neither job here does.
+"""
+
+import math
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunetally.operators.joins import TILE_SIZE, lookup, pairs_in_groups
 from tunetally.operators.ranking import top_per_group
-from tunetally.sources.workspace import materialize
+from tunetally.sources.workspace import materialize, send_library
 
-# The most accounts that are treated as hubs. The work for them grows as 3 to this power.
-_MAX_HUBS = 12
+# A task compares this many sets of wide accounts with this many artists, in matrices of this many cells.
+_SETS_PER_TASK = 16_384
+_CELLS_PER_STEP = 2**22
+_PARTNERS = pa.schema({"kind": pa.string(), "other_artist": pa.string(), "common": pa.int64()})
 
 # Theta sketches are exact up to 2^12 accounts, and beyond that put a similarity within about 0.01.
 _THETA_BITS = 12
 _THETA_MARGIN = 0.03
+_ROUNDING = 1e-9
+
+# An audience's parity bitmap has this many words of 64 bits.
+_BITMAP_WORDS = 8
 
 
 def audiences(shares: DataFrame) -> DataFrame:
@@ -23,66 +38,108 @@ def audiences(shares: DataFrame) -> DataFrame:
 def co_shared(members: DataFrame, k: int = 5, min_common: int = 2, hub_size: int = TILE_SIZE) -> DataFrame:
     """For each artist in the audiences, the ``k`` others with the most accounts in common. Exact.
 
-    An account that shares nearly everything would pair up all artists. So the widest accounts with more
-    than ``hub_size`` artists, the hubs, make no pairs: each artist gets a bit mask of its hubs instead,
-    and a pair's common hubs are counted from the masks. Partners that an artist has through hubs alone
-    are found per mask, not per artist.
+    An account is wide if it has more artists than ``hub_size`` and than the root of their number. However many
+    such accounts there are, they make no pairs. Each artist carries the set of its wide accounts instead, from
+    which a pair's common ones are counted. Only an artist whose list could still gain from wide accounts alone
+    looks for such partners, and artists with equal sets do so once between them.
     """
-    widths = members.groupBy("user_id").count().where(F.col("count") > hub_size)
-    hubs = [row.user_id for row in widths.orderBy(F.desc("count"), "user_id").take(_MAX_HUBS)]
-    hub_bit = F.coalesce(*(F.when(F.col("user_id") == hub, 1 << bit) for bit, hub in enumerate(hubs)), F.lit(0))
+    max_width = max(hub_size, math.isqrt(members.select("artist").distinct().count()))
+    wide = _widths(members).where(F.col("width") > max_width)
+    marked = materialize(lookup(members, wide, "user_id", "left"))
+    hubs = F.sort_array(F.collect_list(F.when(F.col("width").isNotNull(), F.col("user_id"))))
     artists = materialize(
-        members.groupBy("artist")
-        .agg(F.count("*").alias("audience"), F.bit_or(hub_bit).alias("hubs"))
+        marked.groupBy("artist")
+        .agg(F.count("*").alias("audience"), hubs.alias("hubs"))
         .where(F.col("audience") >= min_common)
     )
 
-    ordinary = members.where(hub_bit == 0).join(artists, "artist", "left_semi")
-    pairs = pairs_in_groups(ordinary, "user_id", "artist")
-    if len(hubs) >= min_common:
-        both_kinds = pairs.union(_pairs_through_hubs(artists, len(hubs), k, min_common).withColumn("groups", F.lit(0)))
-        pairs = both_kinds.groupBy("first", "second").agg(F.max("groups").alias("groups"))
-
-    common = F.col("groups") + F.bit_count(F.col("first_hubs").bitwiseAND(F.col("second_hubs")))
-    described = _with_both_artists(pairs.where(F.col("groups") + len(hubs) >= min_common), artists)
-    partners = described.where(common >= min_common).select(
-        _both_ways(),
-        common.alias("common_accounts"),
-        (common / (F.col("first_audience") + F.col("second_audience") - common)).alias("jaccard"),
-    )
-    best = top_per_group(partners, ["artist"], k, score="common_accounts", name="other_artist")
+    def scored_both_ways(pairs: DataFrame) -> DataFrame:
+        common = F.col("groups") + F.size(F.array_intersect("first_hubs", "second_hubs"))
+        jaccard = common / (F.col("first_audience") + F.col("second_audience") - common)
+        scored = _with_both_artists(pairs, artists).withColumns({"common_accounts": common, "jaccard": jaccard})
+        return scored.where(F.col("common_accounts") >= min_common).select(_both_ways(), "common_accounts", "jaccard")
+
+    def ranked(partners: DataFrame) -> DataFrame:
+        return top_per_group(partners, ["artist"], k, score="common_accounts", name="other_artist")
+
+    ordinary = marked.where(F.col("width").isNull()).join(artists, "artist", "left_semi")
+    found = materialize(ranked(scored_both_ways(pairs_in_groups(ordinary, "user_id", "artist"))))
+    last_places = found.where(F.col("rank") == k).select("artist", "common_accounts")
+    can_gain = F.size("hubs") >= F.coalesce("common_accounts", F.lit(max(min_common, 1)))
+    asking = artists.join(last_places, "artist", "left").where(can_gain)
+    further = _pairs_through_hubs(asking, artists, k, max(min_common, 1)).withColumn("groups", F.lit(0))
+    # A pair that was found both ways has its full count from the first.
+    both = found.drop("rank").union(scored_both_ways(further)).groupBy("artist", "other_artist")
+    best = ranked(both.agg(F.max("common_accounts").alias("common_accounts"), F.max("jaccard").alias("jaccard")))
     return best.select("artist", "rank", "other_artist", "common_accounts", "jaccard")
 
 
-def similar_audiences(members: DataFrame, threshold: float = 0.3, min_accounts: int = 5, bands: int = 64) -> DataFrame:
-    """Nearly all pairs of artists whose audiences have a Jaccard similarity of at least ``threshold``.
+def similar_audiences(members: DataFrame, threshold: float = 0.3, min_accounts: int = 5) -> DataFrame:
+    """The pairs of artists whose audiences have a Jaccard similarity of at least ``threshold``.
 
-    Candidates come from locality-sensitive hashing. In each band, an artist is filed under the accounts
-    with the least and the greatest hash. These are two different accounts, so one account that shares
-    everybody fills no bucket. With the defaults, a pair right at the threshold is found 99 times in 100.
-    Candidates are then measured with sketches of bounded size; pairs just under the threshold may appear.
+    No such pair escapes ``similarity_candidates``. Candidates are then measured with sketches of bounded size, so
+    for audiences beyond some thousands the similarity is an estimate. Pairs just under the threshold may appear.
     """
-    hashes = [F.xxhash64(F.lit(band), "user_id") for band in range(bands)]
-    artists = materialize(
-        members.groupBy("artist")
-        .agg(
-            F.count("*").alias("accounts"),
-            F.array(*(F.xxhash64(F.min(value), F.max(value)) for value in hashes)).alias("buckets"),
-            F.theta_sketch_agg("user_id", _THETA_BITS).alias("sketch"),
-        )
-        .where(F.col("accounts") >= min_accounts)
-    )
-    candidates = pairs_in_groups(artists.select("artist", F.explode("buckets").alias("bucket")), "bucket", "artist")
+    sketches = members.groupBy("artist").agg(F.theta_sketch_agg("user_id", _THETA_BITS).alias("sketch"))
     common = F.theta_sketch_estimate(F.theta_intersection("first_sketch", "second_sketch"))
     either = F.theta_sketch_estimate(F.theta_union("first_sketch", "second_sketch", _THETA_BITS))
     return (
-        _with_both_artists(candidates, artists.select("artist", "sketch"))
+        _with_both_artists(similarity_candidates(members, threshold, min_accounts), materialize(sketches))
         .select("first", "second", common / either)
         .toDF("artist_a", "artist_b", "similarity")
         .where(F.col("similarity") >= threshold - _THETA_MARGIN)
     )
 
 
+def similarity_candidates(members: DataFrame, threshold: float = 0.3, min_accounts: int = 5) -> DataFrame:
+    """``first`` and ``second`` of every pair that could reach ``threshold``, by prefix, size and bitmap filters.
+
+    Accounts are taken narrowest first. Two artists have nothing in common before their first common account, so
+    it must come early enough in both audiences to leave the overlap that they need. Wide accounts come last, and
+    pair up only artists that have little else. See Xiao et al., "Efficient Similarity Joins" (2008).
+    Such pairs are weeded out inside the join: audiences differ in at least as many accounts as their bitmaps do.
+    """
+    accounts = materialize(lookup(members, _widths(members), "user_id"))
+    # An artist has few distinct widths however large its audience is, so this window is small.
+    levels = Window.partitionBy("artist").orderBy(F.desc("width"))
+    places = accounts.groupBy("artist", "width").count().select(
+        "artist",
+        "width",
+        F.sum("count").over(levels).alias("left"),
+        F.sum("count").over(levels.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("size"),
+    )
+    size, left, slack = F.col("size"), F.col("left"), threshold - _ROUNDING
+    early = places.where((size >= min_accounts) & (F.col("width") > 1) & (left >= slack * size))
+    bit = F.pmod(F.xxhash64("user_id"), F.lit(64 * _BITMAP_WORDS)).cast("int")
+    flag = F.call_function("shiftleft", F.lit(1).cast("long"), bit % 64)
+    words = (F.bit_xor(F.when(F.floor(bit / 64) == word, flag).otherwise(0)) for word in range(_BITMAP_WORDS))
+    bitmaps = members.groupBy("artist").agg(F.array(*words).alias("bitmap"))
+    prefixes = materialize(lookup(accounts, early.join(bitmaps, "artist"), ["artist", "width"]))
+
+    # The smaller artist of a pair needs more of its audience, so it is filed under fewer accounts. The artists
+    # filed under one account are spread over tiles, and the larger ones visit each tile.
+    filed = prefixes.where(left >= 2 * slack / (1 + slack) * size)
+    tiles = filed.groupBy("user_id").agg(F.ceil(F.count("*") / TILE_SIZE).alias("tiles"))
+    smaller = lookup(filed, tiles, "user_id").select(
+        "user_id",
+        F.pmod(F.xxhash64("artist"), "tiles").alias("tile"),
+        F.struct("artist", size, left, "bitmap").alias("other"),
+    )
+    larger = lookup(prefixes, tiles, "user_id").withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+    other = F.col("other")
+    is_smaller = (other["size"] < size) | (other["size"] == size) & (other["artist"] < F.col("artist"))
+    differences = sum(F.bit_count(F.col("bitmap")[n].bitwiseXOR(other["bitmap"][n])) for n in range(_BITMAP_WORDS))
+    most_common = F.least(left, other["left"], (size + other["size"] - differences) / 2)
+    can_reach = most_common >= slack / (1 + slack) * (size + other["size"])
+    pairs = larger.join(smaller, ["user_id", "tile"]).where(is_smaller & can_reach)
+    names = F.col("artist"), other["artist"]
+    return pairs.select(F.least(*names).alias("first"), F.greatest(*names).alias("second")).distinct()
+
+
+def _widths(members: DataFrame) -> DataFrame:
+    return members.groupBy("user_id").agg(F.count("*").alias("width"))
+
+
 def _with_both_artists(pairs: DataFrame, artists: DataFrame) -> DataFrame:
     """Add the artists' other columns to each pair, prefixed with ``first_`` and ``second_``."""
     for side in ("first", "second"):
@@ -98,30 +155,57 @@ def _both_ways() -> Column:
     return F.inline(F.array(way("first", "second"), way("second", "first")))
 
 
-def _pairs_through_hubs(artists: DataFrame, hub_count: int, k: int, min_common: int) -> DataFrame:
-    """Each artist with its best ``k`` partners if only hubs counted; nobody else can place through hubs alone.
+def _pairs_through_hubs(asking: DataFrame, artists: DataFrame, k: int, min_common: int) -> DataFrame:
+    """Each asking artist as ``first`` with its best ``k`` or ``k + 1`` partners if only wide accounts counted.
 
-    For every set of hubs, the first ``k + 1`` names that have all of them stand for the rest: one more
-    than needed, as an artist may be among its own.
+    Nobody else can place through those alone. Artists with equal sets are of one kind, and the first ``k + 1``
+    names of a kind stand for the rest: one more than needed, as an artist may be among its own.
     """
-    subsets = F.filter(
-        F.sequence(F.lit(1), F.lit(2**hub_count - 1)),
-        lambda subset: (subset.bitwiseAND(F.col("hubs")) == subset) & (F.bit_count(subset) >= min_common),
-    )
-
-    def first_names(rows: DataFrame, group: str) -> DataFrame:
-        return top_per_group(rows, [group], k + 1, score="common", name="other_artist").drop("rank")
-
-    named = artists.select("hubs", F.col("artist").alias("other_artist"), F.bit_count("hubs").alias("common"))
-    in_subsets = first_names(named, "hubs").select("other_artist", F.explode(subsets).alias("subset"))
-    per_subset = first_names(in_subsets.withColumn("common", F.bit_count("subset")), "subset")
-    per_mask = (
-        artists.select("hubs")
-        .distinct()
-        .withColumn("subset", F.explode(subsets))
-        .join(per_subset, "subset")
-        .groupBy("hubs", "other_artist")
-        .agg(F.max("common").alias("common"))
-    )
-    partners = lookup(artists, first_names(per_mask, "hubs"), "hubs").where(F.col("artist") != F.col("other_artist"))
-    return partners.select(F.least("artist", "other_artist"), F.greatest("artist", "other_artist"))
+    kind = F.sha2(F.col("hubs").cast("string"), 256).alias("kind")
+    kinds = materialize(asking.select(kind, "hubs").distinct())
+    named = artists.select(kind, "hubs", F.col("artist").alias("other_artist"), F.size("hubs").alias("common"))
+    stand_ins = top_per_group(named.where(F.col("common") >= min_common), ["kind"], k + 1, "common", "other_artist")
+    stand_ins = materialize(stand_ins.select("other_artist", "hubs"))
+    rows, columns = (max(math.ceil(side.count() / _SETS_PER_TASK), 1) for side in (kinds, stand_ins))
+
+    def tiled(side: DataFrame, own: str, own_tiles: int, other: str, other_tiles: int):
+        placed = side.withColumn(own, F.pmod(F.xxhash64(side.columns[0]), F.lit(own_tiles)).cast("int"))
+        copied = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_tiles - 1))))
+        return copied.groupBy("row", "column")
+
+    def best_in_tile(own_kinds: pa.Table, others: pa.Table) -> pa.Table:
+        return _most_hubs_in_common(own_kinds, others.sort_by("other_artist"), k + 1, min_common)
+
+    send_library(artists.sparkSession)
+    tiles = tiled(kinds, "row", rows, "column", columns).cogroup(tiled(stand_ins, "column", columns, "row", rows))
+    partners = tiles.applyInArrow(best_in_tile, "kind string, other_artist string, common long")
+    best = top_per_group(partners, ["kind"], k + 1, score="common", name="other_artist")
+    pairs = lookup(asking.select("artist", kind), best, "kind").where(F.col("artist") != F.col("other_artist"))
+    return pairs.select("artist", "other_artist").toDF("first", "second")
+
+
+def _most_hubs_in_common(kinds: pa.Table, others: pa.Table, k: int, min_common: int) -> pa.Table:
+    """Each kind's best ``k`` among artists that are sorted by name. Overlaps are a product of incidence matrices."""
+    found = [_PARTNERS.empty_table()]
+    if not len(others):
+        return found[0]
+    theirs, step = others["hubs"].combine_chunks(), max(_CELLS_PER_STEP // max(len(others), 2048), 1)
+    for start in range(0, len(kinds), step):
+        some = kinds.slice(start, step)
+        ours = some["hubs"].combine_chunks()
+        accounts, common = ours.flatten().unique(), np.zeros((len(some), len(others)))
+        for first in range(0, len(accounts), step):
+            common += _incidence(ours, accounts.slice(first, step)) @ _incidence(theirs, accounts.slice(first, step)).T
+        count = min(k, len(others))
+        other = np.argpartition(np.arange(len(others)) - len(others) * common, count - 1, axis=1)[:, :count].ravel()
+        own = np.repeat(np.arange(len(some)), count)
+        best = [some["kind"].take(own), others["other_artist"].take(other), common[own, other]]
+        found.append(pa.table(best, _PARTNERS.names).filter(best[2] >= min_common).cast(_PARTNERS))
+    return pa.concat_tables(found)
+
+
+def _incidence(sets: pa.ListArray, accounts: pa.Array) -> np.ndarray:
+    """A row for each set and a column for each of the accounts, with 1 where the set has the account."""
+    matrix = np.zeros((len(sets), len(accounts) + 1), np.float32)
+    matrix[sets.value_parent_indices(), pc.index_in(sets.flatten(), accounts).fill_null(len(accounts))] = 1
+    return matrix[:, :-1]
