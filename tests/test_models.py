@@ -10,6 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import NOON, assert_rows, at, frame, rows, run_sql, shares_of
+from tunetally.models import hourly as hourly_models
+from tunetally.models.automation import classify_accounts
 from tunetally.models.hourly import Split, forecast_totals, predict_chart
 from tunetally.models.promotion import detect_promotion
 from tunetally.models.recommendations import recommend
@@ -78,6 +80,20 @@ def test_hourly_predictions_do_not_see_the_future(stored, job):
     assert up_to_horizon(stored.where(F.col("created_at") < horizon)) == pytest.approx(up_to_horizon(stored), abs=1e-7)
 
 
+def test_the_forecast_learns_from_every_hour_of_a_long_history(spark, monkeypatch):
+    hours, fit = [], hourly_models.LinearRegression.fit
+
+    def counting(regression, training):
+        hours.append(training.select("hour").distinct().count())
+        return fit(regression, training)
+
+    monkeypatch.setattr(hourly_models.LinearRegression, "fit", counting)
+    month = [("Ada", second - 3600 * hour) for hour in range(1, 721) for second in range(1 + hour % 3)]
+    forecast_totals(shares_of(spark, *month), Split(NOON))
+    # The first hour has no past to be predicted from.
+    assert hours == [719]
+
+
 def test_without_anything_to_learn_from_the_baseline_stands_in(spark):
     shares, split = shares_of(spark, ("Ada", -1), ("Ada", -2), ("Bo", 5)), Split(NOON, test_hours=2)
     assert_rows(forecast_totals(shares, split).predictions, [("Ada", at(0), 0, 2.0), ("Ada", at(3600), 0, 0.0)])
@@ -156,6 +172,31 @@ def test_planted_bots_and_rings_are_found_and_lose_their_places(spark):
 
     found = detect_promotion(shares, k=3)
     reasons = dict(rows(found.accounts.select("user_id", "reasons")))
-    assert reasons == {**dict.fromkeys((1, 2), ["volume", "repetition"]), **dict.fromkeys(ring, ["lockstep"])}
+    alone = {1: ["volume", "repetition"], 2: ["volume", "repetition", "steadiness"]}
+    assert reasons == alone | dict.fromkeys(ring, ["lockstep", "steadiness"])
     places = {artist: ranks for artist, *ranks in rows(found.leaderboard.select("artist", "rank", "raw_rank"))}
     assert [places[name] for name in ("Viral", "Ringed", "Pushed")] == [[1, 1], [None, 2], [None, 3]]
+
+
+@pytest.mark.parametrize("ids", [range(1000), random.Random(0).sample(range(1000), 1000)], ids=["middle", "permuted"])
+def test_a_ring_is_found_among_bystanders_whatever_its_ids(spark, ids):
+    """Made-up traffic: twenty accounts miss some turns, and ten listeners share each track at the same time."""
+    chance, ring, posts = random.Random(2), range(490, 510), []
+    listeners = [account for account in range(1000) if account not in ring]
+    for turn, second in enumerate(chance.sample(range(86_400), 20)):
+        present = [*(account for account in ring if chance.random() < 0.8), *chance.sample(listeners, 10)]
+        posts += [(account, f"pushed {turn}", second + chance.randrange(90)) for account in present]
+    posts += [(account, f"track {chance.randrange(300)}", chance.randrange(86_400)) for account in [*range(1000)] * 6]
+    records = [(n, ids[account], None, track, "Ada", at(second)) for n, (account, track, second) in enumerate(posts)]
+    flagged = detect_promotion(frame(spark, records, ACCOUNT_SHARES)).accounts
+    in_step = flagged.where(F.array_contains("reasons", "lockstep")).select("user_id")
+    assert_rows(in_step, [(ids[account],) for account in ring])
+
+
+def test_automated_accounts_are_recognised_on_held_out_verdicts(spark, data_root):
+    """Only the largest sample holds out enough verdicts, some hundreds, to measure accuracy."""
+    tables = Tables(spark, data_root / "sf0.1")
+    result = classify_accounts(account_shares(tables.campaign_posts, tables.track_catalog), tables.account_labels)
+    judged = rows(result.predictions.where("held_out").select("probability", "automated").dropna())
+    accuracy = np.mean([(probability >= 0.5) == automated for probability, automated in judged])
+    assert accuracy > 0.93 and rows(result.report)[0][1] == pytest.approx(accuracy)

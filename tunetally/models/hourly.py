@@ -30,10 +30,13 @@ _RIDGE = 0.001
 
 @dataclass(frozen=True)
 class Split:
-    """Models learn from the ``training_hours`` before ``cut_off`` and predict the ``test_hours`` from it on."""
+    """Models learn from the hours before ``cut_off`` and predict the ``test_hours`` from it on.
+
+    All earlier hours give examples, unless ``training_hours`` limits them to the latest so many.
+    """
 
     cut_off: datetime
-    training_hours: int = 7 * 24
+    training_hours: int | None = None
     test_hours: int = 12
 
     @property
@@ -111,9 +114,10 @@ def predict_chart(shares: DataFrame, split: Split, k: int = CHART_LENGTH) -> Eva
 
 
 def _hourly(shares: DataFrame, split: Split) -> DataFrame:
-    """Totals per artist and hour. All that is too old to matter by the hour is summed into one hour."""
-    oldest = split.first_test_hour - split.training_hours - _DETAILED_HOURS - 1
-    hour = F.greatest(period_number("created_at", HOUR), F.lit(oldest))
+    """Totals per artist and hour. Hours that no example sees one by one, if there are any, are summed into one."""
+    hour = period_number("created_at", HOUR)
+    if split.training_hours is not None:
+        hour = F.greatest(hour, F.lit(split.first_test_hour - split.training_hours - _DETAILED_HOURS - 1))
     return materialize(artist_totals(shares.where(hour < split.first_test_hour + split.test_hours), hour.alias("hour")))
 
 
@@ -121,20 +125,23 @@ def _activity(hourly: DataFrame, split: Split) -> DataFrame:
     """A row for each artist and each hour from its first: the ``actual`` total, and for each lookback the
     ``level`` that the artist's part of the traffic back then would make of last hour's traffic.
 
-    Levels use earlier hours only, and are null in an artist's first hour. The split bounds the number of
-    hours, and with it the rows of an artist and the size of the traffic table.
+    Levels use earlier hours only, and are null in an artist's first hour. The rows of an artist and the
+    traffic table grow with the hours covered, under 9,000 a year, and not with the number of shares.
     """
     last_hour = split.first_test_hour + split.test_hours - 1
 
     def with_lookbacks(totals: DataFrame) -> DataFrame:
-        series = totals.groupBy("artist").agg(
-            F.min("hour").alias("first_hour"),
-            F.map_from_entries(F.collect_list(F.struct("hour", "total_count"))).alias("by_hour"),
-        )
-        dense = series.withColumn("hour", F.explode(F.sequence("first_hour", F.lit(last_hour)))).select(
-            "artist", "first_hour", "hour", F.coalesce(F.col("by_hour")[F.col("hour")], F.lit(0)).alias("actual")
-        )
         in_order = Window.partitionBy("artist").orderBy("hour")
+        # Each total brings the silent hours that follow it.
+        spans = totals.select(
+            "artist",
+            "total_count",
+            F.first("hour").over(in_order).alias("first_hour"),
+            F.sequence("hour", F.lead("hour", 1, last_hour + 1).over(in_order) - 1).alias("hours"),
+        )
+        hours = spans.select("*", F.posexplode("hours").alias("silence", "hour"))
+        actual = F.when(F.col("silence") == 0, F.col("total_count")).otherwise(0)
+        dense = hours.select("artist", "first_hour", "hour", actual.alias("actual"))
         return dense.withColumns(
             {name: F.sum("actual").over(in_order.rangeBetween(*span)) for name, span in _LOOKBACKS.items()}
         )
@@ -153,7 +160,9 @@ def _divide(examples: DataFrame, split: Split) -> tuple[DataFrame, DataFrame]:
     """The training rows, with their features as a vector, and the test rows."""
     rows = examples.where(F.forall("features", lambda feature: feature.isNotNull()))
     first_test = split.first_test_hour
-    training = rows.where(F.col("hour").between(first_test - split.training_hours, first_test - 1))
+    training = rows.where(F.col("hour") < first_test)
+    if split.training_hours is not None:
+        training = training.where(F.col("hour") >= first_test - split.training_hours)
     return training.withColumn("features", array_to_vector("features")), rows.where(F.col("hour") >= first_test)
 
 

@@ -7,17 +7,28 @@ Everything here takes the rows of ``shares.account_shares``.
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tunetally.functions.times import MINUTE, period_number
+from tunetally.functions.times import DAY, MINUTE, period_number
 from tunetally.operators.joins import lookup
 from tunetally.operators.ranking import standings_of_leaders
 from tunetally.settings import CHART_LENGTH
 from tunetally.sources.workspace import materialize
 
-# volume: posts. repetition: posts per track. lockstep: times an account moved together with one other.
-SIGNALS = ("volume", "repetition", "lockstep")
+# volume: posts. repetition: posts per track. lockstep: times an account moved together with one group of others.
+# steadiness: posts that came after the same pause as the one before. Each is at least 1.
+SIGNALS = ("volume", "repetition", "lockstep", "steadiness")
+
+# Accounts that post one track within one slot of this length have met.
+SLOT_SECONDS = 5 * MINUTE
+
+# With this many bands, an account that has a quarter of its visits in common with each of three others is missed
+# less than once in a hundred times.
+_BANDS = 32
+
+# Two pauses are the same if they differ by at most this part.
+_PAUSE_TOLERANCE = 0.1
 
 # Tukey's outer fence lies this many interquartile ranges above the third quartile, here on the log scale.
 _FENCE = 3.0
@@ -35,20 +46,29 @@ class Promotion:
     leaderboard: DataFrame
 
 
-def detect_promotion(shares: DataFrame, k: int = CHART_LENGTH, slot_seconds: int = MINUTE) -> Promotion:
+def detect_promotion(shares: DataFrame, k: int = CHART_LENGTH, slot_seconds: int = SLOT_SECONDS) -> Promotion:
     """Flag unusual accounts with their ``reasons``, and rank the artists with and without them."""
-    is_original = F.col("parent_id").isNull().alias("is_original")
-    described = shares.select("post_id", "user_id", "track_id", "artist", "created_at", is_original)
-    posts = materialize(described.dropDuplicates(["post_id"]))
+    posts = distinct_posts(shares)
     signals = materialize(account_signals(posts, slot_seconds))
     limits = learn_limits(signals)
-    reasons = F.array_compact(F.array(*(F.when(F.col(name) > limit, name) for name, limit in limits.items())))
-    flagged = signals.withColumn("reasons", reasons).where(F.size("reasons") > 0)
+    flagged = signals.withColumn("reasons", signals_beyond(limits)).where(F.size("reasons") > 0)
     return Promotion(limits, flagged, _compare_rankings(posts, flagged, k))
 
 
-def account_signals(posts: DataFrame, slot_seconds: int) -> DataFrame:
-    """The ``SIGNALS`` of each account."""
+def distinct_posts(shares: DataFrame) -> DataFrame:
+    """Each sharing post once, stored, with whether it ``is_original``."""
+    is_original = F.col("parent_id").isNull().alias("is_original")
+    described = shares.select("post_id", "user_id", "track_id", "artist", "created_at", is_original)
+    return materialize(described.dropDuplicates(["post_id"]))
+
+
+def signals_beyond(limits: dict[str, float]) -> Column:
+    """The names of an account's signals that exceed their limits."""
+    return F.array_compact(F.array(*(F.when(F.col(name) > limit, name) for name, limit in limits.items())))
+
+
+def account_signals(posts: DataFrame, slot_seconds: int = SLOT_SECONDS) -> DataFrame:
+    """The ``SIGNALS`` of each account in ``distinct_posts``."""
     # Adding one to both counts keeps a few posts of one track from looking like a habit.
     repetition = (F.sum("count") + 1) / (F.count("*") + 1)
     habits = (
@@ -57,7 +77,10 @@ def account_signals(posts: DataFrame, slot_seconds: int) -> DataFrame:
         .groupBy("user_id")
         .agg(F.sum("count").alias("volume"), repetition.alias("repetition"))
     )
-    return habits.join(_lockstep(posts, slot_seconds), "user_id", "left").fillna({"lockstep": 1})
+    # Reposts follow others by nature, so their timing says nothing.
+    originals = posts.where("is_original")
+    timing = _steadiness(originals).join(_lockstep(originals, slot_seconds), "user_id", "full")
+    return habits.join(timing, "user_id", "left").fillna({"lockstep": 1, "steadiness": 1})
 
 
 def learn_limits(signals: DataFrame) -> dict[str, float]:
@@ -71,38 +94,51 @@ def learn_limits(signals: DataFrame) -> dict[str, float]:
 
 
 def _lockstep(posts: DataFrame, slot_seconds: int) -> DataFrame:
-    """How often an account posted a track in the same slot as one particular other account.
+    """How often an account posted a track in the same slot as most of one particular group.
 
-    The accounts in a slot are not paired with each other, only with two anchors: the smallest and the
-    greatest id. A ring keeps meeting at the same anchors. Reposts are left out, as they follow each other
-    by nature, and so are meetings that make up less than a third of either account's posting: a busy
-    account runs into everybody.
+    A visit is a track and a slot. Groups come from MinHash: in each band, an account joins those whose visits have
+    the same least and greatest hash, which takes two visits in common and is likelier the more there are. A group
+    is then verified as a whole, by the visits that at least half of its members and two of them made. No accounts
+    are paired, so the work grows in proportion to the visits, and neither bystanders nor ids have any effect.
     """
-    slot = ["track_id", "slot"]
-    visits = materialize(
-        posts.where("is_original")
-        .select("user_id", "track_id", period_number("created_at", slot_seconds).alias("slot"))
-        .distinct()
+    visit = F.xxhash64("track_id", period_number("created_at", slot_seconds)).alias("visit")
+    visits = materialize(posts.select("user_id", visit).distinct())
+    hashes = [F.xxhash64(F.lit(band), "visit") for band in range(_BANDS)]
+    bands = F.array(*(F.xxhash64(F.min(value), F.max(value)) for value in hashes))
+    accounts = visits.groupBy("user_id").agg(F.count("*").alias("own_visits"), bands.alias("bands"))
+    joined = materialize(
+        accounts.where(F.col("own_visits") > 2).select("user_id", "own_visits", F.explode("bands").alias("group"))
     )
-    anchors = visits.groupBy(*slot).agg(F.array(F.min("user_id"), F.max("user_id")).alias("anchors"))
-    shared = lookup(visits, anchors.where(F.col("anchors")[0] != F.col("anchors")[1]), slot)
-    meetings = (
-        shared.select("user_id", F.explode(F.array_remove("anchors", F.col("user_id"))).alias("anchor"))
-        .groupBy("user_id", "anchor")
-        .agg(F.count("*").alias("meetings"))
-        .where(F.col("meetings") > 1)
-    )
-    activity = visits.groupBy("user_id").count()
-    with_own = lookup(meetings, activity.toDF("user_id", "own_visits"), "user_id")
-    with_both = lookup(with_own, activity.toDF("anchor", "anchor_visits"), "anchor")
+    sizes = joined.groupBy("group").agg(F.count("*").alias("members")).where(F.col("members") > 1)
+    attended = materialize(lookup(visits, lookup(joined, sizes, "group"), "user_id"))
+    turnout = attended.groupBy("group", "visit").agg(F.count("*").alias("present"), F.max("members").alias("members"))
+    turns = turnout.where(F.col("present") >= F.greatest(F.col("members") / 2, F.lit(2))).select("group", "visit")
     return (
-        with_both.where(3 * F.col("meetings") >= F.greatest("own_visits", "anchor_visits"))
-        .select(F.explode(F.array("user_id", "anchor")).alias("user_id"), "meetings")
+        lookup(attended, turns, ["group", "visit"])
+        .groupBy("user_id", "own_visits", "group")
+        .count()
+        .where(_is_habit(F.col("count"), F.col("own_visits")))
         .groupBy("user_id")
-        .agg(F.max("meetings").alias("lockstep"))
+        .agg(F.max("count").alias("lockstep"))
     )
 
 
+def _steadiness(posts: DataFrame) -> DataFrame:
+    """Pauses are measured between an account's distinct seconds within a day, which bounds what a task sorts."""
+    seconds = posts.select("user_id", F.unix_seconds("created_at").alias("second")).distinct()
+    in_day = Window.partitionBy("user_id", F.floor(F.col("second") / DAY)).orderBy("second")
+    previous, earlier = (F.lag("second", steps).over(in_day) for steps in (1, 2))
+    pause = F.col("second") - previous
+    paced = seconds.withColumn("is_steady", F.abs(pause - (previous - earlier)) <= _PAUSE_TOLERANCE * pause)
+    counts = paced.groupBy("user_id").agg(F.count_if("is_steady").alias("steadiness"), F.count("*").alias("all"))
+    return counts.where(_is_habit(F.col("steadiness"), F.col("all"))).drop("all")
+
+
+def _is_habit(times: Column, occasions: Column) -> Column:
+    """Twice may be chance, and so may less than a fifth of the time: a busy account runs into everything."""
+    return (times > 2) & (5 * times >= occasions)
+
+
 def _compare_rankings(posts: DataFrame, flagged: DataFrame, k: int) -> DataFrame:
     """The artists in the top ``k`` with or without the flagged accounts, counted in seconds like the store."""
     marked = posts.join(flagged.select("user_id", F.lit(True).alias("flagged")), "user_id", "left")

@@ -5,6 +5,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tunetally.models.automation import classify_accounts
 from tunetally.models.evaluation import Evaluated
 from tunetally.models.hourly import Split, forecast_totals, predict_chart
 from tunetally.models.promotion import detect_promotion
@@ -36,10 +37,17 @@ def forecast_artist_hours(
 
 
 def predict_chart_entries(
-    spark: SparkSession, data_dir: str, output: str | None = None, cut_off: datetime = HOURLY_CUT_OFF
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    cut_off: datetime = HOURLY_CUT_OFF,
+    training_hours: int | None = None,
 ) -> DataFrame:
-    """Learn an artist's chance of making the next hour's top 20, and test it on the hours from the cut-off."""
-    result = predict_chart(Tables(spark, data_dir).stored_shares, Split(cut_off))
+    """Learn an artist's chance of making the next hour's top 20, and test it on the hours from the cut-off.
+
+    The classifier learns from all earlier hours, or from the latest ``training_hours`` of them.
+    """
+    result = predict_chart(Tables(spark, data_dir).stored_shares, Split(cut_off, training_hours))
     return _reported(result, output_folder(spark, output))
 
 
@@ -64,3 +72,10 @@ def detect_coordinated_sharing(spark: SparkSession, data_dir: str, output: str |
     publish(found.accounts, f"{folder}/flagged_accounts")
     _log.info("Accounts beyond %s are saved in %s/flagged_accounts", found.limits, folder)
     return found.leaderboard
+
+
+def classify_automated_accounts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Learn from moderators' verdicts how likely each of the campaign's accounts is to be automated."""
+    tables = Tables(spark, data_dir)
+    result = classify_accounts(account_shares(tables.campaign_posts, tables.track_catalog), tables.account_labels)
+    return _reported(result, output_folder(spark, output))
