@@ -56,8 +56,11 @@ def test_suffixes_are_ranked_as_by_plain_sorting(pieces, length, shallow_depth,
     assert ranks.tolist() == [bisect.bisect_left(ordered, prefix) for prefix in prefixes]
 
 
-@pytest.mark.parametrize("length, bucket_bytes", [(50, 2**24), (50, 20_000), (12, 100_000), (13, 2**24), (201, 50_000)])
-def test_removal_matches_brute_force(spark, length, bucket_bytes):
+@pytest.mark.parametrize(
+    "length, bucket_bytes, max_fan_out",
+    [(50, 2**24, 1024), (50, 20_000, 1024), (50, 20_000, 3), (12, 100_000, 8), (13, 2**24, 1024), (201, 50_000, 1024)],
+)
+def test_removal_matches_brute_force(spark, length, bucket_bytes, max_fan_out):
     chance = random.Random(length)
     passage, footer = prose(chance, 80), "é" * 7 + prose(chance, 12)
     texts = [*ODD_TEXTS, passage, passage, passage[:length], passage[: length - 1], prose(chance, 30_000) + passage]
@@ -66,7 +69,7 @@ def test_removal_matches_brute_force(spark, length, bucket_bytes):
     texts += [unit * count for unit in ("a", "ab", "東京 ", "abcdefg") for count in (30, 700, 90)]
     texts += ["a" * 300 + "b" + "a" * 60, prose(chance, 40) * 3]
     ids = chance.sample(range(-(2**40), 2**40), len(texts))
-    result = remove_repeats(documents(spark, texts, ids), length, bucket_bytes)
+    result = remove_repeats(documents(spark, texts, ids), length, bucket_bytes, max_fan_out)
     assert cuts(result) == brute_force(dict(zip(ids, texts)), length)
 
 

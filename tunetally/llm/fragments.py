@@ -39,8 +39,10 @@ class Fragmenter:
         self.whole, self.half = self._anchor_column + 1, self._anchor_column // 2 + 1
         self._bytes_before = np.tri(self.width + 1, self.width, -1, np.uint8) * np.uint8(255)
 
-    def cut(self, doc_ids: np.ndarray, data: np.ndarray, offsets: np.ndarray) -> Iterator[np.ndarray]:
-        """The fragments of a batch of documents, a few thousand at a time."""
+    def cut(
+        self, doc_ids: np.ndarray, data: np.ndarray, offsets: np.ndarray, part: int = 0, parts: int = 1
+    ) -> Iterator[np.ndarray]:
+        """The fragments of a batch of documents, a few thousand at a time, for one of ``parts`` of all anchors."""
         sizes = np.diff(offsets)
         windows = np.maximum(sizes - self.window + 1, 0)
         owners = np.column_stack([np.arange(len(sizes)), np.full(len(sizes), -1)]).astype(np.int32)
@@ -50,8 +52,8 @@ class Fragmenter:
             hashes = hash_rows(sliding_window_view(data[step.start : step.stop + self.window - 1], ANCHOR_BYTES))
             least = sliding_min(hashes & ~_POSITION_BITS | np.arange(len(hashes), dtype=np.uint64), self.whole)
             starts, counts = runs(least, owners[step])
-            is_inside = owners[step][starts] >= 0
-            starts, counts = starts[is_inside], counts[is_inside]
+            is_wanted = (owners[step][starts] >= 0) & (least[starts] // (_POSITION_BITS + 1) % parts == part)
+            starts, counts = starts[is_wanted], counts[is_wanted]
             owner, anchors = owners[step][starts], step.start + (least[starts] & _POSITION_BITS).astype(np.int64)
 
             fragments = np.empty(len(starts), self.record)

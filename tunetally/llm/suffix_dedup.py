@@ -4,22 +4,27 @@ Texts are cut into fragments, which are dealt to buckets so that equal windows m
 bucket sorts its suffixes by the deep-shallow method. Suffixes that agree for a whole window form a run in the
 suffix array, and every one from a later document than the run's earliest marks a repeat.
 
-A task does the same to its own fragments before the shuffle and sends on only those still undecided, so a
-passage that is everywhere leaves each block of input once. Anchors that would crowd a bucket even so are
-split over many. Buckets have a fixed size, and their number grows with the corpus.
+Buckets have a fixed size, and their number grows with the corpus. A block of fragments is dealt to at most about
+a thousand of them, so that its parcels stay large enough to compress; where there are more, fragments get to
+theirs in several hops. Every block is sorted before it is dealt, and only undecided fragments go on. So a passage
+that is everywhere shrinks to one copy per block in each hop. Anchors that would still crowd a bucket are split.
 """
 
+import functools
 import itertools
 import math
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 import zstandard
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunetally.llm.arrays import groups, offsets_of, owners_of, ranges, runs, slices
+from tunetally.llm.arrays import groups, offsets_of, owners_of, ranges, runs
 from tunetally.llm.deep_shallow import suffix_ranks
 from tunetally.llm.fragments import Fragmenter
 from tunetally.llm.spans import SPANS, cut_spans
@@ -29,7 +34,6 @@ from tunetally.llm.texts import flat_bytes
 # What a task sends to a bucket: undecided fragments, or spans that it has found and that only pass through.
 _PARCELS = "bucket int, headers binary, texts binary, spans binary"
 _SPAN = np.dtype([("doc_id", "<i8"), ("start", "<i4"), ("end", "<i4")])
-_SPANS_PER_PARCEL = 1024
 
 _SUFFIXES_PER_SORT = 2**17
 _BUCKETS_PER_TASK = 8
@@ -40,51 +44,101 @@ _SAMPLES_PER_BUCKET = 128
 _MAX_HOT_KEYS = 1_000_000
 
 
-def remove_repeats(docs: DataFrame, min_length: int = 50, bucket_bytes: int = 24 * 2**20) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, min_length: int = 50, bucket_bytes: int = 24 * 2**20, max_fan_out: int = 1024
+) -> DataFrame:
     """Remove each byte covered by a string of ``min_length`` bytes that a document with a smaller id also has.
 
     Adds the columns of ``cut_spans``. Strings are judged on the input, never cross documents, and do not
     count when they repeat only within one. Null, empty and shorter texts lose nothing. Rows that share a
     ``doc_id`` are one document, and a row without one takes no part and is returned whole.
-    """
-    return cut_spans(docs, store(repeated_spans(docs, min_length, bucket_bytes)))
-
-
-def repeated_spans(docs: DataFrame, min_length: int = 50, bucket_bytes: int = 24 * 2**20) -> DataFrame:
-    """``doc_id``, ``start`` and ``end`` of overlapping byte ranges that cover exactly the repeated text.
 
-    ``bucket_bytes`` is the size of the fragments that a task works on at once. It does not affect the cover.
+    ``bucket_bytes`` is the size of the fragments that a task works on at once, and ``max_fan_out`` the number of
+    buckets that it deals them to. Neither affects the result.
     """
     fragmenter, spark = Fragmenter(min_length), docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).dropna()
     fragment_count = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / fragmenter.mean_windows
     bucket_size = max(bucket_bytes // fragmenter.record.itemsize, 1)
-    buckets = max(shuffle_partitions(spark), math.ceil(fragment_count / bucket_size))
-    tasks = max(shuffle_partitions(spark), math.ceil(buckets / _BUCKETS_PER_TASK))
-    hot_keys = spark.sparkContext.broadcast(_hot_keys(texts, fragmenter, fragment_count / buckets))
-
-    def deal(batches):
+    network = _Network.of(max(shuffle_partitions(spark), math.ceil(fragment_count / bucket_size)), max_fan_out)
+    hot_keys = _hot_keys(texts, fragmenter, fragment_count / (network.buckets * network.hops))
+    search = _Search(fragmenter, network, bucket_size, spark.sparkContext.broadcast(hot_keys))
+    # With several hops, each of as many passes takes its part of the anchors, so that no more lies on disk at once.
+    passes = (store(search.spans(texts, part, network.hops)) for part in range(network.hops))
+    return cut_spans(docs, functools.reduce(DataFrame.union, passes))
+
+
+@dataclass(frozen=True)
+class _Network:
+    """A butterfly over the buckets of one pass: each hop replaces one digit of a bucket's number by the key's."""
+
+    fan_out: int
+    hops: int
+
+    @classmethod
+    def of(cls, total_buckets: int, max_fan_out: int) -> "_Network":
+        hops = next(hops for hops in itertools.count(1) if hops * max(max_fan_out, 2) ** hops >= total_buckets)
+        return cls(math.ceil((total_buckets / hops) ** (1 / hops)), hops)
+
+    @property
+    def buckets(self) -> int:
+        return self.fan_out**self.hops
+
+    def destinations(self, source: int, keys: np.ndarray, hop: int) -> np.ndarray:
+        place = self.fan_out**hop
+        return source + ((keys // place % self.fan_out).astype(np.int64) - source // place % self.fan_out) * place
+
+
+@dataclass(frozen=True)
+class _Search:
+    fragmenter: Fragmenter
+    network: _Network
+    bucket_size: int
+    hot_keys: Broadcast
+
+    def spans(self, texts: DataFrame, part: int, parts: int) -> DataFrame:
+        """Overlapping byte ranges that cover the repeated windows whose anchors are in one of ``parts``."""
+
+        def cut_and_deal(batches):
+            for block in _blocks(_fragments(batches, self.fragmenter, part, parts), self.fragmenter, self.bucket_size):
+                yield from self._deal(xxhash.xxh64_intdigest(block[:1]) % self.network.buckets, block, b"", 0)
+
+        def relay(hop: int):
+            def sort_and_deal(batches):
+                for bucket in self._buckets(batches):
+                    yield from self._deal(*bucket, hop)
+
+            return sort_and_deal
+
+        def sort_buckets(batches):
+            for _, block, passing in self._buckets(batches):
+                spans = np.frombuffer(passing + _find_repeats(block, self.fragmenter)[0].tobytes(), _SPAN)
+                yield [spans[name].copy() for name in _SPAN.names]
+
+        tasks = max(shuffle_partitions(texts.sparkSession), math.ceil(self.network.buckets / _BUCKETS_PER_TASK))
+        rows = texts
+        for step in (cut_and_deal, *map(relay, range(1, self.network.hops))):
+            parcels = map_batches(rows, step, _PARCELS).repartitionById(tasks, "bucket")
+            # The full order makes a task that is run again send the very same parcels.
+            rows = parcels.sortWithinPartitions(*parcels.columns)
+        return map_batches(rows, sort_buckets, SPANS)
+
+    def _deal(self, source: int, block: np.ndarray, passing: bytes, hop: int) -> Iterator[Iterable]:
+        spans, undecided = _find_repeats(block, self.fragmenter)
+        yield [source], [None], [None], [passing + spans.tobytes()]
         compressor = zstandard.ZstdCompressor(level=1)
-        for block in _blocks(_fragments(batches, fragmenter), fragmenter, bucket_size):
-            spans, undecided = _find_repeats(block, fragmenter)
-            for part in slices(len(spans), _SPANS_PER_PARCEL):
-                yield [spans["doc_id"][part.start] % buckets], [None], [None], [spans[part].tobytes()]
-            for fragments, keys in _routed(undecided, fragmenter, hot_keys.value, bucket_size):
-                dealt = groups(keys % np.uint64(buckets))
-                yield zip(*((to, *fragmenter.pack(fragments.take(rows), compressor), None) for to, rows in dealt))
-
-    def sort_buckets(batches):
+        for fragments, keys in _routed(undecided, self.fragmenter, self.hot_keys.value, self.bucket_size):
+            dealt = groups(self.network.destinations(source, keys, hop))
+            yield zip(*((to, *self.fragmenter.pack(fragments.take(rows), compressor), b"") for to, rows in dealt))
+
+    def _buckets(self, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, bytes]]:
+        """Number, fragments and passing spans of each bucket, from parcels that are sorted by bucket."""
         decompressor = zstandard.ZstdDecompressor()
         parcels = (parcel for batch in batches for parcel in zip(*batch.to_pydict().values()))
-        for _, bucket in itertools.groupby(parcels, key=lambda parcel: parcel[0]):
-            _, headers, bodies, passing = zip(*bucket)
-            packed = filter(all, zip(headers, bodies))
-            block = fragmenter.join([fragmenter.unpack(*pair, decompressor) for pair in packed])
-            spans = np.frombuffer(b"".join([*filter(None, passing), _find_repeats(block, fragmenter)[0]]), _SPAN)
-            yield [spans[name].copy() for name in _SPAN.names]
-
-    parcels = map_batches(texts, deal, _PARCELS).repartitionById(tasks, "bucket").sortWithinPartitions("bucket")
-    return map_batches(parcels, sort_buckets, SPANS)
+        for number, own in itertools.groupby(parcels, key=lambda parcel: parcel[0]):
+            _, headers, texts, passing = zip(*own)
+            unpacked = (self.fragmenter.unpack(*packed, decompressor) for packed in zip(headers, texts) if all(packed))
+            yield number, self.fragmenter.join(list(unpacked)), b"".join(passing)
 
 
 def _hot_keys(texts: DataFrame, fragmenter: Fragmenter, bucket_load: float) -> np.ndarray:
@@ -104,9 +158,11 @@ def _hot_keys(texts: DataFrame, fragmenter: Fragmenter, bucket_load: float) -> n
     return hot.toArrow()["key"].to_numpy().view(np.uint64)
 
 
-def _fragments(batches: Iterable[pa.RecordBatch], fragmenter: Fragmenter) -> Iterator[np.ndarray]:
+def _fragments(
+    batches: Iterable[pa.RecordBatch], fragmenter: Fragmenter, part: int = 0, parts: int = 1
+) -> Iterator[np.ndarray]:
     for batch in batches:
-        yield from fragmenter.cut(batch["doc_id"].to_numpy(), *flat_bytes(batch["text"]))
+        yield from fragmenter.cut(batch["doc_id"].to_numpy(), *flat_bytes(batch["text"]), part, parts)
 
 
 def _blocks(parts: Iterable[np.ndarray], fragmenter: Fragmenter, size: int) -> Iterator[np.ndarray]:

@@ -1,10 +1,6 @@
 """Running NumPy code in Spark tasks, on Arrow batches of bounded size."""
 
-import io
-import weakref
-import zipfile
 from collections.abc import Callable, Iterable, Iterator
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -16,18 +12,24 @@ from pyspark.sql.types import StructType
 
 from tunetally.llm.arrays import slices
 from tunetally.session import configured, prefer_settings
-from tunetally.sources.folders import Folder
-from tunetally.sources.workspace import materialize, work_folder
+from tunetally.sources.workspace import materialize, send_library
 
 # A batch of text takes some dozen times its size while it is worked on, so Spark's default of 64 MB is too much.
 _SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "2m"}
 
+_WHILE_STORING = {
+    # Free the shuffle files behind stored rows at once, instead of at some later garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": True,
+    # What a task combines before a shuffle can depend on the order of its input. Should a task that is run again
+    # send something else, the two attempts must not be mixed.
+    "spark.sql.shuffle.orderIndependentChecksum.enabled": True,
+    "spark.sql.shuffle.orderIndependentChecksum.enableFullRetryOnMismatch": True,
+}
+
 # Partial sums travel in slices of this many numbers, and a task adds up this many of one slice.
 _SLICE_SIZE = 2**16
 _FAN_IN = 128
 
-_contexts_with_library = weakref.WeakSet()
-
 
 def valid_text(column: str = "text") -> Column:
     """A text column in which bytes that are not UTF-8 have become replacement characters."""
@@ -68,8 +70,8 @@ def map_batches(
 
 
 def store(rows: DataFrame) -> DataFrame:
-    """``materialize`` rows, and free the shuffle files behind them at once instead of at some later time."""
-    with configured(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": True}):
+    """``materialize`` rows under ``spark.checkpoint.dir``, where they outlive any executor."""
+    with configured(rows.sparkSession, _WHILE_STORING):
         return materialize(rows)
 
 
@@ -114,14 +116,4 @@ def _typed(column, field: pa.Field) -> pa.Array:
 def _prepare(spark: SparkSession) -> None:
     """Ask for small batches, and send the library to the executors, which need not have it installed."""
     prefer_settings(spark, _SMALL_BATCHES)
-    if spark.sparkContext in _contexts_with_library:
-        return
-    package, content = Path(__file__).parents[1], io.BytesIO()
-    if package.is_dir():
-        with zipfile.ZipFile(content, "w") as archive:
-            for source in sorted(package.rglob("*.py")):
-                archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-        target = Folder(spark, work_folder(spark, "library")) / f"{package.name}-sources.zip"
-        target.write(content.getvalue())
-        spark.sparkContext.addPyFile(target.qualified_path())
-    _contexts_with_library.add(spark.sparkContext)
+    send_library(spark)
