@@ -69,6 +69,16 @@ def test_copies_rewordings_and_excerpts_are_found_and_nothing_else(spark):
     assert len(leaks.keys() & range(60, 120)) >= 54 and len(leaks.keys() & range(120, 180)) == 60
 
 
+def test_cosine_candidates_recall_what_checking_every_passage_finds(spark):
+    chance = random.Random(4)
+    items = [words(chance, chance.randint(15, 50)) for _ in range(30)]
+    damaged = [[words(chance, 1)[0] if chance.random() < 0.3 else word for word in item] for item in items * 5]
+    docs = documents(spark, [buried(chance, " ".join(item)) for item in damaged])
+    given = docs, frame(spark, list(enumerate(map(" ".join, items))), ITEMS), fit_latent_space(docs)
+    found, everything = (by_id(find_leaks(*given, rules)).keys() for rules in (LeakRules(), LeakRules(min_cosine=-1)))
+    assert found <= everything and len(found) >= 0.9 * len(everything) > 100
+
+
 def test_half_a_question_counts_only_with_its_answer(spark):
     chance = random.Random(2)
     question = [f"term{n}" for n in range(24)]

@@ -44,7 +44,7 @@ class LeakRules:
     the stretch also has the item's rare words, so that common ones alone prove nothing.
     """
 
-    min_cosine: float = 0.55
+    min_cosine: float = 0.45
     """For a candidate. It is lowered for any probe whose literal copy could fall below it, so none is missed."""
     min_overlap: float = 0.6
     min_overlap_with_answer: float = 0.4
