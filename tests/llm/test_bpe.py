@@ -49,7 +49,8 @@ def test_the_report_matches_the_library(spark, small_dir, library_ids):
     expected = []
     for row in table_rows(small_dir, "documents"):
         ids = library_ids(row["text"])
-        digests = (hashlib.sha256(data).hexdigest() for data in (struct.pack(f"<{len(ids)}I", *ids), row["text"].encode()))
+        packed = struct.pack(f"<{len(ids)}I", *ids)
+        digests = (hashlib.sha256(data).hexdigest() for data in (packed, row["text"].encode()))
         expected.append((row["doc_id"], len(ids), *digests))
     assert_rows(jobs.encoded_documents(spark, small_dir), expected)
 
@@ -57,7 +58,8 @@ def test_the_report_matches_the_library(spark, small_dir, library_ids):
 def test_odd_rows_and_clashing_columns(spark, tokenizer, library_ids):
     texts = [*ODD_TEXTS, "twice", "twice", prose(random.Random(1), 100_000)]
     docs = with_clashing_columns(documents(spark, texts, [None] * len(texts)), "token_ids", "decoded")
-    found = rows(decode_tokens(encode_texts(docs, tokenizer), tokenizer).select("text", "token_ids", "decoded", "`a.b`"))
+    decoded = decode_tokens(encode_texts(docs, tokenizer), tokenizer)
+    found = rows(decoded.select("text", "token_ids", "decoded", "`a.b`"))
     assert len(found) == len(texts)
     assert all(row == (row[0], library_ids(row[0]), row[0] or "", "extra") for row in found)
     assert encode_texts(documents(spark, []), tokenizer).collect() == []

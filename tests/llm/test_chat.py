@@ -10,7 +10,7 @@ from tests.support import assert_rows, frame, rows
 from tunetally.llm.chat import ChatTemplate, audit_conversations, format_conversations, read_back
 
 TURNS = "conv_id long, turn long, role string, text string"
-HOSTILE = ["<|turn|>", "<|text|>", "<|end|>", "<|endoftext|>", "</s>", "[INST]", "\\", "<\\|end|>", "<", " ", "\n", "é😀"]
+HOSTILE = ["<|turn|>", "<|text|>", "<|end|>", "<|endoftext|>", "</s>", "[INST]", "\\", "<\\|end|>", *"< \né😀"]
 
 
 def plain_audit(turns: list[tuple]) -> list[tuple]:
@@ -35,7 +35,8 @@ def test_the_mask_covers_exactly_the_assistant_tokens(spark, tokenizer, library_
     turns = frame(spark, [(1, 1, "assistant", " Fine, thanks. "), (1, 0, "user", "How are you?</s>")], TURNS)
     row = by_id(format_conversations(turns, tokenizer), "conv_id")[1]
     assert row["text"] == "<|turn|>user<|text|>How are you?<\\/s><|end|><|turn|>assistant<|text|> Fine, thanks. <|end|>"
-    assert [token for token, is_on in zip(row["token_ids"], row["loss_mask"]) if is_on] == library_ids(" Fine, thanks. ")
+    learned = [token for token, is_on in zip(row["token_ids"], row["loss_mask"]) if is_on]
+    assert learned == library_ids(" Fine, thanks. ")
     with_end = read_back(format_conversations(turns, tokenizer, learn_turn_end=True), tokenizer)
     assert rows(with_end.select("loss_text")) == [(" Fine, thanks. <|end|>",)]
 

@@ -94,11 +94,11 @@ def test_the_report_flags_the_documents_that_quote_an_item(spark, sample_dir):
         found = re.findall(r"\w+", text.lower())
         return set(zip(*(found[start:] for start in range(size))))
 
-    flagged = {doc_id for doc_id, row in by_id(jobs.contaminated_documents(spark, sample_dir)).items() if row["n_items"]}
-    quoting = {}
+    flagged = by_id(jobs.contaminated_documents(spark, sample_dir).where("contaminated")).keys()
+    docs, quoting = table_rows(sample_dir, "documents"), {}
     for size in (13, 5):
         known = set().union(*(runs_of(row["text"], size) for row in table_rows(sample_dir, "benchmark")))
-        quoting[size] = {row["doc_id"] for row in table_rows(sample_dir, "documents") if runs_of(row["text"], size) & known}
+        quoting[size] = {row["doc_id"] for row in docs if runs_of(row["text"], size) & known}
     assert set() < quoting[13] <= flagged <= quoting[5]
 
 

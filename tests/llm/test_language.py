@@ -37,8 +37,9 @@ def plain_scores(examples: list[tuple[str, str]], text: str) -> list[float]:
     totals = np.zeros(len(ALPHABETS))
     for word in re.findall(r"\w+", text.lower()):
         for order in (0, 5, 4, 3, 2, 1):
-            if known := [item for item in features(word, order) if any(item in logs[lang, order] for lang in ALPHABETS)]:
-                totals += [np.mean([logs[lang, order].get(item, absent) - absent for item in known]) for lang in ALPHABETS]
+            tables = [logs[lang, order] for lang in ALPHABETS]
+            if known := [item for item in features(word, order) if any(item in table for table in tables)]:
+                totals += [np.mean([table.get(item, absent) - absent for item in known]) for table in tables]
                 break
     return list(totals)
 

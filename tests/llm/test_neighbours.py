@@ -28,9 +28,10 @@ def clusters(count: int) -> list[tuple]:
 @pytest.mark.parametrize("shape", ["clusters", "mixed lengths", "ties"])
 def test_results_match_brute_force_in_small_blocks(spark, shape):
     chance = np.random.default_rng(1)
+    mixed = chance.integers(-9, 9, (900, 2)) * chance.integers(99, size=(900, 1))
     vectors = {
         "clusters": clusters(900),
-        "mixed lengths": list(enumerate((chance.integers(-9, 9, (900, 2)) * chance.integers(99, size=(900, 1))).tolist())),
+        "mixed lengths": list(enumerate(mixed.tolist())),
         "ties": [(n, [1, 1, 1] if n % 3 else chance.integers(-1, 2, 3).tolist()) for n in range(-450, 450)],
     }[shape]
     queries = [*vectors[::7], (5000, [0] * len(vectors[0][1]))]

@@ -44,7 +44,8 @@ def test_each_stage_removes_what_it_is_for(spark, small_dir, tmp_path, library_i
     final = by_id(corpus_pipeline.run(spark, folder))
     assert final.keys() == by_id(docs).keys() and len(final) > 0.7 * given.count()
     assert final[ORIGINAL]["text"] == original and final[QUOTING]["text"] == f"{own} "
-    assert all(row["n_chars"] == len(row["text"]) and row["token_ids"] == library_ids(row["text"]) for row in final.values())
+    assert all(row["n_chars"] == len(row["text"]) for row in final.values())
+    assert all(row["token_ids"] == library_ids(row["text"]) for row in final.values())
     assert {row["kept_text"] for row in final.values()} == {"extra"}
 
 

@@ -69,7 +69,8 @@ def test_held_out_documents_are_classified_well(spark, sample_dir):
     assert all(row["predicted"] == (row["score"] >= 0.7) for row in found.values())
     judged = [(row["quality"], found[row["doc_id"]]) for row in table_rows(sample_dir, "labels")]
     for label, least in ((1, 0.97), (0, 0.85)):
-        assert np.mean([row["predicted"] == label for truth, row in judged if truth == label and row["held_out"]]) > least
+        are_right = [row["predicted"] == label for truth, row in judged if truth == label and row["held_out"]]
+        assert np.mean(are_right) > least
 
 
 def test_held_out_labels_are_not_learned_from(spark, small_dir, tmp_path):
