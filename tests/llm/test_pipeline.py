@@ -2,9 +2,11 @@ import random
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
-from tests.llm.support import ODD_TEXTS, by_id, prose, table_rows
+from tests.llm.support import ODD_TEXTS, by_id, prose, table_rows, with_clashing_columns
+from tests.support import assert_rows, frame
 from tunetally.llm.jobs import read_table
 from tunetally.sources.workspace import materialize
 
@@ -49,5 +51,24 @@ def test_each_stage_removes_what_it_is_for(spark, small_dir, tmp_path, library_i
     assert {row["kept_text"] for row in final.values()} == {"extra"}
 
 
+@pytest.mark.parametrize(
+    "name, kept",
+    [
+        ("quality_classifier", [1, 1, 2, None, 5]),
+        ("simhash_near_dedup", [1, 1, None, 3, 5]),
+        ("suffix_array_dedup", [1, 1, None, 3, 4, 5]),
+        ("benchmark_decontamination", [1, 1, 2, None, 3, 4, 5]),
+        ("bpe_encoding", [1, 1, 2, None, 3, 4, 5]),
+    ],
+)
+def test_each_stage_copes_with_odd_rows_of_its_own(spark, small_dir, name, kept):
+    chance = random.Random(1)
+    text, long_text = prose(chance, 80), "\n".join(prose(chance, 40) for _ in range(500))
+    odd = [(1, text), (1, text), (2, text), (None, text), (3, None), (4, ""), (5, long_text)]
+    docs = frame(spark, [(*row, None, None) for row in odd], "doc_id long, text string, lang string, n_chars long")
+    result = dict(corpus_pipeline.STAGES)[name](spark, with_clashing_columns(docs), small_dir)
+    assert_rows(result.select("doc_id", "row", "`a.b`"), [(doc_id, "extra", "extra") for doc_id in kept])
+
+
 def test_empty_tables_give_an_empty_corpus(spark, small_dir, tmp_path):
     assert corpus_pipeline.run(spark, copy_tables(small_dir, tmp_path, lambda _, table: table[:0])).collect() == []

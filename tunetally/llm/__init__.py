@@ -3,7 +3,7 @@
 They take a DataFrame with a ``text`` column and, where documents are compared, an integer ``doc_id``. Most
 return the same rows with their results added. Other columns pass through untouched whatever their names,
 except that a column named like a result is replaced by it. A text is always processed whole, in memory
-proportional to its length.
+proportional to its length, and an empty table gives an empty result.
 
 ``jobs`` applies the operators to a folder of tables. Nothing else in the library depends on this package.
 """

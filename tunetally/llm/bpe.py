@@ -13,8 +13,9 @@ from tunetally.llm.tokenizer import Tokenizer
 def encode_texts(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """Add the ``token_ids`` of each whole text, and their number ``n_tokens``.
 
-    Nothing is added, cut or padded. A special token's string in a text becomes its id. Null and empty
-    texts have no tokens. Every row is encoded on its own, so repeated rows stay repeated.
+    Nothing is added, cut or padded, however long the text. A special token's string becomes its id, and of pairs
+    with one rank the leftmost merges first. Null and empty texts have no tokens. Every row is encoded on its own,
+    so repeated rows stay repeated and an empty table empty. Other columns pass through unless named like a result.
     """
 
     def encode(texts: pa.Array):

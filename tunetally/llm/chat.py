@@ -77,8 +77,9 @@ def format_conversations(
 
     Turns go by number, those without one last, and ties by role and text. Repeated rows are separate turns. A
     null role or text is empty, rows without a ``conv_id`` form one conversation, and other columns are ignored.
-    A conversation too large for one row continues in further ones, in the order of ``part``: a new one starts
-    every ``part_turns`` turn numbers, in another task, and with the first turn beyond each ``part_bytes``.
+    An empty table gives no rows. No turn is ever cut, but a conversation too large for one row continues in further
+    ones, in the order of ``part``: a new one starts every ``part_turns`` turn numbers, in another task, and with the
+    first turn beyond each ``part_bytes``. Together the parts have the very tokens of the whole.
     """
     extended = template.extend(tokenizer)
     role, text = (template.escape(F.coalesce(valid_text(name), F.lit("")), tokenizer) for name in ("role", "text"))

@@ -34,7 +34,8 @@ def remove_duplicate_chunks(
 
     Adds the columns of ``cut_spans``. Runs of duplicate chunks shorter than ``min_removed`` bytes stay,
     because they are stock phrases rather than copies. Null and empty texts lose nothing. Rows that share a
-    ``doc_id`` are one document, and a row without one takes no part and is returned whole.
+    ``doc_id`` are one document, and a row without one takes no part and is returned whole. A long text is
+    chunked to its end. Other columns pass through unless named like a result. An empty table stays empty.
     """
 
     def chunk_and_compare(batches):

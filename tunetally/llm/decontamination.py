@@ -78,7 +78,9 @@ def find_leaks(
     ``answer``; it is broadcast in blocks of about ``block_bytes``. ``space`` is by default fitted on ``docs``.
 
     Null and empty texts leak nothing. Items that are null or under seven words cannot be told from chance and are
-    not looked for. Repeated items count once, and repeated documents give repeated rows.
+    not looked for. Repeated items count once, and repeated documents give repeated rows. Every passage of a long
+    text is searched, and of equally good evidence the last is reported. Other columns are ignored, and if either
+    table is empty there are no rows.
     """
     space = space or fit_latent_space(docs)
     answer = valid_text("answer") if "answer" in benchmark.columns else F.lit(None).cast("string")

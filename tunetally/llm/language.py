@@ -108,7 +108,8 @@ def identify_language(docs: DataFrame, model: LanguageModel | None) -> DataFrame
     """Add ``lang_pred`` and a confidence ``score`` from 0 to 1, from the whole text alone. Nothing is shuffled.
 
     A text that is null or has no letter is ``und`` with score 0, as is every text without a model. Ties,
-    such as for a text in an unseen script, go to the language that is first by name.
+    such as for a text in an unseen script, go to the language that is first by name. Repeated rows get the same
+    answer. Other columns pass through unless named like a result. An empty table stays empty.
     """
     if model is None:
         return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})

@@ -50,8 +50,9 @@ def top_inner_products(
     to the smaller ``vec_id``. A query never matches its own id, and gets fewer rows if there are fewer others.
 
     Rows with a null id, vector or component take no part, and of rows that share an id the least vector counts.
-    Shorter vectors are padded with zeros. A score beyond the range of a long becomes its nearest end. What is
-    collected and broadcast grows with the square of ``pivots``, and not with the input.
+    Shorter vectors are padded with zeros. A score beyond the range of a long becomes its nearest end. Other
+    columns are ignored, and if either input is empty there are no rows. What is collected and broadcast grows with
+    the square of ``pivots``, and not with the input.
     """
     if k < 1 or min(pivots, queries_per_task, vectors_per_task) < 1:
         raise ValueError("k, pivots and the block sizes must be at least 1.")

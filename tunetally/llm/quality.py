@@ -83,8 +83,9 @@ def train_quality_model(
 def score_quality(docs: DataFrame, model: QualityModel | None) -> DataFrame:
     """Add ``score``, from 0 to 1, and ``line_scores``, each line's probability of being good. Nothing is shuffled.
 
-    Only the text is looked at. Blank lines have a null score and no weight, and a text that is null or blank
-    scores 0. Without a model nothing is known to be bad, so every other line and text scores 1.
+    Only the text is looked at, to its last line, so repeated rows score alike. Blank lines have a null score and no
+    weight, and a text that is null or blank scores 0. Without a model nothing is known to be bad, so every other
+    line and text scores 1. Other columns pass through unless named like a result. An empty table stays empty.
     """
 
     def score(texts: pa.Array):

@@ -52,13 +52,17 @@ def near_duplicate_groups(
 ) -> DataFrame:
     """``doc_id``, ``fingerprint`` and ``component_id`` of each row; see ``link_fingerprints``.
 
-    Texts without words all have the fingerprint 0 and are linked like any others.
+    Null and blank texts all have the fingerprint 0 and are linked like any others. Every shingle of a long text
+    counts, and a bit with tied votes is 0. Other columns are ignored, and an empty table gives no rows.
     """
     return link_fingerprints(add_fingerprints(docs.select("doc_id", "text"), shingle_words), max_distance, tile_size)
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
-    """Keep the document with the smallest id of each group, in all its rows. Rows without an id stay."""
+    """Keep the document with the smallest id of each group, in all its rows and columns.
+
+    Rows without an id stay.
+    """
     groups = near_duplicate_groups(docs, shingle_words, max_distance)
     return docs.join(groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id"), "doc_id", "left_anti")
 

@@ -51,7 +51,8 @@ def remove_repeats(
 
     Adds the columns of ``cut_spans``. Strings are judged on the input, never cross documents, and do not
     count when they repeat only within one. Null, empty and shorter texts lose nothing. Rows that share a
-    ``doc_id`` are one document, and a row without one takes no part and is returned whole.
+    ``doc_id`` are one document, and a row without one takes no part and is returned whole. A long text is
+    spread over many buckets. Other columns pass through unless named like a result. An empty table stays empty.
 
     ``bucket_bytes`` is the size of the fragments that a task works on at once, and ``max_fan_out`` the number of
     buckets that it deals them to. Neither affects the result.

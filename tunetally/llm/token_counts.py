@@ -27,7 +27,11 @@ _CHARS, _TOKENS = 0, 1
 
 
 def count_tokens(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """Add ``n_tokens`` and the ``token_tree`` that ``apply_edits`` needs. Null and empty texts count 0."""
+    """Add ``n_tokens`` and the ``token_tree`` that ``apply_edits`` needs.
+
+    Texts are counted whole, and null and empty ones count 0. Every row is counted on its own, so repeated rows stay
+    repeated and an empty table empty. Other columns pass through unless named like a result.
+    """
 
     def build_trees(texts: pa.Array):
         trees = [TokenTree.over(_leaves(totals)) for totals in _running_totals(texts, tokenizer)]
