@@ -4,7 +4,9 @@
 
 Each stage takes the documents that the one before it kept, and the folder with the ``labels`` and ``benchmark``
 tables. Other columns than ``doc_id``, ``text`` and ``n_chars`` pass through. Null and blank texts go in the first
-stage; a later stage that is given one keeps it, as one copy in the case of near duplicates.
+stage; a later stage that is given one keeps it, as one copy in the case of near duplicates. Texts are processed
+whole. Of copies, the smallest ``doc_id`` stays, in all its rows, and a row without an id is never taken for a copy or
+a leak. An empty table stays empty.
 """
 
 import argparse
