@@ -1,6 +1,8 @@
 """Jobs that turn the link topic into shares."""
 
 import math
+from collections.abc import Mapping
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +16,7 @@ from tunetally.sources.catalog import LiveCatalog
 from tunetally.sources.keyed_table import KeyedTable, value_for
 from tunetally.sources.share_table import ShareTable
 from tunetally.sources.tables import Tables
-from tunetally.sources.topics import captured_topic
+from tunetally.sources.topics import EARLIEST, Topic, captured_topic
 from tunetally.sources.versions import publish
 from tunetally.sources.workspace import work_folder
 from tunetally.streaming.event_time import read_timely_shares, start_deduplicating
@@ -66,16 +68,27 @@ FROM store ANTI JOIN link_shares USING (artist, created_at)
 
 
 def unattended_ingest_stream(
-    spark: SparkSession, data_dir: str, output: str | None = None, batches: int = 10
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    topic: Topic | None = None,
+    settings: Mapping[str, str] | None = None,
+    start: str | datetime = EARLIEST,
+    batch_limit: int | None = None,
 ) -> DataFrame:
     """Work off the topic's backlog in bounded batches while keeping the share table compact.
 
-    No batch reads more than its part of the messages. Returns each hour's rows, how many of them are new, its
+    By default the captured messages stand in for the ``topic``, and a batch takes at most a tenth of them. See
+    ``Topic.consumed_with`` for the other options. Returns each hour's rows, how many of them are new, its
     artists, the most files that it had after any batch, and the size of the largest batch.
     """
     tables, folder = Tables(spark, data_dir), output_folder(spark, output)
     shares, log = with_stored_shares(ShareTable(spark, f"{folder}/shares"), tables), f"{folder}/batches"
-    topic = backlog_topic(folder, tables.link_messages, max(math.ceil(tables.link_messages.count() / batches), 1))
+    if topic is None:
+        messages_per_batch = batch_limit or max(math.ceil(tables.link_messages.count() / 10), 1)
+        topic = backlog_topic(folder, tables.link_messages, messages_per_batch).consumed_with(settings, start)
+    else:
+        topic = topic.consumed_with(settings, start, batch_limit)
     start_ingest(topic, tables.track_catalog, shares, f"{folder}/checkpoint", CATCH_UP, log).awaitTermination()
 
     logged, hour = read_batch_log(spark, log), period_number("created_at", HOUR).alias("hour")
@@ -111,7 +124,7 @@ def ingest_with_live_catalog_stream(spark: SparkSession, data_dir: str, output:
     catalog.start_from(tables.track_catalog)
     messages = Capture(tables.link_messages, "appended_at", closed=True)
     responses = Capture(tables.track_responses, "fetched_at", closed=True)
-    Replay(folder, messages, responses).run(start_ingest_with_live_catalog, catalog, shares)
+    Replay(folder, messages, responses).run(start_ingest_with_live_catalog, catalog, shares, max_lag_seconds=None)
     return shares.read()
 
 

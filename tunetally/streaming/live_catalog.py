@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tunetally.functions.lists import primary_artist
-from tunetally.functions.times import add_seconds, floor_time
+from tunetally.functions.times import MINUTE, add_seconds, floor_time
 from tunetally.operators.catalog import good_responses, latest_per_track
 from tunetally.operators.sequences import nearest_event
 from tunetally.operators.shares import (
@@ -45,6 +45,7 @@ def start_ingest_with_live_catalog(
     table: ShareTable,
     checkpoint: str,
     batch_seconds: int = BATCH_SECONDS,
+    max_lag_seconds: int | None = 5 * MINUTE,
     trigger: Trigger = LIVE,
 ) -> StreamingQuery:
     """Merge good responses into the published catalog, and store shares by the metadata known at their lookup.
@@ -52,7 +53,8 @@ def start_ingest_with_live_catalog(
     A link is looked up when the interval of ``batch_seconds`` in which it arrived ends, with the responses fetched
     before then. So that processing speed does not matter, a link waits until the responses have got that far, and
     a response enters the catalog once no link can still need what it replaces. Each stream must be in its own time
-    order, and should carry keep-alives, rows with nothing but a time, while it is quiet.
+    order. Neither is taken to be more than ``max_lag_seconds`` behind the other, so a silent one holds nothing up
+    for longer. With None they may be any distance apart, and a silent one needs keep-alives: rows with only a time.
     """
     carried = CarriedRows(messages.sparkSession, checkpoint, _CARRIED)
 
@@ -62,6 +64,9 @@ def start_ingest_with_live_catalog(
     def step(batch: DataFrame, batch_id: int) -> None:
         held = carried.load(batch_id)
         message_clock, response_clock = latest_times(stacked(batch, held), "appended_at", "fetched_at")
+        if max_lag_seconds is not None:
+            assumed = add_seconds(F.greatest(message_clock, response_clock), -max_lag_seconds)
+            message_clock, response_clock = F.greatest(message_clock, assumed), F.greatest(response_clock, assumed)
         arrived = timed_tracks(decode_links(batch.select("appended_at", "value")))
         arrived = arrived.select("track_id", "created_at", lookup_time(F.col("appended_at")).alias("due_at")).distinct()
         is_due = (F.col("due_at") <= response_clock).eqNullSafe(True)
