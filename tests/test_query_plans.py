@@ -6,10 +6,14 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunetally.operators.joins import lookup, pairs_in_groups
+from tunetally.functions.times import epoch_second
+from tunetally.operators.history import snapshots_at
+from tunetally.operators.joins import lookup, pairs_in_groups, salted_lookup
 from tunetally.operators.shares import lookup_artist
 from tunetally.plans import audits, dashboard, history, stages, store
+from tunetally.plans.common import QUERY_TIME
 from tunetally.session import configured
+from tunetally.sources.tables import Tables
 
 # As on a cluster, but in miniature: nothing is small enough to broadcast, and a few kilobytes are a lot.
 LARGE_DATA = {
@@ -60,6 +64,11 @@ def test_running_totals_scan_the_shares_once(spark, sample_dir):
     assert final_plan(history.artist_total_changes(spark, sample_dir)).count("FileScan") == 1
 
 
+def test_a_live_refresh_scans_its_window_once_for_chart_and_total(spark, sample_dir):
+    snapshot = snapshots_at(Tables(spark, sample_dir).stored_shares, [epoch_second(QUERY_TIME)])
+    assert final_plan(snapshot).count("FileScan") == 1
+
+
 def test_a_hit_track_is_split_when_the_catalog_is_too_large_to_broadcast(spark, hit_links):
     catalog = spark.range(5000).selectExpr("string(id) AS track_id", "array(struct(string(id) AS name)) AS artists")
     with configured(spark, LARGE_DATA):
@@ -73,6 +82,14 @@ def test_a_hot_key_is_split_in_a_join_with_its_own_aggregate(spark, hit_links):
         assert "skew=true" in final_plan(lookup(hit_links, sizes, "track_id"))
 
 
+def test_a_salted_lookup_spreads_a_hot_key_without_adaptive_execution(spark, hit_links):
+    tracks = spark.range(5000).selectExpr("string(id) AS track_id", "id AS number")
+    with configured(spark, {**LARGE_DATA, "spark.sql.adaptive.enabled": False}):
+        joined = salted_lookup(hit_links, tracks, "track_id", spread_by="id")
+        sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 150_000 and max(sizes) < 150_000 / 20
+
+
 def test_the_tiles_of_a_large_group_go_to_different_tasks(spark):
     members = spark.range(600).selectExpr("id % 2 AS team", "id AS item")
     with configured(spark, LARGE_DATA):

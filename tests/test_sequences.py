@@ -130,4 +130,4 @@ def test_charts_and_totals_at_irregular_ticks(spark, bursts, listed):
     charts = [row for tick in seconds for row in chart_at(bursts, tick, window, 3)]
     totals = [(at(tick), total) for tick in seconds if (total := totals_at(bursts, tick, window).total())]
     assert_rows(history.leaderboards_at(shares, ticks, window, 3), charts)
-    assert_rows(history.window_totals_at(shares, ticks, window), totals)
+    assert_rows(history.snapshots_at(shares, ticks, window, 3), [(*row, dict(totals)[row[0]]) for row in charts])

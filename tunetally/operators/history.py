@@ -100,15 +100,21 @@ def leaderboards_at(
     return _ranked(_at_ticks(pieces, ticks, _short_block(window)), k)
 
 
-def window_totals_at(shares: DataFrame, ticks: Ticks, window: TrailingWindow = LAST_HOUR) -> DataFrame:
-    """The ``window_total`` over all artists at each tick whose window holds a share."""
-    everyone = shares.groupBy("created_at").agg(F.sum("count").alias("count"))
+def snapshots_at(
+    shares: DataFrame, ticks: Ticks, window: TrailingWindow = LAST_HOUR, k: int = CHART_LENGTH
+) -> DataFrame:
+    """The top ``k`` at each tick, with the ``window_total`` over all artists.
+
+    For listed ticks both come from the same totals per artist, so Spark scans the window once.
+    """
     if isinstance(ticks, DataFrame):
-        block = _short_block(window)
-        seen = _at_ticks(_merged(_cut(_spans(everyone, window), block)), ticks, block)
+        everyone, block = shares.groupBy("created_at").agg(F.sum("count").alias("count")), _short_block(window)
+        parts = _at_ticks(_merged(_cut(_spans(everyone, window), block)), ticks, block)
     else:
-        seen = _at_listed_ticks(everyone, ticks, window)
-    return seen.groupBy("as_of").agg(F.sum("count").alias("window_total"))
+        totals = artist_totals(_at_listed_ticks(shares, ticks, window), "as_of")
+        parts = totals.withColumnRenamed("total_count", "count")
+    window_totals = parts.groupBy("as_of").agg(F.sum("count").alias("window_total"))
+    return leaderboards_at(shares, ticks, window, k).join(window_totals, "as_of")
 
 
 def number_one_reigns(

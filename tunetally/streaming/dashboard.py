@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from tunetally import schemas
 from tunetally.functions.times import HOUR, add_seconds, floor_time, period_number
 from tunetally.functions.window import LAST_HOUR, TrailingWindow
-from tunetally.operators.history import Ticks, leaderboards_at, window_totals_at
+from tunetally.operators.history import Ticks, leaderboards_at, snapshots_at
 from tunetally.operators.maintenance import compact_periods
 from tunetally.operators.shares import decode_links, share_arrivals, timed_tracks
 from tunetally.schemas import INT, LONG, STRING, TIMESTAMP, record
@@ -63,8 +63,7 @@ def start_refreshing(
         seconds, hours = _ticks_and_hours(dates, window)
         if not hours:
             return
-        shares = read_hours(hours)
-        charts = leaderboards_at(shares, seconds, window, k).join(window_totals_at(shares, seconds, window), "as_of")
+        charts = snapshots_at(read_hours(hours), seconds, window, k)
         _store(snapshots, dates.join(charts, "as_of", "left").fillna(0))
 
     return for_each_batch(ticks, refresh, checkpoint, trigger)
