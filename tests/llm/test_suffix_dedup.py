@@ -109,3 +109,20 @@ def test_odd_rows_and_clashing_columns(spark):
 
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
+
+
+def test_thinning_out_periodic_fragments_never_uncovers_a_byte(monkeypatch):
+    chance, fragmenter = random.Random(2), Fragmenter(12)
+    texts = [f"{'a' * chance.randint(13, 60)}{chance.choice('bcdefghijklmnop')}" * 3 for _ in range(300)]
+
+    def covered(part: int) -> set:
+        cut = fragmenter.cut(np.arange(len(texts)), *flat_bytes(pa.array(texts)), part, 5)
+        return {
+            (doc_id, text.tobytes(), origin + column)
+            for doc_id, origin, first, count, text in fragmenter.join(list(cut)).tolist()
+            for column in range(first, first + count - 1 + fragmenter.window)
+        }
+
+    thinned = list(map(covered, range(5)))
+    monkeypatch.setattr(fragmenter, "_without_periodic_runs", lambda fragments: fragments)
+    assert [len(covered(part) ^ thinned[part]) for part in range(5)] == [0] * 5

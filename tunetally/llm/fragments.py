@@ -121,8 +121,9 @@ class Fragmenter:
     def _without_periodic_runs(self, fragments: np.ndarray) -> np.ndarray:
         """Text such as ``aaaa...`` gives the same fragment at every byte. Its copies share their fate, and one
         in each half window covers the same bytes as all of them."""
-        cell, doc_id = fragments["origin"] // (self.window // 2), fragments["doc_id"]
-        crowded = 1 + np.flatnonzero((cell[1:-1] == cell[:-2]) & (doc_id[:-2] == doc_id[2:]))
+        cell, distance = fragments["origin"] // (self.window // 2), np.diff(fragments["origin"])
+        is_close = (0 < distance) & (distance <= self.window // 2)
+        crowded = 1 + np.flatnonzero((cell[1:-1] == cell[:-2]) & is_close[:-1] & is_close[1:])
         for column in ("doc_id", "first", "count", "text"):
             before, own, after = (fragments[column][crowded + shift] for shift in (-1, 0, 1))
             is_same = (before == own) & (own == after)
