@@ -68,6 +68,7 @@ def test_each_stage_copes_with_odd_rows_of_its_own(spark, small_dir, name, kept)
     docs = frame(spark, [(*row, None, None) for row in odd], "doc_id long, text string, lang string, n_chars long")
     result = dict(corpus_pipeline.STAGES)[name](spark, with_clashing_columns(docs), small_dir)
     assert_rows(result.select("doc_id", "row", "`a.b`"), [(doc_id, "extra", "extra") for doc_id in kept])
+    assert result._jdf.queryExecution().sparkPlan().toString().count("ArrowEvalPython") <= 1
 
 
 def test_empty_tables_give_an_empty_corpus(spark, small_dir, tmp_path):

@@ -1,14 +1,13 @@
 """NumPy helpers for many short lists that are kept end to end in one array."""
 
-import functools
 from collections.abc import Iterator
 
 import numpy as np
 
 # Odd multipliers of the SplitMix64 generator.
 _GOLDEN, _SCRAMBLE = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
-# Sequences up to this length share one table of powers.
-_USUAL_LENGTH = 2_500_000
+# A position's power of the hash's base is that of its block times that of its place in it, so tables stay small.
+_BLOCK_BITS = 12
 
 
 def offsets_of(sizes) -> np.ndarray:
@@ -84,16 +83,20 @@ class SpanHasher:
     """Hashes any stretch of a sequence in constant time. Equal stretches hash alike in every sequence."""
 
     def __init__(self, symbols: np.ndarray) -> None:
-        powers, self._inverse_powers = _powers(max(len(symbols), _USUAL_LENGTH))
-        self._sums = np.zeros(len(symbols) + 1, np.uint64)
-        np.multiply(symbols, powers[: len(symbols)], out=self._sums[1:])
+        blocks = np.zeros((1 + (len(symbols) >> _BLOCK_BITS), 2**_BLOCK_BITS), np.uint64)
+        count, size = blocks.shape
+        self._sums = blocks.ravel()
+        self._sums[1 : 1 + len(symbols)] = symbols
+        blocks *= _powers(1, size)
+        blocks *= _powers(size, count)[:, None]
         np.cumsum(self._sums, out=self._sums)
+        self._undo_place, self._undo_block = _powers(-1, size), _powers(-size, count)
 
     def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        return mix((self._sums.take(ends) - self._sums.take(starts)) * self._inverse_powers.take(starts))
+        undo = self._undo_place.take(starts & 2**_BLOCK_BITS - 1) * self._undo_block.take(starts >> _BLOCK_BITS)
+        return mix((self._sums.take(ends) - self._sums.take(starts)) * undo)
 
 
-@functools.lru_cache(maxsize=1)
-def _powers(count: int) -> tuple[np.ndarray, ...]:
-    """The first powers of the hash's base and of its inverse, modulo 2 ** 64."""
-    return tuple(np.full(count, pow(int(_GOLDEN), sign, 2**64), np.uint64).cumprod() for sign in (1, -1))
+def _powers(step: int, count: int) -> np.ndarray:
+    """The hash's base to the power of ``step``, twice that and so on, modulo 2 ** 64."""
+    return np.full(count, pow(int(_GOLDEN), step, 2**64), np.uint64).cumprod()

@@ -4,15 +4,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunetally.llm.arrays import offsets_of
 from tunetally.llm.tasks import add_columns, valid_text
 from tunetally.llm.texts import byte_strings
 from tunetally.llm.tokenizer import Tokenizer
 
 
-def encode_texts(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+def encode_texts(docs: DataFrame, tokenizer: Tokenizer, packed: bool = False) -> DataFrame:
     """Add the ``token_ids`` of each whole text, and their number ``n_tokens``.
 
+    With ``packed``, also add ``packed_ids``: the ids as little-endian 32-bit numbers, as training loaders map them.
+
     Nothing is added, cut or padded, however long the text. A special token's string becomes its id, and of pairs
     with one rank the leftmost merges first. Null and empty texts have no tokens. Every row is encoded on its own,
     so repeated rows stay repeated and an empty table empty. Other columns pass through unless named like a result.
@@ -20,9 +21,13 @@ def encode_texts(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
 
     def encode(texts: pa.Array):
         token_ids = tokenizer.encode(texts).token_ids()
-        return token_ids, token_ids.value_lengths()
+        yield from (token_ids, token_ids.value_lengths())
+        if packed:
+            data = token_ids.values.to_numpy().astype("<u4").view("u1")
+            yield byte_strings(data, 4 * token_ids.offsets.to_numpy().astype("i8"))
 
-    return add_columns(docs, encode, "token_ids array<int>, n_tokens long", valid_text())
+    schema = "token_ids array<int>, n_tokens long" + (", packed_ids binary" if packed else "")
+    return add_columns(docs, encode, schema, valid_text())
 
 
 def decode_tokens(rows: DataFrame, tokenizer: Tokenizer, ids: str = "token_ids", text: str = "decoded") -> DataFrame:
@@ -36,16 +41,3 @@ def decode_tokens(rows: DataFrame, tokenizer: Tokenizer, ids: str = "token_ids",
         return [tokenizer.decode(token_ids)]
 
     return add_columns(rows, decode, f"`{text}` string", F.col(ids))
-
-
-def pack_tokens(rows: DataFrame) -> DataFrame:
-    """Add ``packed_ids``: the ``token_ids`` as little-endian 32-bit numbers, as training loaders map them.
-
-    A null list gives no bytes, and a null id has all bits set.
-    """
-
-    def pack(token_ids: pa.ListArray):
-        data = token_ids.flatten().fill_null(-1).to_numpy().astype("<u4").view("u1")
-        return [byte_strings(data, 4 * offsets_of(token_ids.value_lengths().fill_null(0).to_numpy()))]
-
-    return add_columns(rows, pack, "packed_ids binary", F.col("token_ids"))

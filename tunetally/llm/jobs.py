@@ -8,7 +8,7 @@ give counts and digests, by which two runs or two tools can be compared without
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunetally.llm.bpe import decode_tokens, encode_texts, pack_tokens
+from tunetally.llm.bpe import decode_tokens, encode_texts
 from tunetally.llm.chunk_dedup import remove_duplicate_chunks
 from tunetally.llm.decontamination import find_leaks, flag_contaminated
 from tunetally.llm.language import identify_language, train_language_model
@@ -91,8 +91,8 @@ def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
     """Each document's number of tokens, and digests of its token ids and of the text that they decode to."""
     tokenizer = Tokenizer.load(tokenizer_file)
-    encoded = encode_texts(read_table(spark, data_dir, "documents"), tokenizer)
-    return pack_tokens(decode_tokens(encoded, tokenizer)).select(
+    encoded = encode_texts(read_table(spark, data_dir, "documents"), tokenizer, packed=True)
+    return decode_tokens(encoded, tokenizer).select(
         "doc_id",
         "n_tokens",
         F.sha2("packed_ids", 256).alias("ids_sha256"),

@@ -1,5 +1,7 @@
 """Running NumPy code in Spark tasks, on Arrow batches of bounded size."""
 
+import ctypes
+import platform
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -45,12 +47,16 @@ def add_columns(rows: DataFrame, function: Callable[..., Iterable], schema: str,
     struct = StructType.fromDDL(schema)
     fields = list(to_arrow_type(struct))
 
-    def as_struct(*arrays):
-        columns = zip(function(*arrays), fields, strict=True)
+    def as_struct(arrays: pa.Array | tuple[pa.Array, ...]) -> pa.Array:
+        columns = zip(function(*arrays) if isinstance(arrays, tuple) else function(arrays), fields, strict=True)
         return pa.StructArray.from_arrays([_typed(column, field) for column, field in columns], fields=fields)
 
-    as_struct.__name__ = function.__name__
-    result = F.arrow_udf(as_struct, struct)(*inputs)
+    def run_task(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from map(as_struct, batches)
+        _release_memory()
+
+    run_task.__name__ = function.__name__
+    result = F.arrow_udf(run_task, struct)(*inputs)
     return rows.withColumns({name: result[name] for name in struct.names})
 
 
@@ -61,12 +67,15 @@ def map_batches(
     _prepare(rows.sparkSession)
     fields = pa.schema(to_arrow_type(StructType.fromDDL(schema)))
 
-    def as_batches(batches):
-        for columns in function(batches):
-            yield pa.record_batch([_typed(*pair) for pair in zip(columns, fields, strict=True)], schema=fields)
+    def as_batch(columns: Iterable) -> pa.RecordBatch:
+        return pa.record_batch([_typed(*pair) for pair in zip(columns, fields, strict=True)], schema=fields)
+
+    def run_task(batches):
+        yield from map(as_batch, function(batches))
+        _release_memory()
 
-    as_batches.__name__ = function.__name__
-    return rows.mapInArrow(as_batches, schema)
+    run_task.__name__ = function.__name__
+    return rows.mapInArrow(run_task, schema)
 
 
 def store(rows: DataFrame) -> DataFrame:
@@ -113,6 +122,13 @@ def _typed(column, field: pa.Field) -> pa.Array:
     return column.cast(field.type) if isinstance(column, pa.Array) else pa.array(column, field.type)
 
 
+def _release_memory() -> None:
+    """Spark keeps Python workers for later tasks. Left alone, their allocators would hold on to each task's peak."""
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
+
+
 def _prepare(spark: SparkSession) -> None:
     """Ask for small batches, and send the library to the executors, which need not have it installed."""
     prefer_settings(spark, _SMALL_BATCHES)
