@@ -22,6 +22,7 @@ from tunetally.llm.simhash import drop_near_duplicates
 from tunetally.llm.suffix_dedup import remove_repeats
 from tunetally.llm.tasks import store
 from tunetally.llm.tokenizer import Tokenizer
+from tunetally.operators.decoding import computed_once
 from tunetally.session import build_session
 
 
@@ -42,7 +43,7 @@ def cut_repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     if "n_chars" in docs.columns:
         row = row.withField("n_chars", F.length("kept_text").cast("long"))
     is_left = (F.col("n_removed") == 0) | (F.col("kept_text") != "")
-    return cut.where(is_left).select(row.alias("row")).select("row.*")
+    return computed_once(cut, row=row, is_left=is_left).where("is_left").select("row.*")
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
