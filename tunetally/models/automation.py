@@ -1,7 +1,7 @@
 """Learning from moderators' verdicts which accounts are automated."""
 
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,8 +30,10 @@ def classify_accounts(shares: DataFrame, labels: DataFrame, trees: int = 30) ->
     )
     training = materialize(accounts.where(~F.col("held_out")).select("features", "label").dropna())
     if training.agg(F.min("label") < F.max("label")).first()[0]:
-        scored = RandomForestClassifier(numTrees=trees, maxDepth=6, seed=0).fit(training).transform(accounts)
-        scored = scored.withColumn("probability", vector_to_array(F.col("probability"))[1])
+        # On labels of 0 and 1, a regression forest predicts the probability. Spark's classification forest holds on
+        # to its session, and cannot be sent to tasks once that session has used an Observation.
+        forest = RandomForestRegressor(numTrees=trees, maxDepth=6, featureSubsetStrategy="sqrt", seed=0)
+        scored = forest.setPredictionCol("probability").fit(training).transform(accounts)
     else:
         scored = accounts.withColumn("probability", F.col("is_unusual").cast("double"))
 
