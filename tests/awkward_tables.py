@@ -126,6 +126,8 @@ def _awkward_rows() -> dict[str, list[tuple]]:
         "link_messages": _link_messages(),
         "track_responses": _track_responses(),
         "posts": _posts(),
+        "campaign_posts": _posts(),
+        "account_labels": [(1, _time(-90_000), True), (2, _time(90_000), True), (3, _time(0), None)],
         "feed_lines": _feed_lines(),
         "stored_shares": _stored_shares(),
         "refresh_ticks": _refresh_ticks(),
