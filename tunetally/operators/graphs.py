@@ -16,6 +16,8 @@ from tunetally.sources.workspace import Iterations, materialize
 # How many PageRank steps run as one Spark query between two looks at the error.
 _STEPS_PER_PASS = 7
 
+_EDGES_PER_FILE = 200_000
+
 
 def collaborations(catalog: DataFrame) -> DataFrame:
     """``artist_id`` and ``neighbour`` for any two ids credited on one track, once in each direction."""
@@ -155,25 +157,28 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
     def least_parents(edges: DataFrame) -> DataFrame:
         return edges.groupBy("node").agg(F.min(parent).alias("least"))
 
-    edges = links.toDF("node", "parent").where(parent < node)
-    passes = Iterations()
-    while True:
-        # Large star: a node skips over each parent to that parent's least parent.
+    def large_star(edges: DataFrame) -> DataFrame:
+        """A node skips over each parent to that parent's least parent."""
         skipped = lookup(edges, least_parents(edges).withColumnRenamed("node", "parent"), "parent", "left")
-        edges, large = passes.save(
-            skipped.groupBy(node, F.coalesce(least, parent).alias("parent")).agg(F.count(least).alias("moves")),
-            moves=F.sum("moves"),
-        )
-        # Small star: a node keeps its least parent, and hands its other parents over to that one.
+        return skipped.groupBy(node, F.coalesce(least, parent).alias("parent")).agg(F.count(least).alias("moves"))
+
+    def small_star(edges: DataFrame) -> DataFrame:
+        """A node keeps its least parent, and hands its other parents over to that one."""
         handed_over = parent != least
-        edges, small = passes.save(
+        return (
             lookup(edges, least_parents(edges), "node")
             .groupBy(F.when(handed_over, parent).otherwise(node).alias("node"), least.alias("parent"))
-            .agg(F.count_if(handed_over).alias("moves")),
-            moves=F.sum("moves"),
+            .agg(F.count_if(handed_over).alias("moves"))
         )
-        if not large["moves"] and not small["moves"]:
-            return edges.select(node, parent)
+
+    edges = links.toDF("node", "parent").where(parent < node)
+    passes, steps, size, quiet_steps = Iterations(), itertools.cycle((large_star, small_star)), edges.count(), 0
+    while quiet_steps < 2:
+        # No step adds edges, and they can be far fewer than the rows that the session's partitions are meant for.
+        stepped = next(steps)(edges).coalesce(1 + size // _EDGES_PER_FILE)
+        edges, measured = passes.save(stepped, moves=F.sum("moves"), size=F.count("*"))
+        size, quiet_steps = measured["size"], 0 if measured["moves"] else quiet_steps + 1
+    return edges.select(node, parent)
 
 
 def _chebyshev_weights(damping: float) -> Iterator[float]:
