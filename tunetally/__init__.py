@@ -2,7 +2,7 @@
 
 ``functions`` holds column expressions, ``operators`` DataFrame transformations, ``sources`` readers and
 tables, ``streaming`` the long-running jobs and ``models`` the learned ones. ``plans`` puts them together
-as ready-made jobs over a folder of tables.
+as ready-made jobs over a folder of tables. ``llm`` stands apart, and prepares text for training language models.
 """
 
 __version__ = "0.1.0"

@@ -1,6 +1,6 @@
 """Finding accounts that push artists by automated or coordinated posting.
 
-There are no labels, so the job learns what is usual from all accounts and flags those far outside it.
+The job needs no labels: it learns what is usual from all accounts and flags those far outside it.
 Everything here takes the rows of ``shares.account_shares``.
 """
 
