@@ -44,17 +44,26 @@ def plain_scores(examples: list[tuple[str, str]], text: str) -> list[float]:
     return list(totals)
 
 
-def test_scores_match_a_plain_word_first_backoff(spark, examples):
-    model = train_language_model(frame(spark, examples, LABELLED).repartition(3))
-    texts = [examples[0][1][:80], "Hhhhhhhhhh ÖMÖMÖM, дежзабв xyz", "q"]
-    for text, scores in zip(texts, model.scores(pa.array(texts))[0]):
-        assert scores == pytest.approx(plain_scores(examples, text), abs=0.02)
+def test_scores_match_a_plain_word_first_backoff_however_little_is_broadcast(spark, examples):
+    texts = [examples[0][1][:80], "Hhhhhhhhhh ÖMÖMÖM, дежзабв xyz", "q", "xyz abcd xyz"]
+    labelled, docs = frame(spark, examples, LABELLED).repartition(3), documents(spark, texts)
+    models = (train_language_model(labelled, broadcast_entries=bound) for bound in (1_000_000, 500, 0))
+    found, *others = (by_id(identify_language(docs, model)) for model in models)
+    assert others == [found, found]
+    for row in found.values():
+        assert list(dict(row["lang_scores"]).values()) == pytest.approx(plain_scores(examples, row["text"]), abs=0.02)
+
+
+def test_a_word_seen_once_outweighs_its_spelling(spark, examples):
+    model = train_language_model(frame(spark, [*examples, ("cc", "hgfhgfdcb")], LABELLED), broadcast_entries=100)
+    found = identify_language(documents(spark, ["hgfhgfdcb", "hg fd"]), model)
+    assert_rows(found.select("doc_id", "lang_pred"), [(0, "cc"), (1, "aa")])
 
 
 def test_a_small_model_keeps_its_bound_and_knows_unseen_words(spark, examples):
-    model = train_language_model(frame(spark, examples, LABELLED), max_entries=500)
+    model = train_language_model(frame(spark, examples, LABELLED), broadcast_entries=500)
     unseen = ["".join(random.Random(1).choices(letters, k=14)) for letters in ALPHABETS.values()]
-    assert len(model.entry_gains) == 500
+    assert 0 < len(model.frequent.gains) <= 500 < model.table.count()
     assert_rows(identify_language(documents(spark, unseen), model).select("doc_id", "lang_pred"), enumerate(ALPHABETS))
 
 

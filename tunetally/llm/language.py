@@ -3,6 +3,10 @@ Word-Based Backoff Method for Language Identification" (2016).
 
 A word that any language knows is scored by its log frequency in each. Any other word is scored by the mean over
 its longest n-grams that some language knows. A word is a run of letters and marks, in lower case.
+
+The model is a table with every word and n-gram of the training texts, so it grows with them. Its most frequent
+entries are also broadcast, which settles most of a text where it is read. The rest is looked up by joins, once for
+each distinct word. Scores are sums of whole numbers, so they do not depend on which way an entry was found.
 """
 
 import functools
@@ -13,12 +17,14 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tunetally.llm.arrays import SpanHasher, owners_of, ranges, runs, slices
-from tunetally.llm.tasks import add_columns, map_batches, store, valid_text
-from tunetally.llm.texts import Kind, as_lines, kinds_of, lower_case, stretches
+from tunetally.llm.arrays import SpanHasher, offsets_of, owners_of, ranges, runs, slices
+from tunetally.llm.tasks import map_batches, store, valid_text
+from tunetally.llm.texts import Kind, as_lines, kinds_of, lists_of, lower_case, stretches
+from tunetally.operators.joins import lookup, salted_lookup
 
 UNDETERMINED = "und"
 
@@ -28,54 +34,61 @@ _WORD = 0
 # A task adds up its counts whenever this many rows have come, and hands them on once this many remain.
 _ROWS_PER_TALLY = 2**19
 _SCORES_PER_STEP = 2**21
-# Log frequencies are rounded to this many digits, which keeps their histogram small.
-_DIGITS = 3
+# Log frequencies are counted in whole parts of this many to the unit.
+_GAIN_SCALE = 1000
+
+_TEXTS = "digest binary, n_words long, totals array<long>, rare array<struct<word: long, spelling: string, n: int>>"
+_NGRAMS = "word long, order int, known long, totals array<long>, rare array<long>"
 
 
 @dataclass(frozen=True, eq=False)
-class LanguageModel:
-    """Hashed words and n-grams. The entries of ``keys[i]`` lie from ``offsets[i]`` to before ``offsets[i + 1]``."""
+class FrequentEntries:
+    """The part of a model that is broadcast. ``keys[i]`` has all its entries here, from ``offsets[i]`` on."""
 
-    languages: list[str]
-    max_order: int
+    n_languages: int
     keys: np.ndarray
     offsets: np.ndarray
-    entry_languages: np.ndarray
-    entry_gains: np.ndarray
-    """How far the entry's log frequency is above that assumed where a language lacks the key."""
-
-    def scores(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each text's summed word scores by language, and its number of words that have a letter."""
-        words = _Words(texts)
-        totals, hasher = np.zeros((len(texts), len(self.languages))), SpanHasher(words.characters)
-        pending = np.arange(len(words.starts))
-        for order in (_WORD, *range(self.max_order, 0, -1)):
-            word, keys = _keys(hasher, words.starts[pending], words.ends[pending], order)
-            found = self._index.get_indexer(keys)
-            word, found = word[found >= 0], found[found >= 0]
-            known = np.bincount(word, minlength=len(pending))
-            self._add(totals, words.owners[pending[word]], found, 1 / known[word])
-            pending = pending[known == 0]
-        return totals, np.bincount(words.owners[words.have_letter], minlength=len(texts))
-
-    def _add(self, totals: np.ndarray, rows: np.ndarray, found: np.ndarray, weights: np.ndarray) -> None:
-        for part in slices(len(found), _SCORES_PER_STEP // len(self.languages)):
+    languages: np.ndarray
+    gains: np.ndarray
+
+    def sums(self, owners: np.ndarray, keys: np.ndarray, n_owners: int) -> tuple[pa.ListArray, np.ndarray]:
+        """Each owner's gains by language from those of its keys that are here, and the positions of the others."""
+        totals, found = np.zeros(n_owners * self.n_languages, np.int64), self._index.get_indexer(keys)
+        missing, owners, found = np.flatnonzero(found < 0), owners[found >= 0], found[found >= 0]
+        for part in slices(len(found), _SCORES_PER_STEP // self.n_languages):
             sizes = self.offsets[found[part] + 1] - self.offsets[found[part]]
             entries = ranges(self.offsets[found[part]], sizes)
-            cells = np.repeat(rows[part], sizes) * len(self.languages) + self.entry_languages[entries]
-            np.add.at(totals.ravel(), cells, np.repeat(weights[part], sizes) * self.entry_gains[entries])
+            cells = np.repeat(owners[part], sizes) * self.n_languages + self.languages[entries]
+            np.add.at(totals, cells, self.gains[entries])
+        return lists_of(totals, np.arange(n_owners + 1) * self.n_languages), missing
 
     @functools.cached_property
     def _index(self) -> pd.Index:
         return pd.Index(self.keys)
 
 
-def train_language_model(docs: DataFrame, max_order: int = 5, max_entries: int = 1_000_000) -> LanguageModel | None:
+@dataclass(frozen=True, eq=False)
+class LanguageModel:
+    """``table`` has a row for each hashed word and n-gram: its ``key``, and ``entries`` of ``language`` and ``gain``.
+
+    A language is a position in ``languages``. The gain tells how far the key's log frequency there is above the one
+    assumed where a language lacks a key.
+    """
+
+    languages: list[str]
+    max_order: int
+    table: DataFrame
+    frequent: FrequentEntries
+
+
+def train_language_model(
+    docs: DataFrame, max_order: int = 5, broadcast_entries: int = 1_000_000
+) -> LanguageModel | None:
     """Count the words, and their n-grams up to ``max_order``, in every row with a ``lang`` and a ``text``.
 
-    The counts cover all rows, repeated ones as often as they come. The model then keeps the ``max_entries`` with
-    the highest relative frequency, which bounds what is broadcast; rarer words are scored by their n-grams like
-    unseen ones. Returns None if no labelled text has a word.
+    The counts cover all rows, repeated ones as often as they come, and the model keeps every one of them.
+    ``broadcast_entries`` bounds what is sent to all tasks, and does not affect any result. Returns None if no
+    labelled text has a word.
     """
 
     def count_words(batches):
@@ -101,28 +114,108 @@ def train_language_model(docs: DataFrame, max_order: int = 5, max_entries: int =
     labelled = docs.select("lang", "text").dropna().select(valid_text("lang").alias("lang"), valid_text().alias("text"))
     words = map_batches(labelled, count_words, "lang string, word string, n long").groupBy("lang", "word").agg(total)
     keys = map_batches(words, count_keys, "lang string, order int, key long, n long")
-    return _frequent_entries(store(keys.groupBy("lang", "order", "key").agg(total)), max_order, max_entries)
+    return _model_of(store(keys.groupBy("lang", "order", "key").agg(total)), max_order, broadcast_entries)
 
 
 def identify_language(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
-    """Add ``lang_pred`` and a confidence ``score`` from 0 to 1, from the whole text alone. Nothing is shuffled.
+    """Add ``lang_pred``, a confidence ``score`` from 0 to 1, and ``lang_scores``, the summed word scores by language.
 
-    A text that is null or has no letter is ``und`` with score 0, as is every text without a model. Ties,
-    such as for a text in an unseen script, go to the language that is first by name. Repeated rows get the same
-    answer. Other columns pass through unless named like a result. An empty table stays empty.
+    They depend on the whole text alone; ``doc_id`` only spreads the copies of a text over tasks. A text that is null
+    or has no letter is ``und`` with score 0, as is every text without a model. Ties go to the language that is first
+    by name. Repeated rows get the same answer. Other columns pass through unless named like a result. An empty table
+    stays empty.
     """
     if model is None:
-        return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+        nothing = F.create_map().cast("map<string, double>")
+        return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0), "lang_scores": nothing})
+    identity = F.concat_ws(" ", F.xxhash64("doc_id").cast("string"), F.col("text").cast("string"))
+    digest = F.unhex(F.md5(identity)).alias("digest")
+    totals = _text_totals(docs.select(digest, valid_text().alias("text")), model)
+    # The columns go through the join by number, so that none clashes and those that are not used are not shuffled.
+    numbered = {f"column_{number}": name for number, name in enumerate(docs.columns)}
+    scored = lookup(docs.select("*", digest).toDF(*numbered, "digest"), totals, "digest", "left")
+
+    names, best, has_words = F.lit(model.languages), F.array_max("totals"), F.col("n_words") > 0
+    # The words of a text are far from independent, so confidence grows only with the root of their number.
+    spread = _GAIN_SCALE * F.sqrt("n_words")
+    odds = F.aggregate("totals", F.lit(0.0), lambda odds, total: odds + F.exp((total - best) / spread))
+    results = {
+        "lang_pred": F.when(has_words, F.get(names, F.array_position("totals", best) - 1)).otherwise(UNDETERMINED),
+        "score": F.when(has_words, F.round(1 / odds, 9)).otherwise(0.0),
+        "lang_scores": F.map_from_arrays(names, F.transform("totals", lambda total: total / _GAIN_SCALE)),
+    }
+    kept = [F.col(column).alias(name) for column, name in numbered.items() if name.lower() not in results]
+    return scored.select(*kept, *(result.alias(name) for name, result in results.items()))
+
+
+def _text_totals(texts: DataFrame, model: LanguageModel) -> DataFrame:
+    """For each ``digest``: ``n_words`` that have a letter, and the ``totals`` of the words' gains by language."""
+    frequent = texts.sparkSession.sparkContext.broadcast(model.frequent)
+
+    def score_frequent_words(batches):
+        for batch in batches:
+            words = _Words(batch["text"])
+            _, keys = _keys(SpanHasher(words.characters), words.starts, words.ends, _WORD)
+            totals, rare = frequent.value.sums(words.owners, keys, len(batch))
+            rare = rare[np.lexsort((keys[rare], words.owners[rare]))]
+            firsts, counts = runs(words.owners[rare], keys[rare])
+            rare = rare[firsts]
+            mentions = pa.record_batch({"word": keys[rare], "spelling": words.strings().take(rare), "n": counts})
+            listed = _by_owner(mentions.to_struct_array(), words.owners[rare], len(batch))
+            yield batch["digest"], np.bincount(words.owners[words.have_letter], minlength=len(batch)), totals, listed
+
+    begun = store(map_batches(texts, score_frequent_words, _TEXTS).dropDuplicates(["digest"]))
+    mentions = begun.select("digest", F.inline("rare"))
+    gains = _word_gains(mentions.select("word", "spelling"), model, frequent)
+    rare = salted_lookup(mentions.drop("spelling"), gains, "word", spread_by="digest")
+    parts = begun.select("digest", "n_words", F.inline(_entries("totals"))).union(
+        rare.select("digest", F.lit(0), "language", F.col("n") * F.col("gain"))
+    )
+    n_words = F.max("n_words").alias("n_words")
+    sums = parts.groupBy("digest", "language").agg(n_words, F.sum("gain").alias("gain"))
+    in_order = F.sort_array(F.collect_list(F.struct("language", "gain")))
+    return store(sums.groupBy("digest").agg(n_words, in_order["gain"].alias("totals")))
+
+
+def _word_gains(mentions: DataFrame, model: LanguageModel, frequent: Broadcast) -> DataFrame:
+    """``word``, ``language`` and ``gain`` for the words mentioned: their own entries, or else their n-grams' mean."""
+    max_order = model.max_order
+
+    def score_frequent_ngrams(batches):
+        for batch in batches:
+            words = _Words(batch["spelling"])
+            hasher, pending = SpanHasher(words.characters), np.arange(len(words.starts))
+            for order in range(max_order, 0, -1):
+                owners, keys = _keys(hasher, words.starts[pending], words.ends[pending], order)
+                totals, rare = frequent.value.sums(owners, keys, len(pending))
+                known = np.bincount(np.delete(owners, rare), minlength=len(pending))
+                listed = _by_owner(keys[rare], owners[rare], len(pending))
+                yield batch["word"].take(words.owners[pending]), np.full(len(pending), order), known, totals, listed
+                pending = pending[known == 0]
+
+    looked_up = store(mentions.distinct().join(model.table.withColumnRenamed("key", "word"), "word", "left"))
+    unseen = looked_up.where(F.col("entries").isNull()).drop("entries")
+    ngrams = store(map_batches(unseen, score_frequent_ngrams, _NGRAMS))
+    rare = salted_lookup(ngrams.select("word", "order", F.explode("rare").alias("key")), model.table, "key", "word")
+    parts = ngrams.where(F.col("known") > 0).select("word", "order", "known", F.posexplode(_entries("totals")))
+    parts = parts.union(rare.select("word", "order", F.lit(1), F.posexplode("entries")))
+    sums = parts.groupBy("word", "order", "col.language").agg(
+        F.sum("col.gain").alias("gain"), F.sum(F.when(F.col("pos") == 0, F.col("known"))).alias("known")
+    )
+    longest_first = Window.partitionBy("word").orderBy(F.desc("order"))
+    ranked = sums.withColumns({"place": F.rank().over(longest_first), "known": F.sum("known").over(longest_first)})
+    mean = F.rint(F.col("gain") / F.col("known")).cast("long")
+    backed_off = ranked.where(F.col("place") == 1).select("word", "language", mean)
+    return store(looked_up.select("word", F.inline("entries")).union(backed_off))
 
-    def identify(texts: pa.Array):
-        totals, words = shared.value.scores(texts)
-        # The words of a text are far from independent, so confidence grows only with the root of their number.
-        odds = np.exp((totals - totals.max(axis=1, keepdims=True)) / np.sqrt(np.maximum(words, 1))[:, None])
-        names = pa.array([UNDETERMINED, *shared.value.languages])
-        return names.take((totals.argmax(axis=1) + 1) * (words > 0)), ((words > 0) / odds.sum(axis=1)).round(9)
 
-    return add_columns(docs, identify, "lang_pred string, score double", valid_text())
+def _entries(totals: str) -> Column:
+    return F.transform(totals, lambda gain, language: F.struct(language.alias("language"), gain.alias("gain")))
+
+
+def _by_owner(values: np.ndarray | pa.Array, owners: np.ndarray, n_owners: int) -> pa.ListArray:
+    """A list for each owner, from values that are sorted by owner."""
+    return lists_of(values, np.searchsorted(owners, np.arange(n_owners + 1)))
 
 
 class _Words:
@@ -175,33 +268,32 @@ def _tallied(tables: Iterable[pa.Table]) -> Iterator[list[pa.Array]]:
         yield from columns(tally(pending))
 
 
-def _frequent_entries(counts: DataFrame, max_order: int, max_entries: int) -> LanguageModel | None:
+def _model_of(counts: DataFrame, max_order: int, broadcast_entries: int) -> LanguageModel | None:
     most_totals = _MAX_LANGUAGES * (max_order + 1)
-    totals = counts.groupBy("lang", "order").agg(F.sum("n").alias("total")).limit(most_totals + 1).toArrow()
+    totals = counts.groupBy("lang", "order").agg(F.sum("n").alias("total"), F.min("n").alias("least"))
+    totals = totals.limit(most_totals + 1).toArrow()
     if len(totals) > most_totals:
         raise ValueError(f"The column lang has more than {_MAX_LANGUAGES} values.")
     if not len(totals):
         return None
     languages = sorted(set(totals["lang"].to_pylist()))
-    totals = totals.append_column("language", pc.index_in(totals["lang"], pa.array(languages)).cast(pa.int16()))
-    entries = counts.join(F.broadcast(counts.sparkSession.createDataFrame(totals)), ["lang", "order"]).select(
-        "key", "language", F.round(F.log(F.col("n") / F.col("total")), _DIGITS).cast("float").alias("log_frequency")
-    )
-
-    # Whole levels of frequency are kept while they fit, and the next one is filled up in the order of its keys.
-    histogram = entries.groupBy("log_frequency").count().toArrow().sort_by([("log_frequency", "descending")])
-    levels, sizes = histogram["log_frequency"].to_numpy(), histogram["count"].to_numpy()
-    whole = np.searchsorted(sizes.cumsum(), max_entries, "right")
-    if whole < len(levels):
-        level, room = F.col("log_frequency"), max_entries - int(sizes[:whole].sum())
-        rest = entries.where(level == float(levels[whole])).orderBy("key", "language").limit(room)
-        entries = entries.where(level > float(levels[whole])).union(rest)
-    kept = entries.toArrow().sort_by([("key", "ascending"), ("language", "ascending")])
-
-    keys, log_frequencies = kept["key"].to_numpy(), kept["log_frequency"].to_numpy()
-    firsts, _ = runs(keys)
+    totals = totals.append_column("language", pc.index_in(totals["lang"], pa.array(languages)))
     # What a language lacks counts as ten times rarer than the rarest entry.
-    gains = log_frequencies - log_frequencies.min() + np.float32(np.log(10))
-    return LanguageModel(
-        languages, max_order, keys[firsts], np.append(firsts, len(keys)), kept["language"].to_numpy(), gains
-    )
+    absent = float((totals["least"].to_numpy() / totals["total"].to_numpy()).min()) / 10
+    gain = F.rint(_GAIN_SCALE * F.log(F.col("n") / F.col("total") / absent)).cast("long").alias("gain")
+    gains = counts.join(F.broadcast(counts.sparkSession.createDataFrame(totals)), ["lang", "order"])
+    table = store(gains.groupBy("key").agg(F.collect_list(F.struct("language", gain)).alias("entries")))
+    return LanguageModel(languages, max_order, table, _frequent_entries(table, len(languages), broadcast_entries))
+
+
+def _frequent_entries(table: DataFrame, n_languages: int, at_most: int) -> FrequentEntries:
+    """The keys with the highest gain in any language, in whole levels of gain for as long as their entries fit."""
+    level = F.array_max("entries.gain")
+    histogram = table.groupBy(level.alias("level")).agg(F.sum(F.size("entries")).alias("size")).toArrow()
+    histogram = histogram.sort_by([("level", "descending")])
+    left_out = histogram["level"].to_numpy()[histogram["size"].to_numpy().cumsum() > at_most]
+    kept = table.where(level > int(left_out.max(initial=0))).toArrow()
+    entries = kept["entries"].combine_chunks()
+    languages, gains = (field.to_numpy() for field in entries.flatten().flatten())
+    offsets = offsets_of(entries.value_lengths().to_numpy())
+    return FrequentEntries(n_languages, kept["key"].to_numpy(), offsets, languages, gains)
