@@ -160,21 +160,23 @@ def _text_totals(texts: DataFrame, model: LanguageModel) -> DataFrame:
             rare = rare[np.lexsort((keys[rare], words.owners[rare]))]
             firsts, counts = runs(words.owners[rare], keys[rare])
             rare = rare[firsts]
-            mentions = pa.record_batch({"word": keys[rare], "spelling": words.strings().take(rare), "n": counts})
+            mentions = pa.record_batch({"word": keys[rare], "spelling": words.strings(rare), "n": counts})
             listed = _by_owner(mentions.to_struct_array(), words.owners[rare], len(batch))
             yield batch["digest"], np.bincount(words.owners[words.have_letter], minlength=len(batch)), totals, listed
 
-    begun = store(map_batches(texts, score_frequent_words, _TEXTS).dropDuplicates(["digest"]))
-    mentions = begun.select("digest", F.inline("rare"))
+    # A serial number is much smaller in a shuffle than a digest, and is stable once it is stored.
+    serial = F.monotonically_increasing_id()
+    begun = store(map_batches(texts, score_frequent_words, _TEXTS).withColumn("serial", serial))
+    mentions = begun.select("serial", F.inline("rare"))
     gains = _word_gains(mentions.select("word", "spelling"), model, frequent)
-    rare = salted_lookup(mentions.drop("spelling"), gains, "word", spread_by="digest")
-    parts = begun.select("digest", "n_words", F.inline(_entries("totals"))).union(
-        rare.select("digest", F.lit(0), "language", F.col("n") * F.col("gain"))
-    )
-    n_words = F.max("n_words").alias("n_words")
-    sums = parts.groupBy("digest", "language").agg(n_words, F.sum("gain").alias("gain"))
-    in_order = F.sort_array(F.collect_list(F.struct("language", "gain")))
-    return store(sums.groupBy("digest").agg(n_words, in_order["gain"].alias("totals")))
+    rare = salted_lookup(mentions.drop("spelling"), gains, "word", spread_by="serial")
+    # A text's rare words come back from all over, so there is nothing to combine early.
+    returned = rare.select("serial", "language", (F.col("n") * F.col("gain")).alias("gain")).repartition("serial")
+    sums = returned.groupBy("serial", "language").agg(F.sum("gain").alias("gain"))
+    added = sums.groupBy("serial").agg(F.map_from_entries(F.collect_list(F.struct("language", "gain"))).alias("added"))
+    totals = F.transform("totals", lambda total, language: total + F.zeroifnull(F.col("added")[language]))
+    finished = begun.join(added, "serial", "left").select("digest", "n_words", totals.alias("totals"))
+    return store(finished.distinct())
 
 
 def _word_gains(mentions: DataFrame, model: LanguageModel, frequent: Broadcast) -> DataFrame:
@@ -232,9 +234,13 @@ class _Words:
     def have_letter(self) -> np.ndarray:
         return np.minimum.reduceat(self._kinds, self.starts) <= Kind.CAPITAL
 
-    def strings(self) -> pa.Array:
-        pieces = pc.ascii_split_whitespace(pa.array([str(self.characters, "utf-32-le").strip(" ")])).flatten()
-        return pieces.slice(0, len(self.starts))
+    def strings(self, chosen: np.ndarray | None = None) -> pa.Array:
+        """The words at the ``chosen`` positions, or all."""
+        characters, count = self.characters, len(self.starts)
+        if chosen is not None:
+            starts, count = self.starts[chosen], len(chosen)
+            characters = characters[ranges(starts, self.ends[chosen] + 1 - starts)]
+        return pc.ascii_split_whitespace(pa.array([str(characters, "utf-32-le").strip(" ")])).flatten().slice(0, count)
 
 
 def _keys(hasher: SpanHasher, starts: np.ndarray, ends: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
