@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.support import NOON, assert_rows, at, frame, rows, run_sql, shares_of
 from tunetally.models import hourly as hourly_models
+from tunetally.models import recommendations
 from tunetally.models.automation import classify_accounts
 from tunetally.models.hourly import Split, forecast_totals, predict_chart
 from tunetally.models.promotion import detect_promotion
@@ -130,6 +131,20 @@ def test_an_account_gets_all_remaining_artists_if_there_are_few(spark):
     assert_rows(recommend(shares, NOON).predictions, [(2, 1, "Ada", False), (2, 2, "Cy", True)])
 
 
+@pytest.mark.parametrize("task_size", [100, 1_000_000])
+def test_suggestions_and_hits_are_the_same_with_and_without_shards(spark, monkeypatch, task_size):
+    monkeypatch.setattr(recommendations, "_CANDIDATES_PER_TASK", task_size)
+    monkeypatch.setattr(recommendations, "_ACCOUNTS_PER_SHARD", 2)
+    early = ["AB", "AB", "AB", "AC", "AC", "A", "D", "D", "D", "D", "BC"]
+    history = [(account, artist, -1) for account, artists in enumerate(early) for artist in artists]
+    history += [(0, "D", 0), (1, "C", 0), (2, "D", 0), (5, "B", 0), (6, "A", 0), (6, "A", 1), (7, "D", 0)]
+    records = [(0, account, None, "", artist, at(second)) for account, artist, second in history]
+    result = recommend(frame(spark, records, ACCOUNT_SHARES), NOON, k=1)
+    expected = [(account, 1, artist, account in (1, 5, 6)) for account, artist in enumerate("CCCBBBAAAAA")]
+    assert_rows(result.predictions, expected)
+    assert rows(result.report) == [("hits", 3, 4)]
+
+
 def test_rhythm_clusters_are_tight_and_settled(stored, hourly):
     counts = defaultdict(lambda: np.zeros(24))
     for (artist, hour), total in hourly.items():

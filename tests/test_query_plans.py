@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunetally.functions.times import epoch_second
+from tests.support import NOON, at
+from tunetally.functions.times import epoch_second, time_literal
+from tunetally.models import recommendations
 from tunetally.operators.history import snapshots_at
 from tunetally.operators.joins import lookup, pairs_in_groups, salted_lookup
 from tunetally.operators.shares import lookup_artist
@@ -14,6 +16,7 @@ from tunetally.plans import audits, dashboard, history, stages, store
 from tunetally.plans.common import QUERY_TIME
 from tunetally.session import configured
 from tunetally.sources.tables import Tables
+from tunetally.sources.workspace import materialize
 
 # As on a cluster, but in miniature: nothing is small enough to broadcast, and a few kilobytes are a lot.
 LARGE_DATA = {
@@ -29,6 +32,17 @@ def final_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def task_sizes(result: DataFrame) -> list[int]:
+    return [size for _, size in result.groupBy(F.spark_partition_id()).count().collect()]
+
+
+def shares_with_a_hit(spark, accounts: int) -> DataFrame:
+    """Each account shares the hit and the three artists of its circle of twenty."""
+    artist = "if(id % 4 = 0, 'hit', concat(id div 80, '/', id % 4)) AS artist"
+    members = spark.range(4 * accounts).selectExpr("id div 4 AS user_id", artist)
+    return members.withColumn("created_at", time_literal(at(-1)))
+
+
 @pytest.fixture
 def hit_links(spark):
     numbers = spark.range(0, 150_000, 1, 8)
@@ -90,6 +104,45 @@ def test_a_salted_lookup_spreads_a_hot_key_without_adaptive_execution(spark, hit
     assert sum(sizes) == 150_000 and max(sizes) < 150_000 / 20
 
 
+def test_a_salted_lookup_spreads_rows_that_are_small_on_disk(spark):
+    wanted = materialize(spark.range(150_000).selectExpr("id div 10 AS user_id", "id % 10 AS place"))
+    artists = spark.range(10).selectExpr("id AS place", "string(id) AS artist")
+    small_tasks = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "20k",
+    }
+    with configured(spark, small_tasks):
+        sizes = task_sizes(salted_lookup(wanted, artists, "place", spread_by="user_id"))
+    assert sum(sizes) == 150_000 and max(sizes) < 150_000 / 3
+
+
+def test_votes_are_added_up_after_a_shuffle_into_tasks_that_grow_with_the_shares(spark, monkeypatch):
+    plans = []
+
+    def recording(rows):
+        plans.append(final_plan(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr(recommendations, "materialize", recording)
+    monkeypatch.setattr(recommendations, "_CANDIDATES_PER_TASK", 10 * (4 * 30 + 10), raising=False)
+    cores = max(spark.sparkContext.defaultParallelism, 5)
+    for accounts in (20 * cores, 40 * cores):
+        recommendations.recommend(shares_with_a_hit(spark, accounts), NOON)
+    summing = r"partial_sum\(vote.*\n.*\n.*Exchange hashpartitioning\(user_id#\w+, artist#\w+, (\d+)\)"
+    assert [int(tasks) for tasks in re.findall(summing, "".join(plans))] == [2 * cores, 4 * cores]
+
+
+def test_the_votes_of_a_hit_artists_audience_are_made_in_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(recommendations, "_CANDIDATES_PER_TASK", 10_000)
+    monkeypatch.setattr(recommendations, "_ACCOUNTS_PER_SHARD", 20)
+    known = shares_with_a_hit(spark, 2000).select("user_id", "artist")
+    popularity = known.groupBy("artist").agg(F.count("*").alias("accounts"))
+    votes = recommendations._nominations(known, popularity, baseline=known.limit(0), neighbours=30)
+    assert re.search(r"hashpartitioning\(artist#\w+, shard#\w+, \d\d+\)", final_plan(votes))
+    sizes = task_sizes(votes)
+    assert sum(sizes) == 2000 * (30 + 3 * 3) and max(sizes) < sum(sizes) / 10
+
+
 def test_the_tiles_of_a_large_group_go_to_different_tasks(spark):
     members = spark.range(600).selectExpr("id % 2 AS team", "id AS item")
     with configured(spark, LARGE_DATA):

@@ -1,5 +1,6 @@
 """Suggesting artists to accounts."""
 
+import math
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -16,6 +17,10 @@ from tunetally.sources.workspace import materialize
 # An artist's neighbours count in full only once its audience is well above this size.
 _SHRINKAGE = 5
 
+# A task makes or adds up about this many candidates at most, and takes an audience in shards of about this size.
+_CANDIDATES_PER_TASK = 1_000_000
+_ACCOUNTS_PER_SHARD = 1024
+
 
 def recommend(shares: DataFrame, cut_off: datetime, k: int = 10, neighbours: int = 30) -> Evaluated:
     """Suggest ``k`` new artists to each account from its shares before ``cut_off``, and mark each ``hit``:
@@ -31,30 +36,48 @@ def recommend(shares: DataFrame, cut_off: datetime, k: int = 10, neighbours: int
     )
     known = pairs.where("early").select("user_id", "artist")
     popularity = materialize(_by_popularity(known))
+    baseline = materialize(_popular_unshared(known, popularity, k))
 
-    nearest = co_shared(known, neighbours).join(popularity, "artist")
-    model = nearest.select("artist", "other_artist", F.col("common_accounts") / (F.col("accounts") + _SHRINKAGE))
-    votes = lookup(known, model.toDF("artist", "suggestion", "vote"), "artist")
     candidates = (
-        votes.select("user_id", F.col("suggestion").alias("artist"), "vote")
-        .unionByName(_popular_unshared(known, popularity, k), allowMissingColumns=True)
+        _nominations(known, popularity, baseline, neighbours)
         .groupBy("user_id", "artist")
-        .agg(F.sum("vote").alias("votes"), F.min("place").alias("place"))
+        .agg(F.coalesce(F.sum("vote"), -F.min("place")).alias("score"))
         .join(pairs, ["user_id", "artist"], "left")
         .where(~F.col("early").eqNullSafe(True))
-        .select(
-            "user_id",
-            "artist",
-            F.coalesce("votes", -F.col("place")).alias("score"),
-            F.col("place").isNotNull().alias("in_baseline"),
-            F.col("later").eqNullSafe(True).alias("hit"),
-        )
+        .select("user_id", "artist", "score", F.col("later").eqNullSafe(True).alias("hit"))
     )
-    candidates = materialize(candidates)
-    suggestions = top_per_group(candidates, ["user_id"], k, score="score").select("user_id", "rank", "artist", "hit")
+    best = top_per_group(candidates, ["user_id"], k, score="score")
+    suggestions = materialize(best.select("user_id", "rank", "artist", "hit"))
+
+    baseline_hits = baseline.join(pairs.where("later"), ["user_id", "artist"], "left_semi")
+    both = suggestions.where("hit").unionByName(baseline_hits, allowMissingColumns=True)
+    return Evaluated(suggestions, score_report(both, "hits", F.count("rank"), F.count("place")))
+
+
+def _nominations(known: DataFrame, popularity: DataFrame, baseline: DataFrame, neighbours: int) -> DataFrame:
+    """An account's ``vote`` for each neighbour of each of its artists, together with the rows of the baseline.
+
+    Spark sizes tasks by what they read, but each share turns into many votes. If they are too many for one task,
+    their number decides how many tasks make them, and how many add them up. A large audience is then cut into
+    shards, each of which gets its own copy of the artist's neighbours.
+    """
+    nearest = co_shared(known, neighbours).join(popularity, "artist")
+    vote = (F.col("common_accounts") / (F.col("accounts") + _SHRINKAGE)).alias("vote")
+
+    def with_baseline(votes: DataFrame) -> DataFrame:
+        named = votes.select("user_id", F.col("other_artist").alias("artist"), "vote")
+        return named.unionByName(baseline, allowMissingColumns=True)
+
+    most_rows = known.count() * neighbours + baseline.count()
+    if most_rows <= _CANDIDATES_PER_TASK:
+        return with_baseline(lookup(known, nearest.select("artist", "other_artist", vote), "artist"))
 
-    both = suggestions.unionByName(candidates.where("in_baseline"), allowMissingColumns=True).where("hit")
-    return Evaluated(suggestions, score_report(both, "hits", F.count("rank"), F.count("in_baseline")))
+    tasks = max(math.ceil(most_rows / _CANDIDATES_PER_TASK), known.sparkSession.sparkContext.defaultParallelism)
+    shards = F.ceil(F.col("accounts") / _ACCOUNTS_PER_SHARD)
+    model = nearest.select("artist", "other_artist", vote, F.explode(F.sequence(F.lit(0), shards - 1)).alias("shard"))
+    voters = lookup(known, popularity, "artist").withColumn("shard", F.pmod(F.xxhash64("user_id"), shards))
+    votes = voters.repartition(tasks, "artist", "shard").join(model, ["artist", "shard"])
+    return with_baseline(votes).repartition(tasks, "user_id", "artist")
 
 
 def _by_popularity(known: DataFrame) -> DataFrame:

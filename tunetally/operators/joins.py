@@ -24,11 +24,14 @@ def salted_lookup(rows: DataFrame, table: DataFrame, on: str, spread_by: str, ho
 
     Rows are salted by the column ``spread_by``. ``table`` is copied only to the salts that a key really has, so
     a rare key costs nothing extra. ``rows`` is read twice and should be cheap to compute.
+
+    Nothing is broadcast. Rows with few keys take so little room on disk that Spark would broadcast millions of
+    them, and make the whole result in the one task that holds the copies.
     """
     salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)))
     copies = salted.select(on, "_salt").distinct().join(table, on)
-    return salted.join(copies, [on, "_salt"], how).drop("_salt")
+    return salted.join(copies.hint("merge"), [on, "_salt"], how).drop("_salt")
 
 
 def pairs_in_groups(members: DataFrame, group: str, item: str, tile_size: int = TILE_SIZE) -> DataFrame:
