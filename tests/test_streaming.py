@@ -75,6 +75,11 @@ def state_rows(query) -> int:
     return sum(operator.numRowsTotal for operator in query.lastProgress.stateOperators)
 
 
+def rows_read(query) -> int:
+    """The rows taken from the sources. A row that is read again counts again."""
+    return sum(progress.numInputRows for progress in query.recentProgress)
+
+
 def post(number: int, lang: str = "en") -> str:
     return json.dumps({"id": number, "created_at": "t", "lang": lang, "entities": entities(f"{HOST}/{number}", "more")})
 
@@ -261,6 +266,61 @@ def test_lookups_use_the_catalog_of_their_moment_whichever_stream_is_ahead(spark
     assert_rows(published, [("A1", "artist 3"), ("A2", "Ada"), ("B1", "Bo"), ("X", "artist 2")])
 
 
+def test_live_lookups_read_once_and_search_only_answers_that_differ(spark, tmp_path, messages, catalog, monkeypatch):
+    responses = Inbox(spark, tmp_path / "responses", schemas.TRACK_RESPONSES)
+    live, table = LiveCatalog(spark, f"{tmp_path}/catalog"), ShareTable(spark, tmp_path / "shares")
+    live.start_from(catalog)
+    job = Job(tmp_path, live_catalog.start_ingest_with_live_catalog, messages.stream, responses.stream, live, table)
+    searched, nearest_event = [], live_catalog.nearest_event
+
+    def recording(links, *rest):
+        searched.extend(rows(links.select("track_id")))
+        return nearest_event(links, *rest)
+
+    monkeypatch.setattr(live_catalog, "nearest_event", recording)
+    messages.send_links(("A1", 1, 1), ("A1", 2, 31), ("A2", 3, 1), ("A2", 4, 31), ("B1", 5, 1), ("B1", 5, 1))
+    messages.send_links(("X", 6, 1), ("X", 7, 31), ("Y", 8, 1))
+    # Made-up odd rows: missing times, ids and values, a repeated id, and an answer that names nobody.
+    messages.send((0, None, link("B1", at(8))), (0, at(32), None), (None, at(33), link("B1", "no time")))
+    responses.send(answer(1, "A1", 30), answer(1, "A1", 30), answer(2, "A2", 0), (3, "A2", at(40), 200, "{}"))
+    responses.send(answer(4, "X", 0), answer(5, "X", 59), answer(6, None, 0), (7, "B1", at(90), 200, None))
+    responses.send((None, *answer(8, "B1", 0)[1:]), (9, "Y", None, *answer(9, "Y", 0)[3:]))
+    query = job.run()
+    artists = ["Ada", "artist 1", "artist 2", None, "Bo", "artist 4", "artist 5", "artist 9"]
+    assert_rows(table.read(), [(at(second), artist, 1) for second, artist in enumerate(artists, 1) if artist])
+    published = [("A1", "artist 1"), ("A2", None), ("B1", "Bo"), ("X", "artist 5"), (None, "artist 6")]
+    assert_rows(track_artists(live()), published)
+    assert rows_read(query) == 12 + 10
+    assert sorted(searched) == [("A2",), ("A2",), ("X",), ("X",)]
+
+
+def test_live_lookups_keep_a_hit_spread_over_tasks_on_any_session(spark, tmp_path, messages, catalog, monkeypatch):
+    responses = Inbox(spark, tmp_path / "responses", schemas.TRACK_RESPONSES)
+    live, table = LiveCatalog(spark, f"{tmp_path}/catalog"), ShareTable(spark, tmp_path / "shares")
+    live.start_from(catalog)
+    sizes, shares_when_due = [], live_catalog._shares_when_due
+
+    def recording(links, *rest):
+        sizes.extend(size for _, size in links.groupBy(F.spark_partition_id()).count().collect())
+        return shares_when_due(links, *rest)
+
+    monkeypatch.setattr(live_catalog, "_shares_when_due", recording)
+    messages.send_links(*(("A1", second, 0) for second in range(200)))
+    responses.send(answer(1, "A1", 0), answer(2, "B1", 30))
+    large_data = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "1m",
+        "spark.sql.adaptive.nonEmptyPartitionRatioForBroadcastJoin": "0",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100",
+        "spark.sql.adaptive.coalescePartitions.enabled": False,
+        "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": False,
+    }
+    with configured(spark, large_data):
+        Job(tmp_path, live_catalog.start_ingest_with_live_catalog, messages.stream, responses.stream, live, table).run()
+    assert sum(sizes) == table.read().count() == 200 and max(sizes) < 200 / 3
+
+
 def test_a_ban_withdraws_only_what_nobody_else_shared(spark, tmp_path, catalog, monkeypatch):
     posts = Inbox(spark, tmp_path / "posts", schemas.POSTS)
     labels = Inbox(spark, tmp_path / "labels", schemas.ACCOUNT_LABELS)

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tunetally.functions.lists import primary_artist
 from tunetally.functions.times import MINUTE, add_seconds, floor_time
 from tunetally.operators.catalog import good_responses, latest_per_track
+from tunetally.operators.joins import lookup
 from tunetally.operators.sequences import nearest_event
 from tunetally.operators.shares import (
     decode_links,
@@ -57,6 +58,7 @@ def start_ingest_with_live_catalog(
     for longer. With None they may be any distance apart, and a silent one needs keep-alives: rows with only a time.
     """
     carried = CarriedRows(messages.sparkSession, checkpoint, _CARRIED)
+    decoded = decode_links(messages.select("appended_at", "value")).select("appended_at", "created_at", "expanded_url")
 
     def lookup_time(arrival: Column) -> Column:
         return add_seconds(floor_time(arrival, batch_seconds), batch_seconds)
@@ -67,14 +69,20 @@ def start_ingest_with_live_catalog(
         if max_lag_seconds is not None:
             assumed = add_seconds(F.greatest(message_clock, response_clock), -max_lag_seconds)
             message_clock, response_clock = F.greatest(message_clock, assumed), F.greatest(response_clock, assumed)
-        arrived = timed_tracks(decode_links(batch.select("appended_at", "value")))
+        arrived = timed_tracks(batch.select(*decoded.columns))
         arrived = arrived.select("track_id", "created_at", lookup_time(F.col("appended_at")).alias("due_at")).distinct()
+        waiting = stacked(arrived, held.select(*arrived.columns)).where(F.col("due_at").isNotNull())
         is_due = (F.col("due_at") <= response_clock).eqNullSafe(True)
         fetched_at = F.col("fetched_at")
         is_in_force = ((fetched_at < lookup_time(message_clock)) & (fetched_at < response_clock)).eqNullSafe(True)
 
-        with cached(stacked(arrived, good_responses(batch), held)) as known:
-            links, answers = known.where(F.col("due_at").isNotNull()), known.where(F.col("response_id").isNotNull())
+        with (
+            cached(stacked(good_responses(batch), held).where(F.col("response_id").isNotNull())) as answers,
+            # Spark splits a hit's partition in a merge join. A broadcast join could leave it whole in the cache.
+            cached(lookup(waiting.hint("merge"), _answers_per_track(answers), "track_id", "left")) as links,
+        ):
+            # Counted first, or the branches of the lookup would race to fill the cache and each decode the bodies.
+            answers_in_force = answers.where(is_in_force).count()
             # A batch that is repeated after its merge must not look anything up in that newer catalog.
             if not carried.is_saved(batch_id):
                 keep_compact(table, table.upsert(_shares_when_due(links.where(is_due), answers, catalog())))
@@ -82,17 +90,44 @@ def start_ingest_with_live_catalog(
                 progress = batch.sparkSession.range(0, 1, 1, 1).select(*clocks)
                 state = stacked(links.where(~is_due), answers.where(~is_in_force), progress)
                 carried.save(state.hint("rebalance"), batch_id)
-            if not (in_force := answers.where(is_in_force)).isEmpty():
-                catalog.update(latest_per_track(in_force))
+            if answers_in_force:
+                catalog.update(latest_per_track(answers.where(is_in_force)))
 
-    return for_each_batch(stacked(messages, responses), step, checkpoint, trigger)
+    def read_once(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            step(batch, batch_id)
+
+    return for_each_batch(stacked(decoded, responses), read_once, checkpoint, trigger)
+
+
+def _answers_per_track(answers: DataFrame) -> DataFrame:
+    """The time of each track's ``first_answer``, and the ``agreed_artist`` if all its answers name the same one.
+
+    An ``untimed_answer`` counts as earlier than any link, as it does in the as-of join.
+    """
+    artist = primary_artist(F.col("artists"))
+    is_agreed = F.every(artist.isNotNull()) & (F.min(artist) == F.max(artist))
+    return answers.groupBy("track_id").agg(
+        F.min("fetched_at").alias("first_answer"),
+        F.some(F.col("fetched_at").isNull()).alias("untimed_answer"),
+        F.when(is_agreed, F.min(artist)).alias("agreed_artist"),
+    )
 
 
 def _shares_when_due(links: DataFrame, answers: DataFrame, catalog: DataFrame) -> DataFrame:
-    """The links' shares by the last answer strictly before ``due_at``, or else by the catalog."""
+    """The links' shares by the last answer strictly before ``due_at``, or else by the catalog.
+
+    Links come with the columns of ``_answers_per_track``. Which answer was the last matters only where a track
+    has no agreed artist, so only those links go through the as-of join.
+    """
     just_before = F.timestamp_micros(F.unix_micros("due_at") - 1).alias("known_until")
     names = answers.select("track_id", "fetched_at", "response_id", primary_artist(F.col("artists")).alias("artist"))
-    asked = links.select("track_id", "created_at", just_before)
-    answered = lookup_artist(nearest_event(asked, names, "track_id", "known_until", "fetched_at"), catalog)
-    artist = F.when(F.col("event").isNotNull(), F.col("event.artist")).otherwise(F.col("artist"))
-    return dedupe_shares(to_shares(filter_resolved(answered.withColumn("artist", artist))))
+    is_answered = (F.col("untimed_answer") | (F.col("first_answer") < F.col("due_at"))).eqNullSafe(True)
+    is_agreed = F.col("agreed_artist").isNotNull()
+    asked = links.where(is_answered & ~is_agreed).select("track_id", "created_at", just_before)
+    looked_up = stacked(
+        lookup_artist(links.where(~is_answered), catalog).select("created_at", "artist"),
+        links.where(is_answered & is_agreed).select("created_at", F.col("agreed_artist").alias("artist")),
+        nearest_event(asked, names, "track_id", "known_until", "fetched_at").select("created_at", "event.artist"),
+    )
+    return dedupe_shares(to_shares(filter_resolved(looked_up)))
