@@ -4,6 +4,7 @@ The messages and feed lines, the broken ones included, are made up for the tests
 """
 
 import json
+import re
 import time
 from datetime import UTC, datetime, timedelta
 from functools import partial
@@ -17,6 +18,7 @@ from tests.support import HOST, assert_rows, at, catalog_of, credits, entities,
 from tunetally import schemas
 from tunetally.operators.maintenance import compact_periods
 from tunetally.operators.shares import decode_links, track_artists
+from tunetally.plans.ingest import unattended_ingest_stream
 from tunetally.session import configured
 from tunetally.sources.catalog import LiveCatalog, read_catalog, write_catalog
 from tunetally.sources.folders import Folder
@@ -245,6 +247,41 @@ def test_ingest_merges_its_own_files_and_finishes_an_interrupted_merge(spark, tm
     assert_rows(logged, [(batch, 2, files) for batch, files in enumerate([1, 2, 3, 1, 2])])
 
 
+def test_logged_batches_are_read_once_and_count_every_message(spark, tmp_path, messages, catalog):
+    table, log = ShareTable(spark, tmp_path / "shares"), str(tmp_path / "log")
+    topic = captured_topic(messages.path).consumed_with(batch_limit=1)
+    messages.send_links(("A1", 0, 0), ("A1", 0, 0))
+    # A made-up batch without any share: missing and cut-off values, and a repeated id.
+    messages.send((None, None, None), (0, at(1), "{cut"), (0, at(1), ""))
+    query = Job(tmp_path, ingest.start_ingest, topic, catalog, table, batch_log=log).run()
+    assert_rows(table.read(), [(at(0), "Ada", 1)])
+    assert_rows(ingest.read_batch_log(spark, log).select("messages", "files"), [(2, 1), (3, None)])
+    assert rows_read(query) == 5
+
+
+def test_the_batches_of_a_backlog_neither_scan_nor_shuffle_the_catalog(spark, tmp_path, messages, monkeypatch):
+    tracks = [("A1", credits("Ada", "Bo")), ("twice", credits("Cy")), ("twice", credits("")), (None, credits("Di"))]
+    tracks += [("null", None), ("empty", []), ("gap", [None, *credits("Bo")]), ("nameless", credits(None, "Bo"))]
+    catalog = frame(spark, [(track, None, artists) for track, artists in tracks], schemas.TRACK_CATALOG)
+    catalog.write.parquet(f"{tmp_path}/track_catalog.parquet")
+    shares_of(spark, ("Ada", 0)).write.parquet(f"{tmp_path}/stored_shares.parquet")
+    for second in range(2):
+        messages.send_links(*((track, second, second) for track, _ in tracks))
+    plans, distinct_shares = [], ingest.distinct_shares
+
+    def recording(*inputs):
+        plans.append(distinct_shares(*inputs)._jdf.queryExecution().executedPlan().toString())
+        return distinct_shares(*inputs)
+
+    monkeypatch.setattr(ingest, "distinct_shares", recording)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        report = unattended_ingest_stream(spark, tmp_path, topic=captured_topic(messages.path), batch_limit=1)
+    assert_rows(report.drop("peak_files"), [(at(0), 6, 5, 3, 8)])
+    above_the_catalog, _ = plans[1].split("InMemoryTableScan [artists")
+    # The one shuffle by track alone is that of the links.
+    assert len(re.findall(r"Exchange hashpartitioning\(track_id#\d+, \d+\)", above_the_catalog)) == 1
+
+
 def test_lookups_use_the_catalog_of_their_moment_whichever_stream_is_ahead(spark, tmp_path, messages, catalog):
     responses = Inbox(spark, tmp_path / "responses", schemas.TRACK_RESPONSES)
     live, table = LiveCatalog(spark, f"{tmp_path}/catalog"), ShareTable(spark, tmp_path / "shares")

@@ -73,6 +73,11 @@ def track_artists(catalog: DataFrame, *details: Column | str) -> DataFrame:
     return catalog.select("track_id", primary_artist(F.col("artists")).alias("artist"), *details)
 
 
+def lead_credits(catalog: DataFrame) -> DataFrame:
+    """The catalog cut down to what ``lookup_artist`` needs for the artist: the name in each track's first credit."""
+    return track_artists(catalog).select("track_id", F.array(F.struct(F.col("artist").alias("name"))).alias("artists"))
+
+
 def lookup_artist(tracks: DataFrame, catalog: DataFrame, *details: Column | str) -> DataFrame:
     """Add each track's ``artist`` and any further catalog ``details``; null where there are none.
 

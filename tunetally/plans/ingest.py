@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tunetally import schemas
 from tunetally.functions.times import HOUR, parse_created_at, period_number
-from tunetally.operators.shares import SHARE, triage_messages
+from tunetally.operators.shares import SHARE, lead_credits, triage_messages
 from tunetally.plans.common import output_folder, share_table_in, with_stored_shares
 from tunetally.plans.sql_terms import TERMS
 from tunetally.sources.catalog import LiveCatalog
@@ -18,13 +18,13 @@ from tunetally.sources.share_table import ShareTable
 from tunetally.sources.tables import Tables
 from tunetally.sources.topics import EARLIEST, Topic, captured_topic
 from tunetally.sources.versions import publish
-from tunetally.sources.workspace import work_folder
+from tunetally.sources.workspace import cached, work_folder
 from tunetally.streaming.event_time import read_timely_shares, start_deduplicating
 from tunetally.streaming.ingest import BATCH_COUNTS, read_batch_log, start_batch_counts, start_ingest
 from tunetally.streaming.live_catalog import start_ingest_with_live_catalog
 from tunetally.streaming.lookups import LOOKUPS, start_awaiting_lookups
 from tunetally.streaming.moderation import CLAIMS, start_moderated_ingest
-from tunetally.streaming.queries import CATCH_UP
+from tunetally.streaming.queries import CATCH_UP, ready_to_join
 from tunetally.streaming.replay import Capture, Replay, backlog_topic
 
 
@@ -89,7 +89,9 @@ def unattended_ingest_stream(
         topic = backlog_topic(folder, tables.link_messages, messages_per_batch).consumed_with(settings, start)
     else:
         topic = topic.consumed_with(settings, start, batch_limit)
-    start_ingest(topic, tables.track_catalog, shares, f"{folder}/checkpoint", CATCH_UP, log).awaitTermination()
+    # All batches use the same catalog. A hit brings only one row per second to its partition of it.
+    with cached(ready_to_join(lead_credits(tables.track_catalog), "track_id")) as catalog:
+        start_ingest(topic, catalog, shares, f"{folder}/checkpoint", CATCH_UP, log).awaitTermination()
 
     logged, hour = read_batch_log(spark, log), period_number("created_at", HOUR).alias("hour")
     files_now = value_for(F.col("hour"), shares.file_counts(shares.current_versions()), 0)

@@ -4,6 +4,7 @@ import json
 import math
 import uuid
 from collections.abc import Callable, Mapping
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from tunetally.sources.keyed_table import KeyedTable, Layout, no_rows
 from tunetally.sources.share_table import ShareTable
 from tunetally.sources.topics import Topic, read_messages
 from tunetally.sources.versions import Versions
+from tunetally.sources.workspace import cached
 from tunetally.streaming.queries import LIVE, Trigger, batch_name, for_each_batch
 
 
@@ -75,11 +77,14 @@ def start_ingest(
     """
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        hours = table.upsert(distinct_shares(decode_links(batch), catalog() if callable(catalog) else catalog))
-        keep_compact(table, hours)
-        if batch_log:
-            files = table.file_counts(table.current_versions(hours))
-            _log_batch(Folder(table.spark, batch_log), batch_id, batch.count(), files)
+        links = decode_links(batch).select("created_at", "expanded_url")
+        # Counting the messages for the log would otherwise fetch them from the topic again.
+        with cached(links) if batch_log else nullcontext():
+            hours = table.upsert(distinct_shares(links, catalog() if callable(catalog) else catalog))
+            keep_compact(table, hours)
+            if batch_log:
+                files = table.file_counts(table.current_versions(hours))
+                _log_batch(Folder(table.spark, batch_log), batch_id, links.count(), files)
 
     return for_each_batch(read_messages(table.spark, topic, streaming=True), store, checkpoint, trigger)
 

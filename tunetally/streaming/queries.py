@@ -71,6 +71,12 @@ def stacked(first: DataFrame, *others: DataFrame) -> DataFrame:
     return first
 
 
+def ready_to_join(rows: DataFrame, key: str) -> DataFrame:
+    """Rows partitioned and sorted as a batch's join on ``key`` needs them. Once cached, no batch shuffles them."""
+    partitions = int(_query_settings(rows.sparkSession, emits_on_expiry=False)[_PARTITIONS])
+    return rows.repartition(partitions, key).sortWithinPartitions(key)
+
+
 def latest_times(rows: DataFrame, *columns: str) -> list[Column]:
     """The greatest value of each time column as a constant, which is null if there is none."""
     latest = rows.agg(*(F.max(F.unix_micros(column)) for column in columns)).first()
