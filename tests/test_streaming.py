@@ -138,6 +138,31 @@ def test_archive_keeps_the_first_line_of_each_post(spark, tmp_path, lines):
     assert_rows(quarantine.read(), [(8, at(1), "{cut"), (9, at(999_999), "{cut")])
 
 
+def test_archiving_picks_first_lines_without_a_join(spark, tmp_path, lines, monkeypatch):
+    archive = KeyedTable(spark, tmp_path / "archive", feed.POST_ARCHIVE)
+    quarantine = KeyedTable(spark, tmp_path / "quarantine", feed.FEED_QUARANTINE)
+    job = Job(tmp_path, feed.start_archiving, lines.stream, archive, quarantine)
+    plans, write = [], KeyedTable.write
+
+    def recording(table, written, *rest):
+        plans.append(written._jdf.queryExecution().executedPlan().toString())
+        write(table, written, *rest)
+
+    monkeypatch.setattr(KeyedTable, "write", recording)
+    # Made-up odd lines: copies, two texts under one id, missing ids and values, a notice and a keep-alive.
+    lines.send(*[(0, at(0), post(1))] * 2, (1, at(0), post(2, "sv")), (1, at(0), post(2, "de")), (2, at(0), None))
+    job.run()
+    lines.send((3, at(1), post(1, "late")), (None, at(1), post(3, None)), (4, at(1), post(3)), (5, at(1), '{"id": 4}'))
+    lines.send(*[(6, at(1), "{cut")] * 2, (7, at(1), '{"id": null}'), (8, at(1), ""))
+    job.run()
+    lines.send((9, at(2), ""))
+    job.run()
+    stored = archive.read().select("post_id", "received_at", "line_id", "lang")
+    assert_rows(stored, [(1, at(0), 0, "en"), (2, at(0), 1, "de"), (3, at(1), None, None), (4, at(1), 5, None)])
+    assert_rows(quarantine.read(), [(2, at(0), None), *[(6, at(1), "{cut")] * 2])
+    assert len(plans) == 4 and not any("Join" in plan for plan in plans)
+
+
 def test_archiving_leaves_other_days_unread(spark, tmp_path, lines):
     archive = KeyedTable(spark, tmp_path / "archive", feed.POST_ARCHIVE)
     quarantine = KeyedTable(spark, tmp_path / "quarantine", feed.FEED_QUARANTINE)

Pick first lines in one shuffle in archive_posts_stream

Symptom: archive_posts_stream cached each batch both raw and decoded, and shuffled its whole posts up to four times.
Evidence: For 400,000 lines it ran 42 stages with 432 tasks and shuffled 214 MB. Posts were grouped, joined to their first sightings, and joined to a stretch of the archive that held no rows.
Fix: Drop both joins. Posts and sightings meet in one aggregation over one decoded batch, and a table filled in time order compares keys only if it has rows in the batch's stretch.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 681 -> 492 s, shuffle 2.13 -> 1.43 GB, spill 0.00 -> 0.00 GB, read 6.80 -> 3.50 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 151 -> 151 MB; at 6 GB of input CPU 2580 -> 2121 s, shuffle 13.90 -> 8.62 GB, spill 0.00 -> 0.00 GB, read 44.10 -> 20.69 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 679 -> 545 s, shuffle 2.13 -> 1.43 GB, spill 0.00 -> 0.00 GB, read 6.80 -> 3.50 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 151 -> 151 MB.

@@ -49,6 +49,9 @@ class Layout:
 
     With ``combine``, a change is appended as one more row of its key, and that function makes one row of them
     for readers and for compaction. A batch then never rewrites a period.
+
+    Batches that come ``in_time_order`` seldom meet stored rows in their stretch of time. A write then looks for
+    such a row first, and compares keys only if there is one.
     """
 
     schema: StructType
@@ -57,6 +60,7 @@ class Layout:
     period_column: str
     period_seconds: int
     combine: Callable[[DataFrame], DataFrame] | None = None
+    in_time_order: bool = False
 
 
 def value_for(period: Column, values: Mapping[int, int], default: int) -> Column:
@@ -136,7 +140,7 @@ class KeyedTable:
         ``announce`` is called with those rows before any of them is written.
         """
         with self._incoming(rows) as (incoming, sizes, current, matching):
-            if not current:
+            if matching is None:
                 announce(incoming)
                 return self._append(incoming, sizes, current)
             with cached(incoming.join(matching, list(self.layout.key), "left_anti")) as new:
@@ -151,7 +155,7 @@ class KeyedTable:
         """
         key, whole_row = list(self.layout.key), F.struct(*self.layout.schema.names)
         with self._incoming(rows) as (incoming, sizes, current, matching):
-            if not current:
+            if matching is None:
                 return self._append(incoming, sizes, current)
             stored = matching.select(*key, whole_row.alias("stored"))
             with cached(incoming.join(stored, key, "left").where(~whole_row.eqNullSafe(F.col("stored")))) as changes:
@@ -231,16 +235,18 @@ class KeyedTable:
             ranges = sorted((first, last) for period, _, first, last in spans if period in current)
             yield incoming, sizes, current, self._stored_under(incoming, current, ranges) if current else None
 
-    def _stored_under(self, incoming: DataFrame, current: Mapping[int, int], ranges: list[tuple]) -> DataFrame:
+    def _stored_under(self, incoming: DataFrame, current: Mapping[int, int], ranges: list[tuple]) -> DataFrame | None:
         """Stored rows with the incoming keys. Spark knows the size of the cached input, so for a small batch it
         filters the table while scanning and does not shuffle it. Files are sorted by time, so where the time is
-        part of the key, row groups outside the batch's ``ranges`` are skipped."""
+        part of the key, row groups outside the batch's ``ranges`` are skipped. None means that there are none."""
         stored, time = self.read_versions(current), self.layout.time_column
         if time in self.layout.key:
             older, latest = ranges[:-_SEPARATE_RANGES], ranges[-_SEPARATE_RANGES:]
             bounds = [(older[0][0], older[-1][1]), *latest] if older else latest
             tests = (f"{time} BETWEEN timestamp_micros({first}) AND timestamp_micros({last})" for first, last in bounds)
             stored = stored.where(" OR ".join(tests))
+        if self.layout.in_time_order and stored.isEmpty():
+            return None
         return stored.join(incoming, list(self.layout.key), "left_semi")
 
     def _append(self, rows: DataFrame, sizes: Counter[int], current: Mapping[int, int]) -> Counter[int]:

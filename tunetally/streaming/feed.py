@@ -32,6 +32,7 @@ POST_ARCHIVE = Layout(
     time_column="received_at",
     period_column="arrival_day",
     period_seconds=DAY,
+    in_time_order=True,
 )
 FEED_QUARANTINE = Layout(
     schemas.FEED_LINES,
@@ -39,6 +40,7 @@ FEED_QUARANTINE = Layout(
     time_column="received_at",
     period_column="arrival_day",
     period_seconds=DAY,
+    in_time_order=True,
 )
 FEED_HEALTH = Layout(
     record(
@@ -52,6 +54,9 @@ FEED_HEALTH = Layout(
 
 _PROMPTLY = every(1)
 
+# The columns that put the feed's lines in order.
+_PLACE = ("received_at", "line_id")
+
 
 def start_publishing(
     lines: DataFrame,
@@ -75,17 +80,18 @@ def start_archiving(
     where each id was first seen, and never forgets it. A batch looks up only its own ids there, and reads only
     its own stretch of the archive. The checkpoint therefore belongs to the archive and must be kept with it.
     """
-    place = F.struct("received_at", "line_id")
-    sightings = decode_posts(lines).where(F.col("kind") == POST).groupBy("post_id").agg(F.min(place).alias("first"))
+    decoded, is_post, is_corrupt = decode_posts(lines), F.col("kind") == POST, F.col("kind") == CORRUPT
+    # The lines pass beside the state and not through it, or it would hold every post's text for good.
+    sightings = decoded.where(is_post).groupBy("post_id").agg(F.min(F.struct(*_PLACE)).alias("first"))
+    raw_text = F.when(is_corrupt, F.col("value")).alias("value")
+    arrived = decoded.where(is_post | is_corrupt).select("kind", *POST_ARCHIVE.schema.names, raw_text)
 
     def store(batch: DataFrame, _: int) -> None:
-        arrived = batch.where(F.col("first").isNull()).select(*lines.columns)
-        with cached(batch), cached(decode_posts(arrived)) as decoded:
-            quarantine.insert_new(decoded.where(F.col("kind") == CORRUPT))
-            posts = _first_lines(decoded.where(F.col("kind") == POST)).withColumn("first", place)
-            archive.upsert(posts.join(batch.select("post_id", "first"), ["post_id", "first"], "left_semi"))
+        with cached(batch):
+            quarantine.insert_new(batch.where(is_corrupt))
+            archive.upsert(_first_lines(batch.where(F.col("post_id").isNotNull())))
 
-    return for_each_batch(stacked(sightings, lines), store, checkpoint, trigger, "update")
+    return for_each_batch(stacked(sightings, arrived), store, checkpoint, trigger, "update")
 
 
 def start_health_monitor(
@@ -111,7 +117,9 @@ def start_health_monitor(
     return for_each_batch(per_minute, lambda changed, _: health.upsert(changed), checkpoint, trigger, "update")
 
 
-def _first_lines(posts: DataFrame) -> DataFrame:
+def _first_lines(posts_and_sightings: DataFrame) -> DataFrame:
+    """Each post's earliest line in a batch, unless its sighting says that it came ``first`` in another one."""
     content = [name for name in schemas.POSTS.names if name != "post_id"]
-    first = F.min(F.struct("received_at", "line_id", *content)).alias("first")
-    return posts.groupBy("post_id").agg(first).select("post_id", "first.*")
+    line = F.when(F.col("kind") == POST, F.struct(*_PLACE, *content))
+    earliest = posts_and_sightings.groupBy("post_id").agg(F.min(line).alias("line"), F.min("first").alias("first"))
+    return earliest.select("post_id", "first", "line.*").where(F.struct(*_PLACE) == F.col("first"))
